@@ -1,0 +1,117 @@
+"""Models of stations: whether they sell AdBlue, and how they price."""
+
+import logging
+from functools import partial
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from forecourt.functions.text import fold
+from forecourt.functions.times import month_start
+from forecourt.operators.frames import filter_present, union_all
+from forecourt.operators.skew import spread_join
+from forecourt.session import concurrently
+from forecourt.sources.feed import SERIES, each_once, read_feed, usable
+from forecourt.sources.stations import read_register
+from forecourt.workspace import output_folder, stage, write_parquet
+
+log = logging.getLogger(__name__)
+
+FUEL_CODES = ("U91", "E10", "P95", "P98", "DL", "PDL", "LPG", "E85", "B20")
+FOLDS = 5
+HASHED_FEATURES = 2**14
+SEGMENTS = 5
+
+
+def station_tokens(stations: DataFrame, reports: DataFrame) -> DataFrame:
+    """Add ``tokens``: the station's brand, the words of its address and the fuels reported under its name."""
+    code = F.upper(F.trim("fuel_code"))
+    fuels = reports.select(*SERIES).distinct().groupBy(F.col("station_name").alias("name"))
+    fuels = fuels.agg(F.collect_set(F.when(code.isin(*FUEL_CODES), F.concat(F.lit("fuel:"), code))).alias("fuels"))
+    groups = F.array(
+        F.array(F.concat_ws(":", F.lit("brand"), fold("brand"))),
+        F.regexp_extract_all(F.lower("address"), F.lit(r"\p{L}+"), 0),
+        "fuels",
+    )
+    return spread_join(stations, stage(fuels, "fuels"), "name").withColumn("tokens", F.flatten(F.array_compact(groups)))
+
+
+def adblue_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Estimate the probability that each station sells AdBlue.
+
+    Stations are dealt into folds by their code, and each fold is scored by a logistic regression trained on the
+    known flags of the others, so no station is scored by a model that saw its own flag. The models are saved
+    under ``models``, and the area under the ROC curve over the known stations is written to ``evaluation``.
+    """
+    folder = output_folder(spark, output_dir, "adblue")
+    stations = station_tokens(read_register(spark, data_dir), read_feed(spark, data_dir)).selectExpr(
+        "code", "is_adblue_available", "double(is_adblue_available) AS label", f"pmod(xxhash64(code), {FOLDS}) AS fold", "tokens"
+    )
+    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
+    examples = hasher.transform(stage(stations, "stations"))
+    flags = examples.groupBy("fold").agg(F.count("label").alias("known"), F.count_if("is_adblue_available").alias("selling")).collect()
+
+    def score(fold_no: int) -> DataFrame:
+        known, selling = (sum(row[name] for row in flags if row.fold != fold_no) for name in ("known", "selling"))
+        held_out = examples.where(F.col("fold") == fold_no)
+        if selling in (0, known):
+            return held_out.select("code", "is_adblue_available", F.lit((selling + 1) / (known + 2)).alias("probability"))
+        # Unscaled features leave rare words with small weights. The penalty fades as evidence grows.
+        learner = LogisticRegression(regParam=4 / known, standardization=False, maxIter=25, tol=1e-4)
+        path = f"{folder}/models/fold_{fold_no}"
+        learner.fit(filter_present(examples, "label").where(F.col("fold") != fold_no)).write().overwrite().save(path)
+        scored = LogisticRegressionModel.load(path).transform(held_out)
+        return scored.select("code", "is_adblue_available", vector_to_array("probability")[1].alias("probability"))
+
+    scores = union_all(concurrently(spark, *(partial(score, fold_no) for fold_no in range(FOLDS))))
+    scores = write_parquet(scores, f"{folder}/probabilities")
+    if 0 < sum(row.selling for row in flags) < sum(row.known for row in flags):
+        labelled = filter_present(scores, "is_adblue_available").selectExpr("probability", "double(is_adblue_available) AS label")
+        area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)
+        write_parquet(spark.range(1).select(F.lit(area).alias("area_under_roc")), f"{folder}/evaluation")
+        log.info("Area under the ROC curve: %.3f", area)
+    return scores
+
+
+def pricing_habits(reports: DataFrame) -> DataFrame:
+    """Per station: its number of reports, its number of fuels, and its mean price relative to that fuel and month."""
+    market = ["fuel_code", "month"]
+    reports = each_once(reports, *SERIES, month_start("updated_at").alias("month"), "price")
+    cells = stage(reports.groupBy("station_name", *market).agg(F.count("*").alias("reports"), F.sum("price").alias("price_sum")))
+    levels = stage(cells.groupBy(*market).agg(F.expr("sum(price_sum) / sum(reports) AS level")), "levels")
+    return spread_join(cells, levels, market).groupBy("station_name").agg(
+        F.sum("reports").alias("report_count"),
+        F.count_distinct("fuel_code").alias("fuel_count"),
+        F.expr("sum(price_sum / level) / sum(reports) AS price_ratio"),
+    )
+
+
+def station_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Segment stations by price level, reporting frequency and range of fuels, with k-means on standardised features.
+
+    Each segment's size and centre are written to ``segments``.
+    """
+    habits = stage(pricing_habits(usable(read_feed(spark, data_dir))), "habits")
+    features = {"activity": F.log("report_count"), "range": F.col("fuel_count"), "level": F.col("price_ratio")}
+    moments = habits.agg(F.count("*"), *(F.array(F.avg(value), F.stddev_pop(value)) for value in features.values())).first()
+    standardised = habits.withColumns(
+        {
+            name: (value - mean) / spread if spread and spread > 1e-12 else F.lit(0.0)
+            for (name, value), (mean, spread) in zip(features.items(), moments[1:])
+        }
+    )
+    points = VectorAssembler(inputCols=list(features), outputCol="features").transform(standardised)
+    if moments[0]:
+        segmented = KMeans(k=SEGMENTS, seed=0, tol=0.01, predictionCol="segment").fit(points).transform(points)
+    else:
+        segmented = points.withColumn("segment", F.lit(0))
+    centres = segmented.groupBy("segment").agg(
+        F.count("*").alias("station_count"), *(F.avg(name).alias(name) for name in [*habits.columns[1:], *features])
+    )
+    write_parquet(centres, f"{output_folder(spark, output_dir, 'segments')}/segments")
+    return segmented.select(*habits.columns, "segment")
