@@ -1,12 +1,12 @@
 """Turning the published CSV and XLSX files into one price table."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.urls import file_kind
+from forecourt.functions.urls import TABLE_SUFFIXES
 from forecourt.operators.frames import column, discovered_columns, preview, union_by_name
 from forecourt.operators.skew import spread_join
 from forecourt.session import concurrently
@@ -105,12 +105,12 @@ def _union_types(file_columns: DataFrame) -> DataFrame:
     return file_columns.groupBy("column_name").agg(sheets.common_type("file_type").alias("union_type"))
 
 
-def scan_folder(spark: SparkSession, folder: str, unreadable_path: str, pattern: str = "*.{csv,xlsx}") -> DataFrame:
+def scan_folder(spark: SparkSession, folder: str, unreadable_path: str, suffixes: Sequence[str] = TABLE_SUFFIXES) -> DataFrame:
     """Read a folder of price files into one typed table with ``url``, ``row_no`` and the known extra columns.
 
     Columns are bound by header name in each file. Files that give no table are listed at ``unreadable_path``.
     """
-    decoded = sheets.decode_files(read_folder(spark, folder, pattern))
+    decoded = sheets.decode_files(read_folder(spark, folder, suffixes))
     rows = stage(sheets.read_fields(decoded, PRICE_FIELDS + EXTRA_FIELDS, keep=["url", "row_no", "outcome", "problem"]))
     write_parquet(sheets.unloaded_files(rows), unreadable_path)
     return sheets.data_rows(rows).drop("outcome", "problem")
@@ -118,19 +118,19 @@ def scan_folder(spark: SparkSession, folder: str, unreadable_path: str, pattern:
 
 def scan_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the downloaded CSV files in a folder and read it into one typed table, although their headers differ."""
-    return _land_and_scan(spark, data_dir, output_dir, "csv").drop("row_no")
+    return _land_and_scan(spark, data_dir, output_dir, ".csv").drop("row_no")
 
 
 def scan_workbook_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the downloaded workbooks in a folder and read the first sheet of each into one typed table."""
-    return _land_and_scan(spark, data_dir, output_dir, "xlsx")
+    return _land_and_scan(spark, data_dir, output_dir, ".xlsx")
 
 
-def _land_and_scan(spark: SparkSession, data_dir: str, output_dir: str | None, kind: str) -> DataFrame:
-    folder = output_folder(spark, output_dir, f"{kind}-folder")
+def _land_and_scan(spark: SparkSession, data_dir: str, output_dir: str | None, suffix: str) -> DataFrame:
+    folder = output_folder(spark, output_dir, "landing")
     downloads = successful(read_table(spark, data_dir, "price_files"))
-    land_files(downloads.where(file_kind(F.col("url")) == kind), f"{folder}/landed")
-    return scan_folder(spark, f"{folder}/landed", f"{folder}/unreadable_files", f"*.{kind}")
+    land_files(downloads.where(F.col("url").endswith(suffix)), f"{folder}/landed")
+    return scan_folder(spark, f"{folder}/landed", f"{folder}/unreadable_files", [suffix])
 
 
 def all_price_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,10 +70,13 @@ def price_anomaly_model(spark: SparkSession, data_dir: str, output_dir: str | No
 
     timeline = Timeline(reports, SERIES, REPORT_ORDER)
     in_series = timeline.following(with_previous_price(reports, "brand", "postcode", timeline=timeline), "price", "next_price")
+    in_series = timeline.previous(in_series, "previous_price", "price_before_that")
     impossible = each_once(feed.where(~has_plausible_price()), *_FEATURES, "price")
     judged = PriceEffects.load(spark, f"{folder}/model").predict(in_series.unionByName(impossible, allowMissingColumns=True), feed)
     surprise = F.least(*(F.abs(F.col("price") - F.col(name)) for name in ("predicted_price", "previous_price", "next_price")))
-    judged = stage(judged.select("report_id", *POSTING, "price", "predicted_price", "previous_price", surprise.alias("surprise")))
+    # Measuring from the higher of two earlier prices keeps the correction of a low slip from passing for a hike.
+    rise = F.col("price") - F.greatest("previous_price", "price_before_that")
+    judged = stage(judged.select("report_id", *POSTING, "price", "predicted_price", surprise.alias("surprise"), rise.alias("rise")))
 
     capped = F.least("surprise", F.lit(_SURPRISE_CAP_CENTS))
     usual = (F.sum(capped) + _PRIOR_CENTS * _PRIOR_REPORTS) / (F.count("*") + _PRIOR_REPORTS)
@@ -90,6 +93,6 @@ def _verdict() -> Column:
         F.when(shifted, "wrong_unit")
         .when(~has_plausible_price(), "placeholder")
         .when(F.col("score") >= SLIP_SCORE, "slip")
-        .when(F.col("price") - F.col("previous_price") > HIKE_CENTS, "hike")
+        .when(F.col("rise") > HIKE_CENTS, "hike")
         .otherwise("normal")
     )

@@ -26,6 +26,7 @@ FUEL_CODES = ("U91", "E10", "P95", "P98", "DL", "PDL", "LPG", "E85", "B20")
 FOLDS = 5
 HASHED_FEATURES = 2**14
 SEGMENTS = 5
+SEGMENT_STARTS = 4
 
 
 def station_tokens(stations: DataFrame, reports: DataFrame) -> DataFrame:
@@ -107,7 +108,10 @@ def station_segments(spark: SparkSession, data_dir: str, output_dir: str | None
     )
     points = VectorAssembler(inputCols=list(features), outputCol="features").transform(standardised)
     if moments[0]:
-        segmented = KMeans(k=SEGMENTS, seed=0, tol=0.01, predictionCol="segment").fit(points).transform(points)
+        # A few stations with freak prices can trap a single start in a poor optimum, so the best of several is kept.
+        learners = [KMeans(k=SEGMENTS, seed=seed, tol=0.02, predictionCol="segment") for seed in range(SEGMENT_STARTS)]
+        models = concurrently(spark, *(partial(learner.fit, points) for learner in learners))
+        segmented = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     else:
         segmented = points.withColumn("segment", F.lit(0))
     centres = segmented.groupBy("segment").agg(

@@ -1,7 +1,7 @@
 """A landing folder: downloads kept unchanged as ordinary files, where other tools can also reach them."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -9,7 +9,8 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.urls import file_kind
+from forecourt.functions.text import ends_with_any
+from forecourt.functions.urls import TABLE_SUFFIXES, file_kind
 from forecourt.workspace import Location
 
 _MANIFEST = "_manifest"
@@ -47,14 +48,18 @@ def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield batch.drop_columns("content")
 
 
-def read_folder(spark: SparkSession, folder: str, pattern: str = "*.{csv,xlsx}") -> DataFrame:
+def read_folder(spark: SparkSession, folder: str, suffixes: Sequence[str] = TABLE_SUFFIXES) -> DataFrame:
     """The files in a folder as downloads ``(url, status, content)``. A file can be up to 2 GB.
 
     ``url`` is the one under which a file was landed, or the file's own path if it got there in another way.
     """
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    files = reader.load(folder).selectExpr("path", "substring_index(path, '/', -1) AS file_name", "content")
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=f"*{{{','.join(suffixes)}}}", recursiveFileLookup=True)
+    files = reader.load(folder).selectExpr("substring_index(path, '/', -1) AS file_name", "path", "content")
     if not Location(spark, f"{folder}/{_MANIFEST}").exists():
         return files.selectExpr("path AS url", "200 AS status", "content")
-    manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{folder}/{_MANIFEST}/entries").distinct()
-    return files.join(manifest, "file_name", "left").selectExpr("coalesce(url, path) AS url", "200 AS status", "content")
+    manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{folder}/{_MANIFEST}/entries")
+    manifest = manifest.where(ends_with_any(F.col("file_name"), suffixes)).distinct()
+    # Spark passes over empty files, so those are known only from the manifest.
+    empty = manifest.join(files, "file_name", "left_anti")
+    named = files.join(manifest, "file_name", "left").unionByName(empty, allowMissingColumns=True)
+    return named.selectExpr("coalesce(url, path) AS url", "200 AS status", "content")
