@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import decimal_number
 
+OBJECT = "map<string,variant>"
+
 
 def parse_document(body: Column | str, path: str = "$", data_type: str = "variant") -> Column:
     """The value at ``path`` of a JSON text; null if the text is malformed or the value has another type."""
@@ -31,7 +33,7 @@ def number_field(value: Column | str, path: str) -> Column:
 
 def members(value: Column | str) -> Column:
     """An object's members as a map; null for any other value."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
+    return F.try_variant_get(value, "$", OBJECT)
 
 
 def nested_field(value: Column, keys: Sequence[str], data_type: str = "string") -> Column:

@@ -42,11 +42,6 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the size of ``rows``. Nothing is run."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Estimate key frequencies in one pass over the key columns. None if no key is hot."""
     limit = hot_row_limit(rows.sparkSession)
@@ -106,8 +101,9 @@ def spread_join(
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer's estimate of the size of ``rows`` is within the broadcast threshold. Nothing is run."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
 def _salt(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: HotKeys) -> tuple[DataFrame, DataFrame]:
@@ -129,11 +125,17 @@ def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    if rows.isStreaming or estimated_bytes(rows) >= cores * split_bytes:
+    if rows.isStreaming or _input_bytes(rows) >= cores * split_bytes:
         return rows
     return rows.repartition(cores, key)
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the stored tables from which ``rows`` is computed."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(tables.apply(position).stats().sizeInBytes() for position in range(tables.size()))
+
+
 def repeat_rows(rows: DataFrame, times: str, row_key: Sequence[str], at_most: int | None = None) -> DataFrame:
     """Each row as often as its column ``times`` says, which must be at least 1.
 

@@ -28,8 +28,8 @@ def cheapest_nearby(spark: SparkSession, data_dir: str, radius_km: float = RIVAL
     """For each station and fuel, count the rivals within the radius and find the one with the lowest current price."""
     reports = usable(read_feed(spark, data_dir)).select(*SERIES, *REPORT_ORDER, "price")
     current = latest(reports, SERIES, REPORT_ORDER).drop(*REPORT_ORDER)
-    offers = _located_stations(spark, data_dir).join(current, "station_name").select("id", "fuel_code", "price", *POINT)
-    offers = stage(offers, "offers")
+    offers = spread_join(_located_stations(spark, data_dir), current, "station_name", "inner")
+    offers = stage(offers.select("id", "fuel_code", "price", *POINT), "offers")
     return offers.join(best_within(offers, radius_km, "price", by=["fuel_code"]), ["id", "fuel_code"], "left").selectExpr(
         "id AS code",
         "fuel_code",

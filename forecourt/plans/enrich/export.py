@@ -9,14 +9,13 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.enrich import enrich_left, fill_missing, update_by_key
 from forecourt.operators.frames import column, distinct_keys, missing_keys, union_all
-from forecourt.plans.enrich.logos import LOGO_FOLDER, store_logos
+from forecourt.plans.enrich.logos import LOGO_FOLDER, brand_table, store_logos
 from forecourt.plans.ingest.archive import linked_files
 from forecourt.session import concurrently
 from forecourt.sources.archive import exported_price_columns
@@ -66,31 +65,50 @@ class Export:
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, options: ExportOptions, resume: bool = False):
         self.spark, self.data_dir, self.output_dir, self.options = spark, data_dir, str(output_dir), options
         runs = Store(spark, f"{self.output_dir}/_runs")
-        if not (resume and runs.notes.get("options") == repr(options)):
+        settings = repr((str(data_dir), options))
+        if not (resume and runs.notes.get("settings") == settings):
             with runs.commit() as commit:
-                commit.notes.update(run=runs.notes.get("run", 0) + 1, options=repr(options))
+                commit.notes.update(run=runs.notes.get("run", 0) + 1, settings=settings)
         self._markers = f"{runs.folder}/{runs.notes['run']}"
-        self._decoded_prices: DataFrame | None = None
+        self._records = station_records(current_responses(self._read("station_responses")))
 
-    def run(self, only: Sequence[str] | None = None) -> dict[str, DataFrame]:
-        """Write the datasets that are not complete yet, or ``only`` some, and return each by name as read back."""
+    def run(self) -> dict[str, DataFrame]:
+        """Write the datasets that are not complete yet, side by side, and return each by name as read back."""
         options = self.options
-        sources = {options.prices_name: self._prices, options.stations_name: self._stations, options.brands_name: self._brands}
-        names = [name for name in sources if only is None or name in only]
-        written = concurrently(self.spark, *(lambda name=name: self._dataset(name, sources[name]) for name in names))
-        datasets = dict(zip(names, written))
-        if options.combine and (only is None or options.combined_name in only):
-            datasets[options.combined_name] = self._dataset(options.combined_name, self._combined)
-        return datasets
+        (prices, *combined), stations, brands = concurrently(
+            self.spark,
+            lambda: self._price_datasets(options.combine),
+            lambda: self._dataset(options.stations_name, self._stations),
+            lambda: self._dataset(options.brands_name, self._brands),
+        )
+        names = [options.prices_name, options.stations_name, options.brands_name, options.combined_name]
+        return dict(zip(names, [prices, stations, brands, *combined]))
+
+    def run_prices(self) -> DataFrame:
+        """Write only the price dataset, the costly one. A later run with ``resume`` goes on from there."""
+        return self._price_datasets(combine=False)[0]
+
+    def _price_datasets(self, combine: bool) -> list[DataFrame]:
+        name = self.options.prices_name
+        prices = self._stored(name) if self._marker(name).exists() else self._prices()
+        writes = [lambda: self._dataset(name, lambda: prices)]
+        if combine:
+            writes.append(lambda: self._dataset(self.options.combined_name, lambda: self._combined(prices)))
+        return concurrently(self.spark, *writes)
 
     def _dataset(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        path, marker = f"{self.output_dir}/{name}", Location(self.spark, f"{self._markers}/{name}")
-        if marker.exists():
-            return read_tsv(self.spark, path)
-        written = write_tsv(build(), path)
-        marker.create_text("complete")
+        if self._marker(name).exists():
+            return self._stored(name)
+        written = write_tsv(build(), f"{self.output_dir}/{name}")
+        self._marker(name).create_text("complete")
         return written
 
+    def _marker(self, name: str) -> Location:
+        return Location(self.spark, f"{self._markers}/{name}")
+
+    def _stored(self, name: str) -> DataFrame:
+        return read_tsv(self.spark, f"{self.output_dir}/{name}")
+
     def _read(self, table: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, table)
 
@@ -101,12 +119,8 @@ class Export:
         linked = linked_files(self.spark, self.data_dir, self.options.link_tokens)
         failed_pages = self._read("index_pages").where(~succeeded()).select("url", fetch_failure().alias("problem"))
         failures = linked.failures().drop("listings").union(failed_pages)
-        self._decoded_prices, _ = concurrently(self.spark, linked.table, lambda: self._list_failures("links", failures))
-        return self._decoded_prices
-
-    @cached_property
-    def _records(self) -> DataFrame:
-        return station_records(current_responses(self._read("station_responses")))
+        table, _ = concurrently(self.spark, linked.table, lambda: self._list_failures("links", failures))
+        return table
 
     def _stations(self) -> DataFrame:
         self._list_failures("station_responses", faulty_responses(self._read("station_responses")))
@@ -114,18 +128,16 @@ class Export:
 
     def _brands(self) -> DataFrame:
         brands = stage(distinct_keys(self._records, "brand"), "brands")
-        outcomes = store_logos(self.spark, self.data_dir, brands, f"{self.output_dir}/logo_store", self.options.logo_folder)
-        outcomes = stage(outcomes, "logo-outcomes")
+        store = f"{self.output_dir}/logo_store"
+        outcomes = store_logos(self.spark, self.data_dir, brands, store, self.options.logo_folder)
         self._list_failures("logos", outcomes.where("sha256 IS NULL").select("brand", "outcome"))
-        return outcomes.select("brand", "img_path")
-
-    def _combined(self) -> DataFrame:
-        prices = self._decoded_prices
-        if prices is None:
-            prices = self._dataset(self.options.prices_name, self._prices)
-        prices = prices.withColumns({name: F.lit(None).cast("string") for name in (_NAME, _ADDRESS) if name not in prices.columns})
-        stations = self._records.select("name", *(F.col(name).alias(field) for name, field in _ADDED_COLUMNS.items()))
-        joined = enrich_left(prices, stage(stations, "stations"), _NAME, "name", match_nulls=self.options.compatibility, suffixes=("_x", ""))
+        return brand_table(brands, self.options.logo_folder)
+
+    def _combined(self, prices: DataFrame) -> DataFrame:
+        absent = [name for name in (_NAME, _ADDRESS) if name not in prices.columns]
+        prices = prices.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
+        stations = stage(self._records.select("name", *_ADDED_COLUMNS), "stations").withColumnsRenamed(_ADDED_COLUMNS)
+        joined = enrich_left(prices, stations, _NAME, "name", match_nulls=self.options.compatibility, suffixes=("_x", ""))
         return self._geocoded(joined, prices) if self.options.geocode else joined
 
     def _geocoded(self, joined: DataFrame, prices: DataFrame) -> DataFrame:
@@ -182,7 +194,7 @@ def full_run_resume(spark: SparkSession, data_dir: str, output_dir: str | None =
     Each sitting takes over whatever an earlier one in ``output_dir`` has completed.
     """
     folder, options = output_folder(spark, output_dir, "export"), ExportOptions(combine=True)
-    Export(spark, data_dir, folder, options, resume=True).run(only=[options.prices_name])
+    Export(spark, data_dir, folder, options, resume=True).run_prices()
     datasets = Export(spark, data_dir, folder, options, resume=True).run()
 
     def counts(name: str, rows: DataFrame) -> DataFrame:

@@ -38,10 +38,14 @@ def with_logo_images(brands: DataFrame, searches: DataFrame, images: DataFrame)
     return spread_join(brands.join(first_logo_hits(searches), "brand", "left"), downloads, "icon")
 
 
+def brand_table(brands: DataFrame, logo_folder: str = LOGO_FOLDER) -> DataFrame:
+    """Add the ``img_path`` under which each brand's logo is stored, whether or not there is one."""
+    return brands.withColumn("img_path", asset_path("brand", logo_folder))
+
+
 def without_stored_logo(brands: DataFrame, stored: DataFrame, logo_folder: str = LOGO_FOLDER) -> DataFrame:
     """The brands, with their ``img_path``, that have nothing stored under it. A stored image never expires."""
-    wanted = brands.withColumn("img_path", asset_path("brand", logo_folder))
-    return wanted.join(stored.select("img_path"), "img_path", "left_anti")
+    return brand_table(brands, logo_folder).join(stored.select("img_path"), "img_path", "left_anti")
 
 
 class LogoStore:
@@ -72,7 +76,7 @@ class LogoStore:
             commit.append("logos", downloaded)
         outcome = F.when(F.col("icon").isNull(), "no_hit").when(F.col("content").isNull(), "failed").otherwise("downloaded")
         return (
-            brands.withColumn("img_path", asset_path("brand", self._logo_folder))
+            brand_table(brands, self._logo_folder)
             .join(attempts.select("img_path", outcome.alias("outcome")), "img_path", "left")
             .join(self.read().select("img_path", F.sha2("content", 256).alias("sha256")), "img_path", "left")
             .selectExpr("brand", "img_path", "coalesce(outcome, 'cached') AS outcome", "sha256")
@@ -97,7 +101,7 @@ def brand_logo_store(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = output_folder(spark, output_dir, "brand-logos")
     brands = registered_brands(spark, data_dir)
     outcomes = store_logos(spark, data_dir, brands, f"{folder}/logo_store")
-    write_tsv(brands.withColumn("img_path", asset_path("brand", LOGO_FOLDER)), f"{folder}/brand.csv")
+    write_tsv(brand_table(brands), f"{folder}/brand.csv")
     return outcomes
 
 

@@ -1,6 +1,6 @@
 """Turning the station service's JSON answers into tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.documents import parse_document
@@ -8,10 +8,12 @@ from forecourt.functions.numbers import decimal_number, flag
 from forecourt.operators.frames import column
 from forecourt.session import concurrently
 from forecourt.sources.records import flatten_json, json_records, leaf_fields
-from forecourt.sources.stations import SERVICE_FIELDS, current_responses, displayed_prices, faulty_responses
+from forecourt.sources.stations import POINT, SERVICE_FIELDS, current_responses, displayed_prices, faulty_responses
 from forecourt.sources.tables import read_table, successful
 from forecourt.workspace import output_folder, write_parquet
 
+_OPENS, _AMENITIES = "trading.hours.open", "amenities"
+
 
 def raw_station_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every successful answer into its station records, each kept whole as JSON text."""
@@ -22,7 +24,7 @@ def raw_station_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def flat_stations(spark: SparkSession, data_dir: str, separator: str = "_") -> DataFrame:
     """Flatten each area's current station records into one column for each field, at any depth, that any has."""
     records = json_records(current_responses(read_table(spark, data_dir, "station_responses")), "$.stations")
-    return flatten_json(records, ["area", "record_pos"], list(SERVICE_FIELDS.values()), separator)
+    return flatten_json(records, ["area", "record_pos"], [*SERVICE_FIELDS.values(), _OPENS, _AMENITIES], separator)
 
 
 def station_details(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,18 +40,17 @@ def station_details(spark: SparkSession, data_dir: str, output_dir: str | None =
         lambda: write_parquet(faults, f"{folder}/faulty_responses"),
     )
 
-    def text(name: str):
-        return (column(name) if name in flat.columns else F.lit(None)).cast("string")
+    def text(name: str) -> Column:
+        return column(SERVICE_FIELDS.get(name, name)).cast("string")
 
     return flat.select(
         "area",
         "record_pos",
         *(text(name).alias(name) for name in ("code", "name", "brand", "address")),
-        decimal_number(text("location.latitude")).alias("latitude"),
-        decimal_number(text("location.longitude")).alias("longitude"),
-        flag(text("isAdBlueAvailable")).alias("is_adblue_available"),
-        text("trading.hours.open").alias("opens"),
-        F.array_join(parse_document(text("amenities"), data_type="array<string>"), "|").alias("amenities"),
+        *(decimal_number(text(name)).alias(name) for name in POINT),
+        flag(text("is_adblue_available")).alias("is_adblue_available"),
+        text(_OPENS).alias("opens"),
+        F.array_join(parse_document(text(_AMENITIES), data_type="array<string>"), "|").alias("amenities"),
     )
 
 
@@ -64,6 +65,7 @@ def station_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = {"record_count": F.count("*"), "first_seen": F.min("fetched_at"), "last_seen": F.max("fetched_at")}
     return (
         leaf_fields(records, measures)
+        .where("json_type != 'object'")
         .groupBy(F.array_join("keys", ".").alias("field_path"), "json_type")
         .agg(
             F.sum("record_count").alias("record_count"),

@@ -64,8 +64,8 @@ def adblue_classifier(spark: SparkSession, data_dir: str, output_dir: str | None
             return held_out.select("code", "is_adblue_available", F.lit((selling + 1) / (known + 2)).alias("probability"))
         # Unscaled features leave rare words with small weights. The penalty fades as evidence grows.
         learner = LogisticRegression(regParam=4 / known, standardization=False, maxIter=25, tol=1e-4)
-        path = f"{folder}/models/fold_{fold_no}"
-        learner.fit(filter_present(examples, "label").where(F.col("fold") != fold_no)).write().overwrite().save(path)
+        path = f"{folder}/models/fold_{fold_no}/{learner.uid}"
+        learner.fit(filter_present(examples, "label").where(F.col("fold") != fold_no)).save(path)
         scored = LogisticRegressionModel.load(path).transform(held_out)
         return scored.select("code", "is_adblue_available", vector_to_array("probability")[1].alias("probability"))
 

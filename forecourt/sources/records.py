@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.documents import json_array, json_type, members, nested_field
+from forecourt.functions.documents import OBJECT, json_array, json_type, members, nested_field
 from forecourt.operators.frames import discovered_columns, unique_names
 from forecourt.workspace import checkpoint
 
@@ -23,7 +23,7 @@ def leaf_fields(records: DataFrame, measures: Mapping[str, Column] | None = None
     """``(keys, json_type, *measures)`` for each field at any depth of each distinct shape of ``record``.
 
     Records are first grouped by shape and the aggregate ``measures`` taken per shape, so that only one example of
-    each shape is taken apart. Objects give no row of their own and arrays stay whole.
+    each shape is taken apart. Arrays stay whole, and an object is a field only if it is empty.
     """
     measures = measures or {}
     shapes = records.groupBy(F.schema_of_variant("record").alias("shape")).agg(
@@ -36,7 +36,7 @@ def leaf_fields(records: DataFrame, measures: Mapping[str, Column] | None = None
         fields = opened.selectExpr(
             "if(key IS NULL, keys, array_append(keys, key)) AS keys", "if(key IS NULL, value, member) AS value", *measures
         )
-    return fields.select("keys", json_type(F.col("value")).alias("json_type"), *measures).where("json_type != 'object'")
+    return fields.select("keys", json_type(F.col("value")).alias("json_type"), *measures)
 
 
 def _nesting_depth(shape: str) -> Column:
@@ -58,10 +58,16 @@ def flatten_json(
     A field that is always a boolean stays one. All others are text, with arrays as JSON, so that a value of an
     unusual type is not lost. The fields in ``leading`` come first and are there even if no record has them.
     """
-    fields = leaf_fields(records).where("json_type != 'null'").groupBy("keys")
-    found = discovered_columns(fields.agg(F.expr("every(json_type = 'boolean') AS is_flag")))
-    types = dict.fromkeys((tuple(name.split(".")) for name in leading), "string")
-    types.update((tuple(row["keys"]), "boolean" if row.is_flag else "string") for row in sorted(found))
-    names = unique_names([*keep, *map(separator.join, types)])[len(keep) :]
-    columns = (nested_field(F.col("record"), keys, data_type) for keys, data_type in types.items())
-    return records.select(*keep, *(value.alias(name) for value, name in zip(columns, names)))
+    fields = leaf_fields(records).where("json_type != 'null'").groupBy("keys").agg(F.collect_set("json_type"))
+    types = {tuple(keys): set(seen) for keys, seen in sorted(discovered_columns(fields))}
+    parents = {keys[:depth] for keys in types for depth in range(len(keys) + ("object" in types[keys]))}
+    paths = dict.fromkeys(tuple(name.split(".")) for name in leading)
+    paths.update(dict.fromkeys(keys for keys in types if types[keys] != {"object"}))
+
+    def value(keys: tuple[str, ...]) -> Column:
+        found = nested_field(F.col("record"), keys, "boolean" if types.get(keys) == {"boolean"} else "string")
+        # Where a field is an object, its members have columns of their own.
+        return F.when(nested_field(F.col("record"), keys, OBJECT).isNull(), found) if keys in parents else found
+
+    names = unique_names([*keep, *map(separator.join, paths)])[len(keep) :]
+    return records.select(*keep, *(value(keys).alias(name) for keys, name in zip(paths, names)))

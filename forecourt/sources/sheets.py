@@ -44,12 +44,12 @@ _CELL_TYPES = {
 
 
 class Field(NamedTuple):
-    """One column of a declared schema."""
+    """One column of a declared schema. It is text unless it has ``parse``; other kinds of workbook cell give null."""
 
     header: str
     name: str
     parse: Callable[[Column], Column] | None = None
-    workbook_kinds: str | None = None
+    workbook_kinds: str = "".join(_CELL_TYPES)
 
     def typed(self, text: Column) -> Column:
         return (self.parse(text) if self.parse else text).alias(self.name)
@@ -89,26 +89,27 @@ def unloaded_files(sheets: DataFrame) -> DataFrame:
     return file_rows(sheets).where("outcome != 'loaded'").select("url", "outcome", "problem")
 
 
-def cell(header: str, workbook_kinds: str | None = None) -> Column:
-    """The text under the first header cell of that name; null if it is missing or not of an accepted kind."""
-    position = F.array_position("header", header).cast("int")
-    text = F.get("cells", position - 1)
-    usable = _is_filled(text)
-    if workbook_kinds:
-        kind = F.substr("kinds", position, F.lit(1))
-        usable &= F.col("kinds").isNull() | F.lit(workbook_kinds).contains(kind)
-    return F.when(usable, text)
+def read_fields(sheets: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
+    """The columns ``keep`` followed by the declared fields.
 
+    Of repeated headers the first counts. An absent column, a missing cell or a value of another form is null.
+    """
 
-def _is_filled(text: Column) -> Column:
-    markers = F.expr("array(" + ", ".join(f"'{marker}'" for marker in MISSING_MARKERS) + ")")
-    return ~F.array_contains(markers, text)
+    def text_at(position: Column, accepted_kinds: Column) -> Column:
+        text = F.get("cells", position - 1)
+        accepted = F.isnull("kinds") | accepted_kinds.contains(F.substr("kinds", position, F.lit(1)))
+        return F.when(_is_filled(text) & accepted, text)
 
+    # One loop picks all cells. An expression per column would make a method too long for the JVM to compile.
+    headers = F.lit([field.header for field in fields])
+    positions = F.transform(headers, lambda header: F.array_position("header", header).cast("int"))
+    texts = F.zip_with(positions, F.lit([field.workbook_kinds for field in fields]), text_at)
+    picked = sheets.select(*keep, texts.alias("texts"))
+    return picked.select(*keep, *(field.typed(F.get("texts", position)) for position, field in enumerate(fields)))
 
-def read_fields(sheets: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
-    """The columns ``keep`` followed by the declared fields. An absent column or a value of another form is null."""
-    texts = sheets.select(*keep, *(cell(field.header, field.workbook_kinds).alias(field.name) for field in fields))
-    return texts.select(*keep, *(field.typed(F.col(field.name)) for field in fields))
+
+def _is_filled(text: Column) -> Column:
+    return ~text.isin(*MISSING_MARKERS)
 
 
 def header_names(sheets: DataFrame, file_order: str = "url") -> list[str]:
@@ -120,7 +121,7 @@ def header_names(sheets: DataFrame, file_order: str = "url") -> list[str]:
 
 def read_all_columns(sheets: DataFrame, headers: Sequence[str], reserved: Sequence[str] = ()) -> DataFrame:
     """One text column per header name. Names that differ only in case are numbered, except those ``reserved``."""
-    return sheets.select(*(cell(header).alias(name) for header, name in zip(headers, unique_names(headers, reserved))))
+    return read_fields(sheets, list(map(Field, headers, unique_names(headers, reserved))))
 
 
 def infer_column_types(sheets: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_FILES_SETTING = "spark.forecourt.filesPerBatch"
+DEFAULT_BATCH_FILES = 10_000
+
 SCHEMAS = {
     "price_reports": (
         "report_id bigint, station_name string, address string, suburb string, postcode string, brand string, "
@@ -32,9 +35,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The table as a stream of its files, oldest first, including those that are added later."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, order_matters: bool = False) -> DataFrame:
+    """The table as a stream of its files, oldest first, including those that are added later.
+
+    A backlog is worked off in batches of ``spark.forecourt.filesPerBatch`` files. Setting that declares that the
+    files were written in the order in which their rows arrived. Where it is unset and the ``order_matters``, a
+    batch takes all files that are new, so that no row is seen before an earlier one.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
+    files_per_batch = spark.conf.get(BATCH_FILES_SETTING, None) or (None if order_matters else DEFAULT_BATCH_FILES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source wants a folder or a pattern. A pattern also matches a table that is a single file.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forecourt.operators.frames import column
-from forecourt.workspace import Location
+from forecourt.workspace import output_writer
 
 # A quoted line break keeps a reader from splitting a file, so files are kept small enough for one task each.
 ROWS_PER_FILE = 1_000_000
@@ -26,14 +26,7 @@ _DIALECT = {
 
 
 def write_tsv(rows: DataFrame, path: str) -> DataFrame:
-    """Write an export in place of any earlier one, and return it as read back. Nested values become JSON text.
-
-    A path that holds anything other than an earlier export is refused rather than replaced.
-    """
-    spark = rows.sparkSession
-    strangers = [name for name in Location(spark, path).children() if not name.startswith(("part-", ".part-", "_", "._"))]
-    if strangers:
-        raise FileExistsError(f"{path} is not an export: it holds {strangers[0]}")
+    """Write an export in place of any earlier one, and return it as read back. Nested values become JSON text."""
     values = rows.select(*(_plain_value(field).alias(field.name) for field in rows.schema))
     cells = values.select(*(column(name).cast("string") for name in values.columns))
     options = _DIALECT
@@ -41,8 +34,8 @@ def write_tsv(rows: DataFrame, path: str) -> DataFrame:
         # A row of one empty cell would be a blank line, which readers skip, so that cell is quoted.
         cells = cells.select(F.coalesce(column(cells.columns[0]), F.lit(""))).toDF(*cells.columns)
         options = {**_DIALECT, "emptyValue": '""'}
-    cells.write.mode("overwrite").options(maxRecordsPerFile=ROWS_PER_FILE, **options).csv(path)
-    return read_tsv(spark, path, values.schema)
+    output_writer(cells, path).options(maxRecordsPerFile=ROWS_PER_FILE, **options).csv(path)
+    return read_tsv(rows.sparkSession, path, values.schema)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

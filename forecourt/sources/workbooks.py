@@ -11,6 +11,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from string import digits
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -95,10 +96,13 @@ class _Workbook:
         for row in self._elements(self._sheet, "row"):
             cells, kinds = [], ""
             for cell in row.findall(self._namespace + "c"):
-                left_out = _column_index(cell.get("r", "")) - len(cells)
+                left_out = _column_index(cell.get("r", "").rstrip(digits)) - len(cells)
+                if left_out > 0:
+                    cells += [None] * left_out
+                    kinds += TEXT * left_out
                 text, kind = self._value(cell)
-                cells += [None] * left_out + [text]
-                kinds += TEXT * left_out + kind
+                cells.append(text)
+                kinds += kind
             if cells:
                 yield cells, kinds
 
@@ -156,12 +160,11 @@ def _date_styles(styles: ElementTree.Element) -> set[str]:
     return {str(number) for number, style in enumerate(cell_styles) if shows_date.get(int(style.get("numFmtId", 0)))}
 
 
-def _column_index(address: str) -> int:
-    """0 for ``A1`` and 26 for ``AA1``; -1 for a cell without an address, which follows its neighbour."""
-    letters = address.rstrip("0123456789")
+def _column_index(letters: str) -> int:
+    """0 for ``A`` and 26 for ``AA``; -1 for a cell without an address, which follows its neighbour."""
     if len(letters) > 3:
-        raise ValueError(f"cell {address} lies beyond the last column")
+        raise ValueError(f"there is no column {letters}")
     index = 0
     for letter in letters:
-        index = index * 26 + int(letter, 36) - 9
+        index = index * 26 + ord(letter) % 32
     return index - 1

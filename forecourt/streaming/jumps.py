@@ -91,5 +91,5 @@ def read_price_jumps(spark: SparkSession, folder: str, provisional: bool = True)
 def stream_price_jumps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise an alert when a price moves by more than 15 cents from the one before, even if reports arrive out of order."""
     folder = output_folder(spark, output_dir, "stream-jumps")
-    catch_up(start_price_jumps(stream_table(spark, data_dir, "price_reports"), folder))
+    catch_up(start_price_jumps(stream_table(spark, data_dir, "price_reports", order_matters=True), folder))
     return read_price_jumps(spark, folder)

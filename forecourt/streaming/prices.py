@@ -68,7 +68,7 @@ def read_postings(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dedup_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pass each posting downstream once, dropping redelivered and resent copies. Another price is another row."""
     folder = output_folder(spark, output_dir, "stream-dedup")
-    catch_up(start_deduplication(stream_table(spark, data_dir, "price_reports"), folder))
+    catch_up(start_deduplication(stream_table(spark, data_dir, "price_reports", order_matters=True), folder))
     return read_postings(spark, folder)
 
 
@@ -102,7 +102,7 @@ def read_hourly_prices(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish hourly price statistics per fuel from the live feed, allowing reports to be a day late."""
     folder = output_folder(spark, output_dir, "stream-hourly")
-    catch_up(start_hourly_prices(stream_table(spark, data_dir, "price_reports"), folder))
+    catch_up(start_hourly_prices(stream_table(spark, data_dir, "price_reports", order_matters=True), folder))
     return read_hourly_prices(spark, folder)
 
 

@@ -57,5 +57,5 @@ def read_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_update_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group each station's on-time reports into sessions, which a silence of more than half an hour ends."""
     folder = output_folder(spark, output_dir, "stream-sessions")
-    catch_up(start_sessions(stream_table(spark, data_dir, "price_reports"), folder))
+    catch_up(start_sessions(stream_table(spark, data_dir, "price_reports", order_matters=True), folder))
     return read_sessions(spark, folder)

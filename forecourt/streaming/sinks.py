@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from forecourt.operators.frames import empty_table
 from forecourt.operators.ranking import latest
 from forecourt.sources.store import Commit, Store
-from forecourt.workspace import Location
+from forecourt.workspace import Location, write_parquet
 
 MERGE_AT_PARTS = 16
 
@@ -49,7 +49,7 @@ class BatchTable:
     schema: str
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.folder}/batch={batch_id}")
+        write_parquet(rows, f"{self.folder}/batch={batch_id}")
 
     def read(self, spark: SparkSession, up_to: int | None = None) -> DataFrame:
         """All rows, or those of the batches up to a given one."""

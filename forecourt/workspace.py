@@ -7,7 +7,7 @@ loses an intermediate result.
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 class Location:
@@ -86,9 +86,21 @@ def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> st
     return str(output_dir).rstrip("/") if output_dir else scratch_folder(spark, label)
 
 
+def output_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer for a dataset that takes the place of its earlier edition, if there is one.
+
+    A path that holds anything but Spark's part files and markers is refused, so a mistyped one costs no data.
+    """
+    names = Location(rows.sparkSession, path).children()
+    strangers = [name for name in names if not name.removeprefix(".").startswith(("part-", "_SUCCESS", "_temporary"))]
+    if strangers:
+        raise FileExistsError(f"{path} is not an earlier output: it holds {strangers[0]}")
+    return rows.write.mode("overwrite" if names else "append")
+
+
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as the Parquet dataset at ``path`` and return that dataset."""
-    rows.write.mode("overwrite").parquet(path)
+    output_writer(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

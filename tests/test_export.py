@@ -115,6 +115,7 @@ def test_resume_keeps_complete_datasets_and_redoes_half_written_and_stale_ones(s
     def stop_halfway_through_stations(rows, path):
         if path.endswith("station_detail.csv"):
             write_tsv(rows.limit(1), path)
+        if path.endswith(("station_detail.csv", "all.csv")):
             raise InterruptedError
         return write_tsv(rows, path)
 

@@ -73,7 +73,8 @@ def test_csv_columns_are_bound_by_header(spark):
 def test_a_huge_csv_cell_is_read_whole(spark):
     cell = 'x,"\n' * 200_000
     content = 'Notes\n"' + cell.replace('"', '""') + '"\nlast'
-    assert_same_rows(sheets.data_rows(decode(spark, {"f.csv": content.encode()})).select(sheets.cell("Notes")), [(cell,), ("last",)])
+    decoded = sheets.data_rows(decode(spark, {"f.csv": content.encode()}))
+    assert_same_rows(sheets.read_all_columns(decoded, ["Notes"]), [(cell,), ("last",)])
 
 
 def test_workbook_cells(spark):

@@ -232,7 +232,9 @@ def test_odd_station_records(spark, tmp_path):
             (4, *[None] * 5, "06:00", None),
         ],
     )
-    assert "a>`b.c.d.e.f.g." in spark.read.parquet(f"{tmp_path}/out/station_fields").columns
+    fields = spark.read.parquet(f"{tmp_path}/out/station_fields").orderBy("record_pos").collect()
+    assert [row["location"] for row in fields] == [None, None, None, "unknown", None]
+    assert fields[4]["a>`b.c.d.e.f.g."] == '[{"h":1}]'
     faults = spark.read.parquet(f"{tmp_path}/out/faulty_responses").select("response_id", "problem")
     assert_same_rows(faults, [(3, "malformed body"), (4, "HTTP status 500")])
 

@@ -8,8 +8,9 @@ import pytest
 
 from forecourt import jobs
 from forecourt.equivalents import equivalent_sql
+from forecourt.session import session_settings
 from forecourt.sources.store import Store
-from forecourt.sources.tables import SCHEMAS, stream_table
+from forecourt.sources.tables import BATCH_FILES_SETTING, SCHEMAS, stream_table
 from forecourt.streaming import files, jumps, prices, sinks
 from tests import plain
 from tests.support import arrow_table, assert_same_rows, at, frame, read_rows, report, rows_of, run_sql, write_data
@@ -116,11 +117,13 @@ def test_a_running_stream_picks_up_new_files(spark, empty_dir, tmp_path):
     inbox = Inbox(tmp_path, "price_reports", empty_dir)
     inbox.deliver([report(1)])
     inbox.deliver([report(2, updated_at=at(hours=1), price=190.0), report(3, updated_at=at(days=-9))])
-    reports = stream_table(spark, inbox.data_dir, "price_reports", files_per_batch=1)
+    with session_settings(spark, {BATCH_FILES_SETTING: "1"}):
+        reports = stream_table(spark, inbox.data_dir, "price_reports")
     (query,) = prices.start_current_prices(reports, str(inbox.output_dir), every="100 milliseconds")
     try:
         query.processAllAvailable()
         assert query.isActive
+        assert [progress.numInputRows for progress in query.recentProgress][:1] == [1]
     finally:
         query.stop()
     assert rows_of(prices.read_current_prices(spark, str(inbox.output_dir))) == [("Alpha", "U91", 2, at(hours=1), 190.0)]
