@@ -17,7 +17,9 @@ from forecourt.workspace import write_parquet
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="forecourt", description="Fuel price ingestion, enrichment and analysis on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="forecourt", description="Fuel price ingestion, enrichment and analysis on Spark."
+    )
     parser.add_argument("--master", help="Spark master, such as local[8]; by default spark-submit decides")
     parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -29,7 +31,9 @@ def build_parser() -> argparse.ArgumentParser:
     harvest.add_argument("data_dir")
     harvest.add_argument("--services", required=True, help="JSON file with the services' addresses and credentials")
     harvest.add_argument("--pages", nargs="+", required=True, help="portal pages that link to price files")
-    harvest.add_argument("--areas", nargs="+", default=[""], help="areas to ask the station service for; by default all at once")
+    harvest.add_argument(
+        "--areas", nargs="+", default=[""], help="areas to ask the station service for; by default all at once"
+    )
     add_tokens(harvest)
 
     defaults = ExportOptions()
@@ -48,7 +52,9 @@ def build_parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=jobs.__all__, metavar="job")
     run.add_argument("data_dir")
-    run.add_argument("output_dir", nargs="?", help="where to write the result and the job's tables; without it, rows are shown")
+    run.add_argument(
+        "output_dir", nargs="?", help="where to write the result and the job's tables; without it, rows are shown"
+    )
     run.add_argument("--format", choices=["parquet", "tsv"], default="parquet")
 
     commands.add_parser("list", help="list the jobs")
@@ -70,7 +76,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _harvest(spark: SparkSession, arguments: argparse.Namespace) -> None:
     pages, areas = (spark.createDataFrame(values, "string") for values in (arguments.pages, arguments.areas))
-    outcomes = Harvest(spark, read_services(spark, arguments.services), arguments.data_dir).run(pages, areas, arguments.tokens)
+    outcomes = Harvest(spark, read_services(spark, arguments.services), arguments.data_dir).run(
+        pages, areas, arguments.tokens
+    )
     outcomes.groupBy("log", "succeeded").count().orderBy("log", "succeeded").show()
 
 

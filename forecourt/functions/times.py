@@ -45,14 +45,12 @@ def as_wall_clock(instant: Column) -> Column:
 
 
 def parse_file_time(text: Column) -> Column:
-    """Read ``2024-03-07 15:04:05`` or, day first, ``7/03/2024 3:04:05 PM``. Other text and impossible dates are null."""
+    """Read ``2024-03-07 15:04:05`` or, day first, ``7/03/2024 3:04:05 PM``. Other forms and false dates are null."""
     # On a 12-hour clock, 12 is the first hour of its half of the day, so it is rewritten as 0.
-    in_morning = F.regexp_replace(text, r"(\d+)/(\d+)/(\d+) (?:12|(\d+))(\S+) .M", "$3-$2-$1 $4$5")
-    morning = F.replace(in_morning, F.lit(" :"), F.lit(" 0:")).try_cast("timestamp_ntz")
-    half_days = text.endswith("PM").cast("int")
-    return F.when(text.rlike(_ISO), text.try_cast("timestamp_ntz")).when(
-        text.rlike(_DAY_FIRST_12_HOURS), morning + hours(12) * half_days
-    )
+    from_zero = F.replace(text, F.lit(" 12:"), F.lit(" 0:"))
+    morning = F.regexp_replace(from_zero, r"(\d+)/(\d+)/(\d+) (\S+) .M", "$3-$2-$1 $4").try_cast("timestamp_ntz")
+    day_first = morning + hours(12) * text.endswith("PM").cast("int")
+    return F.when(text.rlike(_ISO), text.try_cast("timestamp_ntz")).when(text.rlike(_DAY_FIRST_12_HOURS), day_first)
 
 
 def parse_service_time(text: Column) -> Column:

@@ -17,6 +17,8 @@ def new_members(seen: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     known = dimension.select(F.struct(*seen.columns).alias("member"))
     members = seen.distinct().select(F.struct(*seen.columns).alias("member")).join(known, "member", "left_anti")
     members = members.withColumn("lane", F.pmod(F.xxhash64("member"), F.lit(lanes)))
-    numbered = members.withColumn("turn", F.row_number().over(Window.partitionBy("lane").orderBy("member")).cast("long"))
+    numbered = members.withColumn(
+        "turn", F.row_number().over(Window.partitionBy("lane").orderBy("member")).cast("long")
+    )
     greatest = dimension.select(F.coalesce(F.max(key), F.lit(0))).scalar()
     return numbered.select((greatest + (F.col("turn") - 1) * lanes + F.col("lane") + 1).alias(key), "member.*")

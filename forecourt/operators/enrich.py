@@ -28,7 +28,9 @@ def enrich_left(
     left = {name: name + suffixes[0] for name in rows.columns if name.lower() in clashes}
     right = {name: name + suffixes[1] for name in added if name.lower() in clashes}
     key = left.get(key, key)
-    lookup = lookup.select(column(lookup_key).alias(key), *(column(name).alias(right.get(name, name)) for name in added))
+    lookup = lookup.select(
+        column(lookup_key).alias(key), *(column(name).alias(right.get(name, name)) for name in added)
+    )
     return spread_join(rows.withColumnsRenamed(left), lookup, key, match_nulls=match_nulls)
 
 

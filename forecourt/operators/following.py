@@ -24,22 +24,26 @@ class FollowGraph:
 
     def __init__(self, events: DataFrame, span: int, capacity: int = BLOCK_CAPACITY):
         self._span = span
-        events = stage(_in_blocks(events.groupBy("node", "group", "at").agg(F.count("*").alias("times")), span), "events")
+        distinct_events = events.groupBy("node", "group", "at").agg(F.count("*").alias("times"))
+        events = stage(_in_blocks(distinct_events, span), "events")
         block = ["group", "block"]
         crowded = events.groupBy(*block).count().where(F.col("count") > capacity).select(*block)
         followers = events.withColumn("block", F.explode(F.array(F.col("block"), F.col("block") - 1)))
 
         leaders = spread_join(events, crowded, block, "left_anti")
         leaders = leaders.selectExpr(*block, "node AS leader", "at AS led_at", "times AS led_times")
-        pairs = followers.join(leaders, block).where(f"node != leader AND at - led_at BETWEEN 1 AND {span}")
-        edges = pairs.selectExpr("node", "leader", "times * led_times AS weight")
+        pairs = spread_join(followers, leaders, block, "inner").where(f"at - led_at BETWEEN 1 AND {span}")
+        edges = pairs.where("node != leader").selectExpr("node", "leader", "times * led_times AS weight")
 
         self._leaders = self._followers = None
         if not crowded.isEmpty():
-            self._leaders = stage(spread_join(events, crowded, block, "left_semi").drop("block"), "leaders")
-            self._followers = stage(spread_join(followers, crowded, block, "left_semi").drop("block").distinct(), "followers")
+            self._leaders, self._followers = (
+                stage(spread_join(rows, crowded, block, "left_semi").drop("block").distinct(), "crowded-events")
+                for rows in (events, followers)
+            )
             # A sum over a range also counts a node's own events. A negative edge to itself takes those out again.
-            own = self._sum_after(self._leaders, self._followers.withColumnRenamed("times", "amount"), ["group", "node"])
+            counts = self._followers.withColumnRenamed("times", "amount")
+            own = self._sum_after(self._leaders, counts, ["group", "node"])
             edges = edges.union(own.where("amount > 0").selectExpr("node", "node AS leader", "-amount"))
         self._edges = stage(edges.groupBy("node", "leader").agg(F.sum("weight").alias("weight")), "edges")
 
@@ -53,7 +57,7 @@ class FollowGraph:
         return weights.groupBy("node").agg(F.sum("weight").alias("out_weight"))
 
     def deliver(self, shares: DataFrame) -> DataFrame:
-        """Send ``(node, share)`` per unit of weight along all edges. The rows ``(node, amount)`` sum to what arrives."""
+        """Send ``(node, share)`` per unit of weight along all edges. The ``(node, amount)`` rows sum to receipts."""
         listed = self._edges.join(shares, "node").selectExpr("leader AS node", "weight * share AS amount")
         if self._leaders is None:
             return listed
@@ -61,7 +65,7 @@ class FollowGraph:
         return listed.union(self._sum_after(self._leaders, sent, ["group"]))
 
     def _sum_after(self, receivers: DataFrame, senders: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """``(node, amount)`` per receiver: its ``times`` by the amounts sent up to a span after it, under equal keys."""
+        """``(node, amount)`` per receiver: its ``times`` by all amounts of its keys up to a span after it."""
         # Sweeping through time, an amount comes into reach a span before it is sent and leaves at that moment.
         changes = senders.selectExpr(
             *keys, f"stack(2, at - {self._span}, amount, amount * 0, at, amount * 0, amount) AS (at, enters, leaves)"

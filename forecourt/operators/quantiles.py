@@ -28,7 +28,9 @@ def exact_quantiles(
         number = F.col(value)
         counts = counts.withColumn("_band", F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT))
         bands = _rank(counts.groupBy(*keys, "_band").agg(F.sum("_count").alias("_count")), keys, "_band")
-        wanted = F.array(*(_holds(side(_position(share))) for share in quantiles.values() for side in (F.floor, F.ceil)))
+        wanted = F.array(
+            *(_holds(side(_position(share))) for share in quantiles.values() for side in (F.floor, F.ceil))
+        )
         ranked = counts.join(bands.where(F.array_contains(wanted, True)).drop("_count"), [*keys, "_band"])
         ranked = ranked.withColumn("_first", F.col("_first") + _rows_before([*keys, "_band"], value))
     else:

@@ -1,4 +1,4 @@
-"""The best row or rows of each group. Every task reduces its own rows first, so a huge group is never shuffled whole."""
+"""The best row or rows of each group. Every task reduces its own rows first, so no group is shuffled whole."""
 
 from collections.abc import Sequence
 

@@ -1,8 +1,8 @@
-"""Finding keys that hold too many rows for one task, and joining without piling those rows up."""
+"""Finding keys that hold too many rows for one task, and grouping and joining without piling those rows up."""
 
 import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -61,6 +61,19 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return HotKeys([row.key_hash for row in found], sum(row.rows for row in found), found[0].rows)
 
 
+def per_key(rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a chain of aggregates and windows, each grouped by ``keys`` or more finely, with a single shuffle.
+
+    Left alone, Spark shuffles before every step of such a chain. Here ordinary keys are brought together once and
+    all steps then run in place. Only the rows of hot keys, which would not fit one task, go from step to step.
+    """
+    hot = find_hot_keys(rows, keys)
+    if hot is None:
+        return compute(rows.repartition(*keys))
+    is_hot = hot.match(keys)
+    return compute(rows.where(~is_hot).repartition(*keys)).union(compute(rows.where(is_hot)))
+
+
 def spread_join(
     facts: DataFrame,
     lookup: DataFrame,

@@ -53,7 +53,9 @@ def best_within(
     totals = found.groupBy(*by, "id").agg(
         F.sum("members").alias("neighbours"), F.min(F.struct(f"best.{rank}", "best.id", "distance_km")).alias("best")
     )
-    return totals.selectExpr(*by, "id", "neighbours", "best.id AS best_id", f"best.{rank} AS best_rank", "best.distance_km")
+    return totals.selectExpr(
+        *by, "id", "neighbours", "best.id AS best_id", f"best.{rank} AS best_rank", "best.distance_km"
+    )
 
 
 def nearest_within(points: DataFrame, targets: DataFrame, radius_km: float, capacity: int = CELL_CAPACITY) -> DataFrame:
@@ -142,13 +144,16 @@ class _Grid:
             if probes.isEmpty():
                 break
             crowded = probes.select(*self.by, "parent").distinct()
-            candidates = spread_join(targets.withColumn("parent", self.cell(level)), crowded, crowded.columns, "left_semi")
+            candidates = spread_join(
+                targets.withColumn("parent", self.cell(level)), crowded, crowded.columns, "left_semi"
+            )
         return union_all(found).where(F.col("distance_km") <= self.radius_km)
 
     def _first_probes(self, points: DataFrame) -> DataFrame:
         """Each point with the eight cells of level 0 that its search ball can touch."""
         indexes = (
-            f"floor({axis} / {self._side!r}D - 0.5D) + getbit(corner, {bit}) AS {axis}" for bit, axis in enumerate(_AXES)
+            f"floor({axis} / {self._side!r}D - 0.5D) + getbit(corner, {bit}) AS {axis}"
+            for bit, axis in enumerate(_AXES)
         )
         corners = points.selectExpr("*", "explode(sequence(0, 7)) AS corner")
         return corners.withColumn("parent", F.expr(f"struct({', '.join(indexes)})")).drop("corner")

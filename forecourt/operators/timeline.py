@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forecourt.operators.frames import filter_present
+from forecourt.operators.ranking import latest
 from forecourt.operators.skew import find_hot_keys, hot_row_limit, shuffle_width
 
 _SLICE = "_slice"
@@ -21,7 +22,8 @@ _CARRIED = "_carried"
 class Timeline:
     """The order of rows within each key.
 
-    The key and order columns must not be null, and together they must identify a row.
+    The key and order columns together must identify a row; :meth:`arrange` sees to that. Nothing is carried from
+    slice to slice of a null key.
 
     Args:
         profile: rows to search for hot keys. Any table with about the same keys and positions will do, so pass the
@@ -31,8 +33,27 @@ class Timeline:
     def __init__(self, profile: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys = list(keys)
         self.order = list(order)
-        self._slice = _slice_numbers(profile, self.keys, self.order)
-        self._partition = self.keys if self._slice is None else [*self.keys, _SLICE]
+        self._partition = self.keys
+        self._is_hot = self._slice = None
+        if hot := find_hot_keys(profile, keys):
+            self._partition = [*self.keys, _SLICE]
+            self._is_hot = hot.match(keys)
+            self._slice = _slice_numbers(profile.where(self._is_hot).select(*order), hot.total_rows)
+
+    def arrange(self, rows: DataFrame, prefer: Sequence[str] = ()) -> DataFrame:
+        """Shuffle rows to where all later steps need them, and keep one per position.
+
+        That is the row greatest in ``prefer``. Without it, rows at one position must be exact copies.
+        """
+
+        def one_per_position(part: DataFrame, partition: list[str]) -> DataFrame:
+            return latest(part, [*partition, *self.order], prefer) if prefer else part.distinct()
+
+        if self._slice is not None:
+            # A flood at a single position cannot be sliced, so hot keys are thinned out on the way.
+            hot = one_per_position(rows.where(self._is_hot), self.keys).withColumn(_SLICE, self._slice)
+            rows = hot.union(rows.where(~self._is_hot).withColumn(_SLICE, F.lit(0)))
+        return one_per_position(rows.repartition(*self._partition), self._partition)
 
     def previous(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """Add the last non-null ``value`` of the key's earlier rows."""
@@ -66,7 +87,9 @@ class Timeline:
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         # The helper column stays on the rows, so that several steps along one timeline share a single shuffle.
-        return rows if self._slice is None or _SLICE in rows.columns else rows.withColumn(_SLICE, self._slice)
+        if self._slice is None or _SLICE in rows.columns:
+            return rows
+        return rows.withColumn(_SLICE, F.when(self._is_hot, self._slice).otherwise(0))
 
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self._partition).orderBy(*self.order)
@@ -75,7 +98,7 @@ class Timeline:
         return Window.partitionBy(*self.keys).orderBy(_SLICE)
 
     def _carry(self, windowed: DataFrame, rows: DataFrame, carried: Column) -> DataFrame:
-        slices = rows.where(F.col(_SLICE) >= 0).groupBy(*self._partition).agg(carried.alias(_CARRIED))
+        slices = rows.where(self._is_hot).groupBy(*self._partition).agg(carried.alias(_CARRIED))
         return windowed.join(slices, self._partition, "left")
 
 
@@ -83,52 +106,49 @@ def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _slice_numbers(rows: DataFrame, keys: list[str], order: list[str]) -> Column | None:
-    """A number that rises along ``order`` for rows of hot keys and is -1 for other rows. None without hot keys."""
-    hot = find_hot_keys(rows, keys)
-    if hot is None:
-        return None
-    spark = rows.sparkSession
-    wanted = min(4 * hot.total_rows // hot_row_limit(spark), 8 * shuffle_width(spark))
-    # Cutting at randomly chosen hot rows balances the slices however the rows bunch up in time.
-    position = F.struct(*order)
-    chosen = rows.where(hot.match(keys)).select(*order).sample(fraction=min(1.0, wanted / hot.total_rows), seed=0)
+def _slice_numbers(positions: DataFrame, row_count: int) -> Column:
+    """A number that rises along the columns of ``positions`` and divides its rows into parts of similar size."""
+    spark = positions.sparkSession
+    wanted = min(4 * row_count // hot_row_limit(spark), 8 * shuffle_width(spark))
+    # Cutting at randomly chosen rows balances the slices however the rows bunch up in time.
+    position = F.struct(*positions.columns)
+    chosen = positions.sample(fraction=min(1.0, wanted / row_count), seed=0)
     cuts_text, cut_count = chosen.agg(F.to_json(F.collect_list(position)), F.count("*")).first()
-    cuts = F.sort_array(F.from_json(F.lit(cuts_text), T.ArrayType(chosen.schema)))
-    strides = F.lit([2**power for power in range(cut_count.bit_length(), -1, -1)])
+    cuts = F.sort_array(F.from_json(F.lit(cuts_text), T.ArrayType(positions.schema)))
 
+    # A binary search for the number of cuts at or before the row.
     def advance(passed: Column, stride: Column) -> Column:
         return F.when(F.try_element_at(cuts, passed + stride) <= position, passed + stride).otherwise(passed)
 
-    return F.when(hot.match(keys), F.aggregate(strides, F.lit(0), advance)).otherwise(-1)
+    strides = [2**power for power in range(max(cut_count.bit_length(), 1) - 1, -1, -1)]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
 
 
 def as_of_join(
     rows: DataFrame,
     versions: DataFrame,
     keys: Sequence[str],
+    *,
     time: str,
+    row_id: Sequence[str],
     version_time: str,
-    *,
-    profile: DataFrame | None = None,
+    version_order: Sequence[str],
 ) -> DataFrame:
-    """Give each row the columns of its key's latest version at or before its time, or nulls.
+    """Give each row a struct ``version``: its key's latest version at or before its time, or null.
 
-    ``versions`` must have one row per key and time. The two tables are merged in time order and each version is
-    carried forward, so the cost is one sort and no row is ever compared with all versions of its key.
+    The two tables are merged in time order and each version is carried forward, so the cost is one sort and no row
+    is ever compared with all versions of its key. A null key or time matches nothing.
 
     Args:
-        profile: a cheaper table to search for hot keys, with the columns ``keys`` and ``time``.
+        row_id: the columns that identify a row. Copies of a row are returned once.
+        version_order: decides among the versions of one key and time; the greatest counts.
     """
     payload = [name for name in versions.columns if name not in keys]
-    # At equal times a version sorts before the rows. The hash only lets a burst of rows at one time be sliced.
-    turn = F.shiftrightunsigned(F.xxhash64("*"), 1).alias("_turn")
-    asked = rows.select("*", turn)
     offered = filter_present(versions, *keys, version_time).select(
-        *keys, F.col(version_time).alias(time), F.lit(-1).cast("long").alias("_turn"), F.struct(*payload).alias("_version")
+        *keys, F.col(version_time).alias(time), F.struct(*payload).alias("_offer")
     )
-    merged = filter_present(asked, *keys, time).unionByName(offered, allowMissingColumns=True)
-    profile = merged if profile is None else filter_present(profile, *keys, time).select("*", turn)
-    answered = Timeline(profile, keys, [time, "_turn"]).previous(merged, "_version", "_known").where("_turn >= 0")
-    unanswerable = rows.where(" OR ".join(f"{name} IS NULL" for name in [*keys, time]))
-    return answered.select(*rows.columns, "_known.*").unionByName(unanswerable, allowMissingColumns=True)
+    # Versions have no row id. As nulls sort first, a version comes before the rows of the same time.
+    merged = rows.unionByName(offered, allowMissingColumns=True)
+    timeline = Timeline(merged, keys, [time, *row_id])
+    arranged = timeline.arrange(merged, prefer=[f"_offer.{name}" for name in version_order])
+    return timeline.previous(arranged, "_offer", "version").where("_offer IS NULL").select(*rows.columns, "version")

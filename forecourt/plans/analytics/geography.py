@@ -7,9 +7,9 @@ from forecourt.functions.times import month_start
 from forecourt.operators.enrich import fill_missing
 from forecourt.operators.frames import filter_present
 from forecourt.operators.ranking import earliest, latest
-from forecourt.operators.skew import spread_join
+from forecourt.operators.skew import per_key, spread_join
 from forecourt.operators.spatial import best_within, chain_clusters, nearest_within
-from forecourt.sources.feed import REPORT_ORDER, SERIES, each_once, read_feed, usable
+from forecourt.sources.feed import REPORT_ORDER, SERIES, read_feed, usable
 from forecourt.sources.geocodes import read_address_points
 from forecourt.sources.stations import POINT, REGION, read_register
 from forecourt.workspace import stage
@@ -21,7 +21,8 @@ CELLS_PER_DEGREE = 4
 
 
 def _located_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_register(spark, data_dir).where(REGION.contains()).withColumnsRenamed({"code": "id", "name": "station_name"})
+    stations = read_register(spark, data_dir).where(REGION.contains())
+    return stations.withColumnsRenamed({"code": "id", "name": "station_name"})
 
 
 def cheapest_nearby(spark: SparkSession, data_dir: str, radius_km: float = RIVAL_RADIUS_KM) -> DataFrame:
@@ -30,7 +31,8 @@ def cheapest_nearby(spark: SparkSession, data_dir: str, radius_km: float = RIVAL
     current = latest(reports, SERIES, REPORT_ORDER).drop(*REPORT_ORDER)
     offers = spread_join(_located_stations(spark, data_dir), current, "station_name", "inner")
     offers = stage(offers.select("id", "fuel_code", "price", *POINT), "offers")
-    return offers.join(best_within(offers, radius_km, "price", by=["fuel_code"]), ["id", "fuel_code"], "left").selectExpr(
+    rivals = best_within(offers, radius_km, "price", by=["fuel_code"])
+    return offers.join(rivals, ["id", "fuel_code"], "left").selectExpr(
         "id AS code",
         "fuel_code",
         "price",
@@ -51,11 +53,14 @@ def nearest_adblue_station(spark: SparkSession, data_dir: str, radius_km: float
 
 def local_markets(spark: SparkSession, data_dir: str, step_km: float = MARKET_STEP_KM) -> DataFrame:
     """Cluster stations into markets by chains of close neighbours. A market is named after its lowest code."""
-    members = stage(chain_clusters(_located_stations(spark, data_dir).select("id", "brand", *POINT), step_km), "markets")
+    stations = _located_stations(spark, data_dir).select("id", "brand", *POINT)
+    members = stage(chain_clusters(stations, step_km).selectExpr("id AS code", "brand", "cluster"), "markets")
     markets = members.groupBy("cluster").agg(
-        F.min("id").alias("market_code"), F.count("*").alias("station_count"), F.count_distinct("brand").alias("brand_count")
+        F.min("code").alias("market_code"),
+        F.count("*").alias("station_count"),
+        F.count_distinct("brand").alias("brand_count"),
     )
-    return spread_join(members, markets, "cluster").selectExpr("id AS code", "market_code", "station_count", "brand_count")
+    return spread_join(members, markets, "cluster").drop("brand", "cluster")
 
 
 def price_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,16 +68,25 @@ def price_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A report lies at the lowest-coded located station of its name, or else at its geocoded address.
     """
-    stations = earliest(_located_stations(spark, data_dir).select("station_name", "id", *POINT), ["station_name"], ["id"])
-    feed = usable(read_feed(spark, data_dir))
-    reports = each_once(feed, *SERIES, "address", month_start("updated_at").alias("month_start"), "price")
-    totals = reports.groupBy(*SERIES, "address", "month_start").agg(F.count("*").alias("reports"), F.sum("price").alias("price_sum"))
-    placed = spread_join(totals, stations.drop("id"), "station_name", key_source=feed)
+    source = [*SERIES, "address", "month_start"]
+
+    def add_up(reports: DataFrame) -> DataFrame:
+        return reports.distinct().groupBy(*source).agg(F.count("*").alias("reports"), F.sum("price").alias("price_sum"))
+
+    feed = usable(read_feed(spark, data_dir)).withColumn("month_start", month_start("updated_at"))
+    totals = per_key(feed.select("report_id", *source, "price"), ["station_name"], add_up)
+    stations = earliest(_located_stations(spark, data_dir), ["station_name"], ["id"]).select("station_name", *POINT)
     points = read_address_points(spark, data_dir).where(REGION.contains())
-    placed = filter_present(fill_missing(placed, points, "address", POINT, marker="geocoded", key_source=feed), "latitude")
-    cell = [F.floor(F.col(name) * CELLS_PER_DEGREE).cast("int").alias(axis) for name, axis in zip(POINT, ["cell_row", "cell_col"])]
-    return placed.groupBy(*cell, "fuel_code", "month_start").agg(
-        F.expr("sum(reports) AS report_count"),
-        F.expr("sum(if(geocoded, reports, 0)) AS geocoded_count"),
-        F.expr("sum(price_sum) / sum(reports) AS mean_price"),
+    placed = spread_join(totals, stations, "station_name", key_source=feed)
+    placed = fill_missing(placed, points, "address", POINT, marker="geocoded", key_source=feed)
+
+    cell_row, cell_col = (F.floor(F.col(name) * CELLS_PER_DEGREE).cast("int") for name in POINT)
+    return (
+        filter_present(placed, "latitude")
+        .groupBy(cell_row.alias("cell_row"), cell_col.alias("cell_col"), "fuel_code", "month_start")
+        .agg(
+            F.expr("sum(reports) AS report_count"),
+            F.expr("sum(if(geocoded, reports, 0)) AS geocoded_count"),
+            F.expr("sum(price_sum) / sum(reports) AS mean_price"),
+        )
     )

@@ -7,7 +7,7 @@ from forecourt.functions.times import as_instant
 from forecourt.operators.following import FollowGraph
 from forecourt.operators.frames import filter_present
 from forecourt.operators.graph import connected_components, page_rank
-from forecourt.operators.skew import spread_join
+from forecourt.operators.skew import per_key, spread_join
 from forecourt.plans.analytics.series import with_previous_price
 from forecourt.sources.feed import read_feed, usable
 from forecourt.workspace import stage
@@ -24,15 +24,20 @@ def station_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     lowest station name.
     """
     pair = ["station_name", "address"]
-    reports = filter_present(read_feed(spark, data_dir), *pair)
-    pairs = stage(reports.groupBy(*pair).agg(F.count_distinct("report_id").alias("reports")), "pairs")
+
+    def count_reports(reports: DataFrame) -> DataFrame:
+        return reports.groupBy(*pair).agg(F.count_distinct("report_id").alias("reports"))
+
+    pairs = stage(per_key(filter_present(read_feed(spark, data_dir), *pair), pair, count_reports), "pairs")
     # Tying each name to one name of its address connects the same names as tying it to all of them would.
     anchors = pairs.groupBy("address").agg(F.min("station_name").alias("anchor"))
     sites = connected_components(spread_join(pairs, anchors, "address").selectExpr("station_name AS a", "anchor AS b"))
     members = spread_join(pairs, sites.toDF("station_name", "site"), "station_name")
     members = stage(members.withColumn("site", F.coalesce("site", "station_name")), "sites")
     identities = members.groupBy("site").agg(
-        F.min("station_name").alias("identity_name"), F.count("*").alias("pair_count"), F.sum("reports").alias("report_count")
+        F.min("station_name").alias("identity_name"),
+        F.count("*").alias("pair_count"),
+        F.sum("reports").alias("report_count"),
     )
     return spread_join(members, identities, "site").drop("reports", "site")
 
@@ -47,7 +52,9 @@ def price_leader_rank(spark: SparkSession, data_dir: str, iterations: int = RANK
     hikes = steps.where(F.col("price") - F.col("previous_price") > HIKE_CENTS)
     hikes = stage(hikes.selectExpr("station_name AS node", "fuel_code", "suburb", "updated_at"), "hikes")
     events = filter_present(hikes, "suburb").select(
-        "node", F.struct("fuel_code", "suburb").alias("group"), F.unix_micros(as_instant(F.col("updated_at"))).alias("at")
+        "node",
+        F.struct("fuel_code", "suburb").alias("group"),
+        F.unix_micros(as_instant(F.col("updated_at"))).alias("at"),
     )
     graph = FollowGraph(events, span=FOLLOW_HOURS * 3600 * 10**6)
     nodes = hikes.groupBy("node").agg(F.count("*").alias("hike_count"))

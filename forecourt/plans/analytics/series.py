@@ -9,8 +9,9 @@ from forecourt.functions.times import hours, month_start, seconds_between, week_
 from forecourt.operators.frames import filter_present
 from forecourt.operators.quantiles import exact_quantiles
 from forecourt.operators.ranking import latest
+from forecourt.operators.skew import per_key
 from forecourt.operators.timeline import Timeline
-from forecourt.sources.feed import POSTING, REPORT_ORDER, SERIES, each_once, posted_prices, read_feed, usable
+from forecourt.sources.feed import POSTING, REPORT_ORDER, SERIES, read_feed, usable
 
 MAIN_FUELS = ("U91", "E10", "P95", "P98", "DL")
 PRICE_LIFETIME_HOURS = 720
@@ -21,7 +22,8 @@ PEAK_REACH_DAYS = 14
 def with_previous_price(reports: DataFrame, *columns: str, timeline: Timeline | None = None) -> DataFrame:
     """Each of the usable ``reports`` once, with its posting, price, ``columns`` and the series' ``previous_price``."""
     timeline = timeline or Timeline(reports, SERIES, REPORT_ORDER)
-    return timeline.previous(each_once(reports, *POSTING, "price", *columns), "price", "previous_price")
+    arranged = timeline.arrange(reports.select("report_id", *POSTING, "price", *columns))
+    return timeline.previous(arranged, "price", "previous_price")
 
 
 def price_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,43 +32,59 @@ def price_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     timeline = Timeline(reports, SERIES, REPORT_ORDER)
     steps = timeline.following(with_previous_price(reports, timeline=timeline), "updated_at", "next_at")
     changed = F.expr("price IS DISTINCT FROM previous_price")
-    return timeline.running_count(steps, changed, "spell_no").groupBy(*SERIES, "spell_no", "price").agg(
-        F.min("updated_at").alias("valid_from"),
-        F.expr("if(count(next_at) = count(*), max(next_at), NULL) AS valid_to"),
-        F.count("*").alias("report_count"),
-        F.max(F.when(changed, F.col("price") - F.col("previous_price"))).alias("change_cents"),
+    return (
+        timeline.running_count(steps, changed, "spell_no")
+        .groupBy(*SERIES, "spell_no", "price")
+        .agg(
+            F.min("updated_at").alias("valid_from"),
+            F.when(F.count("next_at") == F.count("*"), F.max("next_at")).alias("valid_to"),
+            F.count("*").alias("report_count"),
+            F.max(F.when(changed, F.col("price") - F.col("previous_price"))).alias("change_cents"),
+        )
     )
 
 
 def time_weighted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average each series per month by how long each price was in force: until the next one, and 30 days at most."""
-    feed = read_feed(spark, data_dir)
-    postings = Timeline(usable(feed), SERIES, ["updated_at"]).following(posted_prices(feed), "updated_at", "next_at")
-    periods = postings.withColumn("until", F.least("next_at", F.col("updated_at") + hours(PRICE_LIFETIME_HOURS)))
+    reports = usable(read_feed(spark, data_dir)).select("report_id", *POSTING, "price")
+    timeline = Timeline(reports, SERIES, ["updated_at"])
+    postings = timeline.following(timeline.arrange(reports, prefer=["report_id"]), "updated_at", "next_at")
+
     first_month = month_start("updated_at")
     later_months = F.months_between(month_start("until"), first_month).cast("int")
-    months = periods.withColumn("step", F.explode(F.sequence(F.lit(0), later_months)))
-    months = months.withColumn("month_start", F.add_months(first_month, "step"))
     start = F.greatest("updated_at", F.col("month_start").cast("timestamp_ntz"))
     end = F.least("until", F.add_months("month_start", 1).cast("timestamp_ntz"))
     return (
-        months.withColumn("seconds", seconds_between(start, end).cast("double"))
+        postings.withColumn("until", F.least("next_at", F.col("updated_at") + hours(PRICE_LIFETIME_HOURS)))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), later_months)))
+        .withColumn("month_start", F.add_months(first_month, "step"))
+        .withColumn("seconds", seconds_between(start, end).cast("double"))
         .groupBy(*SERIES, "month_start")
-        .agg(F.expr("sum(seconds) / 3600 AS covered_hours"), F.expr("try_divide(sum(seconds * price), sum(seconds)) AS mean_price"))
+        .agg(
+            F.expr("sum(seconds) / 3600 AS covered_hours"),
+            F.expr("try_divide(sum(seconds * price), sum(seconds)) AS mean_price"),
+        )
         .where("covered_hours > 0")
     )
 
 
 def weekly_price_board(spark: SparkSession, data_dir: str, fuels: Sequence[str] = MAIN_FUELS) -> DataFrame:
     """Build a panel of each station's prices on Mondays at midnight, carrying a price forward for four weeks."""
-    reports = usable(read_feed(spark, data_dir)).where(F.col("fuel_code").isin(*fuels))
+
+    def fill_boards(reports: DataFrame) -> DataFrame:
+        # Only the last report before a board can appear on it or on a later one.
+        weekly = latest(reports, [*SERIES, "first_board"], REPORT_ORDER)
+        boards = F.array(*(F.date_add("first_board", 7 * week) for week in range(BOARD_WEEKS)))
+        recency = {fuel: F.when(F.col("fuel_code") == fuel, F.col("first_board")) for fuel in fuels}
+        return (
+            weekly.withColumn("board_date", F.explode(boards))
+            .groupBy("station_name", "board_date")
+            .agg(*(F.max_by("price", recency[fuel]).alias(fuel.lower()) for fuel in fuels))
+        )
+
+    feed = usable(read_feed(spark, data_dir)).where(F.col("fuel_code").isin(*fuels))
     first_board = F.date_add(week_start(F.expr("updated_at - INTERVAL '0.000001' SECOND")), 7).alias("first_board")
-    # Only the last report before a board can appear on it or on a later one.
-    weekly = latest(reports.select(*SERIES, first_board, *REPORT_ORDER, "price"), [*SERIES, "first_board"], REPORT_ORDER)
-    boards = weekly.withColumn("board_date", F.explode(F.array(*(F.date_add("first_board", 7 * n) for n in range(BOARD_WEEKS)))))
-    return boards.groupBy("station_name", "board_date").agg(
-        *(F.max_by("price", F.when(F.col("fuel_code") == fuel, F.col("first_board"))).alias(fuel.lower()) for fuel in fuels)
-    )
+    return per_key(feed.select(*SERIES, first_board, *REPORT_ORDER, "price"), ["station_name"], fill_boards)
 
 
 def weekday_hour_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,16 +106,21 @@ def price_cycle_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     two weeks after, and needs at least one level on each side.
     """
     place = ["postcode", "fuel_code"]
-    reports = filter_present(usable(read_feed(spark, data_dir)), "postcode")
-    reports = each_once(reports, *place, F.to_date("updated_at").alias("peak_date"), "price")
-    medians = exact_quantiles(reports, [*place, "peak_date"], "price", {"median": 0.5}, large_groups=False)
-    # Through a decimal, a median that lies exactly between two hundredths goes up whatever its binary error.
-    levels = medians.withColumn("peak_price", F.round(F.col("median").cast("decimal(18,9)"), 2).cast("double"))
     by_day = Window.partitionBy(*place).orderBy(F.unix_date("peak_date"))
-    surroundings = {
-        "before": F.max("peak_price").over(by_day.rangeBetween(-PEAK_REACH_DAYS, -1)),
-        "after": F.max("peak_price").over(by_day.rangeBetween(1, PEAK_REACH_DAYS)),
-    }
-    peaks = levels.withColumns(surroundings).where("peak_price > before AND peak_price >= after")
-    cycle_days = F.datediff("peak_date", F.lag("peak_date").over(by_day))
-    return peaks.select(*place, "peak_date", "peak_price", cycle_days.alias("cycle_days"))
+
+    def find_peaks(reports: DataFrame) -> DataFrame:
+        # Through a decimal, a median that lies exactly between two hundredths goes up whatever its binary error.
+        level = F.round(F.col("median").cast("decimal(18,9)"), 2).cast("double")
+        return (
+            exact_quantiles(reports.distinct(), [*place, "peak_date"], "price", {"median": 0.5}, large_groups=False)
+            .withColumn("peak_price", level)
+            .withColumn("before", F.max("peak_price").over(by_day.rangeBetween(-PEAK_REACH_DAYS, -1)))
+            .withColumn("after", F.max("peak_price").over(by_day.rangeBetween(1, PEAK_REACH_DAYS)))
+            .where("peak_price > before AND peak_price >= after")
+            .withColumn("cycle_days", F.datediff("peak_date", F.lag("peak_date").over(by_day)))
+            .select(*place, "peak_date", "peak_price", "cycle_days")
+        )
+
+    feed = filter_present(usable(read_feed(spark, data_dir)), "postcode")
+    day = F.to_date("updated_at").alias("peak_date")
+    return per_key(feed.select("report_id", *place, day, "price"), place, find_peaks)

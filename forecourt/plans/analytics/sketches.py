@@ -26,9 +26,12 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     group = ["fuel_code", "month_start"]
     reports = usable(read_feed(spark, data_dir)).withColumn("month_start", month_start("updated_at"))
     months = reports.groupBy(*group).agg(
-        F.count("*").alias("report_count"), F.percentile_approx("price", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("found")
+        F.count("*").alias("report_count"),
+        F.percentile_approx("price", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("found"),
+    )
+    return months.select(
+        *group, "report_count", *(F.get("found", position).alias(name) for position, name in enumerate(QUANTILES))
     )
-    return months.select(*group, "report_count", *(F.get("found", position).alias(name) for position, name in enumerate(QUANTILES)))
 
 
 def approx_active_stations(spark: SparkSession, data_dir: str, days: int = ACTIVE_DAYS) -> DataFrame:

@@ -7,6 +7,7 @@ from forecourt.functions.times import month_start, week_start
 from forecourt.operators.frames import filter_present
 from forecourt.operators.quantiles import exact_quantiles
 from forecourt.operators.ranking import latest, top_k
+from forecourt.operators.skew import per_key
 from forecourt.sources.feed import REPORT_ORDER, read_feed, usable
 
 TREND_DAYS = 7
@@ -44,7 +45,12 @@ def monthly_price_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("fuel_code", month_start("updated_at").alias("month_start"), "brand", "station_name")
         .agg(F.count("*").alias("reports"), F.sum("price").alias("price_sum"))
     )
-    levels = [["fuel_code", "month_start", "brand"], ["fuel_code", "month_start"], ["fuel_code", "brand"], ["fuel_code"]]
+    levels = [
+        ["fuel_code", "month_start", "brand"],
+        ["fuel_code", "month_start"],
+        ["fuel_code", "brand"],
+        ["fuel_code"],
+    ]
     grain = F.get(F.lit(["month_brand", "month", "brand", "total"]), F.grouping_id().cast("int"))
     cube = stations.groupingSets(levels, *levels[0]).agg(
         grain.alias("grain"),
@@ -60,24 +66,37 @@ def brand_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Brands weigh the same in a market and markets the same in the index, however often they report.
     """
-    reports = filter_present(usable(read_feed(spark, data_dir)), "brand", "postcode")
-    brands = reports.groupBy("postcode", "fuel_code", week_start("updated_at").alias("week"), "brand").agg(
-        F.avg("price").alias("price")
-    )
-    market = Window.partitionBy("postcode", "fuel_code", "week")
-    rivals = {"rivals": F.count("*").over(market) - 1, "rival_sum": F.sum("price").over(market) - F.col("price")}
+    market = ["postcode", "fuel_code", "week"]
+
+    def compare_brands(reports: DataFrame) -> DataFrame:
+        all_brands = Window.partitionBy(*market)
+        return (
+            reports.groupBy(*market, "brand")
+            .agg(F.avg("price").alias("price"))
+            .withColumn("rivals", F.count("*").over(all_brands) - 1)
+            .withColumn("rival_sum", F.sum("price").over(all_brands) - F.col("price"))
+            .where("rivals > 0")
+            .selectExpr("brand", "fuel_code", "price / (rival_sum / rivals) AS ratio")
+        )
+
+    feed = filter_present(usable(read_feed(spark, data_dir)), "brand", "postcode")
+    reports = feed.withColumn("week", week_start("updated_at")).select(*market, "brand", "price")
     return (
-        brands.withColumns(rivals)
-        .where("rivals > 0")
+        per_key(reports, market, compare_brands)
         .groupBy("brand", "fuel_code")
-        .agg(F.count("*").alias("market_count"), F.expr("100 * avg(price / (rival_sum / rivals)) AS price_index"))
+        .agg(F.count("*").alias("market_count"), (100 * F.avg("ratio")).alias("price_index"))
     )
 
 
 def cheapest_stations(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """List the cheapest stations per postcode, fuel and month by their last price of the month. Names break ties."""
     group = ["postcode", "fuel_code", "month_start"]
-    reports = filter_present(usable(read_feed(spark, data_dir)), "postcode").withColumn("month_start", month_start("updated_at"))
-    closing = latest(reports.select(*group, "station_name", *REPORT_ORDER, "price"), [*group, "station_name"], REPORT_ORDER)
-    cheapest = top_k(closing, group, ["price", "station_name"], count, "price_rank")
-    return cheapest.selectExpr(*group, "price_rank", "station_name", "price AS closing_price")
+
+    def rank_stations(reports: DataFrame) -> DataFrame:
+        closing = latest(reports, [*group, "station_name"], REPORT_ORDER)
+        cheapest = top_k(closing, group, ["price", "station_name"], count, "price_rank")
+        return cheapest.selectExpr(*group, "price_rank", "station_name", "price AS closing_price")
+
+    feed = filter_present(usable(read_feed(spark, data_dir)), "postcode")
+    reports = feed.withColumn("month_start", month_start("updated_at"))
+    return per_key(reports.select(*group, "station_name", *REPORT_ORDER, "price"), group, rank_stations)

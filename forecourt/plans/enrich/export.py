@@ -62,7 +62,9 @@ class Export:
     ``resume`` neither a half-written dataset nor one left by an older run is taken for finished.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, options: ExportOptions, resume: bool = False):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, output_dir: str, options: ExportOptions, resume: bool = False
+    ):
         self.spark, self.data_dir, self.output_dir, self.options = spark, data_dir, str(output_dir), options
         runs = Store(spark, f"{self.output_dir}/_runs")
         settings = repr((str(data_dir), options))
@@ -137,7 +139,9 @@ class Export:
         absent = [name for name in (_NAME, _ADDRESS) if name not in prices.columns]
         prices = prices.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
         stations = stage(self._records.select("name", *_ADDED_COLUMNS), "stations").withColumnsRenamed(_ADDED_COLUMNS)
-        joined = enrich_left(prices, stations, _NAME, "name", match_nulls=self.options.compatibility, suffixes=("_x", ""))
+        joined = enrich_left(
+            prices, stations, _NAME, "name", match_nulls=self.options.compatibility, suffixes=("_x", "")
+        )
         return self._geocoded(joined, prices) if self.options.geocode else joined
 
     def _geocoded(self, joined: DataFrame, prices: DataFrame) -> DataFrame:
@@ -161,12 +165,17 @@ def export_sources(
 def _filled_cells(dataset: str, rows: DataFrame) -> DataFrame:
     filled = F.map_from_arrays(F.lit(rows.columns), F.array(*(F.count(column(name)) for name in rows.columns)))
     counts = rows.agg(F.count("*").alias("row_count"), filled.alias("filled"))
-    columns = counts.select("row_count", F.explode("filled").alias("column_name", "filled_count")).where("filled_count > 0")
+    columns = counts.select(
+        "row_count", F.explode("filled").alias("column_name", "filled_count")
+    ).where("filled_count > 0")
     return columns.select(F.lit(dataset).alias("dataset"), "column_name", "row_count", "filled_count")
 
 
 def full_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: ExportOptions = ExportOptions(combine=True)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    options: ExportOptions = ExportOptions(combine=True),
 ) -> DataFrame:
     """Write all four datasets and return the combined one, typed, as read back.
 

@@ -71,10 +71,14 @@ class LogoStore:
         or ``failed``. Failed and empty downloads stay out of the store, so the next run tries them again.
         """
         attempts = with_logo_images(without_stored_logo(brands, self.read(), self._logo_folder), searches, images)
-        downloaded = filter_present(attempts, "content").select("img_path", F.localtimestamp().alias("saved_at"), "content")
+        downloaded = filter_present(attempts, "content").select(
+            "img_path", F.localtimestamp().alias("saved_at"), "content"
+        )
         with self._store.commit() as commit:
             commit.append("logos", downloaded)
-        outcome = F.when(F.col("icon").isNull(), "no_hit").when(F.col("content").isNull(), "failed").otherwise("downloaded")
+        outcome = (
+            F.when(F.col("icon").isNull(), "no_hit").when(F.col("content").isNull(), "failed").otherwise("downloaded")
+        )
         return (
             brand_table(brands, self._logo_folder)
             .join(attempts.select("img_path", outcome.alias("outcome")), "img_path", "left")
@@ -83,12 +87,16 @@ class LogoStore:
         )
 
 
-def store_logos(spark: SparkSession, data_dir: str, brands: DataFrame, folder: str, logo_folder: str = LOGO_FOLDER) -> DataFrame:
+def store_logos(
+    spark: SparkSession, data_dir: str, brands: DataFrame, folder: str, logo_folder: str = LOGO_FOLDER
+) -> DataFrame:
     """Complete the logo store in ``folder`` from the logs of a data folder, starting from its ``stored_logos``."""
     store = LogoStore(spark, folder, logo_folder)
     if Location(spark, table_path(data_dir, "stored_logos")).exists():
         store.start_from(read_table(spark, data_dir, "stored_logos"))
-    return store.complete(brands, read_table(spark, data_dir, "logo_searches"), read_table(spark, data_dir, "logo_images"))
+    return store.complete(
+        brands, read_table(spark, data_dir, "logo_searches"), read_table(spark, data_dir, "logo_images")
+    )
 
 
 def registered_brands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +144,9 @@ def logo_review(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """
     stations = filter_present(read_table(spark, data_dir, "stations"), "brand")
     brands = stations.groupBy("brand").agg(F.count("*").alias("station_count"))
-    logos = with_logo_images(brands, read_table(spark, data_dir, "logo_searches"), read_table(spark, data_dir, "logo_images"))
+    logos = with_logo_images(
+        brands, read_table(spark, data_dir, "logo_searches"), read_table(spark, data_dir, "logo_images")
+    )
     logos = logos.withColumn("image", F.sha2("content", 256))
     sharers = logos.groupBy("image").agg(F.count("*").alias("sharers"))
     finding = (
@@ -146,7 +156,9 @@ def logo_review(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         .when(F.col("sharers") > 1, "shared_image")
         .otherwise("ok")
     )
-    findings = logos.join(sharers, "image", "left").select("brand", "station_count", "hit_name", finding.alias("finding"))
+    findings = logos.join(sharers, "image", "left").select(
+        "brand", "station_count", "hit_name", finding.alias("finding")
+    )
     folder = output_folder(spark, output_dir, "logo-review")
     findings = write_parquet(findings, f"{folder}/findings")
     write_parquet(findings.where("finding != 'ok'"), f"{folder}/review_list")

@@ -29,7 +29,9 @@ def match_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = reported.distinct().withColumns(keys)
     for tier, on in _TIERS.items():
         match = F.struct(F.lit(tier).alias("by"), F.count("*").alias("candidates"), F.min("code").alias("code"))
-        pairs = spread_join(pairs, stations.groupBy(*on).agg(match.alias(f"by_{tier}")), on, key_source=reported.withColumns(keys))
+        pairs = spread_join(
+            pairs, stations.groupBy(*on).agg(match.alias(f"by_{tier}")), on, key_source=reported.withColumns(keys)
+        )
     return pairs.withColumn("match", F.coalesce(*(f"by_{tier}" for tier in _TIERS))).selectExpr(
         "station_name",
         "address",
@@ -47,7 +49,9 @@ def match_misspelled_names(spark: SparkSession, data_dir: str, max_edits: int =
     stations = filter_present(read_register(spark, data_dir), "name")
     reported = filter_present(read_feed(spark, data_dir), "station_name", "postcode").select("station_name", "postcode")
     unknown = spread_join(reported, stations.selectExpr("name AS station_name"), "station_name", "left_anti").distinct()
-    unknown = stage(unknown.selectExpr("station_name", "postcode AS block", "lower(station_name) AS text"), "unknown-names")
+    unknown = stage(
+        unknown.selectExpr("station_name", "postcode AS block", "lower(station_name) AS text"), "unknown-names"
+    )
 
     # A station is a candidate for each postcode that its address ends in. Postcodes are free text and may hold spaces.
     most_spaces = unknown.select(F.max(F.regexp_count("block", F.lit(" ")))).first()[0] or 0

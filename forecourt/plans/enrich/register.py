@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from forecourt.functions.numbers import nan_to_null
 from forecourt.operators.enrich import enrich_left, update_by_key
 from forecourt.operators.frames import filter_present
-from forecourt.operators.ranking import earliest, latest
+from forecourt.operators.ranking import earliest
 from forecourt.operators.skew import spread_join
 from forecourt.operators.timeline import as_of_join
 from forecourt.plans.enrich.logos import first_logo_hits
-from forecourt.sources.feed import each_once, read_feed
+from forecourt.sources.feed import read_feed
 from forecourt.sources.stations import POINT, RECORD_ORDER, read_register, station_records
 from forecourt.sources.tables import read_table
+from forecourt.workspace import stage
 
 
 def update_reports_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,16 +41,18 @@ def branded_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prices_as_of_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each report the station record of its name that was the newest when its price took effect."""
-    records = station_records(read_table(spark, data_dir, "station_responses")).selectExpr(
-        "name AS station_name", *RECORD_ORDER, "code AS station_code", "brand", *POINT, "is_adblue_available"
-    )
-    versions = latest(records, ["station_name", "fetched_at"], RECORD_ORDER).drop("response_id", "record_pos")
+    records = station_records(read_table(spark, data_dir, "station_responses"))
+    details = ["brand", *POINT, "is_adblue_available"]
+    records = stage(records.selectExpr("name AS station_name", *RECORD_ORDER, "code", *details), "records")
     reports = read_feed(spark, data_dir).select("report_id", "station_name", "updated_at")
-    return as_of_join(
-        each_once(reports, "station_name", "updated_at"),
-        versions.withColumnRenamed("fetched_at", "known_at"),
+    joined = as_of_join(
+        reports,
+        records,
         ["station_name"],
-        "updated_at",
-        "known_at",
-        profile=reports,
+        time="updated_at",
+        row_id=["report_id"],
+        version_time="fetched_at",
+        version_order=RECORD_ORDER,
     )
+    known = ["fetched_at AS known_at", "code AS station_code", *details]
+    return joined.selectExpr(*reports.columns, *(f"version.{field}" for field in known))

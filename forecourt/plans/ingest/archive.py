@@ -19,6 +19,7 @@ from forecourt.sources.archive import (
     LinkedFiles,
     exported_price_columns,
     price_rows,
+    read_archive_rows,
 )
 from forecourt.sources.feed import read_feed
 from forecourt.sources.landing import land_files, read_folder
@@ -32,7 +33,9 @@ log = logging.getLogger(__name__)
 
 
 def linked_files(spark: SparkSession, data_dir: str, tokens: Iterable[str] | None) -> LinkedFiles:
-    return LinkedFiles.load(read_table(spark, data_dir, "index_pages"), read_table(spark, data_dir, "price_files"), tokens)
+    return LinkedFiles.load(
+        read_table(spark, data_dir, "index_pages"), read_table(spark, data_dir, "price_files"), tokens
+    )
 
 
 def price_history(
@@ -76,7 +79,9 @@ def consolidate_export(
     return export.select(*exported_price_columns(export))
 
 
-def preview_prices(spark: SparkSession, data_dir: str, count: int = 5, tokens: Iterable[str] = WIDE_PERIOD) -> DataFrame:
+def preview_prices(
+    spark: SparkSession, data_dir: str, count: int = 5, tokens: Iterable[str] = WIDE_PERIOD
+) -> DataFrame:
     """Show the first rows of the consolidated price table, in the order of pages, links and file rows.
 
     Files are decoded in link order, in growing batches, and only until enough rows have turned up.
@@ -105,7 +110,9 @@ def _union_types(file_columns: DataFrame) -> DataFrame:
     return file_columns.groupBy("column_name").agg(sheets.common_type("file_type").alias("union_type"))
 
 
-def scan_folder(spark: SparkSession, folder: str, unreadable_path: str, suffixes: Sequence[str] = TABLE_SUFFIXES) -> DataFrame:
+def scan_folder(
+    spark: SparkSession, folder: str, unreadable_path: str, suffixes: Sequence[str] = TABLE_SUFFIXES
+) -> DataFrame:
     """Read a folder of price files into one typed table with ``url``, ``row_no`` and the known extra columns.
 
     Columns are bound by header name in each file. Files that give no table are listed at ``unreadable_path``.
@@ -137,7 +144,7 @@ def all_price_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the prices of the feed, the archive files and the station service, each with the columns that it has."""
     sources = {
         "feed": read_feed(spark, data_dir).replace(float("nan"), None, ["price"]),
-        "archive": price_rows(sheets.decode_files(read_table(spark, data_dir, "price_files")), ["url", "fetched_at"]),
+        "archive": read_archive_rows(spark, data_dir, keep=["url", "fetched_at"]),
         "display": displayed_prices(read_table(spark, data_dir, "station_responses")).drop("price_pos"),
     }
     return union_by_name([rows.select(F.lit(name).alias("source"), "*") for name, rows in sources.items()]).select(

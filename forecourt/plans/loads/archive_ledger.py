@@ -23,7 +23,9 @@ def ingest_new_files(store: Store, files: DataFrame) -> None:
         handled = store.read("ledger").selectExpr("url AS handled_url", "outcome", "fetched_at AS handled_fetch")
         settled = F.expr("url = handled_url AND (outcome = 'loaded' OR fetched_at <= handled_fetch)")
         # Deciding on the URLs alone spares the contents of old files from being read when nothing is new.
-        new_urls = stage(files.select("url", "fetched_at").join(handled, settled, "left_anti").select("url"), "new-files")
+        new_urls = stage(
+            files.select("url", "fetched_at").join(handled, settled, "left_anti").select("url"), "new-files"
+        )
         if new_urls.isEmpty():
             return
         files = files.join(new_urls, "url", "left_semi")

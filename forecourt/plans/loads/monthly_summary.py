@@ -38,7 +38,12 @@ def load_reports(store: Store, reports: DataFrame, received_before: str | None =
         reports = reports.where(F.col("received_at") < wall_clock(received_before))
     is_late = F.col("updated_at") < wall_clock(loaded_until) if loaded_until else F.lit(False)
     reports = each_once(
-        reports, month_start("updated_at").alias("month_start"), "fuel_code", "price", "received_at", is_late.alias("is_late")
+        reports,
+        month_start("updated_at").alias("month_start"),
+        "fuel_code",
+        "price",
+        "received_at",
+        is_late.alias("is_late"),
     )
     added = stage(_combine(reports.selectExpr(*_KEY, *(f"{one} AS {name}" for name, (one, _) in _FIGURES.items()))))
     last_received = dict(added.groupBy("month_start").agg(F.max("last_received_at")).collect())

@@ -4,13 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.times import month_start
-from forecourt.operators.ranking import latest
 from forecourt.session import concurrently
-from forecourt.sources.archive import price_rows
-from forecourt.sources.feed import POSTING, posted_prices, read_feed, usable
-from forecourt.sources.sheets import decode_files
+from forecourt.sources.archive import read_archive_rows
+from forecourt.sources.feed import POSTING, read_feed, usable
 from forecourt.sources.store import Store
-from forecourt.sources.tables import read_table
 from forecourt.workspace import output_folder, stage
 
 
@@ -18,7 +15,8 @@ def start_postings(store: Store, reports: DataFrame) -> None:
     """Build ``postings`` from the feed, where the highest ``report_id`` sets the price, unless the table exists."""
     if store.has("postings"):
         return
-    postings = posted_prices(reports).selectExpr("*", "price AS feed_price", "CAST(NULL AS timestamp_ntz) AS fetched_at")
+    priced = usable(reports).groupBy(*POSTING).agg(F.max_by("price", "report_id").alias("price"))
+    postings = priced.selectExpr("*", "price AS feed_price", "CAST(NULL AS timestamp_ntz) AS fetched_at")
     with store.commit() as commit:
         commit.replace_partitions("postings", postings, month_start("updated_at"))
 
@@ -43,10 +41,10 @@ def merge_postings(store: Store, archive_rows: DataFrame) -> None:
 def merge_archive_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the archive files' prices, with their corrections, into the table built from the feed.
 
-    ``action`` tells whether the archive ``inserted``, ``updated`` or ``confirmed`` a posting, or the feed's was ``kept``.
+    ``action`` is ``inserted``, ``updated`` or ``confirmed`` for a posting in the archive, and ``kept`` for any other.
     """
     store = Store(spark, output_folder(spark, output_dir, "postings"))
-    decoded = price_rows(decode_files(read_table(spark, data_dir, "price_files")), keep=["fetched_at"])
+    decoded = read_archive_rows(spark, data_dir, keep=["fetched_at"])
     archive_rows, _ = concurrently(
         spark,
         lambda: stage(decoded.select(*POSTING, "price", "fetched_at"), "archive-rows"),

@@ -79,10 +79,12 @@ def record_history(store: Store, responses: DataFrame) -> None:
 
 def _versions(sightings: DataFrame, profile: DataFrame) -> DataFrame:
     timeline = Timeline(profile, ["code"], ["fetched_at"])
-    states = latest(sightings, ["code", "fetched_at"], RECORD_ORDER).withColumn("state", F.struct(*STATION_ATTRIBUTES))
+    states = timeline.arrange(sightings, prefer=RECORD_ORDER).withColumn("state", F.struct(*STATION_ATTRIBUTES))
     changes = timeline.previous(states, "state", "earlier").where("state IS DISTINCT FROM earlier")
-    versions = timeline.following(timeline.running_count(changes, F.lit(True), "version_no"), "fetched_at", "valid_to")
-    return versions.selectExpr("code", "CAST(version_no AS int)", *STATION_ATTRIBUTES, "fetched_at AS valid_from", "valid_to")
+    numbered = timeline.running_count(changes, F.lit(True), "version_no")
+    return timeline.following(numbered, "fetched_at", "valid_to").selectExpr(
+        "code", "CAST(version_no AS int)", *STATION_ATTRIBUTES, "fetched_at AS valid_from", "valid_to"
+    )
 
 
 def station_history(

@@ -42,7 +42,9 @@ def load_facts(store: Store, reports: DataFrame) -> None:
 
 
 def _not_in(store: Store, table: str, reports: DataFrame) -> DataFrame:
-    return reports.join(store.read(table).select("report_id"), "report_id", "left_anti") if store.has(table) else reports
+    return (
+        reports.join(store.read(table).select("report_id"), "report_id", "left_anti") if store.has(table) else reports
+    )
 
 
 def _extend_dimension(commit: Commit, dimension: str, reports: DataFrame) -> None:

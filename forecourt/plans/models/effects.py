@@ -64,6 +64,8 @@ class PriceEffects:
         scored = reports.withColumn("week", week)
         key_source = scored if key_source is None else key_source.withColumn("week", week)
         for name, keys in EFFECTS.items():
-            scored = spread_join(scored, self.tables[name], keys, "inner" if name == "fuel" else "left", key_source=key_source)
+            scored = spread_join(
+                scored, self.tables[name], keys, "inner" if name == "fuel" else "left", key_source=key_source
+            )
         total = " + ".join(f"coalesce({name}_effect, 0)" for name in EFFECTS)
         return scored.selectExpr(*reports.columns, "fuel_effect AS baseline_price", f"{total} AS predicted_price")

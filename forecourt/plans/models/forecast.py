@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.frames import filter_present
+from forecourt.operators.skew import per_key
 from forecourt.sources.feed import each_once, read_feed, usable
 from forecourt.workspace import output_folder, stage, write_parquet
 
@@ -17,7 +18,12 @@ log = logging.getLogger(__name__)
 MEMORIES = (3, 10, 60)
 
 _SERIES = ["postcode", "fuel_code"]
-_FEATURES = ["gap", *(f"{kind}_{memory}" for memory in MEMORIES for kind in ("pull", "pull_by_gap", "pull_by_noise"))]
+_KNOWN = [*_SERIES, "price_date", "actual_price", "last_price"]
+_FEATURES = {"gap": "gap"} | {
+    f"{kind}_{memory}": f"(mean_{memory} - last_price) * {factor}"
+    for memory in MEMORIES
+    for kind, factor in [("pull", "1"), ("pull_by_gap", "gap"), ("pull_by_noise", "noise")]
+}
 
 
 def lagged_features(reports: DataFrame) -> DataFrame:
@@ -26,41 +32,42 @@ def lagged_features(reports: DataFrame) -> DataFrame:
     A *pull* is how far an average of earlier values lies from the last one. It should count for more after a long
     gap, and when the last value rests on few reports.
     """
-    days = each_once(reports, *_SERIES, F.to_date("updated_at").alias("price_date"), "price").groupBy(*_SERIES, "price_date")
-    days = days.agg(F.avg("price").alias("actual_price"), F.count("*").alias("reports"))
     by_date = Window.partitionBy(*_SERIES).orderBy("price_date")
-    past = days.withColumns(
-        {
-            "last_price": F.lag("actual_price").over(by_date),
-            "gap": F.log(F.datediff("price_date", F.lag("price_date").over(by_date))),
-            "noise": 1 / F.lag("reports").over(by_date),
-            **{f"mean_{memory}": F.avg("actual_price").over(by_date.rowsBetween(-memory, -1)) for memory in MEMORIES},
-        }
+    past = {
+        "last_price": F.lag("actual_price").over(by_date),
+        "gap": F.log(F.datediff("price_date", F.lag("price_date").over(by_date))),
+        "noise": 1 / F.lag("reports").over(by_date),
+        **{f"mean_{memory}": F.avg("actual_price").over(by_date.rowsBetween(-memory, -1)) for memory in MEMORIES},
+    }
+    return (
+        each_once(reports, *_SERIES, F.to_date("updated_at").alias("price_date"), "price")
+        .groupBy(*_SERIES, "price_date")
+        .agg(F.avg("price").alias("actual_price"), F.count("*").alias("reports"))
+        .withColumns(past)
+        .where("last_price IS NOT NULL")
+        .selectExpr(*_KNOWN, *(f"{formula} AS {name}" for name, formula in _FEATURES.items()))
     )
-    features = [
-        f"(mean_{memory} - last_price) * {factor} AS {kind}_{memory}"
-        for memory in MEMORIES
-        for kind, factor in [("pull", "1"), ("pull_by_gap", "gap"), ("pull_by_noise", "noise")]
-    ]
-    return filter_present(past, "last_price").selectExpr(*_SERIES, "price_date", "actual_price", "last_price", "gap", *features)
 
 
-def price_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None, cut_off: str = "2025-01-01") -> DataFrame:
+def price_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cut_off: str = "2025-01-01"
+) -> DataFrame:
     """Forecast each postcode's mean daily price per fuel, one date ahead, for all dates from ``cut_off``.
 
     One ridge regression for all series, trained on the dates before, predicts the change from the last value. Its
     root mean squared error is written to ``evaluation`` next to that of the last value itself.
     """
     folder = output_folder(spark, output_dir, "price-forecast")
-    features = stage(lagged_features(filter_present(usable(read_feed(spark, data_dir)), "postcode")), "features")
-    examples = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(features)
+    reports = filter_present(usable(read_feed(spark, data_dir)), "postcode")
+    features = stage(per_key(reports, _SERIES, lagged_features), "features")
+    examples = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(features)
     is_past = F.col("price_date") < F.lit(cut_off).cast("date")
     training = examples.where(is_past).withColumn("label", F.col("actual_price") - F.col("last_price"))
     if training.where("label != 0").isEmpty():
         predicted = examples.where(~is_past).withColumn("prediction", F.lit(0.0))
     else:
         predicted = LinearRegression(regParam=0.01, solver="normal").fit(training).transform(examples.where(~is_past))
-    forecasts = predicted.selectExpr(*_SERIES, "price_date", "actual_price", "last_price", "last_price + prediction AS forecast_price")
+    forecasts = predicted.selectExpr(*_KNOWN, "last_price + prediction AS forecast_price")
     errors = forecasts.selectExpr(
         "sqrt(avg(pow(forecast_price - actual_price, 2))) AS model_rmse",
         "sqrt(avg(pow(last_price - actual_price, 2))) AS baseline_rmse",

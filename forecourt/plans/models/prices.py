@@ -47,10 +47,14 @@ def price_model(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     reports = usable(read_feed(spark, data_dir))
     held_out = F.dayofmonth(F.to_date("updated_at")).isin(*HELD_OUT_DAYS)
     PriceEffects.fit(each_once(reports.where(~held_out), *_FEATURES, "price"), f"{folder}/model")
-    scored = PriceEffects.load(spark, f"{folder}/model").predict(each_once(reports.where(held_out), *_FEATURES, "price"), reports)
+    scored = PriceEffects.load(spark, f"{folder}/model").predict(
+        each_once(reports.where(held_out), *_FEATURES, "price"), reports
+    )
     scored = scored.select("report_id", "fuel_code", "price", "baseline_price", "predicted_price")
     scored = write_parquet(scored, f"{folder}/predictions")
-    errors = scored.selectExpr("avg(abs(predicted_price - price)) AS model_mae", "avg(abs(baseline_price - price)) AS baseline_mae")
+    errors = scored.selectExpr(
+        "avg(abs(predicted_price - price)) AS model_mae", "avg(abs(baseline_price - price)) AS baseline_mae"
+    )
     log.info("Held-out error: %s", write_parquet(errors, f"{folder}/evaluation").first().asDict())
     return scored
 
@@ -69,14 +73,22 @@ def price_anomaly_model(spark: SparkSession, data_dir: str, output_dir: str | No
     PriceEffects.fit(each_once(reports, *_FEATURES, "price"), f"{folder}/model")
 
     timeline = Timeline(reports, SERIES, REPORT_ORDER)
-    in_series = timeline.following(with_previous_price(reports, "brand", "postcode", timeline=timeline), "price", "next_price")
+    in_series = timeline.following(
+        with_previous_price(reports, "brand", "postcode", timeline=timeline), "price", "next_price"
+    )
     in_series = timeline.previous(in_series, "previous_price", "price_before_that")
     impossible = each_once(feed.where(~has_plausible_price()), *_FEATURES, "price")
-    judged = PriceEffects.load(spark, f"{folder}/model").predict(in_series.unionByName(impossible, allowMissingColumns=True), feed)
-    surprise = F.least(*(F.abs(F.col("price") - F.col(name)) for name in ("predicted_price", "previous_price", "next_price")))
+    judged = PriceEffects.load(spark, f"{folder}/model").predict(
+        in_series.unionByName(impossible, allowMissingColumns=True), feed
+    )
+    surprise = F.least(
+        *(F.abs(F.col("price") - F.col(name)) for name in ("predicted_price", "previous_price", "next_price"))
+    )
     # Measuring from the higher of two earlier prices keeps the correction of a low slip from passing for a hike.
     rise = F.col("price") - F.greatest("previous_price", "price_before_that")
-    judged = stage(judged.select("report_id", *POSTING, "price", "predicted_price", surprise.alias("surprise"), rise.alias("rise")))
+    judged = stage(
+        judged.select("report_id", *POSTING, "price", "predicted_price", surprise.alias("surprise"), rise.alias("rise"))
+    )
 
     capped = F.least("surprise", F.lit(_SURPRISE_CAP_CENTS))
     usual = (F.sum(capped) + _PRIOR_CENTS * _PRIOR_REPORTS) / (F.count("*") + _PRIOR_REPORTS)

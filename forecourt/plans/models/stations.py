@@ -51,17 +51,27 @@ def adblue_classifier(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     folder = output_folder(spark, output_dir, "adblue")
     stations = station_tokens(read_register(spark, data_dir), read_feed(spark, data_dir)).selectExpr(
-        "code", "is_adblue_available", "double(is_adblue_available) AS label", f"pmod(xxhash64(code), {FOLDS}) AS fold", "tokens"
+        "code",
+        "is_adblue_available",
+        "double(is_adblue_available) AS label",
+        f"pmod(xxhash64(code), {FOLDS}) AS fold",
+        "tokens",
     )
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
     examples = hasher.transform(stage(stations, "stations"))
-    flags = examples.groupBy("fold").agg(F.count("label").alias("known"), F.count_if("is_adblue_available").alias("selling")).collect()
+    flags = (
+        examples.groupBy("fold")
+        .agg(F.count("label").alias("known"), F.count_if("is_adblue_available").alias("selling"))
+        .collect()
+    )
 
     def score(fold_no: int) -> DataFrame:
         known, selling = (sum(row[name] for row in flags if row.fold != fold_no) for name in ("known", "selling"))
         held_out = examples.where(F.col("fold") == fold_no)
         if selling in (0, known):
-            return held_out.select("code", "is_adblue_available", F.lit((selling + 1) / (known + 2)).alias("probability"))
+            return held_out.select(
+                "code", "is_adblue_available", F.lit((selling + 1) / (known + 2)).alias("probability")
+            )
         # Unscaled features leave rare words with small weights. The penalty fades as evidence grows.
         learner = LogisticRegression(regParam=4 / known, standardization=False, maxIter=25, tol=1e-4)
         path = f"{folder}/models/fold_{fold_no}/{learner.uid}"
@@ -72,7 +82,9 @@ def adblue_classifier(spark: SparkSession, data_dir: str, output_dir: str | None
     scores = union_all(concurrently(spark, *(partial(score, fold_no) for fold_no in range(FOLDS))))
     scores = write_parquet(scores, f"{folder}/probabilities")
     if 0 < sum(row.selling for row in flags) < sum(row.known for row in flags):
-        labelled = filter_present(scores, "is_adblue_available").selectExpr("probability", "double(is_adblue_available) AS label")
+        labelled = filter_present(scores, "is_adblue_available").selectExpr(
+            "probability", "double(is_adblue_available) AS label"
+        )
         area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)
         write_parquet(spark.range(1).select(F.lit(area).alias("area_under_roc")), f"{folder}/evaluation")
         log.info("Area under the ROC curve: %.3f", area)
@@ -83,7 +95,9 @@ def pricing_habits(reports: DataFrame) -> DataFrame:
     """Per station: its number of reports, its number of fuels, and its mean price relative to that fuel and month."""
     market = ["fuel_code", "month"]
     reports = each_once(reports, *SERIES, month_start("updated_at").alias("month"), "price")
-    cells = stage(reports.groupBy("station_name", *market).agg(F.count("*").alias("reports"), F.sum("price").alias("price_sum")))
+    cells = stage(
+        reports.groupBy("station_name", *market).agg(F.count("*").alias("reports"), F.sum("price").alias("price_sum"))
+    )
     levels = stage(cells.groupBy(*market).agg(F.expr("sum(price_sum) / sum(reports) AS level")), "levels")
     return spread_join(cells, levels, market).groupBy("station_name").agg(
         F.sum("reports").alias("report_count"),
@@ -99,7 +113,9 @@ def station_segments(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     habits = stage(pricing_habits(usable(read_feed(spark, data_dir))), "habits")
     features = {"activity": F.log("report_count"), "range": F.col("fuel_count"), "level": F.col("price_ratio")}
-    moments = habits.agg(F.count("*"), *(F.array(F.avg(value), F.stddev_pop(value)) for value in features.values())).first()
+    moments = habits.agg(
+        F.count("*"), *(F.array(F.avg(value), F.stddev_pop(value)) for value in features.values())
+    ).first()
     standardised = habits.withColumns(
         {
             name: (value - mean) / spread if spread and spread > 1e-12 else F.lit(0.0)

@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.geo import great_circle_km
+from forecourt.functions.numbers import nan_to_null
 from forecourt.operators.frames import filter_present, union_all
 from forecourt.operators.skew import spread_join
 from forecourt.operators.timeline import as_of_join
 from forecourt.session import concurrently
-from forecourt.sources.feed import MAX_PRICE, MIN_PRICE, SERIES, posted_prices, read_feed
+from forecourt.sources.feed import MAX_PRICE, MIN_PRICE, POSTING, SERIES, is_identified, read_feed, usable
 from forecourt.sources.geocodes import read_address_points
 from forecourt.sources.stations import POINT, REGION, displayed_prices, read_register
 from forecourt.sources.tables import check_schema, read_table
-from forecourt.workspace import output_folder, write_parquet
+from forecourt.workspace import output_folder, stage, write_parquet
 
 FAR_KM = 1.0
 PRICE_TOLERANCE = 0.05
@@ -22,11 +23,10 @@ PRICE_TOLERANCE = 0.05
 
 def report_rules() -> dict[str, Column]:
     """When a report fails each rule. A comparison with null fails none."""
+    price = nan_to_null("price")
     return {
-        "report_incomplete": F.expr(
-            "station_name IS NULL OR address IS NULL OR fuel_code IS NULL OR updated_at IS NULL OR nanvl(price, NULL) IS NULL"
-        ),
-        "price_range": F.expr(f"nanvl(price, NULL) NOT BETWEEN {MIN_PRICE} AND {MAX_PRICE}"),
+        "report_incomplete": ~is_identified() | F.isnull("address") | price.isNull(),
+        "price_range": ~price.between(MIN_PRICE, MAX_PRICE),
         "postcode_form": ~F.col("postcode").rlike(r"\A[0-9]{4}\z"),
         "future_time": F.expr("updated_at > received_at"),
         "unknown_station": F.expr("station_name IS NOT NULL AND namesakes IS NULL"),
@@ -56,28 +56,32 @@ def validation_report(spark: SparkSession, data_dir: str, output_dir: str | None
     feed, register = read_feed(spark, data_dir), read_register(spark, data_dir)
     names = register.groupBy("name").agg(F.count("*").alias("namesakes"))
 
-    reports = feed.groupBy(*feed.columns).agg(F.count("*").alias("copies"))
-    reports = spread_join(reports, names.withColumnRenamed("name", "station_name"), "station_name", key_source=feed)
-    report_failures = {name: F.when(fails, F.col("copies")) for name, fails in report_rules().items()}
-    report_failures["report_repeated"] = F.col("copies") - 1
-    station_failures = {name: fails.cast("long") for name, fails in station_rules().items()}
-    return union_all(
-        concurrently(
-            spark,
-            lambda: _tally(feed, reports, report_failures, f"{folder}/failed_reports"),
-            lambda: _tally(register, spread_join(register, names, "name"), station_failures, f"{folder}/failed_stations"),
-        )
-    )
+    def check_reports() -> DataFrame:
+        reports = feed.groupBy(*feed.columns).agg(F.count("*").alias("copies"))
+        reports = spread_join(reports, names.toDF("station_name", "namesakes"), "station_name", key_source=feed)
+        failures = {rule: F.when(fails, F.col("copies")) for rule, fails in report_rules().items()}
+        failures["report_repeated"] = F.col("copies") - 1
+        return _tally(feed, reports, failures, f"{folder}/failed_reports")
+
+    def check_stations() -> DataFrame:
+        failures = {rule: fails.cast("long") for rule, fails in station_rules().items()}
+        return _tally(register, spread_join(register, names, "name"), failures, f"{folder}/failed_stations")
+
+    return union_all(concurrently(spark, check_reports, check_stations))
 
 
 def _tally(table: DataFrame, judged: DataFrame, failures: Mapping[str, Column], path: str) -> DataFrame:
+    """Write the rows of ``judged`` with a positive count for any rule, and sum each rule's counts from there."""
     rules = F.lit(list(failures))
     failed = F.map_filter(F.map_from_arrays(rules, F.array(*failures.values())), lambda _, rows: rows > 0)
     failing = judged.where(F.greatest(*failures.values()) > 0).select(*table.columns, failed.alias("failed_rules"))
-    totals = F.array(*(F.expr(f"coalesce(sum(failed_rules['{name}']), 0)") for name in failures))
-    by_rule = write_parquet(failing, path).agg(F.map_from_arrays(rules, totals).alias("totals"))
-    return by_rule.select(F.explode("totals").alias("rule_name", "rows_failed")).select(
-        "rule_name", table.select(F.count("*")).scalar().alias("rows_checked"), "rows_failed", F.expr("rows_failed = 0 AS passed")
+    totals = F.array(*(F.coalesce(F.sum(F.col("failed_rules")[rule]), F.lit(0)) for rule in failures))
+    return (
+        write_parquet(failing, path)
+        .agg(F.map_from_arrays(rules, totals).alias("totals"))
+        .select(F.explode("totals").alias("rule_name", "rows_failed"))
+        .withColumn("rows_checked", table.select(F.count("*")).scalar())
+        .selectExpr("rule_name", "rows_checked", "rows_failed", "rows_failed = 0 AS passed")
     )
 
 
@@ -86,7 +90,9 @@ def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = read_feed(spark, data_dir).selectExpr("station_name", "1 AS reports", "0 AS stations", "0 AS located")
     stations = read_register(spark, data_dir).selectExpr("name", "0", "1", "int(latitude IS NOT NULL)")
     names = filter_present(reports.union(stations), "station_name").groupBy("station_name").agg(
-        F.sum("reports").alias("report_rows"), F.sum("stations").alias("station_count"), F.sum("located").alias("located_count")
+        F.sum("reports").alias("report_rows"),
+        F.sum("stations").alias("station_count"),
+        F.sum("located").alias("located_count"),
     )
     verdict = (
         F.when(F.col("report_rows") == 0, "silent")
@@ -99,7 +105,7 @@ def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coordinate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find station coordinates that are missing, swapped, outside the region or far from the geocoded address."""
-    points = filter_present(read_address_points(spark, data_dir), *POINT).toDF("address", "found_latitude", "found_longitude")
+    points = read_address_points(spark, data_dir).toDF("address", "found_latitude", "found_longitude")
     stations = spread_join(read_register(spark, data_dir), points, "address")
     distance = great_circle_km(*map(F.col, [*POINT, "found_latitude", "found_longitude"]))
     verdict = (
@@ -116,13 +122,17 @@ def coordinate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each price that the station service displayed with the feed's latest usable price at that time."""
-    shown = displayed_prices(read_table(spark, data_dir, "station_responses")).selectExpr(
-        "response_id", "price_pos", *SERIES, "price AS shown_price", "fetched_at"
-    )
-    feed = read_feed(spark, data_dir)
-    reported = posted_prices(feed).withColumnRenamed("price", "feed_price")
-    profile = feed.selectExpr(*SERIES, "updated_at AS fetched_at")
-    compared = as_of_join(shown, reported, SERIES, "fetched_at", "updated_at", profile=profile)
+    shown_id = ["response_id", "price_pos"]
+    shown = displayed_prices(read_table(spark, data_dir, "station_responses"))
+    compared = as_of_join(
+        stage(shown.selectExpr(*shown_id, *SERIES, "price AS shown_price", "fetched_at"), "shown"),
+        usable(read_feed(spark, data_dir)).select("report_id", *POSTING, "price"),
+        SERIES,
+        time="fetched_at",
+        row_id=shown_id,
+        version_time="updated_at",
+        version_order=["report_id"],
+    ).withColumn("feed_price", F.col("version.price"))
     difference = F.abs(F.col("shown_price") - F.col("feed_price"))
     verdict = F.when(difference.isNull(), "unknown").when(difference < PRICE_TOLERANCE, "agrees").otherwise("differs")
-    return compared.select("response_id", "price_pos", *SERIES, "shown_price", "feed_price", verdict.alias("verdict"))
+    return compared.select(*shown_id, *SERIES, "shown_price", "feed_price", verdict.alias("verdict"))

@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import tidy
@@ -12,22 +12,19 @@ from forecourt.operators.frames import filter_present
 from forecourt.operators.quantiles import exact_quantiles
 from forecourt.operators.ranking import latest
 from forecourt.operators.skew import spread_join
-from forecourt.operators.timeline import as_of_join
+from forecourt.operators.timeline import Timeline
 from forecourt.session import concurrently
-from forecourt.sources.archive import PRICE_COLUMNS, price_rows
+from forecourt.sources.archive import PRICE_COLUMNS, read_archive_rows
 from forecourt.sources.feed import (
     POSTING,
     SERIES,
     each_once,
     has_plausible_price,
     is_identified,
-    posted_prices,
     read_feed,
     rejection_reason,
     usable,
 )
-from forecourt.sources.sheets import decode_files
-from forecourt.sources.tables import read_table
 from forecourt.workspace import output_folder, stage, write_parquet
 
 log = logging.getLogger(__name__)
@@ -56,14 +53,14 @@ def clean_feed(reports: DataFrame, folder: str) -> CleanedFeed:
     judged = reports.withColumn("original", F.struct("*")).withColumns(tidied)
     kept = latest(usable(judged).select("report_id", *PRICE_COLUMNS), [*POSTING, "address"], ["report_id"])
     rejected = judged.select("original.*", rejection_reason().alias("reason")).where("reason IS NOT NULL")
-    table, quarantine, total = concurrently(
+    table, rejected_count, total = concurrently(
         reports.sparkSession,
         lambda: write_parquet(kept, f"{folder}/clean"),
         lambda: write_parquet(rejected, f"{folder}/quarantine").count(),
         reports.count,
     )
     kept_count = table.count()
-    return CleanedFeed(table, kept_count, quarantine, total - kept_count - quarantine)
+    return CleanedFeed(table, kept_count, rejected_count, total - kept_count - rejected_count)
 
 
 def clean_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,15 +70,12 @@ def clean_prices(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return cleaned.table
 
 
-def _archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return price_rows(decode_files(read_table(spark, data_dir, "price_files").drop("fetched_at")), keep=["url", "row_no"])
-
-
-def _with_day_median(gaps: DataFrame, priced: DataFrame) -> DataFrame:
-    """Add to ``gaps`` the ``median`` of the prices in ``priced`` of the same fuel and date."""
-    day = F.to_date("updated_at")
-    medians = exact_quantiles(priced.withColumn("day", day), ["fuel_code", "day"], "price", {"median": 0.5})
-    return spread_join(gaps.withColumn("day", day), stage(medians, "medians"), ["fuel_code", "day"])
+def _with_day_median(rows: DataFrame, priced: DataFrame, key_source: DataFrame) -> DataFrame:
+    """Add to ``rows`` the ``median`` of the prices in ``priced`` of the same fuel and date."""
+    keys = ["fuel_code", "day"]
+    rows, priced, key_source = (part.withColumn("day", F.to_date("updated_at")) for part in (rows, priced, key_source))
+    medians = stage(exact_quantiles(priced, keys, "price", {"median": 0.5}), "medians")
+    return spread_join(rows, medians, keys, key_source=key_source)
 
 
 def clean_archive_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -91,18 +85,19 @@ def clean_archive_table(spark: SparkSession, data_dir: str, output_dir: str | No
     fuel or time go to ``quarantine`` with their file's URL.
     """
     folder = output_folder(spark, output_dir, "clean-archive")
-    rows = stage(_archive_rows(spark, data_dir), "archive-rows")
+    rows = stage(read_archive_rows(spark, data_dir, keep=["url", "row_no"]), "archive-rows")
     postings = rows.where(is_identified()).groupBy(*POSTING).agg(
         F.max(F.when(has_plausible_price(), F.col("price"))).alias("price"), F.count("*").alias("source_rows")
     )
 
     def write_clean() -> DataFrame:
-        observed = filter_present(postings, "price")
-        filled = _with_day_median(postings.where("price IS NULL"), observed)
-        table = observed.selectExpr(*POSTING, "price", "false AS imputed", "source_rows").union(
-            filled.selectExpr(*POSTING, "median", "median IS NOT NULL", "source_rows")
+        filled = _with_day_median(postings, filter_present(postings, "price"), key_source=rows).selectExpr(
+            *POSTING,
+            "coalesce(price, median) AS price",
+            "price IS NULL AND median IS NOT NULL AS imputed",
+            "source_rows",
         )
-        return write_parquet(table, f"{folder}/clean")
+        return write_parquet(filled, f"{folder}/clean")
 
     rejected = rows.where(~is_identified()).withColumn("reason", rejection_reason())
     return concurrently(spark, write_clean, lambda: write_parquet(rejected, f"{folder}/quarantine"))[0]
@@ -113,23 +108,33 @@ def impute_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``origin`` is ``reported``, ``previous``, ``median`` or ``none``. A filled price never feeds another fill.
     """
-    reports = read_feed(spark, data_dir).where(is_identified())
-    valid = each_once(usable(reports), *POSTING, "price")
-    earlier = posted_prices(reports).withColumnsRenamed({"updated_at": "posted_at"})
-    gaps = each_once(reports.where(~has_plausible_price()), *POSTING)
-    gaps = as_of_join(gaps, earlier, SERIES, "updated_at", "posted_at", profile=reports.select("report_id", *POSTING))
-    recent = F.when(F.col("updated_at") - F.col("posted_at") <= hours(RECENT_PRICE_HOURS), F.col("price"))
-    origin = F.when(recent.isNotNull(), "previous").when(F.col("median").isNotNull(), "median").otherwise("none")
-    filled = _with_day_median(gaps, valid).select("report_id", *POSTING, F.coalesce(recent, "median"), origin)
-    return valid.withColumn("origin", F.lit("reported")).union(filled)
+    feed = read_feed(spark, data_dir).where(is_identified())
+    reports = feed.select("report_id", *POSTING, "price", (~has_plausible_price()).alias("is_gap"))
+    # At equal times the gaps come last, so that a price posted in the same second can fill them.
+    timeline = Timeline(reports, SERIES, ["updated_at", "is_gap", "report_id"])
+    posted = F.when(~F.col("is_gap"), F.struct("updated_at", "price"))
+    reports = timeline.previous(timeline.arrange(reports).withColumn("posted", posted), "posted", "earlier")
+    reports = _with_day_median(reports, each_once(usable(feed), "fuel_code", "updated_at", "price"), key_source=feed)
+
+    is_recent = F.col("updated_at") - F.col("earlier.updated_at") <= hours(RECENT_PRICE_HOURS)
+    choices = {
+        "reported": F.col("posted.price"),
+        "previous": F.when(is_recent, F.col("earlier.price")),
+        "median": F.col("median"),
+    }
+    origin = F.coalesce(*(F.when(price.isNotNull(), name) for name, price in choices.items()), F.lit("none"))
+    return reports.select("report_id", *POSTING, F.coalesce(*choices.values()).alias("price"), origin.alias("origin"))
 
 
 def fill_down_station_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair archive files that name a station once and leave its five cells blank on the rows below."""
+    rows = stage(read_archive_rows(spark, data_dir, keep=["url", "row_no"]), "archive-rows")
     station = F.when(F.coalesce(*_STATION_CELLS).isNotNull(), F.struct(*_STATION_CELLS))
-    # A window holds one file, which is a single value of the input and has just been decoded by a single task.
-    above = Window.partitionBy("url").orderBy("row_no").rowsBetween(Window.unboundedPreceding, -1)
-    rows = _archive_rows(spark, data_dir).withColumn("above", F.last(station, ignorenulls=True).over(above))
     has_posting = F.expr("fuel_code IS NOT NULL OR updated_at IS NOT NULL OR price IS NOT NULL")
-    rows = rows.withColumn("repaired", station.isNull() & has_posting & F.col("above").isNotNull())
-    return rows.withColumns({name: F.expr(f"if(repaired, above.{name}, {name})") for name in _STATION_CELLS}).drop("above")
+    return (
+        Timeline(rows, ["url"], ["row_no"])
+        .previous(rows.withColumn("station", station), "station", "above")
+        .withColumn("repaired", F.isnull("station") & has_posting & F.isnotnull("above"))
+        .withColumns({name: F.expr(f"if(repaired, above.{name}, {name})") for name in _STATION_CELLS})
+        .select(*rows.columns, "repaired")
+    )

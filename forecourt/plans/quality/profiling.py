@@ -9,7 +9,7 @@ from forecourt.functions.times import month_start, seconds_between
 from forecourt.operators.frames import column, filter_present, is_missing
 from forecourt.operators.quantiles import exact_quantiles
 from forecourt.operators.ranking import top_k
-from forecourt.operators.skew import spread_join
+from forecourt.operators.skew import per_key, spread_join
 from forecourt.sources.feed import POSTING, each_once, is_identified, read_feed
 from forecourt.workspace import stage
 
@@ -27,24 +27,29 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     names = [f"value_{position}" for position in range(len(rows.columns))]
     values = rows.select(*(F.when(~is_missing(rows, name), column(name)) for name in rows.columns)).toDF(*names)
     texts = [name for name, field in zip(names, rows.schema) if isinstance(field.dataType, T.StringType)]
-    frequencies = values.groupingSets([[name] for name in names], *names).agg(
-        F.coalesce(*(F.when(F.grouping(name) == 0, source) for name, source in zip(names, rows.columns))).alias("column_name"),
-        F.count("*").alias("rows"),
+    counted = F.coalesce(*(F.when(F.grouping(name) == 0, source) for name, source in zip(names, rows.columns)))
+    frequencies = (
+        values.groupingSets([[name] for name in names], *names)
+        .agg(counted.alias("column_name"), F.count("*").alias("rows"))
+        .select(
+            "column_name",
+            "rows",
+            F.expr(" OR ".join(f"{name} IS NOT NULL" for name in names)).alias("present"),
+            F.length(F.coalesce(*texts, F.lit(None).cast("string"))).alias("length"),
+        )
     )
-    frequencies = frequencies.select(
-        "column_name",
-        "rows",
-        F.expr(" OR ".join(f"{name} IS NOT NULL" for name in names)).alias("present"),
-        F.length(F.coalesce(*texts, F.lit(None).cast("string"))).alias("length"),
-    )
-    # Without these, a table with no rows would have no profile.
-    unseen = rows.sparkSession.range(1).select(F.explode(F.lit(rows.columns)), F.lit(0), F.lit(False), F.lit(None))
-    return frequencies.union(unseen).groupBy("column_name").agg(
-        F.expr("sum(rows) AS row_count"),
-        F.expr("sum(if(present, 0, rows)) AS missing_count"),
-        F.expr("count_if(present) AS distinct_count"),
-        F.expr("max(if(present, rows, 0)) AS top_count"),
-        F.expr("max(length) AS max_length"),
+    # A frequency of 0 for each column gives a table without rows a profile too.
+    zeros = rows.sparkSession.range(1).select(F.explode(F.lit(rows.columns)), F.lit(0), F.lit(False), F.lit(None))
+    return (
+        frequencies.union(zeros)
+        .groupBy("column_name")
+        .agg(
+            F.expr("sum(rows) AS row_count"),
+            F.expr("sum(if(present, 0, rows)) AS missing_count"),
+            F.expr("count_if(present) AS distinct_count"),
+            F.expr("max(if(present, rows, 0)) AS top_count"),
+            F.expr("max(length) AS max_length"),
+        )
     )
 
 
@@ -54,18 +59,29 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find postings that came more than once: ``redelivered``, ``resent`` under a new id, or in ``conflict`` on price."""
-    reports = read_feed(spark, data_dir).where(is_identified()).withColumn("price", nan_to_null("price"))
-    # A report has one price, so the counts of distinct reports per price add up.
-    prices = reports.groupBy(*POSTING, "price").agg(F.count("*").alias("rows"), F.count_distinct("report_id").alias("reports"))
-    postings = prices.groupBy(*POSTING).agg(
-        F.sum("rows").alias("row_count"),
-        F.sum("reports").alias("report_count"),
-        F.count("price").alias("price_count"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
+    """Find postings that came more than once, and tell harmless copies from conflicting prices.
+
+    ``repeat_kind`` is ``conflict``, else ``resent`` if a copy has a new id, else ``redelivered``.
+    """
+
+    def count_copies(reports: DataFrame) -> DataFrame:
+        # A report has one price, so the counts of distinct reports per price add up.
+        prices = reports.groupBy(*POSTING, "price").agg(
+            F.count("*").alias("rows"), F.count_distinct("report_id").alias("reports")
+        )
+        return prices.groupBy(*POSTING).agg(
+            F.sum("rows").alias("row_count"),
+            F.sum("reports").alias("report_count"),
+            F.count("price").alias("price_count"),
+            F.min("price").alias("min_price"),
+            F.max("price").alias("max_price"),
+        )
+
+    feed = read_feed(spark, data_dir).where(is_identified())
+    postings = per_key(feed.select("report_id", *POSTING, nan_to_null("price").alias("price")), POSTING, count_copies)
+    kind = F.expr(
+        "CASE WHEN price_count > 1 THEN 'conflict' WHEN report_count > 1 THEN 'resent' ELSE 'redelivered' END"
     )
-    kind = F.when(F.col("price_count") > 1, "conflict").when(F.col("report_count") > 1, "resent").otherwise("redelivered")
     return postings.where("row_count > 1").withColumn("repeat_kind", kind)
 
 
@@ -84,16 +100,19 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def reporting_gaps(spark: SparkSession, data_dir: str, days: int = SILENCE_DAYS) -> DataFrame:
     """Find the periods of more than ``days`` in which a station posted nothing, up to the end of the feed."""
     feed = read_feed(spark, data_dir)
+    end_of_feed = feed.select(F.max("updated_at")).scalar()
     # Such a gap cannot fit inside a block of as many days, so only each block's first and last report matter.
     block = F.floor(F.unix_date(F.to_date("updated_at")) / days).alias("block")
-    blocks = filter_present(feed, "station_name", "updated_at").groupBy("station_name", block).agg(
-        F.min("updated_at").alias("first_at"), F.max("updated_at").alias("gap_start")
-    )
-    silences = blocks.withColumn("next_at", F.lead("first_at").over(Window.partitionBy("station_name").orderBy("block")))
-    silences = silences.withColumn("gap_end", F.coalesce("next_at", feed.select(F.max("updated_at")).scalar()))
     seconds = seconds_between(F.col("gap_start"), F.col("gap_end"))
-    return silences.where(seconds > days * 86_400).select(
-        "station_name", "gap_start", "gap_end", F.floor(seconds.cast("long") / 3600).alias("gap_hours"), F.isnull("next_at").alias("ongoing")
+    return (
+        filter_present(feed, "station_name", "updated_at")
+        .groupBy("station_name", block)
+        .agg(F.min("updated_at").alias("first_at"), F.max("updated_at").alias("gap_start"))
+        .withColumn("next_at", F.lead("first_at").over(Window.partitionBy("station_name").orderBy("block")))
+        .withColumn("gap_end", F.coalesce("next_at", end_of_feed))
+        .where(seconds > days * 86_400)
+        .withColumns({"gap_hours": F.floor(seconds.cast("long") / 3600), "ongoing": F.isnull("next_at")})
+        .select("station_name", "gap_start", "gap_end", "gap_hours", "ongoing")
     )
 
 

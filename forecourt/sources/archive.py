@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import decimal_number, flag, whole_number
@@ -14,6 +14,7 @@ from forecourt.operators.skew import repeat_rows
 from forecourt.sources import sheets
 from forecourt.sources.pages import download_links
 from forecourt.sources.sheets import Field
+from forecourt.sources.tables import read_table
 from forecourt.sources.workbooks import BOOLEAN, TEXT, WHOLE
 from forecourt.workspace import stage
 
@@ -45,6 +46,11 @@ def price_rows(decoded: DataFrame, keep: Sequence[str] = ("url",)) -> DataFrame:
     return sheets.read_fields(sheets.data_rows(decoded), PRICE_FIELDS, keep)
 
 
+def read_archive_rows(spark: SparkSession, data_dir: str, keep: Sequence[str]) -> DataFrame:
+    """The prices in all readable downloads, linked or not. ``keep`` may name ``url``, ``fetched_at`` and ``row_no``."""
+    return price_rows(sheets.decode_files(read_table(spark, data_dir, "price_files")), keep)
+
+
 def exported_price_columns(export: DataFrame) -> list[Column]:
     """The typed price columns of a text table that has the published headers."""
     absent = F.lit(None).cast("string")
@@ -66,7 +72,7 @@ class LinkedFiles:
         links = download_links(pages, tokens).groupBy(F.col("href").alias("url"))
         manifest = links.agg(F.count("*").alias("listings"), F.min(F.struct("page_id", "link_pos")).alias("first_link"))
         manifest = stage(manifest, "manifest")
-        link_count, most_listings = manifest.selectExpr("coalesce(sum(listings), 0)", "coalesce(max(listings), 0)").first()
+        link_count, most_listings = manifest.agg(F.sum("listings"), F.max("listings")).fillna(0).first()
         log.info("%d download links found", link_count)
         wanted = files.select("url", "status", "content").join(manifest, "url")
         return cls(manifest, stage(sheets.decode_files(wanted), "sheets"), link_count, most_listings)

@@ -42,4 +42,6 @@ def decode_csv(files: DataFrame) -> DataFrame:
 
 def _cells(record: Column) -> Column:
     written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    return F.transform(written, lambda cell: F.when(cell.startswith('"'), F.regexp_replace(cell, _QUOTING, "$1")).otherwise(cell))
+    return F.transform(
+        written, lambda cell: F.when(cell.startswith('"'), F.regexp_replace(cell, _QUOTING, "$1")).otherwise(cell)
+    )

@@ -42,8 +42,3 @@ def usable(reports: DataFrame) -> DataFrame:
 def each_once(reports: DataFrame, *columns: Column | str) -> DataFrame:
     """``report_id`` and ``columns`` without redeliveries, which repeat a whole row."""
     return reports.select("report_id", *columns).distinct()
-
-
-def posted_prices(reports: DataFrame) -> DataFrame:
-    """One ``price`` per station, fuel and time: that of the usable report with the highest ``report_id``."""
-    return usable(reports).groupBy(*POSTING).agg(F.max_by("price", "report_id").alias("price"))

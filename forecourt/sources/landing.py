@@ -53,7 +53,9 @@ def read_folder(spark: SparkSession, folder: str, suffixes: Sequence[str] = TABL
 
     ``url`` is the one under which a file was landed, or the file's own path if it got there in another way.
     """
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=f"*{{{','.join(suffixes)}}}", recursiveFileLookup=True)
+    reader = spark.read.format("binaryFile").options(
+        pathGlobFilter=f"*{{{','.join(suffixes)}}}", recursiveFileLookup=True
+    )
     files = reader.load(folder).selectExpr("substring_index(path, '/', -1) AS file_name", "path", "content")
     if not Location(spark, f"{folder}/{_MANIFEST}").exists():
         return files.selectExpr("path AS url", "200 AS status", "content")

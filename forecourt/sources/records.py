@@ -34,7 +34,9 @@ def leaf_fields(records: DataFrame, measures: Mapping[str, Column] | None = None
     for _ in range(shapes.agg(F.max(_nesting_depth("shape"))).first()[0] or 0):
         opened = fields.select("*", F.explode_outer(members("value")).alias("key", "member"))
         fields = opened.selectExpr(
-            "if(key IS NULL, keys, array_append(keys, key)) AS keys", "if(key IS NULL, value, member) AS value", *measures
+            "if(key IS NULL, keys, array_append(keys, key)) AS keys",
+            "if(key IS NULL, value, member) AS value",
+            *measures,
         )
     return fields.select("keys", json_type(F.col("value")).alias("json_type"), *measures)
 

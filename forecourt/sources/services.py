@@ -106,7 +106,9 @@ def recorded_services(spark: SparkSession, data_dir: str) -> Services:
     endpoints = Endpoints()
 
     def replay(table: str, url: Column, content: str, fetch_id: str | None = None) -> RecordedTransport:
-        log: DataFrame = read_table(spark, data_dir, table).withColumns({"url": url, "content": F.col(content).cast("binary")})
+        log: DataFrame = read_table(spark, data_dir, table).withColumns(
+            {"url": url, "content": F.col(content).cast("binary")}
+        )
         if "fetched_at" not in log.columns:
             log = log.withColumn("fetched_at", F.lit(None).cast("timestamp_ntz"))
         if fetch_id:

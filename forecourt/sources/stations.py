@@ -75,7 +75,9 @@ def displayed_prices(responses: DataFrame) -> DataFrame:
         "response_id",
         "price_pos",
         "fetched_at",
-        F.when(is_price, text_field("element", "$.stationcode")).otherwise(text_field("element", "$.code")).alias("station_code"),
+        F.when(
+            is_price, text_field("element", "$.stationcode")
+        ).otherwise(text_field("element", "$.code")).alias("station_code"),
         text_field("element", "$.name").alias("station_name"),
         text_field("element", "$.fueltype").alias("fuel_code"),
         number_field("element", "$.price").alias("price"),

@@ -40,7 +40,9 @@ class Snapshot:
         """The folders of a table, relative to the store, by partition value or by the commit that added them."""
         return self._state["tables"][table]["parts"] if self.has(table) else {}
 
-    def read(self, table: str, schema: T.StructType | str | None = None, partitions: Iterable | None = None) -> DataFrame:
+    def read(
+        self, table: str, schema: T.StructType | str | None = None, partitions: Iterable | None = None
+    ) -> DataFrame:
         """A table, or only some of its partitions. With ``schema``, a table that was never written reads as empty."""
         parts = self.parts(table)
         if partitions is not None:

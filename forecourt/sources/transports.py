@@ -16,7 +16,6 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forecourt.sources.store import Store
@@ -118,13 +117,15 @@ def _turns(interval: float) -> Iterator[None]:
 
 @dataclass(frozen=True)
 class RecordedTransport:
-    """Answers from a log ``(url, fetched_at, status, content)`` with one row per URL, by a join and without a network."""
+    """Answers from a log ``(url, fetched_at, status, content)`` with one row per URL. It needs no network."""
 
     log: DataFrame
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         answered = requests.join(self.log.select("url", "fetched_at", "status", "content"), "url", "left")
-        return answered.select(*requests.columns, "fetched_at", "status", "content", fetch_failure().alias("error_text"))
+        return answered.select(
+            *requests.columns, "fetched_at", "status", "content", fetch_failure().alias("error_text")
+        )
 
 
 def fetch_missing(requests: DataFrame, transport: Transport, store: Store, table: str = "responses") -> DataFrame:

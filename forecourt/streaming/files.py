@@ -26,11 +26,21 @@ def start_file_ingest(files: DataFrame, folder: str, every: str | None = None) -
 
 
 def read_ingested_prices(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_SCHEMA).parquet(f"{folder}/archive").where("outcome = 'loaded'").select("url", *PRICE_COLUMNS)
+    return (
+        spark.read.schema(_SCHEMA)
+        .parquet(f"{folder}/archive")
+        .where("outcome = 'loaded'")
+        .select("url", *PRICE_COLUMNS)
+    )
 
 
 def read_quarantined_files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_SCHEMA).parquet(f"{folder}/archive").where("outcome != 'loaded'").select("url", "outcome", "problem")
+    return (
+        spark.read.schema(_SCHEMA)
+        .parquet(f"{folder}/archive")
+        .where("outcome != 'loaded'")
+        .select("url", "outcome", "problem")
+    )
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -51,7 +51,9 @@ def _apply_batch(folder: str, batch: DataFrame, batch_id: int) -> None:
     settled_before = str(newest - timedelta(hours=ALLOWED_HOURS))
     is_settled = F.col("updated_at") < wall_clock(settled_before)
 
-    earlier = spread_join(state.read("last_settled", _REPORT_SCHEMA), unsettled.select(*SERIES).distinct(), SERIES, "left_semi")
+    earlier = spread_join(
+        state.read("last_settled", _REPORT_SCHEMA), unsettled.select(*SERIES).distinct(), SERIES, "left_semi"
+    )
     # Each series begins with its last settled report, which has no predecessor here and so raises no alert again.
     steps = with_previous_price(unsettled.union(latest(earlier, SERIES, REPORT_ORDER)))
     change = F.col("price") - F.col("previous_price")
@@ -73,7 +75,7 @@ def _apply_batch(folder: str, batch: DataFrame, batch_id: int) -> None:
 
 
 def start_price_jumps(reports: DataFrame, folder: str, every: str | None = None) -> list[StreamingQuery]:
-    """Append alerts to ``alerts``: each once as settled, and before that as provisional in every batch that finds it."""
+    """Append alerts to ``alerts``: each once as settled, and until then as provisional in every batch."""
     counted = usable(reports).where(is_on_time()).select("report_id", *POSTING, "price")
     return [
         for_each_batch(counted, folder, "alerts", every, partial(_apply_batch, folder)),
@@ -89,7 +91,7 @@ def read_price_jumps(spark: SparkSession, folder: str, provisional: bool = True)
 
 
 def stream_price_jumps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Raise an alert when a price moves by more than 15 cents from the one before, even if reports arrive out of order."""
+    """Raise an alert when a price moves by more than 15 cents, even if reports arrive out of order."""
     folder = output_folder(spark, output_dir, "stream-jumps")
     catch_up(start_price_jumps(stream_table(spark, data_dir, "price_reports", order_matters=True), folder))
     return read_price_jumps(spark, folder)

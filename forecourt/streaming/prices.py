@@ -57,7 +57,10 @@ def start_deduplication(reports: DataFrame, folder: str, every: str | None = Non
     """Append the first usable, on-time copy of each posting and price to ``postings``. State is kept for a day."""
     postings = watermarked(usable(reports)).select(*POSTING, "price", "report_id", "event_time")
     first_copies = postings.dropDuplicates([*SERIES, "event_time", "price"]).drop("event_time")
-    return [append_to_table(first_copies, folder, "postings", every), set_aside(reports, rejection_reason(), folder, every)]
+    return [
+        append_to_table(first_copies, folder, "postings", every),
+        set_aside(reports, rejection_reason(), folder, every),
+    ]
 
 
 def read_postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,21 +76,30 @@ def stream_dedup_reports(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def _hourly_table(folder: str) -> KeyedTable:
-    schema = "fuel_code string, window_start timestamp_ntz, report_count bigint, min_price double, max_price double, mean_price double"
+    schema = (
+        "fuel_code string, window_start timestamp_ntz, report_count bigint, "
+        "min_price double, max_price double, mean_price double"
+    )
     # An hour only ever gains reports, so its figures with the highest count are the newest.
     return KeyedTable(f"{folder}/hourly", schema, ["fuel_code", "window_start"], ["report_count"])
 
 
 def start_hourly_prices(reports: DataFrame, folder: str, every: str | None = None) -> list[StreamingQuery]:
     """Keep ``hourly`` up to date. An hour is published at once and corrected for as long as its reports may be late."""
-    once = watermarked(usable(reports)).select("report_id", "event_time", "fuel_code", "price")
-    hourly = once.dropDuplicates(["report_id", "event_time"]).groupBy("fuel_code", F.window("event_time", "1 hour")).agg(
-        F.count("*").alias("report_count"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-        F.avg("price").alias("mean_price"),
+    hourly = (
+        watermarked(usable(reports))
+        .select("report_id", "event_time", "fuel_code", "price")
+        .dropDuplicates(["report_id", "event_time"])
+        .groupBy("fuel_code", F.window("event_time", "1 hour"))
+        .agg(
+            F.count("*").alias("report_count"),
+            F.min("price").alias("min_price"),
+            F.max("price").alias("max_price"),
+            F.avg("price").alias("mean_price"),
+        )
+        .withColumn("window", as_wall_clock(F.col("window.start")))
+        .withColumnRenamed("window", "window_start")
     )
-    hourly = hourly.withColumn("window", as_wall_clock(F.col("window.start"))).withColumnRenamed("window", "window_start")
     table = _hourly_table(folder)
     return [
         for_each_batch(hourly, folder, "hourly", every, lambda batch, _: table.upsert(batch), mode="update"),

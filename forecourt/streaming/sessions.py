@@ -19,7 +19,9 @@ _MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.lo
 
 
 def _closed_sessions(folder: str) -> BatchTable:
-    return BatchTable(f"{folder}/sessions", "station_name string, first_at timestamp_ntz, last_at timestamp_ntz, row_count bigint")
+    return BatchTable(
+        f"{folder}/sessions", "station_name string, first_at timestamp_ntz, last_at timestamp_ntz, row_count bigint"
+    )
 
 
 def _describe(windows: DataFrame) -> DataFrame:
@@ -46,7 +48,9 @@ def read_sessions(spark: SparkSession, folder: str) -> DataFrame:
     A station that never stops sending has only an open session.
     """
     progress = f"{folder}/_checkpoints/sessions"
-    last_batch = max((int(name) for name in Location(spark, f"{progress}/commits").children() if name.isdigit()), default=-1)
+    last_batch = max(
+        (int(name) for name in Location(spark, f"{progress}/commits").children() if name.isdigit()), default=-1
+    )
     closed = _closed_sessions(folder).read(spark, up_to=last_batch)
     if last_batch < 0:
         return closed

@@ -19,13 +19,20 @@ def _writer(rows: DataFrame, folder: str, name: str, every: str | None) -> DataS
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
-def append_to_table(rows: DataFrame, folder: str, name: str, every: str | None, partition_by: Sequence[str] = ()) -> StreamingQuery:
+def append_to_table(
+    rows: DataFrame, folder: str, name: str, every: str | None, partition_by: Sequence[str] = ()
+) -> StreamingQuery:
     """Append a stream to the Parquet table ``name``. The sink's own log makes each row appear exactly once."""
     return _writer(rows, folder, name, every).partitionBy(*partition_by).format("parquet").start(f"{folder}/{name}")
 
 
 def for_each_batch(
-    rows: DataFrame, folder: str, name: str, every: str | None, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    every: str | None,
+    handle: Callable[[DataFrame, int], None],
+    mode: str = "append",
 ) -> StreamingQuery:
     """Hand each micro-batch to ``handle``, which gets a batch a second time after a stop."""
     return _writer(rows, folder, name, every).outputMode(mode).foreachBatch(handle).start()

@@ -7,7 +7,11 @@ from forecourt.sources.tables import SCHEMAS
 from tests.support import read_rows, report, station
 
 _NEVER_NULL = {"report_id", "received_at", "page_id", "url", "fetched_at", "code", "response_id", "area", "lookup_id"}
-_NEVER_NULL_IN = {"geocode_responses": {"address"}, "logo_searches": {"brand"}, "stored_logos": {"img_path", "saved_at", "content"}}
+_NEVER_NULL_IN = {
+    "geocode_responses": {"address"},
+    "logo_searches": {"brand"},
+    "stored_logos": {"img_path", "saved_at", "content"},
+}
 
 
 def awkward_tables(data_dir: str) -> dict[str, list[dict]]:
@@ -34,7 +38,9 @@ def awkward_tables(data_dir: str) -> dict[str, list[dict]]:
         datetime(2024, 12, 31, 0, 0, 0, 1),
         datetime(2025, 1, 31, 12),
     ]
-    added = [{"station_name": "Edge", "updated_at": time, "price": draw.choice([50.0, 400.0, 180.05])} for time in boundaries]
+    added = [
+        {"station_name": "Edge", "updated_at": time, "price": draw.choice([50.0, 400.0, 180.05])} for time in boundaries
+    ]
     added += [
         {"station_name": "Edge", "updated_at": datetime(2024, 11, 8), "price": 0.0},
         {"station_name": "Edge", "updated_at": datetime(2024, 11, 8, 0, 0, 1), "price": float("nan")},
@@ -47,12 +53,21 @@ def awkward_tables(data_dir: str) -> dict[str, list[dict]]:
     # One series floods within a single minute, and one of its rows is redelivered hundreds of times.
     flood = datetime(2024, 6, 3, 9)
     added += [
-        {"station_name": "Flood", "updated_at": flood + timedelta(seconds=draw.randrange(5)), "price": draw.choice([170.9, 170.9, 195.9])}
+        {
+            "station_name": "Flood",
+            "updated_at": flood + timedelta(seconds=draw.randrange(5)),
+            "price": draw.choice([170.9, 170.9, 195.9]),
+        }
         for _ in range(1200)
     ]
     tables["price_reports"] += [report(1_000_000 + number, **values) for number, values in enumerate(added)]
     tables["price_reports"] += [tables["price_reports"][-1]] * 800
 
-    tables["stations"] += [station(f"F{number}", "Flood", -30.0, 140.0, is_adblue_available=number == 1) for number in range(3)]
-    tables["stations"] += [station("G1", "Edge", -45.0, 110.0, brand=""), station("G2", "", float("nan"), 140.0, address="")]
+    tables["stations"] += [
+        station(f"F{number}", "Flood", -30.0, 140.0, is_adblue_available=number == 1) for number in range(3)
+    ]
+    tables["stations"] += [
+        station("G1", "Edge", -45.0, 110.0, brand=""),
+        station("G2", "", float("nan"), 140.0, address=""),
+    ]
     return tables

@@ -4,7 +4,6 @@ import csv
 import io
 import json
 import math
-import re
 import zipfile
 from collections import defaultdict
 from datetime import datetime, timedelta
@@ -61,10 +60,15 @@ def _workbook(content: bytes) -> list[list]:
     def text(node, name: str) -> str:
         return "".join(child.data for inner in node.getElementsByTagName(name) for child in inner.childNodes)
 
-    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in tags("xl/_rels/workbook.xml.rels", "Relationship")}
+    targets = {
+        link.getAttribute("Id"): link.getAttribute("Target")
+        for link in tags("xl/_rels/workbook.xml.rels", "Relationship")
+    }
     sheet = "xl/" + targets[tags("xl/workbook.xml", "sheet")[0].getAttribute("r:id")]
     strings = [text(item, "t") for item in tags("xl/sharedStrings.xml", "si")]
-    date_formats = {"22"} | {f.getAttribute("numFmtId") for f in tags("xl/styles.xml", "numFmt") if "yy" in f.getAttribute("formatCode")}
+    date_formats = {"22"} | {
+        f.getAttribute("numFmtId") for f in tags("xl/styles.xml", "numFmt") if "yy" in f.getAttribute("formatCode")
+    }
     is_date = [style.getAttribute("numFmtId") in date_formats for style in tags("xl/styles.xml", "xf")]
     epoch = datetime(1904, 1, 1) if b'date1904="1"' in archive.read("xl/workbook.xml") else datetime(1899, 12, 30)
 
@@ -76,7 +80,10 @@ def _workbook(content: bytes) -> list[list]:
             return epoch + timedelta(seconds=round(float(stored) * 86400))
         return int(float(stored)) if float(stored).is_integer() else float(stored)
 
-    rows = [{ord(cell.getAttribute("r")[0]) - ord("A"): value(cell) for cell in row.childNodes} for row in tags(sheet, "row")]
+    rows = [
+        {ord(cell.getAttribute("r")[0]) - ord("A"): value(cell) for cell in row.childNodes}
+        for row in tags(sheet, "row")
+    ]
     return [[row.get(position) for position in range(max(row) + 1)] for row in rows if row]
 
 
@@ -91,7 +98,9 @@ def tables(data_dir: str) -> dict[str, tuple[list, list[dict]]]:
         elif file["url"].endswith(".xlsx") and zipfile.is_zipfile(io.BytesIO(content)):
             rows = _workbook(content)
         if rows:
-            cells = [{h: v for h, v in zip(rows[0], row) if v is not None and v not in STR_NA_VALUES} for row in rows[1:]]
+            cells = [
+                {h: v for h, v in zip(rows[0], row) if v is not None and v not in STR_NA_VALUES} for row in rows[1:]
+            ]
             found[file["url"]] = rows[0], cells
     return found
 
@@ -139,7 +148,9 @@ def document(body: str | None, otherwise):
 
 
 def latest_answers(data_dir: str, table: str, key: str, fetch_id: str) -> dict:
-    fetches = sorted(filter(succeeded, read_rows(data_dir, table)), key=lambda fetch: (fetch["fetched_at"], fetch[fetch_id]))
+    fetches = sorted(
+        filter(succeeded, read_rows(data_dir, table)), key=lambda fetch: (fetch["fetched_at"], fetch[fetch_id])
+    )
     return {fetch[key]: fetch["body"] for fetch in fetches}
 
 
@@ -176,13 +187,14 @@ def combined_rows(data_dir: str, geocode: bool = True, compatibility: bool = Fal
     return rows
 
 
+def identified_reports(data_dir: str) -> list[dict]:
+    reports = read_rows(data_dir, "price_reports")
+    return [row for row in reports if None not in (row["station_name"], row["fuel_code"], row["updated_at"])]
+
+
 def usable_reports(data_dir: str) -> list[dict]:
     """Each usable report once, in the order of time and id."""
-    reports = {
-        row["report_id"]: row
-        for row in read_rows(data_dir, "price_reports")
-        if None not in (row["station_name"], row["fuel_code"], row["updated_at"], row["price"]) and 50 <= row["price"] <= 400
-    }
+    reports = {row["report_id"]: row for row in identified_reports(data_dir) if 50 <= (row["price"] or 0) <= 400}
     return sorted(reports.values(), key=lambda row: (row["updated_at"], row["report_id"]))
 
 
@@ -197,7 +209,8 @@ def edit_distance(a: str, b: str) -> int:
 
 def distance_km(a: tuple[float, float], b: tuple[float, float]) -> float:
     north, east = (math.sin(math.radians(q - p) / 2) for p, q in zip(a, b))
-    return 2 * 6371 * math.asin(math.sqrt(north**2 + math.cos(math.radians(a[0])) * math.cos(math.radians(b[0])) * east**2))
+    haversine = north**2 + math.cos(math.radians(a[0])) * math.cos(math.radians(b[0])) * east**2
+    return 2 * 6371 * math.asin(math.sqrt(haversine))
 
 
 def components(nodes, edges) -> set[frozenset]:

@@ -45,7 +45,9 @@ def station(code: str, name: str | None, latitude: float | None, longitude: floa
 
 def arrow_table(schema: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | tuple]) -> DataFrame:
@@ -82,13 +84,14 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     actual = Counter(rows_of(actual) if isinstance(actual, DataFrame) else map(tuple, actual))
     expected = Counter(map(tuple, expected))
     surplus, lacking = (sorted(rows.elements(), key=_sort_key) for rows in (actual - expected, expected - actual))
-    assert len(surplus) == len(lacking), f"{len(surplus)} unexpected: {surplus[:3]}; {len(lacking)} lacking: {lacking[:3]}"
+    assert len(surplus) == len(lacking), f"unexpected: {surplus[:3]}; lacking: {lacking[:3]}"
     for found, wanted in zip(surplus, lacking):
         assert len(found) == len(wanted) and all(map(_agree, found, wanted)), f"found {found}, expected {wanted}"
 
 
 def _sort_key(row: tuple) -> tuple:
-    return repr([value for value in row if not isinstance(value, float)]), [f"{v:.6f}" for v in row if isinstance(v, float)]
+    exact = [value for value in row if not isinstance(value, float)]
+    return repr(exact), [f"{value:.6f}" for value in row if isinstance(value, float)]
 
 
 def _agree(found, wanted) -> bool:

@@ -3,7 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import timedelta
-from itertools import pairwise
+from itertools import pairwise, permutations
 
 import pytest
 
@@ -18,13 +18,15 @@ def expected_leader_ranks(folder: str) -> list[tuple]:
     counts = Counter(hike["station_name"] for hike in hikes)
     follows = {name: Counter() for name in counts}
     for (_, suburb), group in plain.grouped(hikes, lambda hike: (hike["fuel_code"], hike["suburb"])).items():
-        for a, b in ((a, b) for a in group for b in group if suburb is not None and a["station_name"] != b["station_name"]):
-            follows[a["station_name"]][b["station_name"]] += timedelta(0) < a["updated_at"] - b["updated_at"] <= timedelta(hours=48)
+        for a, b in permutations(group, 2):
+            follower, leader, delay = a["station_name"], b["station_name"], a["updated_at"] - b["updated_at"]
+            if suburb is not None and follower != leader and timedelta(0) < delay <= timedelta(hours=48):
+                follows[follower][leader] += 1
     scores = dict.fromkeys(counts, 1 / len(counts))
     for _ in range(20):
         passed = dict.fromkeys(counts, 0.15 / len(counts))
         for name, score in scores.items():
-            weights = +follows[name] or Counter(counts.keys())
+            weights = follows[name] or Counter(counts.keys())
             share = 0.85 * score / weights.total()
             for leader, weight in weights.items():
                 passed[leader] += share * weight
@@ -41,7 +43,10 @@ def test_price_leader_rank_in_a_crowded_suburb(spark, tmp_path):
     for n in range(300):
         place = {"station_name": f"S{n % 250}", "suburb": ["City", "City", "City", f"Town {n % 7}", None][n % 5]}
         hour = n * 7 % 97 + 1
-        reports += [report(2 * n, updated_at=at(hours=hour - 0.5), **place), report(2 * n + 1, updated_at=at(hours=hour), price=200.0, **place)]
+        reports += [
+            report(2 * n, updated_at=at(hours=hour - 0.5), **place),
+            report(2 * n + 1, updated_at=at(hours=hour), price=200.0, **place),
+        ]
     folder = write_data(tmp_path, price_reports=reports)
     ranks = rows_of(jobs.price_leader_rank(spark, folder))
     assert sum(row[2] for row in ranks) == pytest.approx(1)
@@ -52,7 +57,10 @@ def test_price_leader_rank_in_a_crowded_suburb(spark, tmp_path):
 def many_stations_dir(spark, tmp_path_factory) -> str:
     """Far more stations and prices than a sketch holds exactly."""
     names = ["heavy"] * 1250 + ["borderline"] * 900 + ["light"] * 580 + [""] + [f"S{n}" for n in range(57_269)]
-    reports = [report(n, station_name=name, updated_at=at(days=n % 30), price=50 + n * 7919 % 35_000 / 100) for n, name in enumerate(names)]
+    reports = [
+        report(n, station_name=name, updated_at=at(days=n % 30), price=50 + n * 7919 % 35_000 / 100)
+        for n, name in enumerate(names)
+    ]
     return write_data(tmp_path_factory.mktemp("many"), price_reports=reports)
 
 
@@ -61,12 +69,8 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def identified(folder: str) -> list[dict]:
-    return [row for row in read_rows(folder, "price_reports") if None not in (row["station_name"], row["fuel_code"], row["updated_at"])]
-
-
 def test_approx_price_quantiles_keep_their_rank_error(spark, folder):
-    usable = (row for row in identified(folder) if row["price"] and 50 <= row["price"] <= 400)
+    usable = (row for row in plain.identified_reports(folder) if row["price"] and 50 <= row["price"] <= 400)
     groups = plain.grouped(usable, lambda row: (row["fuel_code"], row["updated_at"].date().replace(day=1)))
     found = rows_of(jobs.approx_price_quantiles(spark, folder))
     assert_same_rows([row[:3] for row in found], [(*key, len(rows)) for key, rows in groups.items()])
@@ -79,7 +83,7 @@ def test_approx_price_quantiles_keep_their_rank_error(spark, folder):
 
 
 def test_approx_active_stations_are_within_five_percent(spark, folder):
-    days = plain.grouped(identified(folder), lambda row: (row["fuel_code"], row["updated_at"].date()))
+    days = plain.grouped(plain.identified_reports(folder), lambda row: (row["fuel_code"], row["updated_at"].date()))
     found = rows_of(jobs.approx_active_stations(spark, folder))
     assert_same_rows([row[:3] for row in found], [(*key, len(rows)) for key, rows in days.items()])
     for fuel, day, _, estimate in found:

@@ -9,8 +9,10 @@ def test_list_names_every_job(capsys):
 
 
 def test_export_with_options(spark, small_dir, tmp_path):
-    main(["export", small_dir, str(tmp_path), "--combine", "--no-geocode", "--brands-name", "logos.tsv", "--tokens", "24.", "25."])
-    assert {path.name for path in tmp_path.glob("*.?sv")} == {"fuel_price.csv", "station_detail.csv", "logos.tsv", "all.csv"}
+    options = ["--combine", "--no-geocode", "--brands-name", "logos.tsv", "--tokens", "24.", "25."]
+    main(["export", small_dir, str(tmp_path), *options])
+    written = {path.name for path in tmp_path.glob("*.?sv")}
+    assert written == {"fuel_price.csv", "station_detail.csv", "logos.tsv", "all.csv"}
     assert not (tmp_path / "address_lookups").exists()
 
 

@@ -40,7 +40,11 @@ def test_export_sources(spark, data_dir, tmp_path):
 
 @pytest.mark.parametrize(
     ("job", "mode"),
-    [(jobs.full_run, {}), (jobs.full_run_as_written, {"compatibility": True}), (jobs.full_run_without_geocoding, {"geocode": False})],
+    [
+        (jobs.full_run, {}),
+        (jobs.full_run_as_written, {"compatibility": True}),
+        (jobs.full_run_without_geocoding, {"geocode": False}),
+    ],
 )
 def test_combined_dataset(spark, data_dir, job, mode):
     assert_same_rows(job(spark, data_dir), plain.combined_rows(data_dir, **mode))
@@ -69,13 +73,19 @@ CASES = [
 def cases_dir(spark, tmp_path) -> str:
     points = [("A", -33, 151), ("B", -34, 150), ("D", -31, 148), ("D", -32, 149), ("E", -30, None), (None, -29, 147)]
     stations = [{"name": name, "brand": "Acme", "location": {"latitude": y, "longitude": x}} for name, y, x in points]
-    lines = ["ServiceStationName,Address,isAdBlueAvailable", *(f"{case[0] or ''},{case[1] or ''},own" for case in CASES)]
+    lines = [
+        "ServiceStationName,Address,isAdBlueAvailable",
+        *(f"{case[0] or ''},{case[1] or ''},own" for case in CASES),
+    ]
     return write_data(
         tmp_path / "data",
         index_pages=[(1, "portal", START, 200, '<a href="m24.csv">')],
         price_files=[("m24.csv", START, 200, "\n".join(lines).encode())],
         station_responses=[(1, "all", START, 200, json.dumps({"stations": stations}))],
-        geocode_responses=[(1, "1 Main St", START, 200, '[{"lat": "-35", "lon": 152}]'), (2, "5 Main St", START, 200, '[{"lat": -36}]')],
+        geocode_responses=[
+            (1, "1 Main St", START, 200, '[{"lat": "-35", "lon": 152}]'),
+            (2, "5 Main St", START, 200, '[{"lat": -36}]'),
+        ],
     )
 
 
@@ -91,7 +101,8 @@ def test_dataset_names_and_headers(spark, cases_dir, tmp_path):
     assert list(datasets) == ["p.tsv", "s.tsv", "b.tsv", "all.csv"]
     assert_same_rows(datasets["b.tsv"], [("Acme", "./src/Acme.jpg")])
     header = min((tmp_path / "out" / "all.csv").glob("part-*")).read_text().splitlines()[0]
-    assert header == "ServiceStationName\tAddress\tisAdBlueAvailable_x\tlocation.latitude\tlocation.longitude\tisAdBlueAvailable"
+    own_columns = ["ServiceStationName", "Address", "isAdBlueAvailable_x"]
+    assert header.split("\t") == [*own_columns, "location.latitude", "location.longitude", "isAdBlueAvailable"]
 
 
 def test_a_resumed_run_equals_an_uninterrupted_one(spark, data_dir):

@@ -18,28 +18,41 @@ from forecourt.sources.store import Store
 from forecourt.sources.tables import check_schema
 from forecourt.sources.tsv import read_tsv, write_tsv
 from forecourt.workspace import scratch_folder, shared_root
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame
 
 few_examples = settings(max_examples=5, deadline=None, database=None, derandomize=True)
 tricky_text = st.text(st.sampled_from('a ,"\t\r\n\\#é😀'), max_size=6)
 
 
 def decode(spark, files: dict[str, bytes | None]):
-    return sheets.decode_files(frame(spark, "url string, status int, content binary", [(url, 200, c) for url, c in files.items()]))
+    return sheets.decode_files(
+        frame(spark, "url string, status int, content binary", [(url, 200, c) for url, c in files.items()])
+    )
 
 
 def workbook(rows: str, strings: str = "", settings: str = "") -> bytes:
+    """A workbook whose first sheet is not sheet1.xml. Styles 1 and 2 show dates."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    links = [("worksheet", "worksheets/sheet1.xml"), ("worksheet", "/xl/worksheets/data.xml"), ("styles", "styles.xml"), ("sharedStrings", "s.xml")]
-    formats = '<numFmt numFmtId="164" formatCode="[$-C09]d\\ mmm"/><numFmt numFmtId="165" formatCode="[Red]0.0 &quot;days&quot;"/>'
-    styles = "".join(f'<xf numFmtId="{number}"/>' for number in (0, 22, 164, 165))
+    links = (
+        '<Link Id="0" Type="x/worksheet" Target="worksheets/sheet1.xml"/>'
+        '<Link Id="1" Type="x/worksheet" Target="/xl/worksheets/data.xml"/>'
+        '<Link Id="2" Type="x/styles" Target="styles.xml"/>'
+        '<Link Id="3" Type="x/sharedStrings" Target="strings.xml"/>'
+    )
+    styles = (
+        '<numFmts><numFmt numFmtId="164" formatCode="[$-C09]d\\ mmm"/>'
+        '<numFmt numFmtId="165" formatCode="[Red]0.0 &quot;days&quot;"/></numFmts>'
+        '<cellStyleXfs><xf numFmtId="14"/></cellStyleXfs>'
+        '<cellXfs><xf numFmtId="0"/><xf numFmtId="22"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
+    )
+    order = '<sheets><sheet r:id="1"/><sheet r:id="0"/></sheets>'
     parts = {
-        "workbook.xml": f'<workbook {main} xmlns:r="r">{settings}<sheets><sheet r:id="1"/><sheet r:id="0"/></sheets></workbook>',
-        "_rels/workbook.xml.rels": "<R>" + "".join(f'<L Id="{n}" Type="x/{t}" Target="{p}"/>' for n, (t, p) in enumerate(links)) + "</R>",
+        "workbook.xml": f'<workbook {main} xmlns:r="r">{settings}{order}</workbook>',
+        "_rels/workbook.xml.rels": f"<Links>{links}</Links>",
         "worksheets/sheet1.xml": f"<worksheet {main}><sheetData><row><c><v>0</v></c></row></sheetData></worksheet>",
         "worksheets/data.xml": f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>",
-        "styles.xml": f'<s {main}><numFmts>{formats}</numFmts><cellStyleXfs><xf numFmtId="14"/></cellStyleXfs><cellXfs>{styles}</cellXfs></s>',
-        "s.xml": f"<sst {main}>{strings}</sst>",
+        "styles.xml": f"<styleSheet {main}>{styles}</styleSheet>",
+        "strings.xml": f"<sst {main}>{strings}</sst>",
     }
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
@@ -53,7 +66,10 @@ def text_row(*values: str) -> str:
 
 
 @few_examples
-@given(st.lists(st.lists(tricky_text, min_size=2, max_size=4), min_size=40), st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+@given(
+    st.lists(st.lists(tricky_text, min_size=2, max_size=4), min_size=40),
+    st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
+)
 def test_csv_cells_are_those_that_were_written(spark, rows, quoting):
     written = io.StringIO(newline="")
     csv.writer(written, quoting=quoting).writerows([["a", "b"], *rows])
@@ -66,7 +82,12 @@ def test_csv_columns_are_bound_by_header(spark):
     typed = sheets.read_fields(sheets.data_rows(decode(spark, {"f.csv": content.encode()})), PRICE_FIELDS, ["row_no"])
     assert_same_rows(
         typed.select("row_no", "price", "brand", "postcode", "address"),
-        [(1, 1.5, " A ", "0200", None), (2, None, None, None, None), (3, None, None, None, None), (4, None, '5" pipe', "ab", None)],
+        [
+            (1, 1.5, " A ", "0200", None),
+            (2, None, None, None, None),
+            (3, None, None, None, None),
+            (4, None, '5" pipe', "ab", None),
+        ],
     )
 
 
@@ -83,11 +104,14 @@ def test_workbook_cells(spark):
         '<c t="b"><v>1</v></c><c t="s"><v>0</v></c></row>'
         '<row r="3"/>'
         '<row><c r="B9" s="2"><v>45358</v></c><c r="E9" t="str"><v> cached </v></c><c r="AB9"><v>1</v></c></row>'
-        '<row><c><v>2.5</v></c><c><v>45358</v></c><c t="e"><v>#DIV/0!</v></c><c t="str"><v>True</v></c><c t="s"><v>1</v></c></row>'
+        '<row><c><v>2.5</v></c><c><v>45358</v></c><c t="e"><v>#DIV/0!</v></c>'
+        '<c t="str"><v>True</v></c><c t="s"><v>1</v></c></row>'
         '<row><c/><c s="1"><v>1e12</v></c></row>'
     )
     strings = "<si><r><t>rich </t></r><r><t>text</t></r><rPh><t>guide</t></rPh></si><si><t>N/A</t></si>"
-    from_1904 = workbook(text_row("PriceUpdatedDate") + '<row><c s="1"><v>0.5</v></c></row>', settings='<workbookPr date1904="true"/>')
+    from_1904 = workbook(
+        text_row("PriceUpdatedDate") + '<row><c s="1"><v>0.5</v></c></row>', settings='<workbookPr date1904="true"/>'
+    )
     decoded = sheets.data_rows(decode(spark, {"a.xlsx": workbook(rows, strings), "b.xlsx": from_1904}))
     typed = sheets.read_fields(decoded, PRICE_FIELDS + EXTRA_FIELDS, ["url", "row_no"])
     assert_same_rows(
@@ -119,7 +143,9 @@ def test_a_file_gives_all_its_rows_or_none(spark):
     }
     outcomes = decode(spark, files).groupBy("url", "outcome").agg(F.count_if(F.col("row_no") > 0), F.count("problem"))
     expected = {url: ("unreadable", 0, 1) for url in files}
-    expected.update({"long.xlsx": ("loaded", 25_000, 0), "header.csv": ("loaded", 0, 0), "upper.CSV": ("skipped", 0, 1)})
+    expected.update(
+        {"long.xlsx": ("loaded", 25_000, 0), "header.csv": ("loaded", 0, 0), "upper.CSV": ("skipped", 0, 1)}
+    )
     assert_same_rows(outcomes, [(url, *outcome) for url, outcome in expected.items()])
 
 
@@ -128,7 +154,9 @@ def test_scanning_a_folder_that_was_filled_by_hand(spark, tmp_path):
     (tmp_path / "in" / "a.csv").write_text("Price,Pumps\n1,4")
     (tmp_path / "in" / "deeper" / "b.xlsx").write_bytes(workbook(text_row("Pumps", "Price") + text_row("5", "2")))
     (tmp_path / "in" / "notes.txt").write_text("Price\n3")
-    assert_same_rows(scan_folder(spark, f"{tmp_path}/in", f"{tmp_path}/bad").select("price", "pumps"), [(1.0, 4), (2.0, 5)])
+    assert_same_rows(
+        scan_folder(spark, f"{tmp_path}/in", f"{tmp_path}/bad").select("price", "pumps"), [(1.0, 4), (2.0, 5)]
+    )
 
 
 @few_examples
@@ -139,7 +167,10 @@ def test_tsv_reads_back_without_loss(spark, tmp_path_factory, rows):
     read_back = write_tsv(frame(spark, "`a.b` string, ` c\t` string, x double, t timestamp_ntz", rows), str(path))
     assert_same_rows(read_back, [(a or None, b or None, x if x == x else None, t) for a, b, x, t in rows])
     assert read_tsv(spark, str(path)).columns == ["a.b", " c\t", "x", "t"]
-    parts = [list(csv.reader(io.StringIO(part.read_bytes().decode(), newline=""), delimiter="\t")) for part in path.glob("part-*")]
+    parts = [
+        list(csv.reader(io.StringIO(part.read_bytes().decode(), newline=""), delimiter="\t"))
+        for part in path.glob("part-*")
+    ]
     assert_same_rows([row[:2] for part in parts for row in part[1:]], [(a or "", b or "") for a, b, _, _ in rows])
 
 

@@ -54,7 +54,18 @@ def test_a_very_long_page_is_read_to_its_end(spark):
 
 def test_entities_are_decoded_as_html_does(spark):
     names = [f"&{name}" for name in html.entities.html5]
-    numbered = ["&#46;", "&#x2E", "&#X0002e;x", "&#128512;", "&#150;", "&#129;", "&#0;", "&#xD800;", "&#x110000;", f"&#{10**30};"]
+    numbered = [
+        "&#46;",
+        "&#x2E",
+        "&#X0002e;x",
+        "&#128512;",
+        "&#150;",
+        "&#129;",
+        "&#0;",
+        "&#xD800;",
+        "&#x110000;",
+        f"&#{10**30};",
+    ]
     values = [*names, *numbered, "a&amp;amp;b", "&&", "&unknown;", "a&b=1&file=2", "&#;", "&"]
     assert evaluate(spark, markup.decode_entities, values) == [html.unescape(value) for value in values]
     assert evaluate(spark, markup.decode_entities, ["?a=1&copy=2&region=3"]) == ["?a=1&copy=2&region=3"]
@@ -64,7 +75,9 @@ def test_entities_are_decoded_as_html_does(spark):
 @given(st.lists(st.text(st.characters(codec="utf-8")), min_size=30))
 def test_url_encoding_agrees_with_urllib(spark, values):
     values = [*values, "a b+c*~_.-/%7E&=é"]
-    assert evaluate(spark, lambda value: urls.url_with_segment("x/", value), values) == [f"x/{quote(v, safe='')}" for v in values]
+    assert evaluate(spark, lambda value: urls.url_with_segment("x/", value), values) == [
+        f"x/{quote(v, safe='')}" for v in values
+    ]
     built = evaluate(spark, lambda value: urls.url_with_parameters("x", {"q": value, "f": F.lit("j")}), values)
     assert built == [f"x?{urlencode({'q': value, 'f': 'j'})}" for value in values]
 
@@ -117,7 +130,8 @@ def test_file_times(spark):
 
 def test_wall_clock_times_ignore_daylight_saving(spark):
     moments = [datetime(2024, 10, 6, 2, 30, 0, 1), datetime(2024, 4, 7, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 5)]
-    assert evaluate(spark, lambda time: times.as_wall_clock(times.as_instant(time)), moments, "timestamp_ntz") == moments
+    there_and_back = evaluate(spark, lambda time: times.as_wall_clock(times.as_instant(time)), moments, "timestamp_ntz")
+    assert there_and_back == moments
     assert evaluate(spark, times.week_start, moments[:1], "timestamp_ntz") == [date(2024, 9, 30)]
 
 
@@ -128,12 +142,22 @@ def test_only_a_well_formed_array_has_hits(spark):
 
 
 def test_number_fields(spark):
-    cases = {'[{"n": 1.5}]': 1.5, '[{"n": "-2"}]': -2.0, '[{"n": 1e-7}]': 1e-7, '[{"n": -33.123456789012345678}]': -33.123456789012345678}
-    cases.update(dict.fromkeys(['[{"n": true}]', '[{"n": "NaN"}]', '[{"n": 1e999}]', '[{"N": 1}]', '[{}, {"n": 1}]', "[5]", "[]"]))
-    assert_maps(spark, lambda body: documents.number_field(documents.first_hit(documents.json_array(body)), "$.n"), cases)
+    cases = {
+        '[{"n": 1.5}]': 1.5,
+        '[{"n": "-2"}]': -2.0,
+        '[{"n": 1e-7}]': 1e-7,
+        '[{"n": -33.123456789012345678}]': -33.123456789012345678,
+    }
+    no_number = ['[{"n": true}]', '[{"n": "NaN"}]', '[{"n": 1e999}]', '[{"N": 1}]', '[{}, {"n": 1}]', "[5]", "[]"]
+    cases.update(dict.fromkeys(no_number))
+    assert_maps(
+        spark, lambda body: documents.number_field(documents.first_hit(documents.json_array(body)), "$.n"), cases
+    )
 
 
 def test_great_circle_distance(spark):
-    points = frame(spark, "a double, b double, c double, d double", [(-30, 150, -30, 150), (0, 0, 0, 180), (0, 0, None, 0)])
+    points = frame(
+        spark, "a double, b double, c double, d double", [(-30, 150, -30, 150), (0, 0, 0, 180), (0, 0, None, 0)]
+    )
     distances = [row[0] for row in rows_of(points.select(great_circle_km(*map(F.col, "abcd"))))]
     assert distances == [0.0, pytest.approx(20015.087), None]

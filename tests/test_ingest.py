@@ -41,13 +41,17 @@ def test_count_links(spark, folder):
     for capture in read_rows(folder, "index_pages"):
         hrefs = plain.hrefs(capture["html"]) if plain.succeeded(capture) else []
         downloads = [href for href in hrefs if plain.is_download(href, plain.NARROW)]
-        expected.append((capture["page_id"], capture["url"], len(hrefs), len(downloads), sum(h not in alive for h in downloads)))
+        expected.append(
+            (capture["page_id"], capture["url"], len(hrefs), len(downloads), sum(h not in alive for h in downloads))
+        )
     assert_same_rows(jobs.count_links(spark, folder), expected)
 
 
 def test_crawl_depths(spark, folder):
     captures = plain.grouped(filter(plain.succeeded, read_rows(folder, "index_pages")), lambda capture: capture["url"])
-    edges = [(url, href) for url in captures for c in captures[url] for href in plain.hrefs(c["html"]) if href in captures]
+    edges = [
+        (url, href) for url in captures for c in captures[url] for href in plain.hrefs(c["html"]) if href in captures
+    ]
     best = {url: (0, url) for url in captures if url.endswith("/catalog")}
     for _ in captures:
         for source, target in (edge for edge in edges if edge[0] in best):
@@ -68,13 +72,21 @@ def test_crawl_depths_breaks_ties_and_ignores_failed_captures(spark, tmp_path):
     ]
     assert_same_rows(
         jobs.crawl_depths(spark, write_data(tmp_path, index_pages=pages)),
-        [("a/catalog", 0, "a/catalog"), ("b/catalog", 0, "b/catalog"), ("shared", 1, "a/catalog"), ("deep", 2, "a/catalog"), ("orphan", None, None)],
+        [
+            ("a/catalog", 0, "a/catalog"),
+            ("b/catalog", 0, "b/catalog"),
+            ("shared", 1, "a/catalog"),
+            ("deep", 2, "a/catalog"),
+            ("orphan", None, None),
+        ],
     )
 
 
 def test_price_history_and_its_side_tables(spark, folder, tmp_path):
     linked = plain.linked_rows(folder, plain.NARROW)
-    assert_same_rows(jobs.price_history(spark, folder, tmp_path), [(row[3], *plain.price_row(row[4])) for row in linked])
+    assert_same_rows(
+        jobs.price_history(spark, folder, tmp_path), [(row[3], *plain.price_row(row[4])) for row in linked]
+    )
     wanted = {href for _, _, href in plain.links(folder) if plain.is_download(href, plain.NARROW)}
     unloaded = spark.read.parquet(f"{tmp_path}/unloaded_links").collect()
     assert {row.url for row in unloaded} == wanted - set(plain.tables(folder))
@@ -116,9 +128,8 @@ def test_scan_manifest_infers_one_type_per_column(spark, tmp_path):
     ]
     folder = write_data(tmp_path, index_pages=[page(1, "p", "a.csv", "b.csv", "c.pdf", "b.csv")], price_files=files)
     table = jobs.scan_manifest(spark, folder)
-    assert table.dtypes == [
-        ("n", "bigint"), ("x", "double"), ("mixed", "string"), ("ok", "boolean"), ("blank", "string"), ("N_2", "bigint"), ("a.b", "string"),
-    ]
+    assert table.columns == ["n", "x", "mixed", "ok", "blank", "N_2", "a.b"]
+    assert list(dict(table.dtypes).values()) == ["bigint", "double", "string", "boolean", "string", "bigint", "string"]
     assert_same_rows(table, [(1, 1.0, "1", True, None, None, None)] + [(None, 2.5, "two", None, None, 3, None)] * 2)
 
 
@@ -135,7 +146,9 @@ def test_scanning_a_landed_folder(spark, folder, tmp_path, job, suffix):
     ]
     output = tmp_path / "with space"
     assert_same_rows(job(spark, folder, output), expected)
-    downloads = [file for file in read_rows(folder, "price_files") if plain.succeeded(file) and file["url"].endswith(suffix)]
+    downloads = [
+        file for file in read_rows(folder, "price_files") if plain.succeeded(file) and file["url"].endswith(suffix)
+    ]
     landed = sorted(path.read_bytes() for path in Path(output, "landed").glob(f"*{suffix}"))
     assert landed == sorted(file["content"] or b"" for file in downloads)
     unreadable = {row.url for row in spark.read.parquet(f"{output}/unreadable_files").collect()}
@@ -174,7 +187,9 @@ def test_all_price_sources_keeps_every_row(spark, small_dir):
 
 def station_records(folder: str) -> list[tuple[dict, int, dict]]:
     answers = filter(plain.succeeded, read_rows(folder, "station_responses"))
-    return [(a, *numbered) for a in answers for numbered in enumerate(plain.document(a["body"], {}).get("stations", []))]
+    return [
+        (a, *numbered) for a in answers for numbered in enumerate(plain.document(a["body"], {}).get("stations", []))
+    ]
 
 
 def test_raw_station_records(spark, folder):
@@ -184,7 +199,9 @@ def test_raw_station_records(spark, folder):
 
 def test_flat_stations(spark, folder):
     records = plain.current_stations(folder)
-    expected = Counter(name.replace(".", "_") for record in records for name, value in record.items() if value is not None)
+    expected = Counter(
+        name.replace(".", "_") for record in records for name, value in record.items() if value is not None
+    )
     rows = jobs.flat_stations(spark, folder).drop("area", "record_pos").collect()
     assert len(rows) == len(records)
     assert Counter(name for row in rows for name, value in row.asDict().items() if value is not None) == expected
@@ -198,7 +215,9 @@ def expected_census(folder: str) -> list[tuple]:
         if isinstance(record, dict)
         for path, value in plain.flat(record).items()
     ]
-    return [(*key, len(rows), min(rows)[2], max(rows)[2]) for key, rows in plain.grouped(seen, lambda row: row[:2]).items()]
+    return [
+        (*key, len(rows), min(rows)[2], max(rows)[2]) for key, rows in plain.grouped(seen, lambda row: row[:2]).items()
+    ]
 
 
 def test_station_field_census(spark, folder):
@@ -210,7 +229,14 @@ def test_odd_station_records(spark, tmp_path):
         {"code": 7, "name": " A\t", "location": {"latitude": "north", "longitude": "151.5"}, "amenities": []},
         "not an object",
         None,
-        {"code": "B", "Code": "other", "location": "unknown", "isAdBlueAvailable": 1, "amenities": "air", "trading": {}},
+        {
+            "code": "B",
+            "Code": "other",
+            "location": "unknown",
+            "isAdBlueAvailable": 1,
+            "amenities": "air",
+            "trading": {},
+        },
         {"a>`b": {"c.d": {"e": {"f": {"g": {"": [{"h": 1}]}}}}}, "trading": {"hours": {"open": "06:00"}}},
     ]
     answers = [
@@ -223,7 +249,9 @@ def test_odd_station_records(spark, tmp_path):
     assert_same_rows(jobs.station_field_census(spark, folder), expected_census(folder))
     details = jobs.station_details(spark, folder, tmp_path / "out")
     assert_same_rows(
-        details.select("record_pos", "code", "name", "latitude", "longitude", "is_adblue_available", "opens", "amenities"),
+        details.select(
+            "record_pos", "code", "name", "latitude", "longitude", "is_adblue_available", "opens", "amenities"
+        ),
         [
             (0, "7", " A\t", None, 151.5, None, None, ""),
             (1, *[None] * 7),
@@ -240,17 +268,29 @@ def test_odd_station_records(spark, tmp_path):
 
 
 def test_live_prices_take_the_first_name_of_their_own_response(spark, tmp_path):
-    stations = [{"code": "1", "name": None}, {"code": "1", "name": "second"}, {"name": "codeless"}, {"code": "2", "name": "B"}]
+    stations = [
+        {"code": "1", "name": None},
+        {"code": "1", "name": "second"},
+        {"name": "codeless"},
+        {"code": "2", "name": "B"},
+    ]
     prices = [
         {"stationcode": "1", "price": "180.5", "lastupdated": "07/03/2024 15:04:05"},
         {"price": "call", "lastupdated": "31/02/2024 15:04:05", "name": "own"},
         {"stationcode": "2", "price": 1},
     ]
     bodies = [{"stations": stations, "prices": prices}, {"stations": "none", "prices": prices[2:]}]
-    folder = write_data(tmp_path, station_responses=[(n, "a", START, 200, json.dumps(body)) for n, body in enumerate(bodies)])
+    folder = write_data(
+        tmp_path, station_responses=[(n, "a", START, 200, json.dumps(body)) for n, body in enumerate(bodies)]
+    )
     assert_same_rows(
         jobs.live_prices(spark, folder).select("response_id", "price_pos", "station_name", "price", "updated_at"),
-        [(0, 0, None, 180.5, datetime(2024, 3, 7, 15, 4, 5)), (0, 1, None, None, None), (0, 2, "B", 1.0, None), (1, 0, None, 1.0, None)],
+        [
+            (0, 0, None, 180.5, datetime(2024, 3, 7, 15, 4, 5)),
+            (0, 1, None, None, None),
+            (0, 2, "B", 1.0, None),
+            (1, 0, None, 1.0, None),
+        ],
     )
 
 
@@ -260,6 +300,14 @@ def test_fetch_urls(spark, folder):
     for url in {href for _, _, href in plain.links(folder) if plain.is_download(href)}:
         answer = files.get(url, {"status": None, "content": None})
         content, good = answer["content"] or b"", plain.succeeded(answer)
-        expected.append((url, answer["status"], good, *((len(content), hashlib.sha256(content).hexdigest()) if good else (None, None)), good))
+        expected.append(
+            (
+                url,
+                answer["status"],
+                good,
+                *((len(content), hashlib.sha256(content).hexdigest()) if good else (None, None)),
+                good,
+            )
+        )
     result = jobs.fetch_urls(spark, folder)
     assert_same_rows(result.withColumn("error_text", result.error_text.isNull()), expected)

@@ -29,7 +29,9 @@ def test_incremental_file_ingest(spark, data_dir, tmp_path):
             run = 1 if file["fetched_at"] < datetime(2024, 10, 1) else 2
             expected.append((file["url"], "loaded", run, len(plain.tables(data_dir)[file["url"]][1])))
         else:
-            outcome = "skipped" if not plain.is_download(file["url"]) else "unreadable" if plain.succeeded(file) else "failed"
+            outcome = (
+                "skipped" if not plain.is_download(file["url"]) else "unreadable" if plain.succeeded(file) else "failed"
+            )
             expected.append((file["url"], outcome, None, 0))
     assert_same_rows(jobs.incremental_file_ingest(spark, data_dir, tmp_path), expected)
     quarantine = Store(spark, tmp_path).read("quarantine").where("problem IS NOT NULL").select("url", "outcome")
@@ -40,7 +42,9 @@ def test_a_stop_before_the_ledger_doubles_no_rows_and_a_new_download_is_retried(
     first = frame(spark, SCHEMAS["price_files"], [("a.csv", START, 200, b"Price\n1"), ("b.csv", START, 503, None)])
     append = Commit.append
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Commit, "append", lambda self, table, rows: (stop if table == "ledger" else append)(self, table, rows))
+        patch.setattr(
+            Commit, "append", lambda self, table, rows: (stop if table == "ledger" else append)(self, table, rows)
+        )
         archive_ledger.ingest_new_files(Store(spark, tmp_path), first)
     store = Store(spark, tmp_path)
     archive_ledger.ingest_new_files(store, first)
@@ -59,7 +63,14 @@ def test_merge_archive_prices_survives_a_stop_and_a_repeat(spark, data_dir, tmp_
             archive[name, fuel, time] = max((fetched[url], price), archive.get((name, fuel, time), (datetime.min, 0)))
     expected = [(*key, price, price, "kept") for key, price in feed.items() if key not in archive]
     for key, (_, price) in archive.items():
-        expected.append((*key, price, feed.get(key), "inserted" if key not in feed else "confirmed" if feed[key] == price else "updated"))
+        expected.append(
+            (
+                *key,
+                price,
+                feed.get(key),
+                "inserted" if key not in feed else "confirmed" if feed[key] == price else "updated",
+            )
+        )
     assert_same_rows(jobs.merge_archive_prices(spark, data_dir, tmp_path), expected)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -73,7 +84,11 @@ def test_station_responses_may_come_in_any_order_and_twice(spark, data_dir, tmp_
     responses = read_table(spark, data_dir, "station_responses")
     store = Store(spark, tmp_path)
     stations.start_register(store, stations.read_register(spark, data_dir))
-    for batch in (responses.where("response_id % 2 = 0"), responses.where("response_id % 2 = 1"), responses.where("response_id < 40")):
+    for batch in (
+        responses.where("response_id % 2 = 0"),
+        responses.where("response_id % 2 = 1"),
+        responses.where("response_id < 40"),
+    ):
         stations.apply_responses(store, batch)
         stations.record_history(store, batch)
     in_one_go = jobs.upsert_stations(spark, data_dir).drop("action")
@@ -96,12 +111,20 @@ def test_a_later_miss_never_erases_cached_coordinates(spark, tmp_path):
         geocode_cache.merge_lookups(store, frame(spark, SCHEMAS["geocode_responses"], batch))
     assert_same_rows(
         geocode_cache.read_cache(store),
-        [("a", "found", 1, 2, 1, at(days=2)), ("b", "not_found", None, None, None, at()), ("c", "retry", None, None, None, at(days=1))],
+        [
+            ("a", "found", 1, 2, 1, at(days=2)),
+            ("b", "not_found", None, None, None, at()),
+            ("c", "retry", None, None, None, at(days=1)),
+        ],
     )
 
 
 def test_a_summary_load_rewrites_only_its_months_and_can_be_repeated(spark, tmp_path):
-    reports = [report(1), report(2, updated_at=at(days=31)), report(3, updated_at=at(days=32), received_at=at(days=70), price=200.0)]
+    reports = [
+        report(1),
+        report(2, updated_at=at(days=31)),
+        report(3, updated_at=at(days=32), received_at=at(days=70), price=200.0),
+    ]
     feed, store = frame(spark, SCHEMAS["price_reports"], reports * 2), Store(spark, tmp_path)
     monthly_summary.load_reports(store, feed, received_before="2024-05-01")
     first = store.parts("summary")
@@ -111,7 +134,10 @@ def test_a_summary_load_rewrites_only_its_months_and_can_be_repeated(spark, tmp_
     monthly_summary.load_reports(store, feed, received_before="2024-05-01")
     monthly_summary.load_reports(store, feed)
     assert store.parts("summary") == second
-    assert_same_rows(monthly_summary.read_summary(store).select("report_count", "mean_price", "late_count"), [(1, 180, 0), (2, 190, 1)])
+    assert_same_rows(
+        monthly_summary.read_summary(store).select("report_count", "mean_price", "late_count"),
+        [(1, 180, 0), (2, 190, 1)],
+    )
 
 
 def test_warehouse(spark, awkward_dir, as_if_large, tmp_path):
@@ -133,15 +159,21 @@ def test_warehouse(spark, awkward_dir, as_if_large, tmp_path):
 def test_the_warehouse_check_finds_broken_keys(spark, tmp_path):
     store = Store(spark, tmp_path)
     warehouse.load_facts(store, frame(spark, SCHEMAS["price_reports"], [report(1)]))
-    broken = store.read("facts").selectExpr("report_id", "station_key + 1 AS station_key", "brand_key", "bigint(NULL) AS fuel_key")
+    broken = store.read("facts").selectExpr(
+        "report_id", "station_key + 1 AS station_key", "brand_key", "bigint(NULL) AS fuel_key"
+    )
     with pytest.raises(ValueError) as failure:
         warehouse.check_keys(store, broken.union(broken))
-    assert all(fault in str(failure.value) for fault in ("repeated report_id", "unresolved station_key", "unresolved fuel_key"))
+    assert all(
+        fault in str(failure.value) for fault in ("repeated report_id", "unresolved station_key", "unresolved fuel_key")
+    )
 
 
 def test_database_export_is_all_or_nothing_and_repeatable(spark, awkward_dir, tmp_path, monkeypatch):
     target = Database.embedded(spark, f"{tmp_path}/derby")
-    tables = database.relational_tables(read_table(spark, awkward_dir, "price_reports"), stations.read_register(spark, awkward_dir))
+    tables = database.relational_tables(
+        read_table(spark, awkward_dir, "price_reports"), stations.read_register(spark, awkward_dir)
+    )
     with pytest.raises(Py4JJavaError, match="foreign key"):
         database.publish(target, {**tables, "reporter": tables["reporter"].limit(0)})
     assert target.read("brand").count() == 0

@@ -24,7 +24,10 @@ def test_price_model_beats_the_mean_of_the_fuel(spark, data_dir, tmp_path):
     means = {fuel: fmean(row["price"] for row in rows) for fuel, rows in training.items()}
     scored = rows_of(jobs.price_model(spark, data_dir, tmp_path))
     held_out = [row for row in reports if is_held_out(row) and row["fuel_code"] in means]
-    assert_same_rows([row[:4] for row in scored], [(r["report_id"], r["fuel_code"], r["price"], means[r["fuel_code"]]) for r in held_out])
+    assert_same_rows(
+        [row[:4] for row in scored],
+        [(r["report_id"], r["fuel_code"], r["price"], means[r["fuel_code"]]) for r in held_out],
+    )
     model_error, baseline_error = (fmean(abs(row[position] - row[2]) for row in scored) for position in (4, 3))
     assert model_error <= 0.6 * baseline_error
     assert_same_rows(spark.read.parquet(f"{tmp_path}/evaluation"), [(model_error, baseline_error)])
@@ -46,10 +49,16 @@ def test_price_forecast_beats_the_last_value(spark, data_dir):
     reports = (row for row in plain.usable_reports(data_dir) if row["postcode"] is not None)
     days = plain.grouped(reports, lambda row: (row["postcode"], row["fuel_code"], row["updated_at"].date()))
     values = [(*key, fmean(row["price"] for row in days[key])) for key in sorted(days)]
-    expected = [(*now, before[3]) for before, now in zip(values, values[1:]) if before[:2] == now[:2] and now[2] >= date(2025, 1, 1)]
+    expected = [
+        (*now, before[3])
+        for before, now in zip(values, values[1:])
+        if before[:2] == now[:2] and now[2] >= date(2025, 1, 1)
+    ]
     forecasts = rows_of(jobs.price_forecast(spark, data_dir))
     assert_same_rows([row[:5] for row in forecasts], expected)
-    model_error, baseline_error = (math.sqrt(fmean((row[position] - row[3]) ** 2 for row in forecasts)) for position in (5, 4))
+    model_error, baseline_error = (
+        math.sqrt(fmean((row[position] - row[3]) ** 2 for row in forecasts)) for position in (5, 4)
+    )
     assert model_error <= 0.92 * baseline_error
 
 
@@ -57,12 +66,14 @@ def test_a_forecast_uses_nothing_from_its_own_date_or_later(spark, small_dir, tm
     reports = plain.usable_reports(small_dir)
     day = reports[-300]["updated_at"].date()
     changed = [{**row, "price": 399.0} if row["updated_at"].date() >= day else row for row in reports]
-    first, second = (
-        rows_of(jobs.price_forecast(spark, write_data(tmp_path / name, price_reports=rows)).where(f"price_date <= '{day}'").drop("actual_price"))
-        for name, rows in (("first", reports), ("second", changed))
-    )
+
+    def forecasts_up_to_the_day(name: str, rows: list[dict]) -> list[tuple]:
+        forecasts = jobs.price_forecast(spark, write_data(tmp_path / name, price_reports=rows))
+        return rows_of(forecasts.where(forecasts.price_date <= day).drop("actual_price"))
+
+    first = forecasts_up_to_the_day("first", reports)
     assert any(row[2] == day for row in first)
-    assert_same_rows(first, second)
+    assert_same_rows(forecasts_up_to_the_day("second", changed), first)
 
 
 def test_without_a_past_to_learn_from_the_forecast_is_the_last_value(spark, tmp_path):
@@ -72,7 +83,10 @@ def test_without_a_past_to_learn_from_the_forecast_is_the_last_value(spark, tmp_
 
 def test_adblue_classifier_ranks_known_stations(spark, data_dir, tmp_path):
     scored = rows_of(jobs.adblue_classifier(spark, data_dir, tmp_path))
-    assert_same_rows([row[:2] for row in scored], [(row["code"], row["is_adblue_available"]) for row in read_rows(data_dir, "stations")])
+    assert_same_rows(
+        [row[:2] for row in scored],
+        [(row["code"], row["is_adblue_available"]) for row in read_rows(data_dir, "stations")],
+    )
     assert all(0 <= row[2] <= 1 for row in scored)
     area = fmean((a[2] > b[2]) + (a[2] == b[2]) / 2 for a in scored if a[1] for b in scored if b[1] is False)
     assert area >= 0.75
@@ -83,7 +97,9 @@ def test_a_station_is_scored_without_its_own_flag(spark, small_dir, tmp_path):
     stations = read_rows(small_dir, "stations")
     probabilities = []
     for flag in (True, False):
-        folder = write_data(tmp_path / str(flag), stations=[*stations, station("X", "X", 0, 0, is_adblue_available=flag)])
+        folder = write_data(
+            tmp_path / str(flag), stations=[*stations, station("X", "X", 0, 0, is_adblue_available=flag)]
+        )
         probabilities.append(jobs.adblue_classifier(spark, folder).where("code = 'X'").first().probability)
     assert probabilities[0] == pytest.approx(probabilities[1])
     alone = write_data(tmp_path / "alone", stations=[station("X", "X", 0, 0, is_adblue_available=True)])
@@ -98,7 +114,12 @@ def test_station_segments(spark, data_dir, tmp_path):
 
     levels = {key: fmean(row["price"] for row in rows) for key, rows in plain.grouped(reports, market).items()}
     expected = [
-        (name, len(rows), len({row["fuel_code"] for row in rows}), fmean(row["price"] / levels[market(row)] for row in rows))
+        (
+            name,
+            len(rows),
+            len({row["fuel_code"] for row in rows}),
+            fmean(row["price"] / levels[market(row)] for row in rows),
+        )
         for name, rows in plain.grouped(reports, lambda row: row["station_name"]).items()
     ]
     found = rows_of(jobs.station_segments(spark, data_dir, tmp_path))
@@ -107,7 +128,10 @@ def test_station_segments(spark, data_dir, tmp_path):
     features = (features - features.mean(axis=0)) / features.std(axis=0)
     within = sum(((features[segments == n] - features[segments == n].mean(axis=0)) ** 2).sum() for n in range(5))
     assert within <= 0.45 * (features**2).sum()
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/segments").select("segment", "station_count"), Counter(segments.tolist()).items())
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/segments").select("segment", "station_count"),
+        Counter(segments.tolist()).items(),
+    )
 
 
 def test_stations_that_are_all_alike_share_a_segment(spark, tmp_path):
@@ -123,10 +147,17 @@ def test_anomaly_model_tells_slips_from_hikes(spark, tmp_path, as_if_large):
             price = 200 + number / 2 - day % 30 + draw.gauss(0, 0.5)
             verdict = "hike" if day % 30 == 0 and day else "normal"
             if day == 5 + number:
-                verdict, price = [("slip", price + 60), ("slip", price - 45), ("wrong_unit", price / 100), ("placeholder", 999.9)][number % 4]
+                verdict, price = [
+                    ("slip", price + 60),
+                    ("slip", price - 45),
+                    ("wrong_unit", price / 100),
+                    ("placeholder", 999.9),
+                ][number % 4]
             truth[len(reports)] = verdict
             reports.append(report(len(reports), station_name=f"S{number}", updated_at=at(days=day), price=price))
     scored = jobs.price_anomaly_model(spark, write_data(tmp_path, price_reports=reports + reports[:50])).collect()
     assert len(scored) == len(truth)
     assert {row.report_id: row.verdict for row in scored} == truth
-    assert min(row.score for row in scored if row.verdict == "slip") > 3 * max(row.score for row in scored if row.verdict == "hike")
+    assert min(row.score for row in scored if row.verdict == "slip") > 3 * max(
+        row.score for row in scored if row.verdict == "hike"
+    )

@@ -16,7 +16,7 @@ from forecourt.operators.fuzzy import close_texts
 from forecourt.operators.graph import connected_components
 from forecourt.operators.quantiles import exact_quantiles
 from forecourt.operators.ranking import top_k
-from forecourt.operators.skew import spread_join
+from forecourt.operators.skew import per_key, spread_join
 from forecourt.operators.timeline import Timeline, as_of_join
 from forecourt.session import session_settings
 from tests import plain
@@ -35,7 +35,9 @@ def largest_task_share(rows) -> float:
 
 
 def test_flatten_records(spark):
-    nested = frame(spark, "a struct<b: struct<`c.d`: int>, e: array<int>>, f int", [({"b": {"c.d": 1}, "e": [2]}, 3), (None, 4)])
+    nested = frame(
+        spark, "a struct<b: struct<`c.d`: int>, e: array<int>>, f int", [({"b": {"c.d": 1}, "e": [2]}, 3), (None, 4)]
+    )
     flat = frames.flatten_records(nested)
     assert flat.columns == ["a.b.c.d", "a.e", "f"]
     assert rows_of(frames.select_columns(flat, ["a.e", "a.b.c.d"])) == [([2], 1), (None, None)]
@@ -52,7 +54,9 @@ def test_union_by_name_reconciles_columns_and_types(spark):
 
 
 def test_missing_means_null_or_nan(spark):
-    rows = frame(spark, "key string, `a.b` double", [("x", None), ("x", None), ("y", float("nan")), ("z", 1.0), (None, None)])
+    rows = frame(
+        spark, "key string, `a.b` double", [("x", None), ("x", None), ("y", float("nan")), ("z", 1.0), (None, None)]
+    )
     assert_same_rows(frames.missing_keys(rows, "key", "a.b"), [("x",), ("y",)])
     assert frames.distinct_keys(rows, "key", keep_null=True).count() == 4
 
@@ -62,7 +66,9 @@ def test_unique_names():
 
 
 def test_enrich_left_multiplies_renames_and_drops_the_key(spark):
-    rows = frame(spark, "station string, Brand string, name string", [("a", "own", "n"), ("b", "own", "n"), (None, "own", "n")])
+    rows = frame(
+        spark, "station string, Brand string, name string", [("a", "own", "n"), ("b", "own", "n"), (None, "own", "n")]
+    )
     lookup = frame(spark, "name string, brand string", [("a", "one"), ("a", "two"), ("B", "other"), (None, "nameless")])
     joined = enrich_left(rows, lookup, "station", "name")
     assert joined.columns == ["station", "Brand_x", "name", "brand_y"]
@@ -82,8 +88,12 @@ def test_update_overwrites_and_fill_only_completes(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_large, draw, how):
-    facts = frame(spark, "key int, n int", [(draw.choice([0, 0, 1, None, n]), n) for n in range(1000)]).repartition(8, "n")
-    lookup = frame(spark, "key int, label string", [(0, "a"), (0, "b"), (None, "c"), *((n, "d") for n in range(2, 500))])
+    facts = frame(
+        spark, "key int, n int", [(draw.choice([0, 0, 1, None, n]), n) for n in range(1000)]
+    ).repartition(8, "n")
+    lookup = frame(
+        spark, "key int, label string", [(0, "a"), (0, "b"), (None, "c"), *((n, "d") for n in range(2, 500))]
+    )
     assert_same_rows(spread_join(facts, lookup, "key", how), rows_of(facts.join(lookup, "key", how)))
 
 
@@ -95,8 +105,25 @@ def test_identical_copies_of_a_hot_key_are_spread_over_tasks(spark, as_if_large,
     assert largest_task_share(spread_join(facts, lookup, "key")) < 0.25
 
 
+def test_per_key_gives_the_same_result_for_hot_and_ordinary_keys(spark, as_if_large):
+    rows = spark.range(1000).selectExpr("if(id % 3 = 0, NULL, id % 100) AS key", "id % 7 AS value")
+
+    def count_values(part):
+        return part.distinct().groupBy("key").count()
+
+    assert_same_rows(per_key(rows, ["key"], count_values), rows_of(count_values(rows)))
+
+
 def test_timeline_steps_across_slices(spark, as_if_large, draw):
-    events = [(draw.choice(["hot", "hot", "warm", f"cold{n % 40}"]), draw.choice([5, 5, n]), n, draw.choice([None] * 30 + [n])) for n in range(2000)]
+    events = [
+        (
+            draw.choice(["hot", "hot", "warm", f"cold{n % 40}"]),
+            draw.choice([5, 5, n]),
+            n,
+            draw.choice([None] * 30 + [n]),
+        )
+        for n in range(2000)
+    ]
     rows = frame(spark, "key string, time int, id int, value int", events)
     timeline = Timeline(rows, ["key"], ["time", "id"])
     stepped = timeline.following(timeline.previous(rows, "value", "before"), "id", "after")
@@ -113,14 +140,23 @@ def test_timeline_steps_across_slices(spark, as_if_large, draw):
 
 
 def test_as_of_join(spark, as_if_large, draw):
-    asked = [(draw.choice(["hot", "hot", "cold", "unknown", None]), draw.choice([None, 50, draw.randrange(100)]), n) for n in range(900)]
-    known = [(key, time, draw.choice([None, time])) for key in ("hot", "cold", None) for time in (None, *range(10, 100, 10))]
-    expected = [
-        (*row, *max((v[1:] for v in known if None not in (*row, v[1]) and v[0] == row[0] and v[1] <= row[1]), default=(None, None)))
-        for row in asked
-    ]
-    rows, versions = frame(spark, "key string, time int, id int", asked), frame(spark, "key string, since int, value int", known)
-    assert_same_rows(as_of_join(rows, versions, ["key"], "time", "since"), expected)
+    keys = ["hot", "hot", "cold", "unknown", None]
+    asked = [(draw.choice(keys), draw.choice([None, 50, draw.randrange(100)]), n) for n in range(900)]
+    times = [None, *range(10, 100, 10)]
+    known = [(key, time, draw.choice([None, time])) for key in ("hot", "cold", None) for time in times]
+
+    def version_at(key, time) -> tuple:
+        earlier = (v[1:] for v in known if None not in (key, time, v[1]) and v[0] == key and v[1] <= time)
+        return max(earlier, default=(None, None))
+
+    rows = frame(spark, "key string, time int, id int", asked * 2)
+    winners = frame(spark, "key string, since int, value int", known).withColumn("rank", F.lit(1))
+    versions = winners.union(winners.selectExpr("key", "since", "-1 AS value", "0 AS rank"))
+    joined = as_of_join(
+        rows, versions, ["key"], time="time", row_id=["id"], version_time="since", version_order=["rank"]
+    )
+    expected = [(*row, *version_at(*row[:2])) for row in asked]
+    assert_same_rows(joined.select("key", "time", "id", "version.since", "version.value"), expected)
 
 
 @pytest.mark.parametrize("large_groups", [True, False])
@@ -139,7 +175,9 @@ def test_exact_quantiles_agree_with_numpy(spark, draw, large_groups):
 
 
 def test_top_k_cuts_groups_before_the_shuffle(spark, capsys):
-    best = top_k(spark.range(0, 100, numPartitions=4).selectExpr("id % 2 AS key", "id"), ["key"], [F.desc("id")], 2, "rank")
+    best = top_k(
+        spark.range(0, 100, numPartitions=4).selectExpr("id % 2 AS key", "id"), ["key"], [F.desc("id")], 2, "rank"
+    )
     assert_same_rows(best, [(0, 98, 1), (0, 96, 2), (1, 99, 1), (1, 97, 2)])
     best.explain()
     assert "2, Partial" in capsys.readouterr().out
@@ -174,7 +212,9 @@ def point_table(spark, places):
 def test_best_within(spark, places):
     expected = []
     for own, point in places.items():
-        measured = ((other % 7, other, plain.distance_km(point, places[other])) for other in places if other % 2 == own % 2)
+        measured = (
+            (other % 7, other, plain.distance_km(point, places[other])) for other in places if other % 2 == own % 2
+        )
         if near := [candidate for candidate in measured if candidate[1] != own and candidate[2] <= 5]:
             rank, best, distance = min(near)
             expected.append((own % 2, own, len(near), best, rank, distance))
@@ -184,14 +224,21 @@ def test_best_within(spark, places):
 
 def test_nearest_within(spark, places):
     targets = {key: point for key, point in places.items() if key % 3 == 0}
-    nearest = {own: min((plain.distance_km(point, targets[other]), other) for other in targets) for own, point in places.items()}
+    nearest = {
+        own: min((plain.distance_km(point, targets[other]), other) for other in targets)
+        for own, point in places.items()
+    }
     expected = [(own, other, distance) for own, (distance, other) in nearest.items() if distance <= 4]
-    assert_same_rows(spatial.nearest_within(point_table(spark, places), point_table(spark, targets), 4, capacity=3), expected)
+    assert_same_rows(
+        spatial.nearest_within(point_table(spark, places), point_table(spark, targets), 4, capacity=3), expected
+    )
 
 
 def test_chain_clusters(spark, places):
     edges = [(a, b) for a, b in itertools.combinations(places, 2) if plain.distance_km(places[a], places[b]) <= 2]
-    clustered = rows_of(spatial.chain_clusters(point_table(spark, places), 2, capacity=3).selectExpr("id", "string(cluster)"))
+    clustered = rows_of(
+        spatial.chain_clusters(point_table(spark, places), 2, capacity=3).selectExpr("id", "string(cluster)")
+    )
     found = {frozenset(key for key, _ in group) for group in plain.grouped(clustered, lambda row: row[1]).values()}
     assert len(clustered) == len(places)
     assert found == plain.components(places, edges)
@@ -203,14 +250,22 @@ def test_close_texts_misses_nothing(spark, draw, capacity):
         return {(draw.choice([0] * 9 + [1]), "".join(draw.choices("ab😀", k=draw.randrange(9)))) for _ in range(150)}
 
     probes, targets = texts(), texts()
-    pairs = [(*probe, match, plain.edit_distance(probe[1], match)) for probe in probes for block, match in targets if block == probe[0]]
+    pairs = [
+        (*probe, match, plain.edit_distance(probe[1], match))
+        for probe in probes
+        for block, match in targets
+        if block == probe[0]
+    ]
     found = close_texts(*(frame(spark, "block int, text string", rows) for rows in (probes, targets)), 2, capacity)
     assert_same_rows(found, [pair for pair in pairs if pair[3] <= 2])
 
 
 @pytest.mark.parametrize("capacity", [0, 10, 1000])
 def test_follow_graph_equals_its_listed_pairs(spark, draw, capacity):
-    events = [(draw.randrange(12), draw.choice("aaab"), draw.choice([draw.randrange(-60, 60), draw.randrange(9)])) for _ in range(300)]
+    events = [
+        (draw.randrange(12), draw.choice("aaab"), draw.choice([draw.randrange(-60, 60), draw.randrange(9)]))
+        for _ in range(300)
+    ]
     pairs = [(a[0], b[0]) for a in events for b in events if a[0] != b[0] and a[1] == b[1] and 0 < a[2] - b[2] <= 10]
     graph = FollowGraph(frame(spark, "node int, group string, at bigint", events), 10, capacity)
     assert_same_rows(graph.out_weights(), Counter(follower for follower, _ in pairs).items())
@@ -221,7 +276,11 @@ def test_follow_graph_equals_its_listed_pairs(spark, draw, capacity):
 
 def test_new_members_get_unused_keys(spark):
     dimension = frame(spark, "key bigint, name string, address string", [(40, "a", None)])
-    seen = frame(spark, "name string, address string", [("a", None), ("a", ""), (None, "a")] * 2 + [(str(n), "x") for n in range(200)])
+    seen = frame(
+        spark,
+        "name string, address string",
+        [("a", None), ("a", ""), (None, "a")] * 2 + [(str(n), "x") for n in range(200)],
+    )
     added = rows_of(new_members(seen, dimension, "key"))
     assert len({row[0] for row in added}) == len({row[1:] for row in added}) == len(added) == 202
     assert min(row[0] for row in added) > 40

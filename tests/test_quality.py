@@ -26,7 +26,9 @@ def test_cleaning_accounts_for_every_row_and_is_idempotent(spark, awkward_dir, t
 def test_clean_archive_table(spark, data_dir, tmp_path):
     rows = [(url, row[0], *row[5:]) for url, _, cells in plain.file_rows(data_dir) for row in [plain.price_row(cells)]]
     postings = plain.grouped((row for row in rows if None not in row[1:4]), lambda row: row[1:4])
-    observed = {key: max((r[4] for r in group if r[4] and 50 <= r[4] <= 400), default=None) for key, group in postings.items()}
+    observed = {
+        key: max((r[4] for r in group if r[4] and 50 <= r[4] <= 400), default=None) for key, group in postings.items()
+    }
     days = plain.grouped((key for key in observed if observed[key]), lambda key: (key[1], key[2].date()))
     expected = []
     for key, price in observed.items():
@@ -34,7 +36,9 @@ def test_clean_archive_table(spark, data_dir, tmp_path):
         imputed = price is None and bool(others)
         expected.append((*key, median(others) if imputed else price, imputed, len(postings[key])))
     assert_same_rows(jobs.clean_archive_table(spark, data_dir, tmp_path), expected)
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine").select("url"), [row[:1] for row in rows if None in row[1:4]])
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/quarantine").select("url"), [row[:1] for row in rows if None in row[1:4]]
+    )
 
 
 def test_fill_down_station_cells(spark, data_dir):
@@ -55,7 +59,13 @@ def test_fill_down_takes_nulls_along_and_stays_in_its_file(spark, tmp_path):
     filled = jobs.fill_down_station_cells(spark, write_data(tmp_path, price_files=files))
     assert_same_rows(
         filled.select("station_name", "brand", "price", "repaired"),
-        [("A", "Acme", 1, False), (None, "Other", 2, False), (None, None, None, False), (None, "Other", 3, True), (None, None, 4, False)],
+        [
+            ("A", "Acme", 1, False),
+            (None, "Other", 2, False),
+            (None, None, None, False),
+            (None, "Other", 3, True),
+            (None, None, 4, False),
+        ],
     )
 
 
@@ -66,7 +76,9 @@ def expected_suggestions(folder: str) -> list[tuple]:
     expected = []
     for name, postcode in (pair for pair in pairs if None not in pair and pair[0] not in names):
         nearby = (row for row in stations if (row["address"] or "").endswith(f" {postcode}"))
-        measured = [(plain.edit_distance(name.lower(), row["name"].lower()), row["code"], row["name"]) for row in nearby]
+        measured = [
+            (plain.edit_distance(name.lower(), row["name"].lower()), row["code"], row["name"]) for row in nearby
+        ]
         edits, code, match = min((candidate for candidate in measured if candidate[0] <= 2), default=(None,) * 3)
         expected.append((name, postcode, code, match, edits))
     return expected
@@ -78,7 +90,10 @@ def test_match_misspelled_names(spark, data_dir):
 
 def test_misspelled_names_in_a_crowded_postcode_and_with_odd_postcodes(spark, tmp_path, as_if_large):
     stations = [station(f"S{n:04d}", f"Stop {n * 37}", 0, 0, address="Town 2000") for n in range(400)]
-    stations += [station(f"T{n}", "Éa", 0, 0, address=address) for n, address in enumerate(["3000", "x AB 1", "x ", None, "x  3000 "])]
+    stations += [
+        station(f"T{n}", "Éa", 0, 0, address=address)
+        for n, address in enumerate(["3000", "x AB 1", "x ", None, "x  3000 "])
+    ]
     typed = [("stop 370", "2000"), ("Stpo 14763", "2000"), ("Shop", "2000"), ("Stop 37 ", "2001")]
     typed += [("éA", postcode) for postcode in ("3000", "AB 1", "1", "", " 3000 ", "B 1")]
     reports = [report(n, station_name=name, postcode=postcode) for n, (name, postcode) in enumerate(typed)]
@@ -88,10 +103,16 @@ def test_misspelled_names_in_a_crowded_postcode_and_with_odd_postcodes(spark, tm
 
 def test_failing_rows_are_written_with_their_rules(spark, tmp_path):
     reports = [report(1), report(2, price=9.0, postcode="20"), report(3), report(3)]
-    folder = write_data(tmp_path / "data", price_reports=reports, stations=[station("S", "Alpha", -30, 150, brand="b", address="a")])
+    folder = write_data(
+        tmp_path / "data", price_reports=reports, stations=[station("S", "Alpha", -30, 150, brand="b", address="a")]
+    )
     jobs.validation_report(spark, folder, tmp_path / "out")
-    failing = spark.read.parquet(f"{tmp_path}/out/failed_reports").select("report_id", "price", F.explode("failed_rules"))
-    assert_same_rows(failing, [(2, 9.0, "price_range", 1), (2, 9.0, "postcode_form", 1), (3, 180.0, "report_repeated", 1)])
+    failing = spark.read.parquet(f"{tmp_path}/out/failed_reports").select(
+        "report_id", "price", F.explode("failed_rules")
+    )
+    assert_same_rows(
+        failing, [(2, 9.0, "price_range", 1), (2, 9.0, "postcode_form", 1), (3, 180.0, "report_repeated", 1)]
+    )
     assert spark.read.parquet(f"{tmp_path}/out/failed_stations").isEmpty()
 
 

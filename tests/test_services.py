@@ -4,8 +4,6 @@ import itertools
 import json
 import time
 
-import pytest
-
 from forecourt import jobs
 from forecourt.plans.ingest.harvest import Harvest
 from forecourt.sources.services import live_services
@@ -64,12 +62,21 @@ def test_a_restart_fetches_only_what_has_not_succeeded(spark, tmp_path):
 def test_from_the_services_to_the_combined_dataset(spark, tmp_path):
     stations = {"stations": [{"name": "Known", "brand": "A/B", "location": {"latitude": -30, "longitude": 150}}]}
     web = {
-        "https://portal.example/": ({}, '<a href="https://files.example/m24.csv"><a href="https://files.example/m23.csv">'),
+        "https://portal.example/": (
+            {},
+            '<a href="https://files.example/m24.csv"><a href="https://files.example/m23.csv">',
+        ),
         "https://files.example/m24.csv": ({}, "ServiceStationName,Address,Price\nKnown,1 A St,180\nNew,2 B St,190"),
-        "https://auth.example/token?grant_type=client_credentials": ({"authorization": "Basic made-up"}, '{"access_token": "t0"}'),
+        "https://auth.example/token?grant_type=client_credentials": (
+            {"authorization": "Basic made-up"},
+            '{"access_token": "t0"}',
+        ),
         "https://api.example/prices": ({"authorization": "Bearer t0", "apikey": "made-up-key"}, json.dumps(stations)),
         "https://geo.example/s?q=2+B+St&format=json": ({}, '[{"lat": "-31", "lon": "151"}]'),
-        "https://logos.example/A%2FB": ({"Authorization": "Bearer made-up-logo-key"}, '[{"icon": "https://img.example/1"}]'),
+        "https://logos.example/A%2FB": (
+            {"Authorization": "Bearer made-up-logo-key"},
+            '[{"icon": "https://img.example/1"}]',
+        ),
         "https://img.example/1": ({}, "image"),
     }
 
@@ -81,7 +88,13 @@ def test_from_the_services_to_the_combined_dataset(spark, tmp_path):
     fast = {"limits": {"requests_per_second": 1000}}
     settings = {
         "portal": fast,
-        "stations": {"url": "https://api.example/prices", "token_url": "https://auth.example/token", "authorization": "Basic made-up", "api_key": "made-up-key", **fast},
+        "stations": {
+            "url": "https://api.example/prices",
+            "token_url": "https://auth.example/token",
+            "authorization": "Basic made-up",
+            "api_key": "made-up-key",
+            **fast,
+        },
         "geocoder": {"url": "https://geo.example/s", **fast},
         "logos": {"url": "https://logos.example/", "api_key": "made-up-logo-key", **fast},
     }
@@ -90,8 +103,13 @@ def test_from_the_services_to_the_combined_dataset(spark, tmp_path):
     assert_same_rows(outcomes.select("url", "succeeded"), [(url, True) for url in web if "auth" not in url])
 
     combined = jobs.full_run(spark, f"{tmp_path}/data", f"{tmp_path}/out")
-    assert_same_rows(combined.select("station_name", "price", "latitude", "longitude"), [("Known", 180, -30, 150), ("New", 190, -31, 151)])
-    assert_same_rows(Store(spark, f"{tmp_path}/out/logo_store").read("logos").drop("saved_at"), [("./src/A/B.jpg", b"image")])
+    assert_same_rows(
+        combined.select("station_name", "price", "latitude", "longitude"),
+        [("Known", 180, -30, 150), ("New", 190, -31, 151)],
+    )
+    assert_same_rows(
+        Store(spark, f"{tmp_path}/out/logo_store").read("logos").drop("saved_at"), [("./src/A/B.jpg", b"image")]
+    )
 
 
 def test_a_dry_run_reproduces_the_data_folder(spark, data_dir, tmp_path):
@@ -100,5 +118,7 @@ def test_a_dry_run_reproduces_the_data_folder(spark, data_dir, tmp_path):
     files = {file["url"]: file["content"] for file in read_rows(data_dir, "price_files") if plain.succeeded(file)}
     fetched = {file["url"]: file["content"] for file in read_rows(tmp_path, "price_files") if plain.succeeded(file)}
     assert fetched and fetched.items() <= files.items()
-    answers = [plain.latest_answers(folder, "station_responses", "area", "response_id") for folder in (data_dir, tmp_path)]
+    answers = [
+        plain.latest_answers(folder, "station_responses", "area", "response_id") for folder in (data_dir, tmp_path)
+    ]
     assert answers[0] == answers[1]

@@ -28,7 +28,10 @@ class Inbox:
 
     def deliver(self, rows: list[dict]) -> None:
         self.deliveries += 1
-        pq.write_table(arrow_table(SCHEMAS[self.table], rows), self.data_dir / f"{self.table}.parquet" / f"{self.deliveries}.parquet")
+        pq.write_table(
+            arrow_table(SCHEMAS[self.table], rows),
+            self.data_dir / f"{self.table}.parquet" / f"{self.deliveries}.parquet",
+        )
 
     def forget_last_commits(self) -> None:
         """Leave each checkpoint as a stop would after a batch's output was written and before that was recorded."""
@@ -54,12 +57,20 @@ def in_arrival_order(folder: str) -> list[list[dict]]:
 
 
 def on_time(row: dict) -> bool:
-    return row["updated_at"] is not None and timedelta(0) <= row["received_at"] - row["updated_at"] <= timedelta(hours=24)
+    return (
+        row["updated_at"] is not None and timedelta(0) <= row["received_at"] - row["updated_at"] <= timedelta(hours=24)
+    )
 
 
 @pytest.mark.parametrize(
     "job",
-    [jobs.stream_enrich_prices, jobs.stream_hourly_prices, jobs.stream_current_prices, jobs.stream_price_jumps, jobs.stream_update_sessions],
+    [
+        jobs.stream_enrich_prices,
+        jobs.stream_hourly_prices,
+        jobs.stream_current_prices,
+        jobs.stream_price_jumps,
+        jobs.stream_update_sessions,
+    ],
 )
 def test_batches_and_restarts_do_not_change_the_result(spark, awkward_dir, tmp_path, job):
     result = Inbox(tmp_path, "price_reports", awkward_dir).run(spark, job, in_arrival_order(awkward_dir))
@@ -69,19 +80,30 @@ def test_batches_and_restarts_do_not_change_the_result(spark, awkward_dir, tmp_p
 def test_each_posting_passes_once_and_the_rest_is_set_aside(spark, awkward_dir, tmp_path):
     inbox = Inbox(tmp_path, "price_reports", awkward_dir)
     passed = rows_of(inbox.run(spark, jobs.stream_dedup_reports, in_arrival_order(awkward_dir)))
-    copies = {tuple(row[name] for name in ("station_name", "fuel_code", "updated_at", "price", "report_id")) for row in plain.usable_reports(awkward_dir) if on_time(row)}
+    copies = {
+        tuple(row[name] for name in ("station_name", "fuel_code", "updated_at", "price", "report_id"))
+        for row in plain.usable_reports(awkward_dir)
+        if on_time(row)
+    }
     assert_same_rows([row[:4] for row in passed], {row[:4] for row in copies})
     assert set(passed) <= copies
     counted = {row[4] for row in copies}
     aside = spark.read.parquet(f"{inbox.output_dir}/set_aside").where("reason IS NOT NULL").select("report_id")
-    assert_same_rows(aside, [(row["report_id"],) for row in read_rows(awkward_dir, "price_reports") if row["report_id"] not in counted])
+    assert_same_rows(
+        aside,
+        [(row["report_id"],) for row in read_rows(awkward_dir, "price_reports") if row["report_id"] not in counted],
+    )
 
 
 def test_files_are_decoded_exactly_once(spark, data_dir, tmp_path):
     downloads, inbox = read_rows(data_dir, "price_files"), Inbox(tmp_path, "price_files", data_dir)
     table = inbox.run(spark, jobs.stream_file_ingest, [downloads[2::3], downloads[::3], downloads[1::3]])
     assert_same_rows(table, [(url, *plain.price_row(cells)) for url, _, cells in plain.file_rows(data_dir)])
-    unloaded = [(file["url"],) for file in downloads if plain.is_download(file["url"]) and file["url"] not in plain.tables(data_dir)]
+    unloaded = [
+        (file["url"],)
+        for file in downloads
+        if plain.is_download(file["url"]) and file["url"] not in plain.tables(data_dir)
+    ]
     assert_same_rows(files.read_quarantined_files(spark, str(inbox.output_dir)).select("url"), unloaded)
 
 
@@ -89,19 +111,27 @@ def test_a_late_report_withdraws_a_provisional_alert(spark, empty_dir, tmp_path)
     inbox = Inbox(tmp_path, "price_reports", empty_dir)
 
     def alerts_after(*reports: dict) -> list[tuple]:
-        return sorted(rows_of(inbox.run(spark, jobs.stream_price_jumps, [list(reports)]).select("report_id", "direction")))
+        return sorted(
+            rows_of(inbox.run(spark, jobs.stream_price_jumps, [list(reports)]).select("report_id", "direction"))
+        )
 
     assert alerts_after(report(1, price=180.0), report(2, updated_at=at(hours=2), price=200.0)) == [(2, "up")]
     assert alerts_after(report(3, updated_at=at(hours=1), received_at=at(hours=25), price=190.0)) == []
-    assert alerts_after(report(4, updated_at=at(days=300), price=150.0), report(5, updated_at=at(days=302))) == [(4, "down"), (5, "up")]
+    much_later = [report(4, updated_at=at(days=300), price=150.0), report(5, updated_at=at(days=302))]
+    assert alerts_after(*much_later) == [(4, "down"), (5, "up")]
     assert alerts_after(report(6, updated_at=at(days=100), price=300.0)) == [(4, "down"), (5, "up")]
-    assert rows_of(jumps.read_price_jumps(spark, str(inbox.output_dir), provisional=False).select("report_id")) == [(4,)]
+    settled = jumps.read_price_jumps(spark, str(inbox.output_dir), provisional=False)
+    assert rows_of(settled.select("report_id")) == [(4,)]
     assert rows_of(spark.read.parquet(f"{inbox.output_dir}/overdue").select("report_id")) == [(6,)]
 
 
 def test_a_late_report_joins_two_sessions(spark, empty_dir, tmp_path):
     deliveries = [
-        [report(1), report(2, updated_at=at(minutes=60)), report(3, updated_at=at(hours=24.5), received_at=at(hours=24.5))],
+        [
+            report(1),
+            report(2, updated_at=at(minutes=60)),
+            report(3, updated_at=at(hours=24.5), received_at=at(hours=24.5)),
+        ],
         [report(4, updated_at=at(minutes=30), received_at=at(hours=24.5))],
     ]
     sessions = Inbox(tmp_path, "price_reports", empty_dir).run(spark, jobs.stream_update_sessions, deliveries)
@@ -126,7 +156,9 @@ def test_a_running_stream_picks_up_new_files(spark, empty_dir, tmp_path):
         assert [progress.numInputRows for progress in query.recentProgress][:1] == [1]
     finally:
         query.stop()
-    assert rows_of(prices.read_current_prices(spark, str(inbox.output_dir))) == [("Alpha", "U91", 2, at(hours=1), 190.0)]
+    assert rows_of(prices.read_current_prices(spark, str(inbox.output_dir))) == [
+        ("Alpha", "U91", 2, at(hours=1), 190.0)
+    ]
 
 
 def test_a_keyed_table_merges_its_parts(spark, tmp_path, monkeypatch):
