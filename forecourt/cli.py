@@ -43,6 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
     export.add_argument("--combine", action="store_true", help="also write prices joined to their stations")
     export.add_argument("--no-geocode", dest="geocode", action="store_false", help="make no address lookups")
     export.add_argument("--compatibility", action="store_true", help="reproduce legacy exports with their faults")
+    export.add_argument("--logo-files", action="store_true", help="also write the logos as image files")
     export.add_argument("--resume", action="store_true", help="keep the datasets that the last run completed")
     export.add_argument("--prices-name", default=defaults.prices_name)
     export.add_argument("--stations-name", default=defaults.stations_name)
@@ -83,7 +84,7 @@ def _harvest(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    chosen = ("combine", "geocode", "compatibility", "prices_name", "stations_name", "brands_name")
+    chosen = ("combine", "geocode", "compatibility", "logo_files", "prices_name", "stations_name", "brands_name")
     options = ExportOptions(link_tokens=tuple(arguments.tokens), **{name: getattr(arguments, name) for name in chosen})
     for name in Export(spark, arguments.data_dir, arguments.output_dir, options, arguments.resume).run():
         print(f"{arguments.output_dir}/{name}")

@@ -70,5 +70,5 @@ def _numbered_character(entity: Column) -> Column:
     return (
         F.when(number.between(128, 159), F.substr(F.lit(_WINDOWS_CHARACTERS), number - 127, F.lit(1)))
         .when(encodable, F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32"))
-        .otherwise("�")
+        .otherwise("\N{REPLACEMENT CHARACTER}")
     )

@@ -50,3 +50,10 @@ def url_with_parameters(base: str, parameters: Mapping[str, Column]) -> Column:
 def asset_path(key: Column | str, folder: str, suffix: str = ".jpg") -> Column:
     """The name under which a key's image is stored. It is a key in a table, so it needs no escaping."""
     return F.concat(F.lit(folder.rstrip("/") + "/"), key, F.lit(suffix))
+
+
+def as_file_name(text: Column) -> Column:
+    """Percent-encode the characters with which a name could lead out of its folder."""
+    for character in "%/\\":
+        text = F.replace(text, F.lit(character), F.lit(f"%{ord(character):02X}"))
+    return text

@@ -1,14 +1,19 @@
 """Graph algorithms as repeated joins and aggregates. Each iteration is saved to shared storage."""
 
 import itertools
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from forecourt.operators.frames import union_all
+from forecourt.operators.ranking import top_k
 from forecourt.operators.skew import spread_join
 from forecourt.workspace import checkpoint, stage
 
+PLAIN_HOPS = 24
+_MAX_DOUBLINGS = 16
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for each node that the undirected edges ``(a, b)`` join to another.
@@ -48,21 +53,42 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("best").getField("node").alias("leader"))
 
 
-def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
-    """Breadth-first search from all ``origins (node)`` at once along the directed ``edges (node, target)``.
+def nearest_origins(origins: DataFrame, edges: DataFrame, plain_hops: int = PLAIN_HOPS) -> DataFrame:
+    """Search from all ``origins (node)`` at once along the directed ``edges (node, target)``, a stored table.
 
-    Returns ``(node, hops, origin)`` for each node that can be reached; the least origin wins a tie. ``edges`` is
-    read once per hop, so it should be a stored table.
+    Returns ``(node, hops, origin)`` for each node that can be reached; the least origin wins a tie. The search goes
+    one hop per iteration at first. If it is still going after ``plain_hops``, it also takes shortcuts that double
+    in length each time, which gets it along a chain in a logarithmic number of iterations. A shortcut may be a
+    detour, so a node's distance can still fall later; the search ends when none does.
     """
-    reached = origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
-    for hops in itertools.count(1):
-        frontier = reached.where(f"hops = {hops - 1}")
-        arrivals = frontier.join(edges, "node").selectExpr("target AS node", f"{hops} AS hops", "origin")
-        best = reached.union(arrivals).groupBy("node").agg(F.expr("min(struct(hops, origin)) AS best"))
+    reached = origins.selectExpr("node", "0 AS hops", "node AS origin", "true AS improved")
+    shortcuts = _shortcuts(edges)
+    for iteration in itertools.count():
+        offers = [reached.withColumn("improved", F.lit(False)), _arrivals(reached.where("improved"), edges, 1)]
+        if iteration >= plain_hops:
+            offers.append(_arrivals(reached, *next(shortcuts)))
+        best = union_all(offers).groupBy("node").agg(F.expr("min(struct(hops, origin, improved)) AS best"))
         progress = Observation()
-        reached = checkpoint(best.select("node", "best.*").observe(progress, F.expr(f"count_if(hops = {hops}) AS new")))
-        if not progress.get["new"]:
-            return reached
+        reached = checkpoint(best.select("node", "best.*").observe(progress, F.expr("count_if(improved) AS nodes")))
+        if not progress.get["nodes"]:
+            return reached.drop("improved")
+
+
+def _arrivals(reached: DataFrame, paths: DataFrame, length: int) -> DataFrame:
+    return reached.join(paths, "node").selectExpr(
+        "target AS node", f"hops + {length} AS hops", "origin", "true AS improved"
+    )
+
+
+def _shortcuts(edges: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """Tables of paths of length 2, 4, 8 and so on. Only two paths into each node are extended, so they stay small."""
+    while True:
+        paths = edges
+        for doubling in range(1, _MAX_DOUBLINGS + 1):
+            kept = top_k(paths, ["target"], [F.xxhash64("node", "target"), "node"], 2, "_rank").select("node", "target")
+            longer = kept.toDF("node", "via").join(kept.toDF("via", "target"), "via").where("node != target")
+            paths = stage(longer.select("node", "target").distinct(), "shortcuts")
+            yield paths, 2**doubling
 
 
 def page_rank(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.enrich import enrich_left, fill_missing, update_by_key
 from forecourt.operators.frames import column, distinct_keys, missing_keys, union_all
-from forecourt.plans.enrich.logos import LOGO_FOLDER, brand_table, store_logos
+from forecourt.plans.enrich.logos import LOGO_FOLDER, LogoStore, brand_table, store_logos
 from forecourt.plans.ingest.archive import linked_files
 from forecourt.session import concurrently
 from forecourt.sources.archive import exported_price_columns
@@ -42,11 +42,13 @@ class ExportOptions:
         geocode: when combining, look up the addresses of rows that the join leaves without a latitude.
         compatibility: reproduce the legacy export with its faults. Null names match each other, geocoded latitude
             and longitude are swapped, and a lookup overwrites every row at its address, with nulls if it finds nothing.
+        logo_files: also copy the stored logos to ordinary image files, in ``logo_folder`` under the output folder.
     """
 
     combine: bool = False
     geocode: bool = True
     compatibility: bool = False
+    logo_files: bool = False
     prices_name: str = "fuel_price.csv"
     stations_name: str = "station_detail.csv"
     brands_name: str = "brand.csv"
@@ -133,6 +135,9 @@ class Export:
         store = f"{self.output_dir}/logo_store"
         outcomes = store_logos(self.spark, self.data_dir, brands, store, self.options.logo_folder)
         self._list_failures("logos", outcomes.where("sha256 IS NULL").select("brand", "outcome"))
+        if self.options.logo_files:
+            logos = LogoStore(self.spark, store, self.options.logo_folder)
+            logos.write_files(f"{self.output_dir}/{self.options.logo_folder}")
         return brand_table(brands, self.options.logo_folder)
 
     def _combined(self, prices: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from forecourt.functions.urls import asset_path
 from forecourt.operators.frames import distinct_keys, filter_present
 from forecourt.operators.skew import spread_join
 from forecourt.sources.feed import read_feed
+from forecourt.sources.landing import land_files
 from forecourt.sources.services import Endpoints
 from forecourt.sources.store import Store
 from forecourt.sources.tables import SCHEMAS, read_table, successful, table_path
@@ -64,6 +65,11 @@ class LogoStore:
             with self._store.commit() as commit:
                 commit.append("logos", earlier)
 
+    def write_files(self, folder: str) -> None:
+        """Copy the images into a folder as ``<brand>.jpg``, with any ``%``, ``/`` or backslash percent-encoded."""
+        name = F.substr("url", F.lit(len(self._logo_folder.rstrip("/")) + 2))
+        land_files(self.read().withColumnRenamed("img_path", "url"), folder, name)
+
     def complete(self, brands: DataFrame, searches: DataFrame, images: DataFrame) -> DataFrame:
         """Store a logo for each of the distinct ``brands`` that has none.
 

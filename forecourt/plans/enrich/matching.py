@@ -23,7 +23,7 @@ def match_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A match on both goes before one on the name, and that before one on the address. The lowest code wins a tie.
     """
-    keys = {"name_key": fold("station_name"), "address_key": fold("address")}
+    keys = {"name_key": fold(F.col("station_name")), "address_key": fold(F.col("address"))}
     stations = read_register(spark, data_dir).withColumnRenamed("name", "station_name").withColumns(keys)
     reported = filter_present(read_feed(spark, data_dir), "station_name", "address").select("station_name", "address")
     pairs = reported.distinct().withColumns(keys)

@@ -2,12 +2,13 @@
 
 import logging
 from collections.abc import Iterable, Sequence
+from operator import methodcaller
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.urls import TABLE_SUFFIXES
-from forecourt.operators.frames import column, discovered_columns, preview, union_by_name
+from forecourt.operators.frames import discovered_columns, preview, union_by_name, unique_names
 from forecourt.operators.skew import spread_join
 from forecourt.session import concurrently
 from forecourt.sources import sheets
@@ -17,7 +18,10 @@ from forecourt.sources.archive import (
     PRICE_FIELDS,
     PRICE_HEADERS,
     LinkedFiles,
+    decode_linked,
     exported_price_columns,
+    link_manifest,
+    once_per_link,
     price_rows,
     read_archive_rows,
 )
@@ -33,9 +37,8 @@ log = logging.getLogger(__name__)
 
 
 def linked_files(spark: SparkSession, data_dir: str, tokens: Iterable[str] | None) -> LinkedFiles:
-    return LinkedFiles.load(
-        read_table(spark, data_dir, "index_pages"), read_table(spark, data_dir, "price_files"), tokens
-    )
+    pages, files = read_table(spark, data_dir, "index_pages"), read_table(spark, data_dir, "price_files")
+    return LinkedFiles.load(pages, files, tokens)
 
 
 def price_history(
@@ -53,17 +56,20 @@ def price_history(
         lambda: write_parquet(linked.table(), f"{folder}/all_columns"),
         lambda: write_parquet(linked.failures(), f"{folder}/unloaded_links"),
     )
-    return price_rows(linked.rows())
+    return linked.prices()
 
 
 def scan_manifest(spark: SparkSession, data_dir: str, tokens: Iterable[str] | None = None) -> DataFrame:
     """Load the linked files without a declared schema: every column, with the type that all its cells fit."""
-    linked = linked_files(spark, data_dir, tokens)
-    types = dict(discovered_columns(_union_types(sheets.infer_column_types(linked.decoded))))
-    headers = linked.headers()
-    table = sheets.read_all_columns(linked.rows(), headers, PRICE_HEADERS)
-    casts = [types.get(header, "empty").replace("empty", "string") for header in headers]
-    return table.select(*(column(name).try_cast(data_type) for name, data_type in zip(table.columns, casts)))
+    manifest = stage(link_manifest(read_table(spark, data_dir, "index_pages"), tokens), "manifest")
+    decoded = stage(decode_linked(read_table(spark, data_dir, "price_files"), manifest), "sheets")
+    types = dict(discovered_columns(_union_types(sheets.infer_column_types(decoded)).where("union_type != 'empty'")))
+    headers = sheets.header_names(decoded, "first_link") or PRICE_HEADERS
+    fields = [
+        sheets.Field(header, name, methodcaller("try_cast", types.get(header, "string")))
+        for header, name in zip(headers, unique_names(headers, reserved=PRICE_HEADERS))
+    ]
+    return sheets.read_fields(once_per_link(decoded), fields)
 
 
 def consolidate_export(
@@ -89,11 +95,11 @@ def preview_prices(
     order = ["page_id", "link_pos", "row_no"]
     links = download_links(read_table(spark, data_dir, "index_pages"), tokens)
     links = stage(links.selectExpr("page_id", "link_pos", "href AS url"), "links")
-    files = read_table(spark, data_dir, "price_files").drop("fetched_at")
+    files = read_table(spark, data_dir, "price_files")
     link_count, batch = links.count(), 2 * count
     while True:
-        leading = files.join(preview(links, order[:2], batch), "url")
-        rows = stage(preview(price_rows(sheets.decode_files(leading), keep=order), order, count), "preview")
+        leading = decode_linked(files, preview(links, order[:2], batch))
+        rows = stage(preview(price_rows(leading, keep=order), order, count), "preview")
         if batch >= link_count or rows.count() == count:
             return rows.orderBy(*order)
         batch *= 16

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.frames import distinct_keys, union_all
 from forecourt.plans.enrich.coordinates import needing_lookup
 from forecourt.plans.enrich.logos import first_logo_hits
-from forecourt.sources.archive import LinkedFiles, price_rows
+from forecourt.sources.archive import LinkedFiles
 from forecourt.sources.feed import read_feed
 from forecourt.sources.pages import NARROW_PERIOD, download_links
 from forecourt.sources.services import Services, live_services, recorded_services
@@ -52,7 +52,7 @@ class Harvest:
         answers = self._fetch("station_responses", areas.toDF("area"), endpoints.station_request(F.col("area")))
 
         stations = station_records(current_responses(answers))
-        prices = price_rows(LinkedFiles.load(pages, files, tokens).decoded)
+        prices = LinkedFiles.load(pages, files, tokens).prices()
         addresses = union_all([needing_lookup(prices, stations).select("address"), *more_addresses])
         self._fetch("geocode_responses", addresses, endpoints.geocode_request(F.col("address")))
 
@@ -64,7 +64,8 @@ class Harvest:
     def _fetch(self, table: str, keys: DataFrame, url: Column) -> DataFrame:
         """Request each distinct key once and write the answers in the layout of an input table."""
         requests = distinct_keys(keys, keys.columns[0]).withColumn("url", url)
-        responses = fetch_missing(requests, self._services.transports[table], self._store, table)
+        transport = self._services.transports[table]
+        responses = fetch_missing(requests, transport, self._store, table, self._services.instalments)
         self._outcomes.append(_describe(responses).select(F.lit(table).alias("log"), "*"))
 
         text, fetch_id = F.make_valid_utf8(F.col("content").cast("string")), F.xxhash64("url")

@@ -35,7 +35,7 @@ def station_tokens(stations: DataFrame, reports: DataFrame) -> DataFrame:
     fuels = reports.select(*SERIES).distinct().groupBy(F.col("station_name").alias("name"))
     fuels = fuels.agg(F.collect_set(F.when(code.isin(*FUEL_CODES), F.concat(F.lit("fuel:"), code))).alias("fuels"))
     groups = F.array(
-        F.array(F.concat_ws(":", F.lit("brand"), fold("brand"))),
+        F.array(F.concat_ws(":", F.lit("brand"), fold(F.col("brand")))),
         F.regexp_extract_all(F.lower("address"), F.lit(r"\p{L}+"), 0),
         "fuels",
     )

@@ -48,7 +48,7 @@ def clean_feed(reports: DataFrame, folder: str) -> CleanedFeed:
 
     Of the reports that agree in station, address, fuel and time after tidying, the highest ``report_id`` stays.
     """
-    tidied = {name: tidy(name) for name in [*_STATION_CELLS, "fuel_code"]}
+    tidied = {name: tidy(F.col(name)) for name in [*_STATION_CELLS, "fuel_code"]}
     tidied.update({name: F.upper(tidied[name]) for name in ("suburb", "fuel_code")})
     judged = reports.withColumn("original", F.struct("*")).withColumns(tidied)
     kept = latest(usable(judged).select("report_id", *PRICE_COLUMNS), [*POSTING, "address"], ["report_id"])

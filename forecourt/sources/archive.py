@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import decimal_number, flag, whole_number
 from forecourt.functions.times import parse_file_time
-from forecourt.operators.frames import column
+from forecourt.operators.frames import column, unique_names
 from forecourt.operators.skew import repeat_rows
 from forecourt.sources import sheets
 from forecourt.sources.pages import download_links
@@ -57,40 +57,69 @@ def exported_price_columns(export: DataFrame) -> list[Column]:
     return [field.typed(column(field.header) if field.header in export.columns else absent) for field in PRICE_FIELDS]
 
 
+def link_manifest(pages: DataFrame, tokens: Iterable[str] | None) -> DataFrame:
+    """``(url, listings, first_link)`` for each URL among the download links that ``tokens`` select."""
+    links = download_links(pages, tokens).groupBy(F.col("href").alias("url"))
+    return links.agg(F.count("*").alias("listings"), F.min(F.struct("page_id", "link_pos")).alias("first_link"))
+
+
+def decode_linked(files: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Decode each download that the manifest names exactly, once, and carry the manifest's columns along."""
+    return sheets.decode_files(files.select("url", "status", "content").join(manifest, "url"))
+
+
+def once_per_link(decoded: DataFrame, most_listings: int | None = None) -> DataFrame:
+    """The data rows of linked files, each as often as its file is listed."""
+    return repeat_rows(sheets.data_rows(decoded), "listings", ["url", "row_no"], most_listings)
+
+
 @dataclass(frozen=True)
 class LinkedFiles:
-    """The files behind a set of download links, each decoded once and stored, however often it is linked."""
+    """The files behind a set of download links, each decoded once and stored, however often it is linked.
+
+    ``cells`` has a text column for each usual header, so that later steps read only what they need, and a map of
+    the ``other_cells``, whose headers are not known until all files have been seen.
+    """
 
     manifest: DataFrame
-    decoded: DataFrame
+    cells: DataFrame
     link_count: int
     most_listings: int
 
     @classmethod
     def load(cls, pages: DataFrame, files: DataFrame, tokens: Iterable[str] | None) -> "LinkedFiles":
-        """Select the download links of ``pages`` by ``tokens`` and decode the downloads that they name exactly."""
-        links = download_links(pages, tokens).groupBy(F.col("href").alias("url"))
-        manifest = links.agg(F.count("*").alias("listings"), F.min(F.struct("page_id", "link_pos")).alias("first_link"))
-        manifest = stage(manifest, "manifest")
+        """Select the download links of ``pages`` by ``tokens``, log their number, and decode their downloads."""
+        manifest = stage(link_manifest(pages, tokens), "manifest")
         link_count, most_listings = manifest.agg(F.sum("listings"), F.max("listings")).fillna(0).first()
         log.info("%d download links found", link_count)
-        wanted = files.select("url", "status", "content").join(manifest, "url")
-        return cls(manifest, stage(sheets.decode_files(wanted), "sheets"), link_count, most_listings)
-
-    def rows(self) -> DataFrame:
-        """The data rows in the sheets form, once for each link to their file."""
-        return repeat_rows(sheets.data_rows(self.decoded), "listings", ["url", "row_no"], self.most_listings)
+        as_text = [field._replace(parse=None) for field in PRICE_FIELDS]
+        keep = [*manifest.columns, "row_no", "outcome", "problem", "header"]
+        cells = sheets.read_fields(decode_linked(files, manifest), as_text, keep, rest="other_cells")
+        cells = cells.withColumn("header", F.expr("if(row_no = 0, header, NULL)"))
+        return cls(manifest, stage(cells, "cells"), link_count, most_listings)
 
-    def headers(self) -> list[str]:
-        """The columns of all files in link order; the usual ones if no file has any."""
-        return sheets.header_names(self.decoded, "first_link") or PRICE_HEADERS
+    def prices(self) -> DataFrame:
+        """``url`` and the typed price columns, for each link and data row."""
+        typed = [field.typed(F.col(field.name)) for field in PRICE_FIELDS]
+        return once_per_link(self.cells, self.most_listings).select("url", *typed)
 
     def table(self) -> DataFrame:
-        """The union of the files by column name: every column, as text, under its published header."""
-        return sheets.read_all_columns(self.rows(), self.headers(), PRICE_HEADERS)
+        """The union of the files by column name: every column, as text, under its published header.
+
+        Columns stand in the order in which the links lead to them. Without any file, they are the usual ones.
+        """
+        usual = dict(zip(PRICE_HEADERS, PRICE_COLUMNS))
+
+        def text(header: str) -> Column:
+            other = F.try_element_at("other_cells", F.lit(header))
+            return F.coalesce(usual[header], other) if header in usual else other
+
+        headers = sheets.header_names(self.cells, "first_link") or PRICE_HEADERS
+        rows = once_per_link(self.cells, self.most_listings)
+        return rows.select(*map(text, headers)).toDF(*unique_names(headers, reserved=PRICE_HEADERS))
 
     def failures(self) -> DataFrame:
         """``(url, listings, problem)`` for each linked URL that could not be loaded."""
-        outcomes = self.manifest.join(sheets.file_rows(self.decoded).select("url", "outcome", "problem"), "url", "left")
+        outcomes = self.manifest.join(sheets.file_rows(self.cells).select("url", "outcome", "problem"), "url", "left")
         unloaded = outcomes.where("outcome IS DISTINCT FROM 'loaded'")
         return unloaded.selectExpr("url", "listings", "coalesce(problem, 'never downloaded') AS problem")

@@ -6,29 +6,29 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import ends_with_any
-from forecourt.functions.urls import TABLE_SUFFIXES, file_kind
+from forecourt.functions.urls import TABLE_SUFFIXES, as_file_name, file_kind
 from forecourt.workspace import Location
 
 _MANIFEST = "_manifest"
 _MANIFEST_SCHEMA = "file_name string, url string"
 
 
-def land_files(files: DataFrame, folder: str) -> None:
+def land_files(files: DataFrame, folder: str, file_name: Column | None = None) -> None:
     """Write the ``content`` of each row as one file in a shared folder, from the executors.
 
-    A file is named by the hash of its ``url``, which may be too long or unsafe as a path. A manifest in the folder
-    maps the names back. Landing a URL again replaces its file.
+    Unless ``file_name`` is given, a file is named by the hash of its ``url``, which may be too long or unsafe as a
+    path. A manifest in the folder maps the names back. Landing a URL again replaces its file.
     """
     location = Location(files.sparkSession, folder)
     location.make_folder()
-    name = F.concat_ws(".", F.sha2("url", 256), file_kind(F.col("url")))
-    landed = files.select(name.alias("file_name"), "url", "content").mapInArrow(
-        partial(_write_files, location.qualified), _MANIFEST_SCHEMA
-    )
+    if file_name is None:
+        file_name = F.concat_ws(".", F.sha2("url", 256), file_kind(F.col("url")))
+    named = files.select(as_file_name(file_name).alias("file_name"), "url", "content")
+    landed = named.mapInArrow(partial(_write_files, location.qualified), _MANIFEST_SCHEMA)
     landed.write.mode("append").parquet(f"{folder}/{_MANIFEST}/entries")
 
 
@@ -53,9 +53,8 @@ def read_folder(spark: SparkSession, folder: str, suffixes: Sequence[str] = TABL
 
     ``url`` is the one under which a file was landed, or the file's own path if it got there in another way.
     """
-    reader = spark.read.format("binaryFile").options(
-        pathGlobFilter=f"*{{{','.join(suffixes)}}}", recursiveFileLookup=True
-    )
+    pattern = "*{" + ",".join(suffixes) + "}"
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
     files = reader.load(folder).selectExpr("substring_index(path, '/', -1) AS file_name", "path", "content")
     if not Location(spark, f"{folder}/{_MANIFEST}").exists():
         return files.selectExpr("path AS url", "200 AS status", "content")

@@ -7,8 +7,9 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.urls import url_with_parameters, url_with_segment
@@ -42,6 +43,7 @@ class Services:
 
     endpoints: Endpoints
     transports: Mapping[str, Transport]
+    instalments: int = 1
 
 
 @dataclass
@@ -76,7 +78,7 @@ class StationCredentials:
         self._renew_at = time.time() + 0.9 * float(grant.get("expires_in", 600))
 
 
-def live_services(settings: Mapping[str, Mapping], send: Callable[..., Reply] = http_get) -> Services:
+def live_services(settings: Mapping[str, Any], send: Callable[..., Reply] = http_get) -> Services:
     """Reach the services over HTTP.
 
     ``settings`` has the sections ``portal``, ``stations``, ``geocoder`` and ``logos``; see the README. Each may
@@ -98,6 +100,7 @@ def live_services(settings: Mapping[str, Mapping], send: Callable[..., Reply] =
             "logo_searches": transport("logos", partial(dict, Authorization=f"Bearer {logos['api_key']}")),
             "logo_images": transport("logos"),
         },
+        settings.get("instalments", 1),
     )
 
 
@@ -106,9 +109,7 @@ def recorded_services(spark: SparkSession, data_dir: str) -> Services:
     endpoints = Endpoints()
 
     def replay(table: str, url: Column, content: str, fetch_id: str | None = None) -> RecordedTransport:
-        log: DataFrame = read_table(spark, data_dir, table).withColumns(
-            {"url": url, "content": F.col(content).cast("binary")}
-        )
+        log = read_table(spark, data_dir, table).withColumns({"url": url, "content": F.col(content).cast("binary")})
         if "fetched_at" not in log.columns:
             log = log.withColumn("fetched_at", F.lit(None).cast("timestamp_ntz"))
         if fetch_id:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import DECIMAL_FORM, FLAG_FORM, WHOLE_FORM
 from forecourt.functions.urls import file_kind
-from forecourt.operators.frames import discovered_columns, unique_names
+from forecourt.operators.frames import discovered_columns
 from forecourt.operators.skew import use_all_cores
 from forecourt.sources import workbooks
 from forecourt.sources.csv_files import decode_csv
@@ -89,27 +89,40 @@ def unloaded_files(sheets: DataFrame) -> DataFrame:
     return file_rows(sheets).where("outcome != 'loaded'").select("url", "outcome", "problem")
 
 
-def read_fields(sheets: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
+def read_fields(
+    sheets: DataFrame, fields: Sequence[Field], keep: Sequence[str] = (), rest: str | None = None
+) -> DataFrame:
     """The columns ``keep`` followed by the declared fields.
 
     Of repeated headers the first counts. An absent column, a missing cell or a value of another form is null.
+    ``rest`` names a last column, which maps headers to the cells that no field took.
     """
 
-    def text_at(position: Column, accepted_kinds: Column) -> Column:
-        text = F.get("cells", position - 1)
+    def locate(header: Column, accepted_kinds: Column) -> Column:
+        position = F.array_position("header", header).cast("int")
         accepted = F.isnull("kinds") | accepted_kinds.contains(F.substr("kinds", position, F.lit(1)))
-        return F.when(_is_filled(text) & accepted, text)
+        return F.when(accepted, position - 1).otherwise(-1)
 
-    # One loop picks all cells. An expression per column would make a method too long for the JVM to compile.
-    headers = F.lit([field.header for field in fields])
-    positions = F.transform(headers, lambda header: F.array_position("header", header).cast("int"))
-    texts = F.zip_with(positions, F.lit([field.workbook_kinds for field in fields]), text_at)
-    picked = sheets.select(*keep, texts.alias("texts"))
-    return picked.select(*keep, *(field.typed(F.get("texts", position)) for position, field in enumerate(fields)))
+    def is_left_over(index: Column) -> Column:
+        header = F.get("header", index)
+        return ~F.array_contains("taken", index) & (header != "") & (F.array_position("header", header) == index + 1)
 
+    # Loops pick the cells. An expression per column would make a method too long for the JVM to compile.
+    headers, kinds = F.lit([field.header for field in fields]), F.lit([field.workbook_kinds for field in fields])
+    picked = sheets.withColumn("taken", F.zip_with(headers, kinds, locate))
+    picked = picked.withColumn("texts", F.transform("taken", _filled_cell))
+    columns = [field.typed(F.get("texts", number)) for number, field in enumerate(fields)]
+    if rest:
+        indexes = F.filter(F.transform("header", lambda _, index: index), is_left_over)
+        entries = F.transform(indexes, lambda index: F.struct(F.get("header", index), _filled_cell(index)))
+        picked = picked.withColumn(rest, F.map_from_entries(entries))
+        columns.append(F.col(rest))
+    return picked.select(*keep, *columns)
 
-def _is_filled(text: Column) -> Column:
-    return ~text.isin(*MISSING_MARKERS)
+
+def _filled_cell(index: Column) -> Column:
+    text = F.get("cells", index)
+    return F.when(~text.isin(*MISSING_MARKERS), text)
 
 
 def header_names(sheets: DataFrame, file_order: str = "url") -> list[str]:
@@ -119,27 +132,29 @@ def header_names(sheets: DataFrame, file_order: str = "url") -> list[str]:
     return [row.name for row in sorted(found, key=lambda row: row["first"])]
 
 
-def read_all_columns(sheets: DataFrame, headers: Sequence[str], reserved: Sequence[str] = ()) -> DataFrame:
-    """One text column per header name. Names that differ only in case are numbered, except those ``reserved``."""
-    return read_fields(sheets, list(map(Field, headers, unique_names(headers, reserved))))
-
-
 def infer_column_types(sheets: DataFrame) -> DataFrame:
     """``(url, column_pos, column_name, filled_count, file_type)`` for each named column of each readable file."""
-    named = sheets.select("url", "cells", "kinds", F.posexplode_outer("header").alias("column_pos", "column_name"))
-    text = F.get("cells", "column_pos")
-    stored_types = F.create_map(*(F.lit(item) for pair in _CELL_TYPES.items() for item in pair))
-    cell_type = (
-        F.when(F.col("kinds").isNotNull(), F.try_element_at(stored_types, F.expr("substr(kinds, column_pos + 1, 1)")))
-        .when(text.rlike(WHOLE_FORM), "long")
+    text = F.col("text")
+    stored_types = F.map_from_arrays(F.lit(list(_CELL_TYPES)), F.lit(list(_CELL_TYPES.values())))
+    stored_type = F.try_element_at(stored_types, F.expr("substr(kinds, column_pos + 1, 1)"))
+    return (
+        sheets.select("url", "cells", "kinds", F.posexplode_outer("header").alias("column_pos", "column_name"))
+        .where("column_name != ''")
+        .withColumn("text", _filled_cell(F.col("column_pos")))
+        .withColumn("cell_type", F.when(text.isNotNull(), F.coalesce(stored_type, _text_type(text))))
+        .groupBy("url", "column_pos", "column_name")
+        .agg(F.count("cell_type").alias("filled_count"), common_type("cell_type").alias("file_type"))
+    )
+
+
+def _text_type(text: Column) -> Column:
+    """The narrowest type that holds a text. Dates written as text stay text."""
+    return (
+        F.when(text.rlike(WHOLE_FORM), "long")
         .when(text.rlike(DECIMAL_FORM), "double")
         .when(text.rlike(FLAG_FORM), "boolean")
         .otherwise("string")
     )
-    typed = named.where("column_name != ''").withColumn("cell_type", F.when(_is_filled(text), cell_type))
-    return typed.groupBy("url", "column_pos", "column_name").agg(
-        F.count("cell_type").alias("filled_count"), common_type("cell_type").alias("file_type")
-    )
 
 
 def common_type(type_name: str) -> Column:

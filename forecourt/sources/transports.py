@@ -16,10 +16,12 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forecourt.sources.store import Store
 from forecourt.sources.tables import fetch_failure, succeeded
+from forecourt.workspace import stage
 
 Transport = Callable[[DataFrame], DataFrame]
 
@@ -128,14 +130,23 @@ class RecordedTransport:
         )
 
 
-def fetch_missing(requests: DataFrame, transport: Transport, store: Store, table: str = "responses") -> DataFrame:
+def fetch_missing(
+    requests: DataFrame, transport: Transport, store: Store, table: str = "responses", instalments: int = 1
+) -> DataFrame:
     """One stored response for each of the distinct ``requests``, fetching only those without a stored success.
 
-    Responses are written before anything reads them, because every action on a lazy plan would fetch again.
+    Responses are written before anything reads them, because every action on a lazy plan would fetch again. They
+    are committed in ``instalments``, and a stop loses only the one in progress.
     """
     schema = T.StructType([*requests.schema, *_ANSWER_FIELDS])
-    successes = store.read(table, schema).where(succeeded())
+    successes, earlier_parts = store.read(table, schema).where(succeeded()), set(store.parts(table))
     pending = requests.join(successes.select("url"), "url", "left_anti").select(*requests.columns)
-    with store.commit() as commit:
-        fetched = commit.append(table, transport(pending))
+    batches = [pending]
+    if instalments > 1:
+        pending = stage(pending, "requests")
+        batches = [pending.where(F.pmod(F.xxhash64("url"), instalments) == number) for number in range(instalments)]
+    for batch in batches:
+        with store.commit() as commit:
+            commit.append(table, transport(batch))
+    fetched = store.read(table, partitions=store.parts(table).keys() - earlier_parts)
     return fetched.unionByName(successes.join(requests.select("url"), "url", "left_semi"))

@@ -25,22 +25,16 @@ def start_file_ingest(files: DataFrame, folder: str, every: str | None = None) -
     return [append_to_table(rows, folder, "archive", every, partition_by=["outcome"])]
 
 
+def _read_archive(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_SCHEMA).parquet(f"{folder}/archive")
+
+
 def read_ingested_prices(spark: SparkSession, folder: str) -> DataFrame:
-    return (
-        spark.read.schema(_SCHEMA)
-        .parquet(f"{folder}/archive")
-        .where("outcome = 'loaded'")
-        .select("url", *PRICE_COLUMNS)
-    )
+    return _read_archive(spark, folder).where("outcome = 'loaded'").select("url", *PRICE_COLUMNS)
 
 
 def read_quarantined_files(spark: SparkSession, folder: str) -> DataFrame:
-    return (
-        spark.read.schema(_SCHEMA)
-        .parquet(f"{folder}/archive")
-        .where("outcome != 'loaded'")
-        .select("url", "outcome", "problem")
-    )
+    return _read_archive(spark, folder).where("outcome != 'loaded'").select("url", "outcome", "problem")
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -12,9 +12,12 @@ from forecourt.sources.geocodes import read_address_points
 from forecourt.sources.stations import POINT, read_register
 from forecourt.sources.tables import stream_table
 from forecourt.streaming.lateness import set_aside, watermarked
-from forecourt.streaming.sinks import BatchTable, KeyedTable, append_to_table, catch_up, for_each_batch
+from forecourt.streaming.sinks import BatchTable, KeyedTable, append_to_table, catch_up, for_each_batch, query_settings
 from forecourt.workspace import output_folder, stage
 
+# No output here waits for the watermark, so old state can expire along with the next data.
+_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 def _enriched_table(folder: str) -> BatchTable:
     schema = (
@@ -57,10 +60,9 @@ def start_deduplication(reports: DataFrame, folder: str, every: str | None = Non
     """Append the first usable, on-time copy of each posting and price to ``postings``. State is kept for a day."""
     postings = watermarked(usable(reports)).select(*POSTING, "price", "report_id", "event_time")
     first_copies = postings.dropDuplicates([*SERIES, "event_time", "price"]).drop("event_time")
-    return [
-        append_to_table(first_copies, folder, "postings", every),
-        set_aside(reports, rejection_reason(), folder, every),
-    ]
+    with query_settings(reports.sparkSession, _NO_EMPTY_BATCHES):
+        passing = append_to_table(first_copies, folder, "postings", every)
+    return [passing, set_aside(reports, rejection_reason(), folder, every)]
 
 
 def read_postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,10 +103,9 @@ def start_hourly_prices(reports: DataFrame, folder: str, every: str | None = Non
         .withColumnRenamed("window", "window_start")
     )
     table = _hourly_table(folder)
-    return [
-        for_each_batch(hourly, folder, "hourly", every, lambda batch, _: table.upsert(batch), mode="update"),
-        set_aside(reports, rejection_reason(), folder, every),
-    ]
+    with query_settings(reports.sparkSession, _NO_EMPTY_BATCHES):
+        updating = for_each_batch(hourly, folder, "hourly", every, lambda batch, _: table.upsert(batch), mode="update")
+    return [updating, set_aside(reports, rejection_reason(), folder, every)]
 
 
 def read_hourly_prices(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,10 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.times import as_wall_clock
 from forecourt.operators.frames import filter_present
-from forecourt.session import session_settings
 from forecourt.sources.tables import stream_table
 from forecourt.streaming.lateness import set_aside, watermarked
-from forecourt.streaming.sinks import BatchTable, catch_up, for_each_batch
+from forecourt.streaming.sinks import BatchTable, catch_up, for_each_batch, query_settings
 from forecourt.workspace import Location, output_folder
 
 GAP = "30 minutes"
@@ -37,7 +36,7 @@ def start_sessions(reports: DataFrame, folder: str, every: str | None = None) ->
     """Append each session to ``sessions`` once no report that is on time can extend it any more."""
     named = watermarked(filter_present(reports, "station_name"))
     windows = named.groupBy("station_name", F.session_window("event_time", GAP)).count()
-    with session_settings(reports.sparkSession, _MERGE_BEFORE_SHUFFLE):
+    with query_settings(reports.sparkSession, _MERGE_BEFORE_SHUFFLE):
         sessions = for_each_batch(_describe(windows), folder, "sessions", every, _closed_sessions(folder).write)
     return [sessions, set_aside(reports, F.when(F.col("station_name").isNull(), "no station_name"), folder, every)]
 

@@ -1,6 +1,8 @@
 """Where streams write."""
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from forecourt.operators.frames import empty_table
 from forecourt.operators.ranking import latest
+from forecourt.session import session_settings
 from forecourt.sources.store import Commit, Store
 from forecourt.workspace import Location, write_parquet
 
 MERGE_AT_PARTS = 16
 
+_STARTING = threading.Lock()
+
 
 def _writer(rows: DataFrame, folder: str, name: str, every: str | None) -> DataStreamWriter:
     writer = rows.writeStream.option("checkpointLocation", f"{folder}/_checkpoints/{name}")
@@ -38,6 +43,13 @@ def for_each_batch(
     return _writer(rows, folder, name, every).outputMode(mode).foreachBatch(handle).start()
 
 
+@contextmanager
+def query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give settings to the queries started in a block, which keep a copy, and leave the session as it was."""
+    with _STARTING, session_settings(spark, settings):
+        yield
+
+
 def catch_up(queries: Sequence[StreamingQuery]) -> None:
     """Wait for queries that stop by themselves. If one fails, none is left running."""
     try:

@@ -4,10 +4,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from forecourt.operators.skew import HOT_ROWS_SETTING
 from forecourt.session import build_session, session_settings
 from tests.awkward import awkward_tables
-from tests.support import write_data
+from tests.support import AS_IF_LARGE, write_data
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +45,5 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Make small tables take the paths meant for large ones: nothing is broadcast and modest keys count as hot."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_ROWS_SETTING: "40"}):
+    with session_settings(spark, AS_IF_LARGE):
         yield

@@ -78,7 +78,7 @@ def test_csv_cells_are_those_that_were_written(spark, rows, quoting):
 
 
 def test_csv_columns_are_bound_by_header(spark):
-    content = '﻿\nPrice,Brand,Price,Postcode\r\n1.5," A ",9,0200,beyond\n\n \t\n,,,\n"NA"\ncall,5" pipe,9,"a"b'
+    content = '\N{BOM}\nPrice,Brand,Price,Postcode\r\n1.5," A ",9,0200,beyond\n\n \t\n,,,\n"NA"\ncall,5" pipe,9,"a"b'
     typed = sheets.read_fields(sheets.data_rows(decode(spark, {"f.csv": content.encode()})), PRICE_FIELDS, ["row_no"])
     assert_same_rows(
         typed.select("row_no", "price", "brand", "postcode", "address"),
@@ -95,7 +95,7 @@ def test_a_huge_csv_cell_is_read_whole(spark):
     cell = 'x,"\n' * 200_000
     content = 'Notes\n"' + cell.replace('"', '""') + '"\nlast'
     decoded = sheets.data_rows(decode(spark, {"f.csv": content.encode()}))
-    assert_same_rows(sheets.read_all_columns(decoded, ["Notes"]), [(cell,), ("last",)])
+    assert_same_rows(sheets.read_fields(decoded, [sheets.Field("Notes", "notes")]), [(cell,), ("last",)])
 
 
 def test_workbook_cells(spark):
@@ -126,6 +126,13 @@ def test_workbook_cells(spark):
     )
 
 
+def test_cells_that_no_field_takes_are_kept_by_header(spark):
+    odd_postcode = workbook(text_row("Postcode", "Price") + "<row><c><v>2.5</v></c><c><v>3</v></c></row>")
+    decoded = decode(spark, {"a.csv": b"Price,Note,,Note,Price,Pumps\n1,a,b,c,2,NA", "b.xlsx": odd_postcode})
+    rows = sheets.read_fields(sheets.data_rows(decoded), PRICE_FIELDS, rest="others").orderBy("price").collect()
+    assert [row.others for row in rows] == [{"Note": "a", "Pumps": None}, {"Postcode": "2.5"}]
+
+
 def test_a_file_gives_all_its_rows_or_none(spark):
     many = text_row("Price") + "<row><c><v>1</v></c></row>" * 25_000
     files = {

@@ -101,8 +101,10 @@ def test_asset_path(spark):
 
 
 def test_tidy_and_fold(spark):
-    assert_maps(spark, text.tidy, {"  a\t\r\n b c ": "a b c", " \t": None, "": None, "a b": "a b"})
-    assert_maps(spark, text.fold, {"ÉNERVO  Bay": "énervo bay"})
+    wide_space = "a\N{EM SPACE}b"
+    cases = {"  a\t\r\n b ": "a b", "a\N{NO-BREAK SPACE}b": "a b", wide_space: wide_space, " \t": None, "": None}
+    assert_maps(spark, text.tidy, cases)
+    assert_maps(spark, text.fold, {"ÉNERVO  Bay": "énervo bay", None: None})
 
 
 def test_numbers_and_flags(spark):

@@ -1,39 +1,70 @@
 """What must hold for every job."""
 
 import inspect
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from forecourt import jobs
 from forecourt.equivalents import equivalent_sql
-from tests.support import assert_same_rows, run_sql
+from forecourt.session import session_settings
+from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, run_sql
 
 JOBS = [getattr(jobs, name) for name in jobs.__all__]
 STATED_IN_SQL = [job for job in JOBS if equivalent_sql(job)]
 FIXED_ROW_COUNTS = {"column_profile": 10, "validation_report": 10, "full_run_resume": 4}
 
 
-def assert_matches_sql(job, spark, folder):
-    columns, rows = run_sql(folder, equivalent_sql(job))
-    result = job(spark, folder)
-    assert result.columns == columns
-    assert rows
-    assert_same_rows(result, rows)
+def run_selected_jobs(request, spark, folder: str) -> dict[Callable, Future]:
+    """The columns and rows of each job whose test asks for the calling fixture. Small jobs are run side by side."""
+
+    def run(job: Callable) -> tuple[list[str], list[tuple]]:
+        result = job(spark, folder)
+        return result.columns, rows_of(result)
+
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {job: pool.submit(run, job) for job in (test.callspec.params["job"] for test in tests)}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, data_dir):
+    return run_selected_jobs(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    with session_settings(spark, AS_IF_LARGE):
+        return run_selected_jobs(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return run_selected_jobs(request, spark, empty_dir)
+
+
+def assert_matches_sql(job: Callable, outcome: Future, folder: str) -> None:
+    (columns, rows), (expected_columns, expected_rows) = outcome.result(), run_sql(folder, equivalent_sql(job))
+    assert columns == expected_columns
+    assert expected_rows
+    assert_same_rows(rows, expected_rows)
 
 
 @pytest.mark.parametrize("job", STATED_IN_SQL)
-def test_matches_its_sql(job, spark, data_dir):
-    assert_matches_sql(job, spark, data_dir)
+def test_matches_its_sql(job, sample_results, data_dir):
+    assert_matches_sql(job, sample_results[job], data_dir)
 
 
 @pytest.mark.parametrize("job", STATED_IN_SQL)
-def test_matches_its_sql_on_awkward_data_with_hot_keys_split(job, spark, awkward_dir, as_if_large):
-    assert_matches_sql(job, spark, awkward_dir)
+def test_matches_its_sql_on_awkward_data_with_hot_keys_split(job, awkward_results, awkward_dir):
+    assert_matches_sql(job, awkward_results[job], awkward_dir)
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_runs_on_empty_tables(job, spark, empty_dir):
-    assert len(job(spark, empty_dir).collect()) == FIXED_ROW_COUNTS.get(job.__name__, 0)
+def test_runs_on_empty_tables(job, empty_results):
+    _, rows = empty_results[job].result()
+    assert len(rows) == FIXED_ROW_COUNTS.get(job.__name__, 0)
 
 
 def test_every_job_is_documented_and_needs_only_a_session_and_a_folder():

@@ -13,7 +13,7 @@ from forecourt.operators.dimensions import new_members
 from forecourt.operators.enrich import enrich_left, fill_missing, update_by_key
 from forecourt.operators.following import FollowGraph
 from forecourt.operators.fuzzy import close_texts
-from forecourt.operators.graph import connected_components
+from forecourt.operators.graph import connected_components, nearest_origins
 from forecourt.operators.quantiles import exact_quantiles
 from forecourt.operators.ranking import top_k
 from forecourt.operators.skew import per_key, spread_join
@@ -193,6 +193,20 @@ def test_connected_components_of_a_long_chain_a_star_and_scraps(spark, as_if_lar
     assert found == plain.components(nodes, edges)
 
 
+def test_nearest_origins_crosses_a_long_chain_and_corrects_detours(spark, draw):
+    chain = [(n, n + 1) for n in range(500)]
+    edges = chain + [(b, a) for a, b in chain] + [(n, 0) for n in range(500)] + [(1000, 500), (7, 600), (999, 998)]
+    edges += [(600 + draw.randrange(20), 600 + draw.randrange(20)) for _ in range(60)]
+    best = frontier = {0: (0, 0), 1000: (0, 1000)}
+    while frontier:
+        offers = [(b, (frontier[a][0] + 1, frontier[a][1])) for a, b in edges if a in frontier and b not in best]
+        frontier = dict(sorted(offers, reverse=True))
+        best = best | frontier
+    origins = frame(spark, "node int", [(0,), (1000,)])
+    found = nearest_origins(origins, frame(spark, "node int, target int", edges), plain_hops=2)
+    assert_same_rows(found, [(node, *label) for node, label in best.items()])
+
+
 @pytest.fixture
 def places(draw) -> dict[int, tuple[float, float]]:
     """Open country, a dense city, one point that many share, and places across the date line and around a pole."""

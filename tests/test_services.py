@@ -4,7 +4,10 @@ import itertools
 import json
 import time
 
+import pytest
+
 from forecourt import jobs
+from forecourt.plans.enrich.export import ExportOptions
 from forecourt.plans.ingest.harvest import Harvest
 from forecourt.sources.services import live_services
 from forecourt.sources.store import Store
@@ -59,6 +62,21 @@ def test_a_restart_fetches_only_what_has_not_succeeded(spark, tmp_path):
     assert_same_rows(answers.select("url", "content"), [("a", b"first"), ("b", b"second"), ("c", b"second")])
 
 
+def test_a_stop_loses_only_the_instalment_in_progress(spark, tmp_path):
+    wanted, calls = requests(spark, map(str, range(30))), itertools.count()
+
+    def stop_at_third_call(batch):
+        if next(calls) == 2:
+            raise InterruptedError
+        return HttpTransport(1000, send=lambda *_: Reply(200, b"first"))(batch)
+
+    with pytest.raises(InterruptedError):
+        fetch_missing(wanted, stop_at_third_call, Store(spark, tmp_path), instalments=3)
+    second = HttpTransport(1000, send=lambda *_: Reply(200, b"second"))
+    answers = dict(rows_of(fetch_missing(wanted, second, Store(spark, tmp_path)).groupBy("content").count()))
+    assert answers[b"first"] > answers[b"second"] == 30 - answers[b"first"]
+
+
 def test_from_the_services_to_the_combined_dataset(spark, tmp_path):
     stations = {"stations": [{"name": "Known", "brand": "A/B", "location": {"latitude": -30, "longitude": 150}}]}
     web = {
@@ -102,7 +120,8 @@ def test_from_the_services_to_the_combined_dataset(spark, tmp_path):
     outcomes = harvest.run(requests(spark, ["https://portal.example/"]), requests(spark, [""]))
     assert_same_rows(outcomes.select("url", "succeeded"), [(url, True) for url in web if "auth" not in url])
 
-    combined = jobs.full_run(spark, f"{tmp_path}/data", f"{tmp_path}/out")
+    combined = jobs.full_run(spark, f"{tmp_path}/data", f"{tmp_path}/out", ExportOptions(combine=True, logo_files=True))
+    assert (tmp_path / "out" / "src" / "A%2FB.jpg").read_bytes() == b"image"
     assert_same_rows(
         combined.select("station_name", "price", "latitude", "longitude"),
         [("Known", 180, -30, 150), ("New", 190, -31, 151)],
