@@ -7,18 +7,15 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_UNTIDY_MARKS = ("  ", "\t", "\r", "\n", "\N{NO-BREAK SPACE}")
 _SPACE_RUN = r"[ \t\r\n\xA0]+"
 
 
-def tidy(text: Column) -> Column:
+def tidy(text: Column | str) -> Column:
     """Squeeze spaces, tabs, line breaks and no-break spaces to one space, trim, and make empty text null."""
-    # Most text is clean already, and looking for the marks is much cheaper than running the pattern.
-    squeezed = F.when(contains_any(text, _UNTIDY_MARKS), F.regexp_replace(text, _SPACE_RUN, " ")).otherwise(text)
-    return F.nullif(F.trim(squeezed), F.lit(""))
+    return F.nullif(F.trim(F.regexp_replace(text, _SPACE_RUN, " ")), F.lit(""))
 
 
-def fold(text: Column) -> Column:
+def fold(text: Column | str) -> Column:
     """The form in which two spellings that differ only in case or spacing are equal."""
     return F.lower(tidy(text))
 

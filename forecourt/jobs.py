@@ -68,9 +68,10 @@ from forecourt.plans.loads.monthly_summary import refresh_monthly_summary
 from forecourt.plans.loads.postings import merge_archive_prices
 from forecourt.plans.loads.stations import station_history, upsert_stations
 from forecourt.plans.loads.warehouse import load_price_warehouse
+from forecourt.plans.models.adblue import adblue_classifier
 from forecourt.plans.models.forecast import price_forecast
 from forecourt.plans.models.prices import price_anomaly_model, price_model
-from forecourt.plans.models.stations import adblue_classifier, station_segments
+from forecourt.plans.models.segments import station_segments
 from forecourt.plans.quality.audits import coordinate_audit, join_coverage, live_price_check, validation_report
 from forecourt.plans.quality.cleaning import clean_archive_table, clean_prices, fill_down_station_cells, impute_prices
 from forecourt.plans.quality.profiling import (

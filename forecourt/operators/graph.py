@@ -3,7 +3,7 @@
 import itertools
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.frames import union_all
@@ -46,7 +46,7 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("node"))
 
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(priority("a"), priority("b")).alias("best"))
@@ -68,9 +68,8 @@ def nearest_origins(origins: DataFrame, edges: DataFrame, plain_hops: int = PLAI
         if iteration >= plain_hops:
             offers.append(_arrivals(reached, *next(shortcuts)))
         best = union_all(offers).groupBy("node").agg(F.expr("min(struct(hops, origin, improved)) AS best"))
-        progress = Observation()
-        reached = checkpoint(best.select("node", "best.*").observe(progress, F.expr("count_if(improved) AS nodes")))
-        if not progress.get["nodes"]:
+        reached = checkpoint(best.select("node", "best.*"))
+        if reached.where("improved").isEmpty():
             return reached.drop("improved")
 
 
@@ -104,19 +103,16 @@ def page_rank(
         deliver: takes ``(node, share)``, what each node sends per unit of edge weight, and returns rows
             ``(node, amount)`` that sum to what each node receives. The edges themselves need never be listed.
     """
-    count, without_edges = nodes.selectExpr("count(*)", "count_if(out_weight = 0)").first()
-    count = max(count, 1)
+    count = max(nodes.count(), 1)
     scores = nodes.withColumn("score", F.lit(1 / count))
-    stranded = without_edges / count
     for _ in range(iterations):
         shares = scores.where("out_weight > 0").selectExpr("node", "score / out_weight AS share")
-        received = nodes.unionByName(deliver(shares), allowMissingColumns=True).groupBy("node")
-        score = F.expr("coalesce(sum(amount), 0)") * damping + (1 - damping + damping * stranded) / count
-        totals = Observation()
+        stranded = scores.selectExpr("sum(if(out_weight = 0, score, 0))").scalar()
+        score = damping * F.col("received") + (1 - damping + damping * stranded) / count
         scores = checkpoint(
-            received.agg(F.expr("max(out_weight) AS out_weight"), score.alias("score")).observe(
-                totals, F.expr("sum(if(out_weight = 0, score, 0)) AS stranded")
-            )
+            nodes.unionByName(deliver(shares), allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.expr("max(out_weight) AS out_weight"), F.expr("coalesce(sum(amount), 0) AS received"))
+            .select("node", "out_weight", score.alias("score"))
         )
-        stranded = totals.get["stranded"] or 0.0
     return scores.select("node", "score")

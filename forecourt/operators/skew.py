@@ -19,6 +19,8 @@ MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _REPEATS_PER_PIECE = 256
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class HotKeys(NamedTuple):
     """The hot keys of a table. The counts are estimates that shape tasks and never affect a result."""
@@ -61,17 +63,18 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return HotKeys([row.key_hash for row in found], sum(row.rows for row in found), found[0].rows)
 
 
-def per_key(rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def per_key(rows: DataFrame, keys: Sequence[str], compute: Step, compute_hot: Step | None = None) -> DataFrame:
     """Apply a chain of aggregates and windows, each grouped by ``keys`` or more finely, with a single shuffle.
 
     Left alone, Spark shuffles before every step of such a chain. Here ordinary keys are brought together once and
-    all steps then run in place. Only the rows of hot keys, which would not fit one task, go from step to step.
+    all steps then run in place. Only the rows of hot keys, which would not fit one task, go from step to step, or
+    through ``compute_hot`` if large groups call for another way to the same result.
     """
     hot = find_hot_keys(rows, keys)
     if hot is None:
         return compute(rows.repartition(*keys))
     is_hot = hot.match(keys)
-    return compute(rows.where(~is_hot).repartition(*keys)).union(compute(rows.where(is_hot)))
+    return compute(rows.where(~is_hot).repartition(*keys)).union((compute_hot or compute)(rows.where(is_hot)))
 
 
 def spread_join(

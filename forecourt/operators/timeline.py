@@ -5,6 +5,7 @@ about equal size. Each slice is windowed alone, and what it needs from the other
 with one row per slice. Without hot keys the plan is the plain window.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -15,7 +16,6 @@ from forecourt.operators.frames import filter_present
 from forecourt.operators.ranking import latest
 from forecourt.operators.skew import find_hot_keys, hot_row_limit, shuffle_width
 
-_SLICE = "_slice"
 _CARRIED = "_carried"
 
 
@@ -23,7 +23,8 @@ class Timeline:
     """The order of rows within each key.
 
     The key and order columns together must identify a row; :meth:`arrange` sees to that. Nothing is carried from
-    slice to slice of a null key.
+    slice to slice of a null key. A helper column may stay on the rows, so that several steps share one shuffle;
+    select the wanted columns after the last step.
 
     Args:
         profile: rows to search for hot keys. Any table with about the same keys and positions will do, so pass the
@@ -34,9 +35,10 @@ class Timeline:
         self.keys = list(keys)
         self.order = list(order)
         self._partition = self.keys
+        self._slice_name = f"_slice_{uuid.uuid4().hex[:8]}"
         self._is_hot = self._slice = None
         if hot := find_hot_keys(profile, keys):
-            self._partition = [*self.keys, _SLICE]
+            self._partition = [*self.keys, self._slice_name]
             self._is_hot = hot.match(keys)
             self._slice = _slice_numbers(profile.where(self._is_hot).select(*order), hot.total_rows)
 
@@ -51,8 +53,8 @@ class Timeline:
 
         if self._slice is not None:
             # A flood at a single position cannot be sliced, so hot keys are thinned out on the way.
-            hot = one_per_position(rows.where(self._is_hot), self.keys).withColumn(_SLICE, self._slice)
-            rows = hot.union(rows.where(~self._is_hot).withColumn(_SLICE, F.lit(0)))
+            hot = one_per_position(rows.where(self._is_hot), self.keys).withColumn(self._slice_name, self._slice)
+            rows = hot.union(rows.where(~self._is_hot).withColumn(self._slice_name, F.lit(0)))
         return one_per_position(rows.repartition(*self._partition), self._partition)
 
     def previous(self, rows: DataFrame, value: str, name: str) -> DataFrame:
@@ -86,16 +88,15 @@ class Timeline:
         return self._carry(local, rows, carried).withColumn(name, total).drop(_CARRIED)
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        # The helper column stays on the rows, so that several steps along one timeline share a single shuffle.
-        if self._slice is None or _SLICE in rows.columns:
+        if self._slice is None or self._slice_name in rows.columns:
             return rows
-        return rows.withColumn(_SLICE, F.when(self._is_hot, self._slice).otherwise(0))
+        return rows.withColumn(self._slice_name, F.when(self._is_hot, self._slice).otherwise(0))
 
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self._partition).orderBy(*self.order)
 
     def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(_SLICE)
+        return Window.partitionBy(*self.keys).orderBy(self._slice_name)
 
     def _carry(self, windowed: DataFrame, rows: DataFrame, carried: Column) -> DataFrame:
         slices = rows.where(self._is_hot).groupBy(*self._partition).agg(carried.alias(_CARRIED))

@@ -1,6 +1,7 @@
 """How prices move through time. All are taken over usable reports."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -108,11 +109,11 @@ def price_cycle_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     place = ["postcode", "fuel_code"]
     by_day = Window.partitionBy(*place).orderBy(F.unix_date("peak_date"))
 
-    def find_peaks(reports: DataFrame) -> DataFrame:
+    def find_peaks(reports: DataFrame, large: bool = False) -> DataFrame:
         # Through a decimal, a median that lies exactly between two hundredths goes up whatever its binary error.
         level = F.round(F.col("median").cast("decimal(18,9)"), 2).cast("double")
         return (
-            exact_quantiles(reports.distinct(), [*place, "peak_date"], "price", {"median": 0.5}, large_groups=False)
+            exact_quantiles(reports.distinct(), [*place, "peak_date"], "price", {"median": 0.5}, large_groups=large)
             .withColumn("peak_price", level)
             .withColumn("before", F.max("peak_price").over(by_day.rangeBetween(-PEAK_REACH_DAYS, -1)))
             .withColumn("after", F.max("peak_price").over(by_day.rangeBetween(1, PEAK_REACH_DAYS)))
@@ -123,4 +124,4 @@ def price_cycle_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     feed = filter_present(usable(read_feed(spark, data_dir)), "postcode")
     day = F.to_date("updated_at").alias("peak_date")
-    return per_key(feed.select("report_id", *place, day, "price"), place, find_peaks)
+    return per_key(feed.select("report_id", *place, day, "price"), place, find_peaks, partial(find_peaks, large=True))

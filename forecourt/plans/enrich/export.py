@@ -93,22 +93,24 @@ class Export:
         return self._price_datasets(combine=False)[0]
 
     def _price_datasets(self, combine: bool) -> list[DataFrame]:
+        """The price dataset and, if asked for, the combined one, from a single decoding of the files."""
         name = self.options.prices_name
-        prices = self._stored(name) if self._marker(name).exists() else self._prices()
+        prices = self._stored(name) if self._is_complete(name) else self._prices()
         writes = [lambda: self._dataset(name, lambda: prices)]
         if combine:
             writes.append(lambda: self._dataset(self.options.combined_name, lambda: self._combined(prices)))
         return concurrently(self.spark, *writes)
 
     def _dataset(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if self._marker(name).exists():
+        if self._is_complete(name):
             return self._stored(name)
         written = write_tsv(build(), f"{self.output_dir}/{name}")
-        self._marker(name).create_text("complete")
+        Location(self.spark, f"{self._markers}/{name}").make_folder()
         return written
 
-    def _marker(self, name: str) -> Location:
-        return Location(self.spark, f"{self._markers}/{name}")
+    def _is_complete(self, name: str) -> bool:
+        signs = [f"{self._markers}/{name}", f"{self.output_dir}/{name}/_SUCCESS"]
+        return all(Location(self.spark, sign).exists() for sign in signs)
 
     def _stored(self, name: str) -> DataFrame:
         return read_tsv(self.spark, f"{self.output_dir}/{name}")
@@ -144,12 +146,12 @@ class Export:
         absent = [name for name in (_NAME, _ADDRESS) if name not in prices.columns]
         prices = prices.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
         stations = stage(self._records.select("name", *_ADDED_COLUMNS), "stations").withColumnsRenamed(_ADDED_COLUMNS)
-        joined = enrich_left(
-            prices, stations, _NAME, "name", match_nulls=self.options.compatibility, suffixes=("_x", "")
-        )
+        match_nulls = self.options.compatibility
+        joined = enrich_left(prices, stations, _NAME, "name", match_nulls=match_nulls, suffixes=("_x", ""))
         return self._geocoded(joined, prices) if self.options.geocode else joined
 
     def _geocoded(self, joined: DataFrame, prices: DataFrame) -> DataFrame:
+        """Look up each address that lacks a latitude once, keep the answers in ``address_lookups``, and apply them."""
         wanted = missing_keys(joined, _ADDRESS, _LOCATION[0]).toDF("address")
         points = wanted.join(address_points(self._read("geocode_responses")), "address", "left")
         points = write_parquet(points, f"{self.output_dir}/address_lookups")
@@ -169,11 +171,12 @@ def export_sources(
 
 def _filled_cells(dataset: str, rows: DataFrame) -> DataFrame:
     filled = F.map_from_arrays(F.lit(rows.columns), F.array(*(F.count(column(name)) for name in rows.columns)))
-    counts = rows.agg(F.count("*").alias("row_count"), filled.alias("filled"))
-    columns = counts.select(
-        "row_count", F.explode("filled").alias("column_name", "filled_count")
-    ).where("filled_count > 0")
-    return columns.select(F.lit(dataset).alias("dataset"), "column_name", "row_count", "filled_count")
+    return (
+        rows.agg(F.count("*").alias("row_count"), filled.alias("filled"))
+        .select("row_count", F.explode("filled").alias("column_name", "filled_count"))
+        .where("filled_count > 0")
+        .select(F.lit(dataset).alias("dataset"), "column_name", "row_count", "filled_count")
+    )
 
 
 def full_run(

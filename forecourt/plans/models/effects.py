@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.times import week_start
 from forecourt.operators.frames import filter_present
-from forecourt.operators.skew import spread_join
+from forecourt.operators.skew import per_key, spread_join
+from forecourt.sources.feed import each_once
 from forecourt.sources.store import Store
 from forecourt.workspace import stage
 
@@ -37,10 +38,18 @@ class PriceEffects:
 
     @staticmethod
     def fit(reports: DataFrame, folder: str) -> None:
-        """Fit each effect to what the broader ones leave unexplained, and save the model in ``folder``."""
+        """Fit each effect to what the broader ones leave unexplained, and save the model in ``folder``.
+
+        ``reports`` are usable ones. A redelivered report counts once.
+        """
         features = sorted({name for names in EFFECTS.values() for name in names})
-        cells = reports.withColumn("week", week_start("updated_at")).groupBy(*features)
-        cells = residuals = stage(cells.agg(F.count("*").alias("reports"), F.avg("price").alias("residual")), "cells")
+
+        def average(part: DataFrame) -> DataFrame:
+            alike = each_once(part, *features, "price").groupBy(*features)
+            return alike.agg(F.count("*").alias("reports"), F.avg("price").alias("residual"))
+
+        weekly = reports.withColumn("week", week_start("updated_at"))
+        cells = residuals = stage(per_key(weekly, features, average), "cells")
         with Store(reports.sparkSession, folder).commit() as model:
             for name, keys in EFFECTS.items():
                 shrinkage = 0 if name == "fuel" else SHRINKAGE
@@ -64,8 +73,7 @@ class PriceEffects:
         scored = reports.withColumn("week", week)
         key_source = scored if key_source is None else key_source.withColumn("week", week)
         for name, keys in EFFECTS.items():
-            scored = spread_join(
-                scored, self.tables[name], keys, "inner" if name == "fuel" else "left", key_source=key_source
-            )
+            how = "inner" if name == "fuel" else "left"
+            scored = spread_join(scored, self.tables[name], keys, how, key_source=key_source)
         total = " + ".join(f"coalesce({name}_effect, 0)" for name in EFFECTS)
         return scored.selectExpr(*reports.columns, "fuel_effect AS baseline_price", f"{total} AS predicted_price")

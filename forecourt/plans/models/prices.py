@@ -1,6 +1,7 @@
 """Estimating what a price should be, and how suspicious the reported one is."""
 
 import logging
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ SLIP_SCORE = 12.0
 _SURPRISE_CAP_CENTS, _PRIOR_CENTS, _PRIOR_REPORTS = 10.0, 2.0, 10
 # Scores are not measured against less than this, however steady a station is.
 _LEAST_USUAL_CENTS = 1.5
+# A price is in the wrong unit if moving its decimal point brings it within this factor of the estimate.
+_UNIT_TOLERANCE = 1.175
 
 _FEATURES = [*POSTING, "brand", "postcode"]
 
@@ -44,19 +47,19 @@ def price_model(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     for scoring, and its mean absolute error is written to ``evaluation`` next to that of the fuel's mean price.
     """
     folder = output_folder(spark, output_dir, "price-model")
-    reports = usable(read_feed(spark, data_dir))
+    feed = usable(read_feed(spark, data_dir))
+    reports = each_once(feed, *_FEATURES, "price")
     held_out = F.dayofmonth(F.to_date("updated_at")).isin(*HELD_OUT_DAYS)
-    PriceEffects.fit(each_once(reports.where(~held_out), *_FEATURES, "price"), f"{folder}/model")
-    scored = PriceEffects.load(spark, f"{folder}/model").predict(
-        each_once(reports.where(held_out), *_FEATURES, "price"), reports
-    )
+    PriceEffects.fit(feed.where(~held_out), f"{folder}/model")
+
+    scored = PriceEffects.load(spark, f"{folder}/model").predict(reports.where(held_out), key_source=feed)
     scored = scored.select("report_id", "fuel_code", "price", "baseline_price", "predicted_price")
-    scored = write_parquet(scored, f"{folder}/predictions")
-    errors = scored.selectExpr(
+    predictions = write_parquet(scored, f"{folder}/predictions")
+    errors = predictions.selectExpr(
         "avg(abs(predicted_price - price)) AS model_mae", "avg(abs(baseline_price - price)) AS baseline_mae"
     )
     log.info("Held-out error: %s", write_parquet(errors, f"{folder}/evaluation").first().asDict())
-    return scored
+    return predictions
 
 
 def price_anomaly_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,38 +72,41 @@ def price_anomaly_model(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     folder = output_folder(spark, output_dir, "anomaly-model")
     feed = read_feed(spark, data_dir).where(is_identified() & is_finite(F.col("price")))
-    reports = usable(feed)
-    PriceEffects.fit(each_once(reports, *_FEATURES, "price"), f"{folder}/model")
+    PriceEffects.fit(usable(feed), f"{folder}/model")
+    judged = stage(_surprises(feed, PriceEffects.load(spark, f"{folder}/model")), "surprises")
 
-    timeline = Timeline(reports, SERIES, REPORT_ORDER)
-    in_series = timeline.following(
-        with_previous_price(reports, "brand", "postcode", timeline=timeline), "price", "next_price"
+    capped = F.least("surprise", F.lit(_SURPRISE_CAP_CENTS))
+    usual = (F.sum(capped) + _PRIOR_CENTS * _PRIOR_REPORTS) / (F.count("*") + _PRIOR_REPORTS)
+    habits = judged.groupBy("station_name").agg(F.greatest(usual, F.lit(_LEAST_USUAL_CENTS)).alias("usual_surprise"))
+    return (
+        spread_join(judged, write_parquet(habits, f"{folder}/station_habits"), "station_name")
+        .withColumn("score", F.col("surprise") / F.col("usual_surprise"))
+        .select("report_id", *POSTING, "price", "expected_price", "score", _verdict().alias("verdict"))
     )
+
+
+def _surprises(feed: DataFrame, model: PriceEffects) -> DataFrame:
+    """Each report once, with its ``expected_price``, its ``surprise`` and its ``rise`` over the prices before."""
+    timeline = Timeline(usable(feed), SERIES, REPORT_ORDER)
+    in_series = with_previous_price(usable(feed), "brand", "postcode", timeline=timeline)
+    in_series = timeline.following(in_series, "price", "next_price")
     in_series = timeline.previous(in_series, "previous_price", "price_before_that")
     impossible = each_once(feed.where(~has_plausible_price()), *_FEATURES, "price")
-    judged = PriceEffects.load(spark, f"{folder}/model").predict(
-        in_series.unionByName(impossible, allowMissingColumns=True), feed
-    )
-    surprise = F.least(
-        *(F.abs(F.col("price") - F.col(name)) for name in ("predicted_price", "previous_price", "next_price"))
-    )
+
+    price = F.col("price")
+    surprise = F.least(*(F.abs(price - F.col(name)) for name in ("predicted_price", "previous_price", "next_price")))
     # Measuring from the higher of two earlier prices keeps the correction of a low slip from passing for a hike.
-    rise = F.col("price") - F.greatest("previous_price", "price_before_that")
-    judged = stage(
-        judged.select("report_id", *POSTING, "price", "predicted_price", surprise.alias("surprise"), rise.alias("rise"))
+    rise = price - F.greatest("previous_price", "price_before_that")
+    return (
+        model.predict(in_series.unionByName(impossible, allowMissingColumns=True), key_source=feed)
+        .withColumns({"surprise": surprise, "rise": rise})
+        .selectExpr("report_id", *POSTING, "price", "predicted_price AS expected_price", "surprise", "rise")
     )
 
-    capped = F.least("surprise", F.lit(_SURPRISE_CAP_CENTS))
-    usual = (F.sum(capped) + _PRIOR_CENTS * _PRIOR_REPORTS) / (F.count("*") + _PRIOR_REPORTS)
-    habits = judged.groupBy("station_name").agg(F.greatest(usual, F.lit(_LEAST_USUAL_CENTS)).alias("usual_surprise"))
-    scored = spread_join(judged, write_parquet(habits, f"{folder}/station_habits"), "station_name")
-    scored = scored.withColumn("score", F.col("surprise") / F.col("usual_surprise")).withColumn("verdict", _verdict())
-    return scored.selectExpr("report_id", *POSTING, "price", "predicted_price AS expected_price", "score", "verdict")
-
 
 def _verdict() -> Column:
-    magnitude = F.log10(F.try_divide("price", "predicted_price"))
-    shifted = (F.rint(magnitude) != 0) & (F.abs(magnitude - F.rint(magnitude)) < 0.07)
+    magnitude = F.log10(F.try_divide("price", "expected_price"))
+    shifted = (F.rint(magnitude) != 0) & (F.abs(magnitude - F.rint(magnitude)) < math.log10(_UNIT_TOLERANCE))
     return (
         F.when(shifted, "wrong_unit")
         .when(~has_plausible_price(), "placeholder")

@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.workspace import Location
+
 URL_SETTING = "spark.forecourt.jdbc.url"
 
 
@@ -21,11 +23,12 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> "Database":
         """A Derby database inside this process, which only a local session's tasks can reach."""
-        if not spark.sparkContext.master.startswith("local"):
+        scheme, _, path = Location(spark, folder).qualified.partition(":")
+        if scheme != "file" or not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"Set {URL_SETTING} to a database that the executors can reach")
-        folder = folder.removeprefix("file:")
+        # Derby would otherwise leave a log file in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(spark, f"jdbc:derby:{folder};create=true")
+        return cls(spark, f"jdbc:derby:{path};create=true")
 
     def has_table(self, name: str) -> bool:
         with self._connection() as connection:

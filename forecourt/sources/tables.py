@@ -5,6 +5,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.workspace import Location
+
 BATCH_FILES_SETTING = "spark.forecourt.filesPerBatch"
 DEFAULT_BATCH_FILES = 10_000
 
@@ -42,6 +44,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, order_matters: b
     files were written in the order in which their rows arrived. Where it is unset and the ``order_matters``, a
     batch takes all files that are new, so that no row is seen before an earlier one.
     """
+    if not Location(spark, table_path(data_dir, name)).exists():
+        raise FileNotFoundError(table_path(data_dir, name))
     reader = spark.readStream.schema(SCHEMAS[name])
     files_per_batch = spark.conf.get(BATCH_FILES_SETTING, None) or (None if order_matters else DEFAULT_BATCH_FILES)
     if files_per_batch:

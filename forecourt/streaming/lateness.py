@@ -16,16 +16,16 @@ def is_on_time() -> Column:
     return F.col("updated_at").isNotNull() & delay.between(hours(0), hours(ALLOWED_HOURS))
 
 
-def watermarked(reports: DataFrame) -> DataFrame:
-    """The reports that are on time, with a watermark on ``event_time``, their ``updated_at``.
+def with_watermark(on_time_reports: DataFrame) -> DataFrame:
+    """Add ``event_time``, the reports' ``updated_at``, and put a watermark on it.
 
     Being on time is decided from the row alone, before the watermark. A report dated in the future cannot push the
     watermark ahead, and while the feed comes in the order of ``received_at``, the watermark drops nothing. Results
     therefore do not depend on where batches end.
     """
-    on_time = reports.where(is_on_time()).withColumn("event_time", as_instant(F.col("updated_at")))
+    timed = on_time_reports.withColumn("event_time", as_instant(F.col("updated_at")))
     # Spark drops a row that is exactly at the watermark, so the watermark stays a second further back.
-    return on_time.withWatermark("event_time", f"{ALLOWED_HOURS * 3600 + 1} seconds")
+    return timed.withWatermark("event_time", f"{ALLOWED_HOURS * 3600 + 1} seconds")
 
 
 def set_aside(reports: DataFrame, reason: Column, folder: str, every: str | None) -> StreamingQuery:

@@ -11,7 +11,8 @@ from forecourt.sources.feed import POSTING, REPORT_ORDER, SERIES, rejection_reas
 from forecourt.sources.geocodes import read_address_points
 from forecourt.sources.stations import POINT, read_register
 from forecourt.sources.tables import stream_table
-from forecourt.streaming.lateness import set_aside, watermarked
+from forecourt.streaming.copies import first_copies
+from forecourt.streaming.lateness import set_aside
 from forecourt.streaming.sinks import BatchTable, KeyedTable, append_to_table, catch_up, for_each_batch, query_settings
 from forecourt.workspace import output_folder, stage
 
@@ -57,11 +58,10 @@ def stream_enrich_prices(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def start_deduplication(reports: DataFrame, folder: str, every: str | None = None) -> list[StreamingQuery]:
-    """Append the first usable, on-time copy of each posting and price to ``postings``. State is kept for a day."""
-    postings = watermarked(usable(reports)).select(*POSTING, "price", "report_id", "event_time")
-    first_copies = postings.dropDuplicates([*SERIES, "event_time", "price"]).drop("event_time")
+    """Append the first usable, on-time copy of each posting and price to ``postings``."""
+    postings = first_copies(usable(reports), [*SERIES, "price"], ["report_id"]).select(*POSTING, "price", "report_id")
     with query_settings(reports.sparkSession, _NO_EMPTY_BATCHES):
-        passing = append_to_table(first_copies, folder, "postings", every)
+        passing = append_to_table(postings, folder, "postings", every)
     return [passing, set_aside(reports, rejection_reason(), folder, every)]
 
 
@@ -89,9 +89,7 @@ def _hourly_table(folder: str) -> KeyedTable:
 def start_hourly_prices(reports: DataFrame, folder: str, every: str | None = None) -> list[StreamingQuery]:
     """Keep ``hourly`` up to date. An hour is published at once and corrected for as long as its reports may be late."""
     hourly = (
-        watermarked(usable(reports))
-        .select("report_id", "event_time", "fuel_code", "price")
-        .dropDuplicates(["report_id", "event_time"])
+        first_copies(usable(reports), ["report_id"], ["fuel_code", "price"])
         .groupBy("fuel_code", F.window("event_time", "1 hour"))
         .agg(
             F.count("*").alias("report_count"),

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.functions.times import as_wall_clock
 from forecourt.operators.frames import filter_present
 from forecourt.sources.tables import stream_table
-from forecourt.streaming.lateness import set_aside, watermarked
+from forecourt.streaming.lateness import is_on_time, set_aside, with_watermark
 from forecourt.streaming.sinks import BatchTable, catch_up, for_each_batch, query_settings
 from forecourt.workspace import Location, output_folder
 
@@ -34,7 +34,7 @@ def _describe(windows: DataFrame) -> DataFrame:
 
 def start_sessions(reports: DataFrame, folder: str, every: str | None = None) -> list[StreamingQuery]:
     """Append each session to ``sessions`` once no report that is on time can extend it any more."""
-    named = watermarked(filter_present(reports, "station_name"))
+    named = with_watermark(filter_present(reports, "station_name").where(is_on_time()))
     windows = named.groupBy("station_name", F.session_window("event_time", GAP)).count()
     with query_settings(reports.sparkSession, _MERGE_BEFORE_SHUFFLE):
         sessions = for_each_batch(_describe(windows), folder, "sessions", every, _closed_sessions(folder).write)

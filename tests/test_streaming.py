@@ -172,3 +172,8 @@ def test_a_keyed_table_merges_its_parts(spark, tmp_path, monkeypatch):
 
 def test_a_data_folder_may_have_pattern_characters_in_its_name(spark, tmp_path):
     assert jobs.stream_current_prices(spark, write_data(tmp_path / "a b[1]", price_reports=[report(1)])).count() == 1
+
+
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        jobs.stream_current_prices(spark, tmp_path)
