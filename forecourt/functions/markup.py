@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The inside of a tag. A quote opens a value only after "=", and a ">" within a value does not end the tag.
-_TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+_TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
 _MARKUP = "(?is)" + "|".join(
     [
         r"<!--.*?(?:-->|\z)",

@@ -14,6 +14,7 @@ from forecourt.plans.analytics.summaries import (
     brand_price_index,
     cheapest_stations,
     daily_fuel_prices,
+    fuel_premiums,
     monthly_price_cube,
 )
 from forecourt.plans.enrich.coordinates import (
@@ -74,6 +75,7 @@ from forecourt.plans.models.prices import price_anomaly_model, price_model
 from forecourt.plans.models.segments import station_segments
 from forecourt.plans.quality.audits import coordinate_audit, join_coverage, live_price_check, validation_report
 from forecourt.plans.quality.cleaning import clean_archive_table, clean_prices, fill_down_station_cells, impute_prices
+from forecourt.plans.quality.monitoring import feed_delays, fetch_health
 from forecourt.plans.quality.profiling import (
     column_profile,
     price_outliers,
@@ -116,11 +118,14 @@ __all__ = [
     "export_sources",
     "export_to_database",
     "extract_links",
+    "feed_delays",
+    "fetch_health",
     "fetch_live_services",
     "fetch_urls",
     "fill_down_station_cells",
     "filter_links",
     "flat_stations",
+    "fuel_premiums",
     "full_run",
     "full_run_as_written",
     "full_run_resume",

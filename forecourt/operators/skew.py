@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.frames import column
 
 HOT_ROWS_SETTING = "spark.forecourt.hotKeyRows"
+HOT_SHARE_SETTING = "spark.forecourt.hotKeyShare"
 DEFAULT_HOT_ROWS = 20_000
 
 # Only the largest keys are split. Any key beyond them holds less than 1/10,000 of the table.
@@ -36,7 +37,7 @@ class HotKeys(NamedTuple):
 
 
 def hot_row_limit(spark: SparkSession) -> int:
-    """The number of rows above which a key is split among tasks."""
+    """The number of rows up to which a key is never split among tasks."""
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
@@ -45,22 +46,28 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """Estimate key frequencies in one pass over the key columns. None if no key is hot."""
-    limit = hot_row_limit(rows.sparkSession)
+    """Estimate key frequencies in one pass over the key columns. None if no key is hot.
+
+    A key is hot if it would fill a shuffle partition by itself and is large enough to be worth splitting.
+    """
+    spark = rows.sparkSession
+    limit = hot_row_limit(spark)
+    share = float(spark.conf.get(HOT_SHARE_SETTING, None) or 1 / max(shuffle_width(spark), 8))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    found = (
+    counts = dict(
         rows.select(*map(column, keys))
         .sample(fraction=fraction, seed=0)
-        .groupBy(F.xxhash64(*map(column, keys)).alias("key_hash"))
+        .select(F.xxhash64("*").alias("key_hash"))
+        .rollup("key_hash")
         .agg((F.count("*") / fraction).cast("long").alias("rows"))
         .where(F.col("rows") > limit)
         .orderBy(F.desc("rows"))
-        .limit(MAX_HOT_KEYS)
+        .limit(MAX_HOT_KEYS + 1)
         .collect()
     )
-    if not found:
-        return None
-    return HotKeys([row.key_hash for row in found], sum(row.rows for row in found), found[0].rows)
+    all_rows = counts.pop(None, 0)
+    hot = {key_hash: count for key_hash, count in counts.items() if count > share * all_rows}
+    return HotKeys(list(hot), sum(hot.values()), max(hot.values())) if hot else None
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], compute: Step, compute_hot: Step | None = None) -> DataFrame:

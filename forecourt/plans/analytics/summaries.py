@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.times import month_start, week_start
+from forecourt.functions.times import hours, month_start, week_start
 from forecourt.operators.frames import filter_present
 from forecourt.operators.quantiles import exact_quantiles
 from forecourt.operators.ranking import latest, top_k
 from forecourt.operators.skew import per_key
-from forecourt.sources.feed import REPORT_ORDER, read_feed, usable
+from forecourt.operators.timeline import as_of_join
+from forecourt.sources.feed import POSTING, REPORT_ORDER, SERIES, read_feed, usable
 
 TREND_DAYS = 7
+BASE_PRICE_HOURS = 168
 
 
 def daily_fuel_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +102,29 @@ def cheapest_stations(spark: SparkSession, data_dir: str, count: int = 3) -> Dat
     feed = filter_present(usable(read_feed(spark, data_dir)), "postcode")
     reports = feed.withColumn("month_start", month_start("updated_at"))
     return per_key(reports.select(*group, "station_name", *REPORT_ORDER, "price"), group, rank_stations)
+
+
+def fuel_premiums(spark: SparkSession, data_dir: str, base_fuel: str = "U91") -> DataFrame:
+    """Measure how many cents each brand charges for a fuel over regular petrol at the same station.
+
+    A report is compared with the base price then in force, if that is at most a week old, which takes the place
+    and the price cycle out of the figure. Stations weigh the same, however often they report.
+    """
+    feed = usable(read_feed(spark, data_dir))
+    is_base = F.col("fuel_code") == base_fuel
+    compared = as_of_join(
+        filter_present(feed, "brand").where(~is_base).select("report_id", *POSTING, "brand", "price"),
+        feed.where(is_base).select("station_name", *REPORT_ORDER, "price"),
+        ["station_name"],
+        time="updated_at",
+        row_id=["report_id"],
+        version_time="updated_at",
+        version_order=["report_id"],
+    )
+    return (
+        compared.where(F.col("updated_at") - F.col("version.updated_at") <= hours(BASE_PRICE_HOURS))
+        .groupBy("brand", *SERIES)
+        .agg(F.avg(F.col("price") - F.col("version.price")).alias("premium"))
+        .groupBy("brand", "fuel_code")
+        .agg(F.count("*").alias("station_count"), F.avg("premium").alias("premium_cents"))
+    )

@@ -80,8 +80,10 @@ def consolidate_export(
     The export has every column under its published header and replaces an earlier one. Its first rows are logged.
     """
     folder = output_folder(spark, output_dir, "consolidated")
-    export = write_tsv(linked_files(spark, data_dir, tokens).table(), f"{folder}/final.csv")
-    log.info("final.csv begins with:\n%s", "\n".join(str(row.asDict()) for row in export.take(5)))
+    linked = linked_files(spark, data_dir, tokens)
+    first_rows = preview(sheets.data_rows(linked.cells), ["first_link", "row_no"]).select(*PRICE_COLUMNS)
+    export, shown = concurrently(spark, lambda: write_tsv(linked.table(), f"{folder}/final.csv"), first_rows.collect)
+    log.info("The first rows of the linked files:\n%s", "\n".join(map(str, shown)))
     return export.select(*exported_price_columns(export))
 
 

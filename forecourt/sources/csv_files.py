@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 _CELL = r'(?:"(?:[^"]++|"")*+"?+)?+[^,\r\n]*+'
 _RECORD = rf"(?![ \t]*+(?:[\r\n]|\z)){_CELL}(?:,{_CELL})*+"
 _ENDS_INSIDE_QUOTES = rf'\A(?:{_CELL},)*+"(?:[^"]++|"")*+\z'
-_QUOTING = r'\A"|"("?)'
+_QUOTED_PART = r'\A"((?:[^"]++|"")*+)"'
 
 
 def decode_csv(files: DataFrame) -> DataFrame:
@@ -42,6 +42,10 @@ def decode_csv(files: DataFrame) -> DataFrame:
 
 def _cells(record: Column) -> Column:
     written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    return F.transform(
-        written, lambda cell: F.when(cell.startswith('"'), F.regexp_replace(cell, _QUOTING, "$1")).otherwise(cell)
-    )
+    return F.transform(written, lambda cell: F.when(cell.startswith('"'), _unquoted(cell)).otherwise(cell))
+
+
+def _unquoted(cell: Column) -> Column:
+    """The text between the quotes with doubled quotes halved, followed by anything after them as it stands."""
+    inside = F.replace(F.regexp_extract(cell, _QUOTED_PART, 1), F.lit('""'), F.lit('"'))
+    return F.concat(inside, F.regexp_replace(cell, _QUOTED_PART, ""))

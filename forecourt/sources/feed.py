@@ -8,6 +8,9 @@ from forecourt.sources.tables import read_table
 # Cents per litre. A price outside is a placeholder, a slip or in dollars.
 MIN_PRICE, MAX_PRICE = 50, 400
 
+# A report is on time if it arrives no more than this long after its price took effect.
+ON_TIME_HOURS = 24
+
 # The reports of one station for one fuel form a series. Within it, a later report supersedes an earlier one.
 SERIES = ["station_name", "fuel_code"]
 REPORT_ORDER = ["updated_at", "report_id"]

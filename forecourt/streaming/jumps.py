@@ -17,10 +17,10 @@ from forecourt.operators.ranking import latest
 from forecourt.operators.skew import spread_join
 from forecourt.plans.analytics.series import with_previous_price
 from forecourt.session import concurrently
-from forecourt.sources.feed import POSTING, REPORT_ORDER, SERIES, rejection_reason, usable
+from forecourt.sources.feed import ON_TIME_HOURS, POSTING, REPORT_ORDER, SERIES, rejection_reason, usable
 from forecourt.sources.store import Store
 from forecourt.sources.tables import stream_table
-from forecourt.streaming.lateness import ALLOWED_HOURS, is_on_time, set_aside
+from forecourt.streaming.lateness import is_on_time, set_aside
 from forecourt.streaming.sinks import BatchTable, add_latest, catch_up, for_each_batch
 from forecourt.workspace import output_folder
 
@@ -48,7 +48,7 @@ def _apply_batch(folder: str, batch: DataFrame, batch_id: int) -> None:
     newest = unsettled.agg(F.max("updated_at")).first()[0]
     if newest is None:
         return
-    settled_before = str(newest - timedelta(hours=ALLOWED_HOURS))
+    settled_before = str(newest - timedelta(hours=ON_TIME_HOURS))
     is_settled = F.col("updated_at") < wall_clock(settled_before)
 
     earlier = spread_join(

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.times import as_instant, hours
+from forecourt.sources.feed import ON_TIME_HOURS
 from forecourt.streaming.sinks import append_to_table
 
-ALLOWED_HOURS = 24
-
 
 def is_on_time() -> Column:
     """Whether a report arrived no earlier than its price took effect and at most a day later. Never null."""
     delay = F.col("received_at") - F.col("updated_at")
-    return F.col("updated_at").isNotNull() & delay.between(hours(0), hours(ALLOWED_HOURS))
+    return F.col("updated_at").isNotNull() & delay.between(hours(0), hours(ON_TIME_HOURS))
 
 
 def with_watermark(on_time_reports: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ def with_watermark(on_time_reports: DataFrame) -> DataFrame:
     """
     timed = on_time_reports.withColumn("event_time", as_instant(F.col("updated_at")))
     # Spark drops a row that is exactly at the watermark, so the watermark stays a second further back.
-    return timed.withWatermark("event_time", f"{ALLOWED_HOURS * 3600 + 1} seconds")
+    return timed.withWatermark("event_time", f"{ON_TIME_HOURS * 3600 + 1} seconds")
 
 
 def set_aside(reports: DataFrame, reason: Column, folder: str, every: str | None) -> StreamingQuery:

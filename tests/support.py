@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from forecourt.operators.skew import HOT_ROWS_SETTING
+from forecourt.operators.skew import HOT_ROWS_SETTING, HOT_SHARE_SETTING
 from forecourt.sources.tables import SCHEMAS
 
 START = datetime(2024, 3, 1)
 
 # These make small tables take the paths meant for large ones: nothing is broadcast and modest keys count as hot.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_ROWS_SETTING: "40"}
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_ROWS_SETTING: "40", HOT_SHARE_SETTING: "0"}
 
 
 def at(**offset: float) -> datetime:

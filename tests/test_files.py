@@ -78,7 +78,7 @@ def test_csv_cells_are_those_that_were_written(spark, rows, quoting):
 
 
 def test_csv_columns_are_bound_by_header(spark):
-    content = '\N{BOM}\nPrice,Brand,Price,Postcode\r\n1.5," A ",9,0200,beyond\n\n \t\n,,,\n"NA"\ncall,5" pipe,9,"a"b'
+    content = '\N{BOM}\nPrice,Brand,Price,Postcode\r\n1.5," A ",9,0200,beyond\n\n \t\n,,,\n"NA"\ncall,5" pipe,9,"a"b"'
     typed = sheets.read_fields(sheets.data_rows(decode(spark, {"f.csv": content.encode()})), PRICE_FIELDS, ["row_no"])
     assert_same_rows(
         typed.select("row_no", "price", "brand", "postcode", "address"),
@@ -86,7 +86,7 @@ def test_csv_columns_are_bound_by_header(spark):
             (1, 1.5, " A ", "0200", None),
             (2, None, None, None, None),
             (3, None, None, None, None),
-            (4, None, '5" pipe', "ab", None),
+            (4, None, '5" pipe', 'ab"', None),
         ],
     )
 

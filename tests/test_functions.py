@@ -41,6 +41,7 @@ def test_anchor_hrefs(spark):
             "<p class=it's><a href=x/y/><a/href=z><a href=\"it's\"x=1>": ["x/y/", "z", "it's"],
             '<a href="first" href="last"><a href="line\nbreak">': ["last", "line\nbreak"],
             '<a href="$1\\2"><a href="cut': ["$1\\2"],
+            "<p x=a='b><a href='c'>": ["c"],
             "": [],
             None: None,
         },

@@ -16,7 +16,7 @@ from forecourt.operators.fuzzy import close_texts
 from forecourt.operators.graph import connected_components, nearest_origins
 from forecourt.operators.quantiles import exact_quantiles
 from forecourt.operators.ranking import top_k
-from forecourt.operators.skew import per_key, spread_join
+from forecourt.operators.skew import find_hot_keys, per_key, spread_join
 from forecourt.operators.timeline import Timeline, as_of_join
 from forecourt.session import session_settings
 from tests import plain
@@ -86,6 +86,19 @@ def test_update_overwrites_and_fill_only_completes(spark):
     assert_same_rows(fill_missing(filled, answers, "key", ["y", "x"]), rows_of(filled))
 
 
+def test_a_key_is_hot_if_it_is_both_large_and_more_than_a_partition(spark):
+    def third_and_tenth(count: int):
+        return spark.range(count).selectExpr(
+            "CASE WHEN id % 30 < 10 THEN -1 WHEN id % 30 < 13 THEN -2 ELSE id END AS k"
+        )
+
+    assert find_hot_keys(third_and_tenth(3_000), ["k"]) is None
+    rows = third_and_tenth(3_000_000)
+    hot = find_hot_keys(rows, ["k"])
+    assert_same_rows(rows.where(hot.match(["k"])).distinct(), [(-1,)])
+    assert hot.largest_rows == pytest.approx(1_000_000, rel=0.1)
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_large, draw, how):
     facts = frame(
