@@ -81,7 +81,7 @@ def per_key(rows: DataFrame, keys: Sequence[str], compute: Step, compute_hot: St
     if hot is None:
         return compute(rows.repartition(*keys))
     is_hot = hot.match(keys)
-    return compute(rows.where(~is_hot).repartition(*keys)).union((compute_hot or compute)(rows.where(is_hot)))
+    return compute(rows.where(~is_hot).repartition(*keys)).unionByName((compute_hot or compute)(rows.where(is_hot)))
 
 
 def spread_join(

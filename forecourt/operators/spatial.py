@@ -120,33 +120,28 @@ class _Grid:
         Args:
             targets: located points with a struct ``best`` that holds their coordinates. A cell is represented by
                 its least.
-            decide: takes the meetings of a point with a cell in reach, with the straight-line bounds ``near`` and
-                ``far`` of the cell's box. It drops hopeless ones and sets ``open`` where the summary is not enough.
+            decide: takes the rows of :meth:`_meet`, drops hopeless ones and sets ``open`` where the cell's summary is
+                not enough.
         """
         point_columns = [*self.by, "id", "latitude", "longitude", *_AXES]
         answer = [*self.by, "id", "members", "best", "distance_km"]
-        distance = great_circle_km(*map(F.col, ["latitude", "longitude", "best.latitude", "best.longitude"]))
         probes = self._first_probes(points.select(*point_columns))
         candidates, found = targets, []
         for level in range(1, _LEVELS + 1):
-            met = spread_join(probes, self._summaries(candidates, level), [*self.by, "parent"], "inner")
-            measures = {**_box_distances(), "distance_km": distance, "is_own_cell": F.col("cell") == self.cell(level)}
-            met = met.withColumns(measures).where(F.col("near") <= self.reach)
             split = F.expr(f"open AND divisible AND members > {self.capacity} AND {level < _LEVELS}").alias("split")
-            met = stage(decide(met).select(*point_columns, "cell", "members", "best", "distance_km", "open", split))
-
-            singles = targets.select(*self.by, self.cell(level).alias("cell"), "best", F.lit(1).alias("members"))
+            decided = decide(self._meet(probes, candidates, level))
+            met = stage(
+                decided.select(*point_columns, "cell", "members", "best", "distance_km", "open", split), "cells"
+            )
             opened = met.where("open AND NOT split").select(*point_columns, "cell")
-            compared = spread_join(opened, singles, [*self.by, "cell"], "inner").withColumn("distance_km", distance)
-            found += [met.where("NOT open").select(*answer), compared.select(*answer)]
+            found += [met.where("NOT open").select(*answer), self._compare(opened, targets, level).select(*answer)]
 
             probes = met.where("split").select(*point_columns, F.col("cell").alias("parent"))
             if probes.isEmpty():
                 break
             crowded = probes.select(*self.by, "parent").distinct()
-            candidates = spread_join(
-                targets.withColumn("parent", self.cell(level)), crowded, crowded.columns, "left_semi"
-            )
+            in_cells = targets.withColumn("parent", self.cell(level))
+            candidates = spread_join(in_cells, crowded, crowded.columns, "left_semi")
         return union_all(found).where(F.col("distance_km") <= self.radius_km)
 
     def _first_probes(self, points: DataFrame) -> DataFrame:
@@ -158,11 +153,32 @@ class _Grid:
         corners = points.selectExpr("*", "explode(sequence(0, 7)) AS corner")
         return corners.withColumn("parent", F.expr(f"struct({', '.join(indexes)})")).drop("corner")
 
-    def _summaries(self, targets: DataFrame, level: int) -> DataFrame:
+    def _meet(self, probes: DataFrame, targets: DataFrame, level: int) -> DataFrame:
+        """Each point with the summary of each cell of its ``parent`` that may hold a target within reach.
+
+        A summary has the cell's number of ``members``, its ``best`` one with the ``distance_km`` to that, the
+        straight-line bounds ``near`` and ``far`` of its box, whether it is ``divisible`` into different places, and
+        whether it ``is_own_cell`` of the point.
+        """
         box = [F.expr(f"{extreme}({axis}) AS {extreme}_{axis}") for axis in _AXES for extreme in ("min", "max")]
         divisible = F.expr("min(latitude) < max(latitude) OR min(longitude) < max(longitude)").alias("divisible")
         cells = targets.groupBy(*self.by, self.cell(level - 1).alias("parent"), self.cell(level).alias("cell"))
-        return cells.agg(F.count("*").alias("members"), F.min("best").alias("best"), divisible, *box)
+        summaries = cells.agg(F.count("*").alias("members"), F.min("best").alias("best"), divisible, *box)
+        return (
+            spread_join(probes, summaries, [*self.by, "parent"], "inner")
+            .withColumns(_box_distances())
+            .where(F.col("near") <= self.reach)
+            .withColumns({"distance_km": _distance_to_best(), "is_own_cell": F.col("cell") == self.cell(level)})
+        )
+
+    def _compare(self, opened: DataFrame, targets: DataFrame, level: int) -> DataFrame:
+        """Each point with every single target of the ``cell`` that it opened."""
+        singles = targets.select(*self.by, self.cell(level).alias("cell"), "best", F.lit(1).alias("members"))
+        return spread_join(opened, singles, [*self.by, "cell"], "inner").withColumn("distance_km", _distance_to_best())
+
+
+def _distance_to_best() -> Column:
+    return great_circle_km(*map(F.col, ["latitude", "longitude", "best.latitude", "best.longitude"]))
 
 
 def _box_distances() -> dict[str, Column]:

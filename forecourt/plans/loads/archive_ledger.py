@@ -20,15 +20,12 @@ def ingest_new_files(store: Store, files: DataFrame) -> None:
     three tables change in one commit, so a stop between their writes doubles nothing.
     """
     if store.has("ledger"):
-        handled = store.read("ledger").selectExpr("url AS handled_url", "outcome", "fetched_at AS handled_fetch")
-        settled = F.expr("url = handled_url AND (outcome = 'loaded' OR fetched_at <= handled_fetch)")
-        # Deciding on the URLs alone spares the contents of old files from being read when nothing is new.
-        new_urls = stage(
-            files.select("url", "fetched_at").join(handled, settled, "left_anti").select("url"), "new-files"
-        )
-        if new_urls.isEmpty():
+        unhandled = stage(_unhandled(files, store.read("ledger")), "new-files")
+        oldest = unhandled.agg(F.min("fetched_at")).first()[0]
+        if oldest is None:
             return
-        files = files.join(new_urls, "url", "left_semi")
+        # The bound on the time reaches the scan, so the contents of older downloads are not even read.
+        files = files.where(F.col("fetched_at") >= wall_clock(str(oldest))).join(unhandled, "url", "left_semi")
     run = store.notes.get("runs", 0) + 1
     keep = ["url", "fetched_at", "row_no", "outcome", "problem"]
     rows = stage(sheets.read_fields(sheets.decode_files(files), PRICE_FIELDS, keep), "sheets")
@@ -43,6 +40,13 @@ def ingest_new_files(store: Store, files: DataFrame) -> None:
         )
 
 
+def _unhandled(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """``(url, fetched_at)`` of the downloads that were neither loaded nor tried as they are now."""
+    handled = ledger.selectExpr("url AS handled_url", "outcome", "fetched_at AS handled_fetch")
+    settled = F.expr("url = handled_url AND (outcome = 'loaded' OR fetched_at <= handled_fetch)")
+    return files.select("url", "fetched_at").join(handled, settled, "left_anti")
+
+
 def ledger_report(store: Store) -> DataFrame:
     """Each file's last outcome, the run that loaded it, and the rows that the price table holds for it."""
     row_counts = store.read("prices").groupBy("url").count()

@@ -27,12 +27,20 @@ def load_facts(store: Store, reports: DataFrame) -> None:
 
     New dimension rows get new keys and existing keys never change. The load is checked before it is committed.
     """
+    # Ids rise with time, so the lowest one of the batch rules out most stored files without their being read.
+    lowest_id = reports.agg(F.min("report_id")).first()[0] if store.has("facts") else None
+
+    def not_yet_in(table: str, rows: DataFrame) -> DataFrame:
+        if lowest_id is None:
+            return rows
+        return rows.join(store.read(table).where(F.col("report_id") >= lowest_id), "report_id", "left_anti")
+
     rejected = reports.withColumn("reason", rejection_reason()).where("reason IS NOT NULL").distinct()
-    fresh = stage(_not_in(store, "facts", each_once(usable(reports), *_DESCRIPTIONS, *_MEASURES)), "new-facts")
+    fresh = stage(not_yet_in("facts", each_once(usable(reports), *_DESCRIPTIONS, *_MEASURES)), "new-facts")
     with store.commit() as commit:
         concurrently(
             store.spark,
-            lambda: commit.append("quarantine", _not_in(store, "quarantine", rejected)),
+            lambda: commit.append("quarantine", not_yet_in("quarantine", rejected)),
             *(partial(_extend_dimension, commit, dimension, fresh) for dimension in DIMENSIONS),
         )
         keyed = fresh
@@ -41,12 +49,6 @@ def load_facts(store: Store, reports: DataFrame) -> None:
         check_keys(commit, commit.append("facts", keyed.select("report_id", *_KEYS, *_MEASURES)))
 
 
-def _not_in(store: Store, table: str, reports: DataFrame) -> DataFrame:
-    return (
-        reports.join(store.read(table).select("report_id"), "report_id", "left_anti") if store.has(table) else reports
-    )
-
-
 def _extend_dimension(commit: Commit, dimension: str, reports: DataFrame) -> None:
     names, key = DIMENSIONS[dimension], f"{dimension}_key"
     existing = commit.read(dimension, ", ".join([f"{key} bigint", *(f"{name} string" for name in names)]))

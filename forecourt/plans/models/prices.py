@@ -73,13 +73,13 @@ def price_anomaly_model(spark: SparkSession, data_dir: str, output_dir: str | No
     folder = output_folder(spark, output_dir, "anomaly-model")
     feed = read_feed(spark, data_dir).where(is_identified() & is_finite(F.col("price")))
     PriceEffects.fit(usable(feed), f"{folder}/model")
-    judged = stage(_surprises(feed, PriceEffects.load(spark, f"{folder}/model")), "surprises")
+    surprises = stage(_surprises(feed, PriceEffects.load(spark, f"{folder}/model")), "surprises")
 
     capped = F.least("surprise", F.lit(_SURPRISE_CAP_CENTS))
     usual = (F.sum(capped) + _PRIOR_CENTS * _PRIOR_REPORTS) / (F.count("*") + _PRIOR_REPORTS)
-    habits = judged.groupBy("station_name").agg(F.greatest(usual, F.lit(_LEAST_USUAL_CENTS)).alias("usual_surprise"))
+    habits = surprises.groupBy("station_name").agg(F.greatest(usual, F.lit(_LEAST_USUAL_CENTS)).alias("usual_surprise"))
     return (
-        spread_join(judged, write_parquet(habits, f"{folder}/station_habits"), "station_name")
+        spread_join(surprises, write_parquet(habits, f"{folder}/station_habits"), "station_name")
         .withColumn("score", F.col("surprise") / F.col("usual_surprise"))
         .select("report_id", *POSTING, "price", "expected_price", "score", _verdict().alias("verdict"))
     )

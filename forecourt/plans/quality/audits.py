@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.geo import great_circle_km
 from forecourt.functions.numbers import nan_to_null
 from forecourt.operators.frames import filter_present, union_all
-from forecourt.operators.skew import spread_join
+from forecourt.operators.skew import per_key, spread_join
 from forecourt.operators.timeline import as_of_join
 from forecourt.session import concurrently
 from forecourt.sources.feed import MAX_PRICE, MIN_PRICE, POSTING, SERIES, is_identified, read_feed, usable
@@ -57,8 +57,7 @@ def validation_report(spark: SparkSession, data_dir: str, output_dir: str | None
     names = register.groupBy("name").agg(F.count("*").alias("namesakes"))
 
     def check_reports() -> DataFrame:
-        reports = feed.groupBy(*feed.columns).agg(F.count("*").alias("copies"))
-        reports = spread_join(reports, names.toDF("station_name", "namesakes"), "station_name", key_source=feed)
+        reports = _with_copies_and_namesakes(feed, names.withColumnRenamed("name", "station_name"))
         failures = {rule: F.when(fails, F.col("copies")) for rule, fails in report_rules().items()}
         failures["report_repeated"] = F.col("copies") - 1
         return _tally(feed, reports, failures, f"{folder}/failed_reports")
@@ -70,11 +69,25 @@ def validation_report(spark: SparkSession, data_dir: str, output_dir: str | None
     return union_all(concurrently(spark, check_reports, check_stations))
 
 
-def _tally(table: DataFrame, judged: DataFrame, failures: Mapping[str, Column], path: str) -> DataFrame:
-    """Write the rows of ``judged`` with a positive count for any rule, and sum each rule's counts from there."""
+def _with_copies_and_namesakes(feed: DataFrame, names: DataFrame) -> DataFrame:
+    """Each distinct report with its number of ``copies`` and of stations of its name, from one shuffle of the feed."""
+
+    def counted(reports: DataFrame) -> DataFrame:
+        return reports.groupBy(*feed.columns).agg(F.count("*").alias("copies"))
+
+    return per_key(
+        feed,
+        ["station_name"],
+        lambda reports: counted(reports).join(names, "station_name", "left"),
+        lambda reports: spread_join(counted(reports), names, "station_name", key_source=reports),
+    )
+
+
+def _tally(table: DataFrame, checked: DataFrame, failures: Mapping[str, Column], path: str) -> DataFrame:
+    """Write the rows of ``checked`` with a positive count for any rule, and sum each rule's counts from there."""
     rules = F.lit(list(failures))
     failed = F.map_filter(F.map_from_arrays(rules, F.array(*failures.values())), lambda _, rows: rows > 0)
-    failing = judged.where(F.greatest(*failures.values()) > 0).select(*table.columns, failed.alias("failed_rules"))
+    failing = checked.where(F.greatest(*failures.values()) > 0).select(*table.columns, failed.alias("failed_rules"))
     totals = F.array(*(F.coalesce(F.sum(F.col("failed_rules")[rule]), F.lit(0)) for rule in failures))
     return (
         write_parquet(failing, path)

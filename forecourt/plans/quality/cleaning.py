@@ -50,9 +50,9 @@ def clean_feed(reports: DataFrame, folder: str) -> CleanedFeed:
     """
     tidied = {name: tidy(name) for name in [*_STATION_CELLS, "fuel_code"]}
     tidied.update({name: F.upper(tidied[name]) for name in ("suburb", "fuel_code")})
-    judged = reports.withColumn("original", F.struct("*")).withColumns(tidied)
-    kept = latest(usable(judged).select("report_id", *PRICE_COLUMNS), [*POSTING, "address"], ["report_id"])
-    rejected = judged.select("original.*", rejection_reason().alias("reason")).where("reason IS NOT NULL")
+    candidates = reports.withColumn("original", F.struct("*")).withColumns(tidied)
+    kept = latest(usable(candidates).select("report_id", *PRICE_COLUMNS), [*POSTING, "address"], ["report_id"])
+    rejected = candidates.select("original.*", rejection_reason().alias("reason")).where("reason IS NOT NULL")
     table, rejected_count, total = concurrently(
         reports.sparkSession,
         lambda: write_parquet(kept, f"{folder}/clean"),

@@ -77,8 +77,13 @@ def repeated_postings(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("price").alias("max_price"),
         )
 
-    feed = read_feed(spark, data_dir).where(is_identified())
-    postings = per_key(feed.select("report_id", *POSTING, nan_to_null("price").alias("price")), POSTING, count_copies)
+    def count_repeats_only(reports: DataFrame) -> DataFrame:
+        # Nearly all postings come once. Where they are small, one sort weeds those out ahead of the aggregates.
+        sized = reports.withColumn("size", F.count("*").over(Window.partitionBy(*POSTING)))
+        return count_copies(sized.where("size > 1"))
+
+    feed = read_feed(spark, data_dir).where(is_identified()).withColumn("price", nan_to_null("price"))
+    postings = per_key(feed, POSTING, count_repeats_only, compute_hot=count_copies)
     kind = F.expr(
         "CASE WHEN price_count > 1 THEN 'conflict' WHEN report_count > 1 THEN 'resent' ELSE 'redelivered' END"
     )

@@ -34,9 +34,18 @@ def _alerts(folder: str) -> BatchTable:
     return BatchTable(f"{folder}/alerts", _ALERT_SCHEMA)
 
 
+def _find_jumps(unsettled: DataFrame, settled: DataFrame) -> DataFrame:
+    earlier = spread_join(settled, unsettled.select(*SERIES).distinct(), SERIES, "left_semi")
+    # Each series begins with its last settled report, which has no predecessor here and so raises no alert again.
+    steps = with_previous_price(unsettled.union(latest(earlier, SERIES, REPORT_ORDER)))
+    change = F.col("price") - F.col("previous_price")
+    direction = F.when(change > 0, "up").otherwise("down").alias("direction")
+    return steps.where(F.abs(change) > JUMP_CENTS).select(*unsettled.columns, "previous_price", direction)
+
+
 def _apply_batch(folder: str, batch: DataFrame, batch_id: int) -> None:
-    spark = batch.sparkSession
-    state = Store(spark, f"{folder}/state")
+    """Write the batch's alerts and move the state on. The state is committed last, so a stop repeats the whole step."""
+    state = Store(batch.sparkSession, f"{folder}/state")
     if batch_id <= state.notes.get("batch_id", -1):
         return
     if "settled_before" in state.notes:
@@ -51,23 +60,12 @@ def _apply_batch(folder: str, batch: DataFrame, batch_id: int) -> None:
     settled_before = str(newest - timedelta(hours=ON_TIME_HOURS))
     is_settled = F.col("updated_at") < wall_clock(settled_before)
 
-    earlier = spread_join(
-        state.read("last_settled", _REPORT_SCHEMA), unsettled.select(*SERIES).distinct(), SERIES, "left_semi"
-    )
-    # Each series begins with its last settled report, which has no predecessor here and so raises no alert again.
-    steps = with_previous_price(unsettled.union(latest(earlier, SERIES, REPORT_ORDER)))
-    change = F.col("price") - F.col("previous_price")
-    alerts = steps.where(F.abs(change) > JUMP_CENTS).select(
-        *batch.columns,
-        "previous_price",
-        F.when(change > 0, "up").otherwise("down").alias("direction"),
-        is_settled.alias("settled"),
-        F.lit(batch_id).cast("long").alias("found_in"),
-    )
+    alerts = _find_jumps(unsettled, state.read("last_settled", _REPORT_SCHEMA))
+    alerts = alerts.withColumns({"settled": is_settled, "found_in": F.lit(batch_id).cast("long")})
     with state.commit() as commit:
         commit.notes.update(batch_id=batch_id, settled_before=settled_before)
         concurrently(
-            spark,
+            state.spark,
             lambda: _alerts(folder).write(alerts, batch_id),
             lambda: commit.replace("waiting", unsettled.where(~is_settled).distinct()),
             lambda: add_latest(commit, "last_settled", unsettled.where(is_settled), SERIES, REPORT_ORDER),
