@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.skew import spread_join
+from forecourt.operators.frames import union_all
+from forecourt.operators.skew import find_hot_keys, salted_join, spread_join
 from forecourt.workspace import stage
 
 BLOCK_CAPACITY = 64
 
+_BLOCK = ["group", "block"]
+
 
 class FollowGraph:
     """The edge from A to another node B weighs their pairs of events in one group with A up to ``span`` after B.
@@ -23,46 +26,64 @@ class FollowGraph:
     """
 
     def __init__(self, events: DataFrame, span: int, capacity: int = BLOCK_CAPACITY):
-        self._span = span
         distinct_events = events.groupBy("node", "group", "at").agg(F.count("*").alias("times"))
-        events = stage(_in_blocks(distinct_events, span), "events")
-        block = ["group", "block"]
-        crowded = events.groupBy(*block).count().where(F.col("count") > capacity).select(*block)
-        followers = events.withColumn("block", F.explode(F.array(F.col("block"), F.col("block") - 1)))
-
-        leaders = spread_join(events, crowded, block, "left_anti")
-        leaders = leaders.selectExpr(*block, "node AS leader", "at AS led_at", "times AS led_times")
-        pairs = spread_join(followers, leaders, block, "inner").where(f"at - led_at BETWEEN 1 AND {span}")
-        edges = pairs.where("node != leader").selectExpr("node", "leader", "times * led_times AS weight")
-
-        self._leaders = self._followers = None
-        if not crowded.isEmpty():
-            self._leaders, self._followers = (
-                stage(spread_join(rows, crowded, block, "left_semi").drop("block").distinct(), "crowded-events")
-                for rows in (events, followers)
-            )
-            # A sum over a range also counts a node's own events. A negative edge to itself takes those out again.
-            counts = self._followers.withColumnRenamed("times", "amount")
-            own = self._sum_after(self._leaders, counts, ["group", "node"])
-            edges = edges.union(own.where("amount > 0").selectExpr("node", "node AS leader", "-amount"))
-        self._edges = stage(edges.groupBy("node", "leader").agg(F.sum("weight").alias("weight")), "edges")
+        leaders = stage(_in_blocks(distinct_events, span), "events")
+        followers = leaders.withColumn("block", F.explode(F.array(F.col("block"), F.col("block") - 1)))
+        crowded = leaders.groupBy(*_BLOCK).count().where(F.col("count") > capacity).select(*_BLOCK)
+
+        pairs = _pairs(followers, spread_join(leaders, crowded, _BLOCK, "left_anti"), span)
+        if crowded.isEmpty():
+            self._parts = [_ListedEdges(pairs)]
+        else:
+            implicit = _ImplicitEdges(_within(followers, crowded), _within(leaders, crowded), span)
+            self._parts = [implicit, _ListedEdges(pairs.union(implicit.corrections()))]
 
     def out_weights(self) -> DataFrame:
-        """``(node, out_weight)`` for the nodes that follow any."""
-        weights = self._edges.select("node", "weight")
-        if self._leaders is not None:
-            # With time reversed, a follower sums the leaders that come after it.
-            followers, leaders = (rows.withColumn("at", -F.col("at")) for rows in (self._followers, self._leaders))
-            weights = weights.union(self._sum_after(followers, leaders.withColumnRenamed("times", "amount"), ["group"]))
+        """``(node, out_weight)``: the total weight of the edges that leave a node."""
+        weights = union_all(part.out_weights() for part in self._parts)
         return weights.groupBy("node").agg(F.sum("weight").alias("out_weight"))
 
     def deliver(self, shares: DataFrame) -> DataFrame:
         """Send ``(node, share)`` per unit of weight along all edges. The ``(node, amount)`` rows sum to receipts."""
-        listed = self._edges.join(shares, "node").selectExpr("leader AS node", "weight * share AS amount")
-        if self._leaders is None:
-            return listed
-        sent = self._followers.join(shares, "node").selectExpr("group", "at", "times * share AS amount")
-        return listed.union(self._sum_after(self._leaders, sent, ["group"]))
+        return union_all(part.deliver(shares) for part in self._parts)
+
+
+class _ListedEdges:
+    """Edges stored one by one, summed from rows ``(node, leader, weight)``."""
+
+    def __init__(self, pairs: DataFrame):
+        self._edges = stage(pairs.groupBy("node", "leader").agg(F.sum("weight").alias("weight")), "edges")
+        self._hubs = find_hot_keys(self._edges, ["node"])
+
+    def out_weights(self) -> DataFrame:
+        return self._edges.select("node", "weight")
+
+    def deliver(self, shares: DataFrame) -> DataFrame:
+        sent = salted_join(self._edges, shares, ["node"], self._hubs)
+        return sent.selectExpr("leader AS node", "weight * share AS amount")
+
+
+class _ImplicitEdges:
+    """The edges between two tables of events, kept as just those events."""
+
+    def __init__(self, followers: DataFrame, leaders: DataFrame, span: int):
+        self._followers, self._leaders, self._span = followers, leaders, span
+        self._busy_nodes = find_hot_keys(followers, ["node"])
+
+    def corrections(self) -> DataFrame:
+        """A sum over a range also counts a node's own events. A negative edge to itself takes those out again."""
+        own = self._sum_after(self._leaders, self._followers.withColumnRenamed("times", "amount"), ["group", "node"])
+        return own.where("amount > 0").selectExpr("node", "node AS leader", "-amount AS weight")
+
+    def out_weights(self) -> DataFrame:
+        # With time reversed, a follower sums the leaders that come after it.
+        followers, leaders = (rows.withColumn("at", -F.col("at")) for rows in (self._followers, self._leaders))
+        followed = self._sum_after(followers, leaders.withColumnRenamed("times", "amount"), ["group"])
+        return followed.withColumnRenamed("amount", "weight")
+
+    def deliver(self, shares: DataFrame) -> DataFrame:
+        sent = salted_join(self._followers, shares, ["node"], self._busy_nodes)
+        return self._sum_after(self._leaders, sent.selectExpr("group", "at", "times * share AS amount"), ["group"])
 
     def _sum_after(self, receivers: DataFrame, senders: DataFrame, keys: Sequence[str]) -> DataFrame:
         """``(node, amount)`` per receiver: its ``times`` by all amounts of its keys up to a span after it."""
@@ -70,15 +91,32 @@ class FollowGraph:
         changes = senders.selectExpr(
             *keys, f"stack(2, at - {self._span}, amount, amount * 0, at, amount * 0, amount) AS (at, enters, leaves)"
         )
-        moments = changes.unionByName(receivers.select(*keys, "at"), allowMissingColumns=True).groupBy(*keys, "at")
-        moments = _in_blocks(moments.agg(F.sum("enters").alias("enters"), F.sum("leaves").alias("leaves")), self._span)
+        moments = (
+            changes.unionByName(receivers.select(*keys, "at"), allowMissingColumns=True)
+            .groupBy(*keys, "at")
+            .agg(F.sum("enters").alias("enters"), F.sum("leaves").alias("leaves"))
+            .fillna(0, ["enters", "leaves"])
+        )
         # What is in reach as a block begins is exactly what leaves during it.
         whole_block = Window.partitionBy(*keys, "block")
         so_far = whole_block.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        in_reach = F.sum("leaves").over(whole_block) + F.sum(F.expr("coalesce(enters - leaves, 0)")).over(so_far)
-        reach = moments.select(*keys, "at", in_reach.alias("in_reach"))
-        return receivers.join(reach, [*keys, "at"]).selectExpr("node", "times * coalesce(in_reach, 0) AS amount")
+        in_reach = F.sum("leaves").over(whole_block) + F.sum(F.col("enters") - F.col("leaves")).over(so_far)
+        reach = _in_blocks(moments, self._span).select(*keys, "at", in_reach.alias("in_reach"))
+        return spread_join(receivers, reach, [*keys, "at"], "inner").selectExpr("node", "times * in_reach AS amount")
 
 
 def _in_blocks(rows: DataFrame, span: int) -> DataFrame:
     return rows.withColumn("block", F.expr(f"(at - pmod(at, {span})) DIV {span}"))
+
+
+def _within(events: DataFrame, blocks: DataFrame) -> DataFrame:
+    return stage(spread_join(events, blocks, _BLOCK, "left_semi").drop("block").distinct(), "crowded-events")
+
+
+def _pairs(followers: DataFrame, leaders: DataFrame, span: int) -> DataFrame:
+    led = leaders.selectExpr(*_BLOCK, "node AS leader", "at AS led_at", "times AS led_times")
+    return (
+        spread_join(followers, led, _BLOCK, "inner")
+        .where(f"node != leader AND at - led_at BETWEEN 1 AND {span}")
+        .selectExpr("node", "leader", "times * led_times AS weight")
+    )

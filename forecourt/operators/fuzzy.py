@@ -18,7 +18,7 @@ def close_texts(probes: DataFrame, targets: DataFrame, max_edits: int, capacity:
     """
     crowded = targets.groupBy("block").agg(F.count("*").alias("_size")).where(F.col("_size") > capacity)
     matches = _remainders(targets, crowded, max_edits).withColumnRenamed("text", "match")
-    pairs = _remainders(probes, crowded, max_edits).join(matches, ["block", "_remainder"])
+    pairs = spread_join(_remainders(probes, crowded, max_edits), matches, ["block", "_remainder"], "inner")
     measured = pairs.select("block", "text", "match", F.levenshtein("text", "match", max_edits).alias("edits"))
     return measured.where("edits >= 0").distinct()
 

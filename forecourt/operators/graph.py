@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.frames import union_all
 from forecourt.operators.ranking import top_k
-from forecourt.operators.skew import spread_join
+from forecourt.operators.skew import find_hot_keys, salted_join, spread_join
 from forecourt.workspace import checkpoint, stage
 
 PLAIN_HOPS = 24
@@ -28,10 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         leaders = stage(_leaders(edges, seed=len(merges)), "leaders")
         merges.append(leaders)
-        # Both sides of these joins are stored tables, which lets adaptive execution split the edges of a hub.
-        for end in ("a", "b"):
-            edges = edges.join(leaders.toDF(end, "_merged"), end).drop(end).withColumnRenamed("_merged", end)
-        edges = stage(_simple(edges), "edges")
+        merged = spread_join(edges, leaders.toDF("a", "leader_a"), "a")
+        merged = spread_join(merged, leaders.toDF("b", "leader_b"), "b", key_source=edges)
+        edges = stage(_simple(merged.selectExpr("leader_a AS a", "leader_b AS b")), "edges")
     if not merges:
         return edges.toDF("node", "component")
     components = merges.pop()
@@ -62,32 +61,38 @@ def nearest_origins(origins: DataFrame, edges: DataFrame, plain_hops: int = PLAI
     detour, so a node's distance can still fall later; the search ends when none does.
     """
     reached = origins.selectExpr("node", "0 AS hops", "node AS origin", "true AS improved")
-    shortcuts = _shortcuts(edges)
+    single_hops, shortcuts = _Paths(edges, 1), _shortcuts(edges)
     for iteration in itertools.count():
-        offers = [reached.withColumn("improved", F.lit(False)), _arrivals(reached.where("improved"), edges, 1)]
+        offers = [reached.withColumn("improved", F.lit(False)), single_hops.arrivals(reached.where("improved"))]
         if iteration >= plain_hops:
-            offers.append(_arrivals(reached, *next(shortcuts)))
+            offers.append(next(shortcuts).arrivals(reached))
         best = union_all(offers).groupBy("node").agg(F.expr("min(struct(hops, origin, improved)) AS best"))
         reached = checkpoint(best.select("node", "best.*"))
         if reached.where("improved").isEmpty():
             return reached.drop("improved")
 
 
-def _arrivals(reached: DataFrame, paths: DataFrame, length: int) -> DataFrame:
-    return reached.join(paths, "node").selectExpr(
-        "target AS node", f"hops + {length} AS hops", "origin", "true AS improved"
-    )
+class _Paths:
+    """A stored table ``(node, target)`` of paths that all have the same length."""
 
+    def __init__(self, paths: DataFrame, length: int):
+        self._paths, self._length, self._hubs = paths, length, find_hot_keys(paths, ["node"])
 
-def _shortcuts(edges: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    def arrivals(self, reached: DataFrame) -> DataFrame:
+        return salted_join(self._paths, reached, ["node"], self._hubs).selectExpr(
+            "target AS node", f"hops + {self._length} AS hops", "origin", "true AS improved"
+        )
+
+
+def _shortcuts(edges: DataFrame) -> Iterator[_Paths]:
     """Tables of paths of length 2, 4, 8 and so on. Only two paths into each node are extended, so they stay small."""
     while True:
         paths = edges
         for doubling in range(1, _MAX_DOUBLINGS + 1):
             kept = top_k(paths, ["target"], [F.xxhash64("node", "target"), "node"], 2, "_rank").select("node", "target")
-            longer = kept.toDF("node", "via").join(kept.toDF("via", "target"), "via").where("node != target")
-            paths = stage(longer.select("node", "target").distinct(), "shortcuts")
-            yield paths, 2**doubling
+            longer = spread_join(kept.toDF("via", "target"), kept.toDF("node", "via"), "via", "inner")
+            paths = stage(longer.where("node != target").select("node", "target").distinct(), "shortcuts")
+            yield _Paths(paths, 2**doubling)
 
 
 def page_rank(

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from forecourt.operators.frames import column
 
@@ -19,6 +20,7 @@ DEFAULT_HOT_ROWS = 20_000
 MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _REPEATS_PER_PIECE = 256
+_ID_TYPES = (T.IntegralType, T.TimestampNTZType, T.TimestampType)
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -107,13 +109,26 @@ def spread_join(
     Returns:
         The columns of ``facts``, followed by those of ``lookup`` other than the keys.
     """
-    if how not in ("left", "inner", "left_semi", "left_anti"):
-        raise ValueError(f"A {how} join would return the copied lookup rows")
     keys = [on] if isinstance(on, str) else list(on)
     hot = None if _fits_broadcast(lookup) else find_hot_keys(facts if key_source is None else key_source, keys)
+    return salted_join(facts, lookup, keys, hot, how, match_nulls=match_nulls)
+
+
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    hot: HotKeys | None,
+    how: str = "inner",
+    *,
+    match_nulls: bool = False,
+) -> DataFrame:
+    """:func:`spread_join` for facts whose hot keys are known, as when a loop joins the same facts again and again."""
+    if how not in ("left", "inner", "left_semi", "left_anti"):
+        raise ValueError(f"A {how} join would return the copied lookup rows")
     if hot:
         facts, lookup = _salt(facts, lookup, keys, hot)
-        keys.append("_salt")
+        keys = [*keys, "_salt"]
     renamed = {key: f"_lookup_key_{position}" for position, key in enumerate(keys)}
     equal = [
         column(key).eqNullSafe(F.col(other)) if match_nulls else column(key) == F.col(other)
@@ -131,13 +146,14 @@ def _fits_broadcast(rows: DataFrame) -> bool:
 
 def _salt(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: HotKeys) -> tuple[DataFrame, DataFrame]:
     spark = facts.sparkSession
-    ways = min(math.ceil(hot.largest_rows / hot_row_limit(spark)), 4 * shuffle_width(spark))
+    ways = min(4 * math.ceil(hot.largest_rows / hot_row_limit(spark)), 4 * shuffle_width(spark))
     is_hot = hot.match(keys)
-    # Unlike a random number, the input partition is the same when a lost task runs again. Unlike a hash of the
-    # row, it also separates identical copies.
-    salt = F.when(is_hot, F.spark_partition_id() % ways).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
-    return facts.withColumn("_salt", salt), lookup.withColumn("_salt", F.explode(every_salt))
+    # Unlike a random number, this salt is the same when a lost task runs again. An id or a time, if the facts have
+    # one, separates the rows of one input partition, and the partition separates identical copies.
+    ids = [field.name for field in facts.drop(*keys).schema if isinstance(field.dataType, _ID_TYPES)]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *map(column, ids[:1])), ways)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0)))
+    return facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0)), lookup.withColumn("_salt", every_salt)
 
 
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:

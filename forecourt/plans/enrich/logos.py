@@ -16,7 +16,7 @@ from forecourt.sources.services import Endpoints
 from forecourt.sources.store import Store
 from forecourt.sources.tables import SCHEMAS, read_table, successful, table_path
 from forecourt.sources.tsv import write_tsv
-from forecourt.workspace import Location, output_folder, write_parquet
+from forecourt.workspace import Location, output_folder, stage, write_parquet
 
 LOGO_FOLDER = "./src/"
 
@@ -150,10 +150,9 @@ def logo_review(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """
     stations = filter_present(read_table(spark, data_dir, "stations"), "brand")
     brands = stations.groupBy("brand").agg(F.count("*").alias("station_count"))
-    logos = with_logo_images(
-        brands, read_table(spark, data_dir, "logo_searches"), read_table(spark, data_dir, "logo_images")
-    )
-    logos = logos.withColumn("image", F.sha2("content", 256))
+    searches, images = read_table(spark, data_dir, "logo_searches"), read_table(spark, data_dir, "logo_images")
+    logos = with_logo_images(brands, searches, images).withColumn("image", F.sha2("content", 256))
+    logos = stage(logos.drop("content"), "logos")
     sharers = logos.groupBy("image").agg(F.count("*").alias("sharers"))
     finding = (
         F.when(F.expr("has_hit IS NOT TRUE"), "no_hit")
@@ -162,10 +161,8 @@ def logo_review(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         .when(F.col("sharers") > 1, "shared_image")
         .otherwise("ok")
     )
-    findings = logos.join(sharers, "image", "left").select(
-        "brand", "station_count", "hit_name", finding.alias("finding")
-    )
+    findings = spread_join(logos, sharers, "image").withColumn("finding", finding)
+    findings = findings.select("brand", "station_count", "hit_name", "finding")
     folder = output_folder(spark, output_dir, "logo-review")
-    findings = write_parquet(findings, f"{folder}/findings")
     write_parquet(findings.where("finding != 'ok'"), f"{folder}/review_list")
     return findings

@@ -57,7 +57,7 @@ def match_misspelled_names(spark: SparkSession, data_dir: str, max_edits: int =
     most_spaces = unknown.select(F.max(F.regexp_count("block", F.lit(" ")))).first()[0] or 0
     endings = F.array(*(F.substring_index("address", " ", -words) for words in range(1, most_spaces + 2)))
     placed = stations.select(F.explode(F.array_remove(endings, F.col("address"))).alias("block"), "code", "name")
-    candidates = earliest(placed.withColumn("text", F.lower("name")), ["block", "text"], ["code"])
+    candidates = stage(earliest(placed.withColumn("text", F.lower("name")), ["block", "text"], ["code"]), "candidates")
 
     close = close_texts(unknown.select("block", "text").distinct(), candidates.select("block", "text"), max_edits)
     named = spread_join(close, candidates.withColumnRenamed("text", "match"), ["block", "match"], "inner")

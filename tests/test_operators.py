@@ -118,6 +118,13 @@ def test_identical_copies_of_a_hot_key_are_spread_over_tasks(spark, as_if_large,
     assert largest_task_share(spread_join(facts, lookup, "key")) < 0.25
 
 
+def test_a_hot_key_is_spread_even_from_a_single_input_partition(spark, as_if_large):
+    facts = spark.range(0, 6400, numPartitions=1).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
+    assert largest_task_share(
+        spread_join(facts, spark.range(6400).selectExpr("id AS key", "id AS label"), "key")
+    ) < 0.25
+
+
 def test_per_key_gives_the_same_result_for_hot_and_ordinary_keys(spark, as_if_large):
     rows = spark.range(1000).selectExpr("if(id % 3 = 0, NULL, id % 100) AS key", "id % 7 AS value")
 
