@@ -14,11 +14,14 @@ def new_members(seen: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     key in use. A task that runs again gives the same keys.
     """
     lanes = 4 * shuffle_width(seen.sparkSession)
-    known = dimension.select(F.struct(*seen.columns).alias("member"))
-    members = seen.distinct().select(F.struct(*seen.columns).alias("member")).join(known, "member", "left_anti")
-    members = members.withColumn("lane", F.pmod(F.xxhash64("member"), F.lit(lanes)))
-    numbered = members.withColumn(
-        "turn", F.row_number().over(Window.partitionBy("lane").orderBy("member")).cast("long")
-    )
+    member = F.struct(*seen.columns).alias("member")
     greatest = dimension.select(F.coalesce(F.max(key), F.lit(0))).scalar()
-    return numbered.select((greatest + (F.col("turn") - 1) * lanes + F.col("lane") + 1).alias(key), "member.*")
+    turn = F.row_number().over(Window.partitionBy("lane").orderBy("member")).cast("long") - 1
+    return (
+        seen.distinct()
+        .select(member)
+        .join(dimension.select(member), "member", "left_anti")
+        .withColumn("lane", F.pmod(F.xxhash64("member"), lanes) + 1)
+        .withColumn("turn", turn)
+        .select((greatest + F.col("turn") * lanes + F.col("lane")).alias(key), "member.*")
+    )

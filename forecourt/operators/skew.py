@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forecourt.operators.frames import column
+from forecourt.operators.frames import column, select_columns
 
 HOT_ROWS_SETTING = "spark.forecourt.hotKeyRows"
 HOT_SHARE_SETTING = "spark.forecourt.hotKeyShare"
@@ -145,6 +145,8 @@ def _fits_broadcast(rows: DataFrame) -> bool:
 
 
 def _salt(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+    if select_columns(facts, keys).dtypes != select_columns(lookup, keys).dtypes:
+        raise TypeError(f"The keys {list(keys)} must have the same types on both sides, or their hashes would differ")
     spark = facts.sparkSession
     ways = min(4 * math.ceil(hot.largest_rows / hot_row_limit(spark)), 4 * shuffle_width(spark))
     is_hot = hot.match(keys)

@@ -26,12 +26,11 @@ def match_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = {"name_key": fold("station_name"), "address_key": fold("address")}
     stations = read_register(spark, data_dir).withColumnRenamed("name", "station_name").withColumns(keys)
     reported = filter_present(read_feed(spark, data_dir), "station_name", "address").select("station_name", "address")
-    pairs = reported.distinct().withColumns(keys)
+    pairs = folded = stage(reported.distinct().withColumns(keys), "pairs")
     for tier, on in _TIERS.items():
         match = F.struct(F.lit(tier).alias("by"), F.count("*").alias("candidates"), F.min("code").alias("code"))
-        pairs = spread_join(
-            pairs, stations.groupBy(*on).agg(match.alias(f"by_{tier}")), on, key_source=reported.withColumns(keys)
-        )
+        matches = stations.groupBy(*on).agg(match.alias(f"by_{tier}"))
+        pairs = spread_join(pairs, matches, on, key_source=folded)
     return pairs.withColumn("match", F.coalesce(*(f"by_{tier}" for tier in _TIERS))).selectExpr(
         "station_name",
         "address",
@@ -47,20 +46,26 @@ def match_misspelled_names(spark: SparkSession, data_dir: str, max_edits: int =
     Names are compared in lower case and may be up to ``max_edits`` apart. The lowest code wins a tie.
     """
     stations = filter_present(read_register(spark, data_dir), "name")
-    reported = filter_present(read_feed(spark, data_dir), "station_name", "postcode").select("station_name", "postcode")
-    unknown = spread_join(reported, stations.selectExpr("name AS station_name"), "station_name", "left_anti").distinct()
-    unknown = stage(
-        unknown.selectExpr("station_name", "postcode AS block", "lower(station_name) AS text"), "unknown-names"
-    )
+    reports = filter_present(read_feed(spark, data_dir), "station_name", "postcode")
+    reported = stage(reports.selectExpr("station_name", "postcode AS block").distinct(), "names")
+    unknown = spread_join(reported, stations.selectExpr("name AS station_name"), "station_name", "left_anti")
+    unknown = stage(unknown.withColumn("text", F.lower("station_name")), "unknown-names")
 
-    # A station is a candidate for each postcode that its address ends in. Postcodes are free text and may hold spaces.
     most_spaces = unknown.select(F.max(F.regexp_count("block", F.lit(" ")))).first()[0] or 0
-    endings = F.array(*(F.substring_index("address", " ", -words) for words in range(1, most_spaces + 2)))
-    placed = stations.select(F.explode(F.array_remove(endings, F.col("address"))).alias("block"), "code", "name")
-    candidates = stage(earliest(placed.withColumn("text", F.lower("name")), ["block", "text"], ["code"]), "candidates")
-
+    candidates = stage(_by_address_ending(stations, most_spaces + 1), "candidates")
     close = close_texts(unknown.select("block", "text").distinct(), candidates.select("block", "text"), max_edits)
     named = spread_join(close, candidates.withColumnRenamed("text", "match"), ["block", "match"], "inner")
     return unknown.join(earliest(named, ["block", "text"], ["edits", "code"]), ["block", "text"], "left").selectExpr(
         "station_name", "block AS postcode", "code AS station_code", "name AS matched_name", "edits AS edit_distance"
     )
+
+
+def _by_address_ending(stations: DataFrame, most_words: int) -> DataFrame:
+    """The lowest-coded station for each lower-case name ``text`` and each ``block`` that its address ends in.
+
+    Postcodes are typed freely and may hold spaces, so an ending can have up to ``most_words`` words.
+    """
+    endings = F.expr(f"transform(sequence(1, {most_words}), words -> substring_index(address, ' ', -words))")
+    after_a_space = F.explode(F.array_remove(endings, F.col("address")))
+    placed = stations.select(after_a_space.alias("block"), F.lower("name").alias("text"), "code", "name")
+    return earliest(placed, ["block", "text"], ["code"])

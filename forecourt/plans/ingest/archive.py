@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.urls import TABLE_SUFFIXES
 from forecourt.operators.frames import discovered_columns, preview, union_by_name, unique_names
+from forecourt.operators.ranking import top_k
 from forecourt.operators.skew import spread_join
 from forecourt.session import concurrently
 from forecourt.sources import sheets
@@ -92,19 +93,21 @@ def preview_prices(
 ) -> DataFrame:
     """Show the first rows of the consolidated price table, in the order of pages, links and file rows.
 
-    Files are decoded in link order, in growing batches, and only until enough rows have turned up.
+    The first few links nearly always hold those rows. Only if they do not are all linked files decoded.
     """
-    order = ["page_id", "link_pos", "row_no"]
-    links = download_links(read_table(spark, data_dir, "index_pages"), tokens)
-    links = stage(links.selectExpr("page_id", "link_pos", "href AS url"), "links")
-    files = read_table(spark, data_dir, "price_files")
-    link_count, batch = links.count(), 2 * count
-    while True:
-        leading = decode_linked(files, preview(links, order[:2], batch))
-        rows = stage(preview(price_rows(leading, keep=order), order, count), "preview")
-        if batch >= link_count or rows.count() == count:
-            return rows.orderBy(*order)
-        batch *= 16
+    link_order = ["page_id", "link_pos"]
+    order = [*link_order, "row_no"]
+    links = download_links(read_table(spark, data_dir, "index_pages"), tokens).selectExpr(*link_order, "href AS url")
+
+    def first_rows(chosen: DataFrame) -> DataFrame:
+        decoded = decode_linked(read_table(spark, data_dir, "price_files"), stage(chosen, "links"))
+        return preview(price_rows(decoded, keep=order), order, count)
+
+    rows = stage(first_rows(preview(links, link_order, 4 * count)), "preview")
+    if rows.count() == count:
+        return preview(rows, order, count)
+    # A file that has any row fills the preview within its first few listings.
+    return first_rows(top_k(links, ["url"], link_order, count, "listing"))
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,11 +114,14 @@ def fetch_live_services(
     The services are those described in the JSON file that ``spark.forecourt.services`` names. Where it is unset,
     the visit is a dry run in which the logs of the data folder answer.
     """
+    folder = output_folder(spark, output_dir, "harvest")
+    if Location(spark, folder).qualified == Location(spark, str(data_dir)).qualified:
+        raise ValueError("The new logs would replace the ones that they are fetched from; choose another folder")
     if services is None:
         settings_path = spark.conf.get(SERVICES_SETTING, None)
         services = read_services(spark, settings_path) if settings_path else recorded_services(spark, data_dir)
     reports, register = read_feed(spark, data_dir), read_register(spark, data_dir)
-    return Harvest(spark, services, output_folder(spark, output_dir, "harvest")).run(
+    return Harvest(spark, services, folder).run(
         read_table(spark, data_dir, "index_pages").select("url"),
         read_table(spark, data_dir, "station_responses").select("area"),
         more_addresses=[needing_lookup(reports, register).select("address")],

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.times import month_start, wall_clock
@@ -12,16 +12,6 @@ from forecourt.workspace import output_folder, stage
 
 _KEY = ["month_start", "fuel_code"]
 
-# For each stored figure: its value for one report, and how two such values are combined.
-_FIGURES = {
-    "report_count": ("1", F.sum),
-    "min_price": ("price", F.min),
-    "max_price": ("price", F.max),
-    "price_sum": ("price", F.sum),
-    "late_count": ("int(is_late)", F.sum),
-    "last_received_at": ("received_at", F.max),
-}
-
 
 def load_reports(store: Store, reports: DataFrame, received_before: str | None = None) -> None:
     """Add to ``summary`` the usable reports received since the last load, up to ``received_before`` if given.
@@ -30,33 +20,46 @@ def load_reports(store: Store, reports: DataFrame, received_before: str | None =
     committed with the months, so a repeated load finds nothing to add. A report is late if its price took effect
     in a time that an earlier load had covered.
     """
-    loaded_until = store.notes.get("loaded_until")
-    reports = usable(reports)
-    if loaded_until:
+    is_late = F.lit(False)
+    if loaded_until := store.notes.get("loaded_until"):
         reports = reports.where(F.col("received_at") >= wall_clock(loaded_until))
+        is_late = F.col("updated_at") < wall_clock(loaded_until)
     if received_before:
         reports = reports.where(F.col("received_at") < wall_clock(received_before))
-    is_late = F.col("updated_at") < wall_clock(loaded_until) if loaded_until else F.lit(False)
-    reports = each_once(
-        reports,
-        month_start("updated_at").alias("month_start"),
-        "fuel_code",
-        "price",
-        "received_at",
-        is_late.alias("is_late"),
-    )
-    added = stage(_combine(reports.selectExpr(*_KEY, *(f"{one} AS {name}" for name, (one, _) in _FIGURES.items()))))
+    added = stage(_summarise(usable(reports), is_late), "summary")
     last_received = dict(added.groupBy("month_start").agg(F.max("last_received_at")).collect())
-    if last_received or not loaded_until:
-        just_after = str(max(last_received.values()) + timedelta(microseconds=1)) if last_received else None
-        stored = store.read("summary", added.schema, partitions=last_received)
-        with store.commit() as commit:
-            commit.replace_partitions("summary", _combine(stored.union(added)), F.col("month_start"))
-            commit.notes["loaded_until"] = received_before or just_after
+    if loaded_until and not last_received:
+        return
+    if last_received and not received_before:
+        received_before = str(max(last_received.values()) + timedelta(microseconds=1))
+    stored = store.read("summary", added.schema, partitions=last_received.keys())
+    with store.commit() as commit:
+        commit.replace_partitions("summary", _combine(stored.union(added)), F.col("month_start"))
+        commit.notes["loaded_until"] = received_before
+
+
+def _summarise(reports: DataFrame, is_late: Column) -> DataFrame:
+    """Figures that can be combined with those of other loads, from each report as a summary of one."""
+    dated = reports.withColumns({"month_start": month_start("updated_at"), "is_late": is_late})
+    singles = each_once(dated, *_KEY, "price", "received_at", "is_late").selectExpr(
+        *_KEY,
+        "1 AS report_count",
+        "price AS price_sum",
+        "int(is_late) AS late_count",
+        "price AS min_price",
+        "price AS max_price",
+        "received_at AS last_received_at",
+    )
+    return _combine(singles)
 
 
 def _combine(figures: DataFrame) -> DataFrame:
-    return figures.groupBy(*_KEY).agg(*(combine(name).alias(name) for name, (_, combine) in _FIGURES.items()))
+    return figures.groupBy(*_KEY).agg(
+        *(F.sum(name).alias(name) for name in ("report_count", "price_sum", "late_count")),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        F.max("last_received_at").alias("last_received_at"),
+    )
 
 
 def read_summary(store: Store) -> DataFrame:

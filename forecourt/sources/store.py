@@ -8,6 +8,7 @@ of the folders that now make up each table; until that listing exists, readers s
 import copy
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
@@ -94,11 +95,9 @@ class Store(Snapshot):
     """The latest committed state of the tables in a folder. One job at a time may change it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        listings = [name for name in Location(spark, f"{folder}/_commits").children() if name.endswith(".json")]
-        state = {"version": 0, "tables": {}, "notes": {}}
-        if listings:
-            state = json.loads(Location(spark, f"{folder}/_commits/{listings[-1]}").read_text())
-        super().__init__(spark, str(folder), state)
+        super().__init__(spark, str(folder), {"version": 0, "tables": {}, "notes": {}})
+        if version := self._latest_version():
+            self._state = json.loads(self._listing(version).read_text())
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:
@@ -106,7 +105,7 @@ class Store(Snapshot):
         draft = Commit(self)
         yield draft
         state = {**draft._state, "version": self._state["version"] + 1}
-        Location(self.spark, f"{self.folder}/_commits/{state['version']:010d}.json").create_text(json.dumps(state))
+        self._listing(state["version"]).create_text(json.dumps(state))
         self._state = state
 
     def superseded_folders(self) -> list[str]:
@@ -117,3 +116,13 @@ class Store(Snapshot):
             names = Location(self.spark, f"{self.folder}/{table}").children()
             unused += [f"{self.folder}/{table}/{name}" for name in names if name not in used]
         return unused
+
+    def _listing(self, version: int) -> Location:
+        return Location(self.spark, f"{self.folder}/_commits/{version:010d}.json")
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so the last is found in a few probes even after a stream has made millions."""
+        beyond = 1
+        while self._listing(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda version: not self._listing(version).exists())

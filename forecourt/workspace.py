@@ -14,8 +14,8 @@ class Location:
     """A file or folder on any file system that Spark can open."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._make_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -51,7 +51,7 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
-        draft = self._jvm.org.apache.hadoop.fs.Path(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
+        draft = self._make_path(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())

@@ -207,6 +207,13 @@ def test_a_failed_commit_changes_no_table(spark, tmp_path):
     assert len(store.superseded_folders()) == 1
 
 
+def test_a_store_opens_at_its_last_commit(spark, tmp_path):
+    for number in range(1, 20):
+        with Store(spark, tmp_path).commit() as commit:
+            commit.notes["commits"] = commit.notes.get("commits", 0) + 1
+        assert Store(spark, tmp_path).notes == {"commits": number}
+
+
 def test_two_writers_cannot_both_commit(spark, tmp_path):
     first, second = Store(spark, tmp_path), Store(spark, tmp_path)
     with first.commit() as commit:

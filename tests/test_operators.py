@@ -125,6 +125,11 @@ def test_a_hot_key_is_spread_even_from_a_single_input_partition(spark, as_if_lar
     ) < 0.25
 
 
+def test_keys_of_different_types_are_not_salted_apart(spark, as_if_large):
+    with pytest.raises(TypeError):
+        spread_join(spark.range(100).selectExpr("0 AS key"), spark.range(1).toDF("key"), "key")
+
+
 def test_per_key_gives_the_same_result_for_hot_and_ordinary_keys(spark, as_if_large):
     rows = spark.range(1000).selectExpr("if(id % 3 = 0, NULL, id % 100) AS key", "id % 7 AS value")
 

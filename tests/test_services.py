@@ -141,3 +141,8 @@ def test_a_dry_run_reproduces_the_data_folder(spark, data_dir, tmp_path):
         plain.latest_answers(folder, "station_responses", "area", "response_id") for folder in (data_dir, tmp_path)
     ]
     assert answers[0] == answers[1]
+
+
+def test_a_visit_does_not_replace_the_logs_it_starts_from(spark, tmp_path):
+    with pytest.raises(ValueError, match="another folder"):
+        jobs.fetch_live_services(spark, tmp_path, f"{tmp_path}/")
