@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import contains_any, ends_with_any
 
+# The endings of the files that hold price tables.
 TABLE_SUFFIXES = (".csv", ".xlsx")
 
 

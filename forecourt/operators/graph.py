@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The component is named after an arbitrary one of its nodes. In each iteration every node merges into whichever
     of itself and its neighbours has the least hash, and the graph is rebuilt from the merged nodes. It shrinks by
     a constant share each time, so even a long chain takes a logarithmic number of iterations (randomised
-    contraction; Bögeholz, Brand and Todor, 2020).
+    contraction; Boegeholz, Brand and Todor, 2020).
     """
     merges = []
     edges = stage(_simple(edges), "edges")

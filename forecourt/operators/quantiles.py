@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A band is about 0.4% wide, and even the whole range of doubles has only a few hundred thousand of them.
 _BANDS_PER_LOG_UNIT = 256
 
 

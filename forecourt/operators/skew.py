@@ -18,7 +18,9 @@ DEFAULT_HOT_ROWS = 20_000
 
 # Only the largest keys are split. Any key beyond them holds less than 1/10,000 of the table.
 MAX_HOT_KEYS = 10_000
+# The sample is just large enough to hold about this many rows of the smallest key that could be hot.
 _SAMPLED_ROWS_PER_HOT_KEY = 50
+# A row that is to be repeated more often than this is repeated by several tasks.
 _REPEATS_PER_PIECE = 256
 _ID_TYPES = (T.IntegralType, T.TimestampNTZType, T.TimestampType)
 

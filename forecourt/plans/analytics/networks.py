@@ -12,6 +12,7 @@ from forecourt.plans.analytics.series import with_previous_price
 from forecourt.sources.feed import read_feed, usable
 from forecourt.workspace import stage
 
+# More than ten cents. Prices move in tenths, so the extra twentieth keeps floating-point error from deciding.
 HIKE_CENTS = 10.05
 FOLLOW_HOURS = 48
 RANK_ITERATIONS = 20

@@ -19,6 +19,7 @@ def daily_fuel_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each fuel's daily price level, spread and seven-day mean. Repeated rows each count."""
     day = ["fuel_code", "price_date"]
     reports = usable(read_feed(spark, data_dir)).withColumn("price_date", F.to_date("updated_at"))
+    # This window runs over days, not reports.
     past_week = Window.partitionBy("fuel_code").orderBy(F.unix_date("price_date")).rangeBetween(1 - TREND_DAYS, 0)
     days = reports.groupBy(*day).agg(
         F.count("*").alias("report_count"),

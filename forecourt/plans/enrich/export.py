@@ -28,6 +28,7 @@ from forecourt.sources.tables import fetch_failure, read_table, succeeded
 from forecourt.sources.tsv import read_tsv, write_tsv
 from forecourt.workspace import Location, output_folder, stage, write_parquet
 
+# The published headers by which prices are joined to stations and to address lookups.
 _NAME, _ADDRESS = "ServiceStationName", "Address"
 _ADDED_COLUMNS = {name: SERVICE_FIELDS[name] for name in [*POINT, "is_adblue_available"]}
 _LOCATION = [SERVICE_FIELDS[name] for name in POINT]
@@ -43,12 +44,14 @@ class ExportOptions:
         compatibility: reproduce the legacy export with its faults. Null names match each other, geocoded latitude
             and longitude are swapped, and a lookup overwrites every row at its address, with nulls if it finds nothing.
         logo_files: also copy the stored logos to ordinary image files, in ``logo_folder`` under the output folder.
+        link_tokens: only links that contain one of these are loaded.
     """
 
     combine: bool = False
     geocode: bool = True
     compatibility: bool = False
     logo_files: bool = False
+    # The names of the four datasets. They are tab-separated in spite of their ending.
     prices_name: str = "fuel_price.csv"
     stations_name: str = "station_detail.csv"
     brands_name: str = "brand.csv"

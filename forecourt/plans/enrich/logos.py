@@ -18,6 +18,7 @@ from forecourt.sources.tables import SCHEMAS, read_table, successful, table_path
 from forecourt.sources.tsv import write_tsv
 from forecourt.workspace import Location, output_folder, stage, write_parquet
 
+# The folder that a brand table's image paths start with.
 LOGO_FOLDER = "./src/"
 
 

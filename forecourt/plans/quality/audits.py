@@ -18,6 +18,7 @@ from forecourt.sources.tables import check_schema, read_table
 from forecourt.workspace import output_folder, stage, write_parquet
 
 FAR_KM = 1.0
+# Half of the tenth of a cent in which prices move.
 PRICE_TOLERANCE = 0.05
 
 

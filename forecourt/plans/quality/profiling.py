@@ -14,6 +14,7 @@ from forecourt.sources.feed import POSTING, each_once, is_identified, read_feed
 from forecourt.workspace import stage
 
 FENCE_FACTOR = 1.5
+# A price that lies on a fence but for floating-point error is not an outlier.
 FENCE_TOLERANCE = 0.001
 SILENCE_DAYS = 30
 SAMPLE_SIZE = 20

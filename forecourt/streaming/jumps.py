@@ -24,6 +24,7 @@ from forecourt.streaming.lateness import is_on_time, set_aside
 from forecourt.streaming.sinks import BatchTable, add_latest, catch_up, for_each_batch
 from forecourt.workspace import output_folder
 
+# More than 15 cents. Prices move in tenths, so the extra twentieth keeps floating-point error from deciding.
 JUMP_CENTS = 15.05
 
 _REPORT_SCHEMA = "report_id bigint, station_name string, fuel_code string, updated_at timestamp_ntz, price double"

@@ -135,6 +135,7 @@ def test_cells_that_no_field_takes_are_kept_by_header(spark):
 
 def test_a_file_gives_all_its_rows_or_none(spark):
     many = text_row("Price") + "<row><c><v>1</v></c></row>" * 25_000
+    # The damage to these files is made up for the test.
     files = {
         "long.xlsx": workbook(many),
         "damaged-at-end.xlsx": workbook(many + '<row><c t="s"><v>7</v></c></row>'),

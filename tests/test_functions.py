@@ -27,6 +27,7 @@ def assert_maps(spark, function, cases: dict, data_type="string") -> None:
 
 
 def test_anchor_hrefs(spark):
+    # The sloppy and broken markup is made up for the test.
     assert_maps(
         spark,
         markup.anchor_hrefs,
@@ -139,6 +140,7 @@ def test_wall_clock_times_ignore_daylight_saving(spark):
 
 
 def test_only_a_well_formed_array_has_hits(spark):
+    # The broken bodies are made up for the test.
     not_arrays = ["[1", "[1] junk", "[1]]", "[1],[2]", "['a']", '{"lat": 1}', '"[1]"', "null", "", None]
     cases = {' [{}, null, "x"] ': 3, "[]": 0, **dict.fromkeys(not_arrays, 0)}
     assert_maps(spark, lambda body: documents.hit_count(documents.json_array(body)), cases)

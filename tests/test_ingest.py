@@ -225,6 +225,7 @@ def test_station_field_census(spark, folder):
 
 
 def test_odd_station_records(spark, tmp_path):
+    # The misshapen records and the cut-off body are made up for the test.
     records = [
         {"code": 7, "name": " A\t", "location": {"latitude": "north", "longitude": "151.5"}, "amenities": []},
         "not an object",

@@ -94,6 +94,7 @@ def test_misspelled_names_in_a_crowded_postcode_and_with_odd_postcodes(spark, tm
         station(f"T{n}", "Éa", 0, 0, address=address)
         for n, address in enumerate(["3000", "x AB 1", "x ", None, "x  3000 "])
     ]
+    # The misspellings are made up for the test.
     typed = [("stop 370", "2000"), ("Stpo 14763", "2000"), ("Shop", "2000"), ("Stop 37 ", "2001")]
     typed += [("éA", postcode) for postcode in ("3000", "AB 1", "1", "", " 3000 ", "B 1")]
     reports = [report(n, station_name=name, postcode=postcode) for n, (name, postcode) in enumerate(typed)]

@@ -79,6 +79,7 @@ def test_a_stop_loses_only_the_instalment_in_progress(spark, tmp_path):
 
 def test_from_the_services_to_the_combined_dataset(spark, tmp_path):
     stations = {"stations": [{"name": "Known", "brand": "A/B", "location": {"latitude": -30, "longitude": 150}}]}
+    # The credentials and the token are made up for this test.
     web = {
         "https://portal.example/": (
             {},
