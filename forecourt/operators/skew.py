@@ -168,12 +168,12 @@ def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    if rows.isStreaming or _input_bytes(rows) >= cores * split_bytes:
+    if rows.isStreaming or input_bytes(rows) >= cores * split_bytes:
         return rows
     return rows.repartition(cores, key)
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
     """The size of the stored tables from which ``rows`` is computed."""
     tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     return sum(tables.apply(position).stats().sizeInBytes() for position in range(tables.size()))

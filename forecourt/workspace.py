@@ -6,9 +6,13 @@ loses an intermediate result.
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+_scope: ContextVar["ScratchScope | None"] = ContextVar("scratch_scope", default=None)
+
 
 class Location:
     """A file or folder on any file system that Spark can open."""
@@ -35,13 +39,19 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create a folder that is removed when the application ends. It must not exist yet."""
+    def make_temporary_folder(self) -> Callable[[], None]:
+        """Create a folder that must not exist yet. It goes when the returned function is called, or else at exit."""
         if self.exists():
             raise FileExistsError(self.qualified)
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
+        def release() -> None:
+            self._fs.delete(self._path, True)
+            self._fs.cancelDeleteOnExit(self._path)
+
+        return release
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -61,23 +71,56 @@ class Location:
             raise FileExistsError(self.qualified)
 
 
+class ScratchScope:
+    """A ``with`` block at whose end the scratch folders made inside it are removed.
+
+    A table computed from them cannot be read afterwards, so write it out within the block or pass it to `keep`.
+    """
+
+    def __enter__(self) -> "ScratchScope":
+        self.releases: list[Callable[[], None]] = []
+        self._outer = _scope.get()
+        _scope.set(self)
+        return self
+
+    def __exit__(self, *_) -> None:
+        _scope.set(self._outer)
+        for release in self.releases:
+            release()
+
+    def keep(self, rows: DataFrame, label: str = "result") -> DataFrame:
+        """Compute ``rows`` into a scratch table that outlasts this block."""
+        return write_parquet(rows, f"{_new_folder(rows.sparkSession, label, self._outer)}/rows")
+
+
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a local session without one falls back to a temporary folder."""
+    """The cluster's checkpoint folder. Only a local session without one gets a temporary folder, until it ends."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not runs_on_one_machine(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="forecourt-")
+        root = f"{tempfile.gettempdir()}/forecourt-{uuid.uuid4().hex}"
+        Location(spark, root).make_temporary_folder()
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder on shared storage that lasts as long as the application."""
+    """A new, empty folder on shared storage. It lasts as long as the :class:`ScratchScope`, or else the application."""
+    return _new_folder(spark, label, _scope.get())
+
+
+def _new_folder(spark: SparkSession, label: str, scope: ScratchScope | None) -> str:
     folder = f"{shared_root(spark)}/forecourt-{label}-{uuid.uuid4().hex}"
-    Location(spark, folder).make_temporary_folder()
+    release = Location(spark, folder).make_temporary_folder()
+    if scope:
+        scope.releases.append(release)
     return folder
 
 

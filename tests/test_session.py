@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from forecourt.session import concurrently, session_settings
-from forecourt.workspace import shared_root
+from forecourt.workspace import Location, ScratchScope, shared_root, stage
 
 
 def test_concurrent_actions_overlap_keep_their_order_and_inherit_the_job_group(spark):
@@ -33,3 +33,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_scope_frees_what_was_staged_in_it_and_nothing_else(spark):
+    earlier = stage(spark.range(1))
+    with ScratchScope():
+        with ScratchScope() as inner:
+            step, side_step = stage(spark.range(2)), concurrently(spark, lambda: stage(spark.range(3)))[0]
+            result = inner.keep(step.union(side_step))
+            files = [Location(spark, table.inputFiles()[0]) for table in (earlier, step, side_step, result)]
+        assert [file.exists() for file in files] == [True, False, False, True]
+        assert result.count() == 5
+    assert [file.exists() for file in files] == [True, False, False, False]
