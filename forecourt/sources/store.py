@@ -29,6 +29,11 @@ class Snapshot:
         self.folder = folder
         self._state = state
 
+    @property
+    def version(self) -> int:
+        """The number of commits that led to this state."""
+        return self._state["version"]
+
     @property
     def notes(self) -> dict:
         """Small facts that are committed along with the tables, such as the last batch applied."""
@@ -99,12 +104,16 @@ class Store(Snapshot):
         if version := self._latest_version():
             self._state = json.loads(self._listing(version).read_text())
 
+    def at_version(self, version: int) -> Snapshot:
+        """The state that an earlier commit left."""
+        return Snapshot(self.spark, self.folder, json.loads(self._listing(version).read_text()))
+
     @contextmanager
     def commit(self) -> Iterator[Commit]:
         """Make changes that all become visible when the block ends, or not at all if it fails."""
         draft = Commit(self)
         yield draft
-        state = {**draft._state, "version": self._state["version"] + 1}
+        state = {**draft._state, "version": self.version + 1}
         self._listing(state["version"]).create_text(json.dumps(state))
         self._state = state
 
