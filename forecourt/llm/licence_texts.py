@@ -114,7 +114,9 @@ def known_wordings() -> list[tuple[str, str]]:
     """Every ``(licence, text)``: each full text, with and without a title, and each way to write a notice."""
     wordings = list(FULL_TEXTS.items())
     for licence, names in NAMES.items():
-        titles = [f"{article}{name}" for name in (licence, *names) for article in ("", "the ", "a ")]
+        titles = [f"{article}{name}" for name in (licence, *names) for article in ("", "the ")]
+        # Spaces do not count, so "a" goes only before a spelled-out name: "a GPL" would be read as "AGPL".
+        titles += [f"a {name}" for name in names if "License" in name]
         wordings += [(licence, f"{opening} {title}") for opening in NOTICE_OPENINGS for title in titles]
         wordings += [(licence, f"{title}\n{FULL_TEXTS[licence]}") for title in titles if licence in FULL_TEXTS]
     return wordings
