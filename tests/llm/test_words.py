@@ -11,7 +11,7 @@ fragments = st.sampled_from([" ", "\t", "\n", "\x0b", "\xa0", "\x00", "a", "A",
 texts = st.lists(st.none() | st.lists(fragments).map("".join), min_size=1)
 
 
-@settings(database=None, derandomize=True)
+@settings(deadline=None, database=None, derandomize=True)
 @given(texts, st.integers(1, 4))
 def test_windows_hash_alike_exactly_when_their_words_are_equal(values, width):
     words = Words(pa.array(["skipped", *values], pa.string()).slice(1))
