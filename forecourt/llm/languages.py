@@ -16,7 +16,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.tasks import Columns, identified_texts, list_column, map_pieces, tally, working_tables
+from forecourt.llm.tasks import (
+    Columns,
+    identified_texts,
+    list_column,
+    map_pieces,
+    tally,
+    without_documents,
+    working_tables,
+)
 from forecourt.llm.words import enumerate_runs, run_starts
 
 UNDETERMINED = "und"
@@ -127,8 +135,7 @@ def keep_identified(
     Rows that share an id, or that have none, all go if one of them is rejected.
     """
     accepted = F.col("lang_pred").isin(languages or model.languages) & (F.col("score") >= min_score)
-    rejected = identify_languages(docs, model).where(~accepted).selectExpr("doc_id AS rejected_id").distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["rejected_id"]), "left_anti")
+    return without_documents(docs, identify_languages(docs, model).where(~accepted))
 
 
 def best_paths(scores: np.ndarray, lengths: np.ndarray, switch_penalty: float) -> np.ndarray:

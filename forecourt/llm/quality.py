@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.llm.tasks import without_documents
 from forecourt.llm.words import SPACE, WORD, words_of
 from forecourt.operators.frames import union_all
 from forecourt.operators.skew import spread_join
@@ -150,8 +151,7 @@ def keep_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, thresholds: Dat
 
     Rows that share an id, or that have none, all go if one of them fails.
     """
-    failed = judge_quality(docs, rules, thresholds).where("NOT kept").selectExpr("doc_id AS failed_id").distinct()
-    return docs.join(failed, docs["doc_id"].eqNullSafe(failed["failed_id"]), "left_anti")
+    return without_documents(docs, judge_quality(docs, rules, thresholds).where("NOT kept"))
 
 
 def _sorted_triples(words: Column) -> Column:

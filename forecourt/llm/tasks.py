@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from forecourt.operators.skew import input_bytes, per_key
 from forecourt.session import session_settings
-from forecourt.workspace import ScratchScope
+from forecourt.workspace import ScratchScope, stage
 
 # Array code needs some forty times the size of the text that it works on, and is fastest while that stays in cache.
 PIECE_BYTES = 1 << 20
@@ -115,9 +115,12 @@ def with_key_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``doc_id`` is not among those of ``unwanted``."""
-    ids = unwanted.select(F.col("doc_id").alias("unwanted_id"))
-    return docs.join(ids, docs["doc_id"] == ids["unwanted_id"], "left_anti")
+    """The rows of ``docs``, with all their columns, whose ``doc_id``, null included, is not in ``unwanted``.
+
+    The ids are stored first. Knowing their size, Spark shuffles the texts only if it cannot broadcast the ids.
+    """
+    ids = stage(unwanted.select(F.col("doc_id").alias("unwanted_id")).distinct(), "unwanted")
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["unwanted_id"]), "left_anti")
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:
