@@ -7,12 +7,17 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPACE_RUN = r"[ \t\r\n\xA0]+"
+_SPACES = r" \t\r\n\xA0"
 
 
 def tidy(text: Column | str) -> Column:
     """Squeeze spaces, tabs, line breaks and no-break spaces to one space, trim, and make empty text null."""
-    return F.nullif(F.trim(F.regexp_replace(text, _SPACE_RUN, " ")), F.lit(""))
+    return F.nullif(F.trim(F.regexp_replace(text, f"[{_SPACES}]+", " ")), F.lit(""))
+
+
+def blank_to_null(text: Column) -> Column:
+    """Null wherever :func:`tidy` would be, at a fraction of its cost."""
+    return F.when(text.rlike(f"[^{_SPACES}]"), text)
 
 
 def fold(text: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.frames import column, filter_present, is_missing
-from forecourt.operators.skew import spread_join
+from forecourt.operators.skew import fits_broadcast, spread_join
 
 
 def enrich_left(
@@ -17,6 +17,7 @@ def enrich_left(
     *,
     match_nulls: bool = False,
     suffixes: tuple[str, str] = ("_x", "_y"),
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row the columns of every lookup row whose key equals its own exactly.
 
@@ -31,7 +32,9 @@ def enrich_left(
     lookup = lookup.select(
         column(lookup_key).alias(key), *(column(name).alias(right.get(name, name)) for name in added)
     )
-    return spread_join(rows.withColumnsRenamed(left), lookup, key, match_nulls=match_nulls)
+    return spread_join(
+        rows.withColumnsRenamed(left), lookup, key, match_nulls=match_nulls, key_source=key_source, multiplies=True
+    )
 
 
 def update_by_key(
@@ -70,10 +73,13 @@ def fill_missing(
     """Fill rows that lack the first of ``values`` from the one answer for their key.
 
     The values are replaced together, and only by an answer that has them all, so a row never mixes two sources.
-    Complete rows go around the join and are not shuffled for it.
+    Unless the answers can be broadcast, complete rows go around the join and are not shuffled for it.
     """
     incomplete = is_missing(rows, values[0])
     patch = filter_present(answers, *values).select(column(key), *map(column, values))
+    if fits_broadcast(patch):
+        asking = rows.withColumn("_asked", F.when(incomplete, column(key)))
+        return update_by_key(asking, patch.withColumnRenamed(key, "_asked"), "_asked", marker=marker).drop("_asked")
     filled = update_by_key(rows.where(incomplete), patch, key, marker=marker, key_source=key_source)
     complete = rows.where(~incomplete)
     return (complete.withColumn(marker, F.lit(False)) if marker else complete).union(filled)

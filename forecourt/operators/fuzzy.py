@@ -14,20 +14,25 @@ def close_texts(probes: DataFrame, targets: DataFrame, max_edits: int, capacity:
     Both inputs hold distinct rows ``(block, text)`` and the result is ``(block, text, match, edits)``. In a block
     with up to ``capacity`` targets, a probe is compared with each. In a larger one, it is compared only with targets
     that become equal to it when up to ``max_edits`` characters are deleted from both. Every close pair has such a
-    common remainder, so none is missed (Bocek, Hunt and Stiller, 2007).
+    common remainder, so none is missed (Bocek, Hunt and Stiller, 2007). A long text has very many remainders, so
+    they are listed only if the other side has a text of about its length.
     """
-    crowded = targets.groupBy("block").agg(F.count("*").alias("_size")).where(F.col("_size") > capacity)
-    matches = _remainders(targets, crowded, max_edits).withColumnRenamed("text", "match")
-    pairs = spread_join(_remainders(probes, crowded, max_edits), matches, ["block", "_remainder"], "inner")
+    lengths = probes.selectExpr("block", "length(text) AS probe", "int(NULL) AS target")
+    blocks = lengths.union(targets.selectExpr("block", "NULL", "length(text)")).groupBy("block")
+    seen = [F.collect_set(side).alias(f"{side}s") for side in ("probe", "target")]
+    crowded = blocks.agg(F.count("target").alias("size"), *seen).where(F.col("size") > capacity)
+    matches = _remainders(targets, crowded.selectExpr("block", "probes AS _lengths"), max_edits)
+    asked = _remainders(probes, crowded.selectExpr("block", "targets AS _lengths"), max_edits)
+    pairs = spread_join(asked, matches.withColumnRenamed("text", "match"), ["block", "_remainder"], "inner")
     measured = pairs.select("block", "text", "match", F.levenshtein("text", "match", max_edits).alias("edits"))
     return measured.where("edits >= 0").distinct()
 
 
 def _remainders(texts: DataFrame, crowded: DataFrame, deletions: int) -> DataFrame:
     """The hash of each way to delete characters from a text. Outside crowded blocks, all texts share one hash."""
-    rows = spread_join(texts, crowded, "block").selectExpr(
-        "block", "text", "if(_size IS NULL, '', text) AS rest", "if(_size IS NULL, 0, length(text)) AS last_choice"
-    )
+    may_match = f"_lengths IS NULL OR exists(_lengths, other -> abs(other - length(text)) <= {deletions})"
+    rows = spread_join(texts, crowded, "block").where(may_match)
+    rows = rows.withColumn("rest", F.expr("if(_lengths IS NULL, '', text)")).withColumn("last_choice", F.length("rest"))
     # Characters are deleted from right to left, so each set of positions comes up once. Position 0 deletes nothing.
     for _ in range(deletions):
         rows = rows.selectExpr("*", "explode(sequence(0, last_choice)) AS at").selectExpr(

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.workspace import stage
+
 # A band is about 0.4% wide, and even the whole range of doubles has only a few hundred thousand of them.
 _BANDS_PER_LOG_UNIT = 256
 
@@ -27,7 +29,8 @@ def exact_quantiles(
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_count"))
     if large_groups:
         number = F.col(value)
-        counts = counts.withColumn("_band", F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT))
+        band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
+        counts = stage(counts, "value-counts").withColumn("_band", band)
         bands = _rank(counts.groupBy(*keys, "_band").agg(F.sum("_count").alias("_count")), keys, "_band")
         wanted = F.array(
             *(_holds(side(_position(share))) for share in quantiles.values() for side in (F.floor, F.ceil))

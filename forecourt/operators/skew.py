@@ -49,21 +49,29 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], multiplied_by: DataFrame | None = None) -> HotKeys | None:
     """Estimate key frequencies in one pass over the key columns. None if no key is hot.
 
-    A key is hot if it would fill a shuffle partition by itself and is large enough to be worth splitting.
+    A key is hot if it would fill a shuffle partition by itself and is large enough to be worth splitting. Where a
+    join will repeat each row for every row of ``multiplied_by`` with its key, it is those products that count.
     """
     spark = rows.sparkSession
     limit = hot_row_limit(spark)
     share = float(spark.conf.get(HOT_SHARE_SETTING, None) or 1 / max(shuffle_width(spark), 8))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
+
+    def sizes_of(table: DataFrame, fraction: float, name: str) -> DataFrame:
+        hashes = select_columns(table, keys).sample(fraction=fraction, seed=0).select(F.xxhash64("*").alias("key_hash"))
+        return hashes.withColumn(name, F.lit(1 / fraction))
+
+    if multiplied_by is None:
+        sizes = sizes_of(rows, min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit), "rows")
+    else:
+        # A key with few rows, which a sample would miss, can still have a large product.
+        both = sizes_of(rows, 1.0, "own").unionByName(sizes_of(multiplied_by, 1.0, "matches"), allowMissingColumns=True)
+        sizes = both.groupBy("key_hash").agg(F.expr("sum(own) * coalesce(sum(matches), 1) AS rows"))
     counts = dict(
-        rows.select(*map(column, keys))
-        .sample(fraction=fraction, seed=0)
-        .select(F.xxhash64("*").alias("key_hash"))
-        .rollup("key_hash")
-        .agg((F.count("*") / fraction).cast("long").alias("rows"))
+        sizes.rollup("key_hash")
+        .agg(F.sum("rows").cast("long").alias("rows"))
         .where(F.col("rows") > limit)
         .orderBy(F.desc("rows"))
         .limit(MAX_HOT_KEYS + 1)
@@ -96,6 +104,7 @@ def spread_join(
     *,
     match_nulls: bool = False,
     key_source: DataFrame | None = None,
+    multiplies: bool = False,
 ) -> DataFrame:
     """Join ``facts``, in which any key may be very frequent, to ``lookup`` on columns of the same name and type.
 
@@ -107,12 +116,14 @@ def spread_join(
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         match_nulls: let a null key match a null key.
         key_source: a table with the same keys as ``facts`` that is cheaper to scan for hot keys.
+        multiplies: the lookup may repeat a key, so a key can be hot by its matches rather than by its facts.
 
     Returns:
         The columns of ``facts``, followed by those of ``lookup`` other than the keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    hot = None if _fits_broadcast(lookup) else find_hot_keys(facts if key_source is None else key_source, keys)
+    counted = facts if key_source is None else key_source
+    hot = None if fits_broadcast(lookup) else find_hot_keys(counted, keys, lookup if multiplies else None)
     return salted_join(facts, lookup, keys, hot, how, match_nulls=match_nulls)
 
 
@@ -140,7 +151,7 @@ def salted_join(
     return joined.drop("_salt", *renamed.values())
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's estimate of the size of ``rows`` is within the broadcast threshold. Nothing is run."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

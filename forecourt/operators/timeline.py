@@ -2,7 +2,8 @@
 
 A plain window sends all rows of a key to one task. Here the rows of hot keys are cut into consecutive slices of
 about equal size. Each slice is windowed alone, and what it needs from the others is carried over through a table
-with one row per slice. Without hot keys the plan is the plain window.
+with one row per slice. Those tables are worked out from a stored copy of the hot rows alone, so the other rows are
+read and shuffled once however many steps there are. Without hot keys the plan is the plain window.
 """
 
 import uuid
@@ -15,8 +16,10 @@ from pyspark.sql import types as T
 from forecourt.operators.frames import filter_present
 from forecourt.operators.ranking import latest
 from forecourt.operators.skew import find_hot_keys, hot_row_limit, shuffle_width
+from forecourt.workspace import stage
 
 _CARRIED = "_carried"
+_UNSLICED = -1
 
 
 class Timeline:
@@ -54,7 +57,8 @@ class Timeline:
         if self._slice is not None:
             # A flood at a single position cannot be sliced, so hot keys are thinned out on the way.
             hot = one_per_position(rows.where(self._is_hot), self.keys).withColumn(self._slice_name, self._slice)
-            rows = hot.union(rows.where(~self._is_hot).withColumn(self._slice_name, F.lit(0)))
+            ordinary = rows.where(~self._is_hot).withColumn(self._slice_name, F.lit(_UNSLICED))
+            rows = stage(hot, "hot-rows").union(ordinary)
         return one_per_position(rows.repartition(*self._partition), self._partition)
 
     def previous(self, rows: DataFrame, value: str, name: str) -> DataFrame:
@@ -90,7 +94,7 @@ class Timeline:
     def _sliced(self, rows: DataFrame) -> DataFrame:
         if self._slice is None or self._slice_name in rows.columns:
             return rows
-        return rows.withColumn(self._slice_name, F.when(self._is_hot, self._slice).otherwise(0))
+        return rows.withColumn(self._slice_name, F.when(self._is_hot, self._slice).otherwise(_UNSLICED))
 
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self._partition).orderBy(*self.order)
@@ -99,7 +103,8 @@ class Timeline:
         return Window.partitionBy(*self.keys).orderBy(self._slice_name)
 
     def _carry(self, windowed: DataFrame, rows: DataFrame, carried: Column) -> DataFrame:
-        slices = rows.where(self._is_hot).groupBy(*self._partition).agg(carried.alias(_CARRIED))
+        hot = rows.where(F.col(self._slice_name) != _UNSLICED)
+        slices = stage(hot.groupBy(*self._partition).agg(carried.alias(_CARRIED)), "slices")
         return windowed.join(slices, self._partition, "left")
 
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import tidy
+from forecourt.functions.text import blank_to_null, tidy
 from forecourt.functions.times import hours
 from forecourt.operators.frames import filter_present
 from forecourt.operators.quantiles import exact_quantiles
@@ -50,8 +50,11 @@ def clean_feed(reports: DataFrame, folder: str) -> CleanedFeed:
     """
     tidied = {name: tidy(name) for name in [*_STATION_CELLS, "fuel_code"]}
     tidied.update({name: F.upper(tidied[name]) for name in ("suburb", "fuel_code")})
-    candidates = reports.withColumn("original", F.struct("*")).withColumns(tidied)
-    kept = latest(usable(candidates).select("report_id", *PRICE_COLUMNS), [*POSTING, "address"], ["report_id"])
+    # Only blank keys decide what is rejected, so the texts are tidied once, and only in the rows that stay.
+    keys = {name: blank_to_null(F.col(name)) for name in SERIES}
+    candidates = reports.withColumn("original", F.struct("*")).withColumns(keys)
+    accepted = usable(candidates).withColumns(tidied).select("report_id", *PRICE_COLUMNS)
+    kept = latest(accepted, [*POSTING, "address"], ["report_id"])
     rejected = candidates.select("original.*", rejection_reason().alias("reason")).where("reason IS NOT NULL")
     table, rejected_count, total = concurrently(
         reports.sparkSession,
