@@ -66,14 +66,13 @@ class PriceEffects:
     def predict(self, reports: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
         """Add ``baseline_price``, the fuel's mean, and ``predicted_price``.
 
-        An unseen or null attribute has no effect. Reports of a fuel that the model has not seen are left out.
+        An unseen or null attribute has no effect. Both are null for a fuel that the model has not seen.
         ``key_source`` is a table like ``reports`` that is cheaper to scan for hot keys.
         """
         week = week_start("updated_at")
         scored = reports.withColumn("week", week)
         key_source = scored if key_source is None else key_source.withColumn("week", week)
         for name, keys in EFFECTS.items():
-            how = "inner" if name == "fuel" else "left"
-            scored = spread_join(scored, self.tables[name], keys, how, key_source=key_source)
-        total = " + ".join(f"coalesce({name}_effect, 0)" for name in EFFECTS)
+            scored = spread_join(scored, self.tables[name], keys, key_source=key_source)
+        total = " + ".join("fuel_effect" if name == "fuel" else f"coalesce({name}_effect, 0)" for name in EFFECTS)
         return scored.selectExpr(*reports.columns, "fuel_effect AS baseline_price", f"{total} AS predicted_price")

@@ -10,11 +10,9 @@ from forecourt.functions.numbers import is_finite
 from forecourt.operators.skew import spread_join
 from forecourt.operators.timeline import Timeline
 from forecourt.plans.analytics.networks import HIKE_CENTS
-from forecourt.plans.analytics.series import with_previous_price
 from forecourt.plans.models.effects import PriceEffects
 from forecourt.sources.feed import (
     POSTING,
-    REPORT_ORDER,
     SERIES,
     each_once,
     has_plausible_price,
@@ -22,6 +20,7 @@ from forecourt.sources.feed import (
     read_feed,
     usable,
 )
+from forecourt.sources.stations import read_register
 from forecourt.workspace import output_folder, stage, write_parquet
 
 log = logging.getLogger(__name__)
@@ -53,7 +52,7 @@ def price_model(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     PriceEffects.fit(feed.where(~held_out), f"{folder}/model")
 
     scored = PriceEffects.load(spark, f"{folder}/model").predict(reports.where(held_out), key_source=feed)
-    scored = scored.select("report_id", "fuel_code", "price", "baseline_price", "predicted_price")
+    scored = scored.select("report_id", "fuel_code", "price", "baseline_price", "predicted_price").dropna()
     predictions = write_parquet(scored, f"{folder}/predictions")
     errors = predictions.selectExpr(
         "avg(abs(predicted_price - price)) AS model_mae", "avg(abs(baseline_price - price)) AS baseline_mae"
@@ -66,12 +65,14 @@ def price_anomaly_model(spark: SparkSession, data_dir: str, output_dir: str | No
     """Score every priced report by how suspicious it is, telling typing slips from real price hikes.
 
     A price is vouched for by whichever is closest to it: the model's estimate, which follows the neighbours of the
-    station, the price before it, or the price after it. A real hike lasts or is matched nearby, whereas a slip is far
-    from all three. The score is that distance over the station's usual one. ``verdict`` is ``normal``, ``hike``,
-    ``slip``, ``wrong_unit`` (off by a power of ten) or ``placeholder`` (any other impossible price).
+    station and its registered brand, the posting before it, or the posting after it. A real hike lasts or is matched
+    nearby, whereas a slip is far from all three, however often it is sent. The score is that distance over the
+    station's usual one, and null for a fuel without any usable price. ``verdict`` is ``normal``, ``hike``, ``slip``,
+    ``wrong_unit`` (off by a power of ten) or ``placeholder`` (any other impossible price).
     """
     folder = output_folder(spark, output_dir, "anomaly-model")
-    feed = read_feed(spark, data_dir).where(is_identified() & is_finite(F.col("price")))
+    priced = read_feed(spark, data_dir).where(is_identified() & is_finite(F.col("price")))
+    feed = stage(_with_registered_brand(priced, read_register(spark, data_dir)), "reports")
     PriceEffects.fit(usable(feed), f"{folder}/model")
     surprises = stage(_surprises(feed, PriceEffects.load(spark, f"{folder}/model")), "surprises")
 
@@ -85,20 +86,29 @@ def price_anomaly_model(spark: SparkSession, data_dir: str, output_dir: str | No
     )
 
 
+def _with_registered_brand(reports: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each report once. Where the register has a single brand for its name, that goes before the one as typed."""
+    brands = stations.groupBy(F.col("name").alias("station_name")).agg(
+        F.expr("if(min(brand) = max(brand), min(brand), NULL) AS registered_brand")
+    )
+    joined = spread_join(reports, brands, "station_name").withColumn("brand", F.coalesce("registered_brand", "brand"))
+    return each_once(joined, *_FEATURES, "price")
+
+
 def _surprises(feed: DataFrame, model: PriceEffects) -> DataFrame:
-    """Each report once, with its ``expected_price``, its ``surprise`` and its ``rise`` over the prices before."""
-    timeline = Timeline(usable(feed), SERIES, REPORT_ORDER)
-    in_series = with_previous_price(usable(feed), "brand", "postcode", timeline=timeline)
-    in_series = timeline.following(in_series, "price", "next_price")
-    in_series = timeline.previous(in_series, "previous_price", "price_before_that")
-    impossible = each_once(feed.where(~has_plausible_price()), *_FEATURES, "price")
+    """Each report with its ``expected_price``, its ``surprise`` and its ``rise`` over the postings before."""
+    timeline = Timeline(feed, SERIES, ["updated_at"])
+    postings = timeline.arrange(usable(feed).select("report_id", *POSTING, "price"), prefer=["report_id"])
+    postings = timeline.following(timeline.previous(postings, "price", "previous_price"), "price", "next_price")
+    postings = timeline.previous(postings, "previous_price", "price_before_that")
+    neighbours = postings.select(*POSTING, "previous_price", "next_price", "price_before_that")
 
     price = F.col("price")
     surprise = F.least(*(F.abs(price - F.col(name)) for name in ("predicted_price", "previous_price", "next_price")))
     # Measuring from the higher of two earlier prices keeps the correction of a low slip from passing for a hike.
     rise = price - F.greatest("previous_price", "price_before_that")
     return (
-        model.predict(in_series.unionByName(impossible, allowMissingColumns=True), key_source=feed)
+        model.predict(spread_join(feed, neighbours, POSTING), key_source=feed)
         .withColumns({"surprise": surprise, "rise": rise})
         .selectExpr("report_id", *POSTING, "price", "predicted_price AS expected_price", "surprise", "rise")
     )

@@ -161,3 +161,18 @@ def test_anomaly_model_tells_slips_from_hikes(spark, tmp_path, as_if_large):
     assert min(row.score for row in scored if row.verdict == "slip") > 3 * max(
         row.score for row in scored if row.verdict == "hike"
     )
+
+
+def test_a_resent_slip_does_not_vouch_for_itself_and_every_priced_report_is_scored(spark, tmp_path):
+    # The slip is made up for the test.
+    reports = [
+        report(100 * number + day, station_name=f"S{number}", updated_at=at(days=day))
+        for number in range(10)
+        for day in range(40)
+    ]
+    slips = [report(number, station_name="S3", updated_at=at(days=9.5), price=281.0) for number in (5_000, 5_001)]
+    folder = write_data(tmp_path, price_reports=[*reports, *slips, report(6_000, fuel_code="E85", price=999.9)])
+    scored = jobs.price_anomaly_model(spark, folder).collect()
+    assert len(scored) == 403
+    unusual = {row.report_id: row.verdict for row in scored if row.verdict != "normal"}
+    assert unusual == {5_000: "slip", 5_001: "slip", 6_000: "placeholder"}
