@@ -5,10 +5,11 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import jobs
 from forecourt.plans.enrich.export import Export, ExportOptions
+from forecourt.plans.enrich.live_export import LiveExport
 from forecourt.plans.ingest.harvest import Harvest, read_services
 from forecourt.session import build_session
 from forecourt.sources.pages import NARROW_PERIOD
@@ -24,31 +25,30 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add_tokens(command: argparse.ArgumentParser) -> None:
-        command.add_argument("--tokens", nargs="+", default=NARROW_PERIOD, help="load links that contain one of these")
-
     harvest = commands.add_parser("harvest", help="fetch from the web services into a data folder")
-    harvest.add_argument("data_dir")
-    harvest.add_argument("--services", required=True, help="JSON file with the services' addresses and credentials")
-    harvest.add_argument("--pages", nargs="+", required=True, help="portal pages that link to price files")
-    harvest.add_argument(
-        "--areas", nargs="+", default=[""], help="areas to ask the station service for; by default all at once"
-    )
-    add_tokens(harvest)
-
-    defaults = ExportOptions()
     export = commands.add_parser("export", help="write the price, station, brand and combined datasets")
-    export.add_argument("data_dir")
-    export.add_argument("output_dir")
-    export.add_argument("--combine", action="store_true", help="also write prices joined to their stations")
-    export.add_argument("--no-geocode", dest="geocode", action="store_false", help="make no address lookups")
-    export.add_argument("--compatibility", action="store_true", help="reproduce legacy exports with their faults")
-    export.add_argument("--logo-files", action="store_true", help="also write the logos as image files")
-    export.add_argument("--resume", action="store_true", help="keep the datasets that the last run completed")
-    export.add_argument("--prices-name", default=defaults.prices_name)
-    export.add_argument("--stations-name", default=defaults.stations_name)
-    export.add_argument("--brands-name", default=defaults.brands_name)
-    add_tokens(export)
+    update = commands.add_parser("update", help="fetch and export in one go, reusing stored logos and found addresses")
+    for command in (harvest, export):
+        command.add_argument("data_dir")
+    for command in (harvest, update):
+        command.add_argument("--services", required=True, help="JSON file with the services' addresses and credentials")
+        command.add_argument("--pages", nargs="+", required=True, help="portal pages that link to price files")
+        command.add_argument(
+            "--areas", nargs="+", default=[""], help="areas to ask the station service for; by default all at once"
+        )
+    for command in (harvest, export, update):
+        command.add_argument("--no-geocode", dest="geocode", action="store_false", help="make no address lookups")
+        command.add_argument("--tokens", nargs="+", default=NARROW_PERIOD, help="load links that contain one of these")
+    defaults = ExportOptions()
+    for command in (export, update):
+        command.add_argument("output_dir")
+        command.add_argument("--combine", action="store_true", help="also write prices joined to their stations")
+        command.add_argument("--compatibility", action="store_true", help="reproduce legacy exports with their faults")
+        command.add_argument("--logo-files", action="store_true", help="also write the logos as image files")
+        command.add_argument("--resume", action="store_true", help="keep the datasets that the last run completed")
+        command.add_argument("--prices-name", default=defaults.prices_name)
+        command.add_argument("--stations-name", default=defaults.stations_name)
+        command.add_argument("--brands-name", default=defaults.brands_name)
 
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=jobs.__all__, metavar="job")
@@ -72,24 +72,40 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("forecourt").setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in arguments.conf)
     spark = SparkSession.getActiveSession() or build_session(arguments.master, settings)
-    {"harvest": _harvest, "export": _export, "run": _run}[arguments.command](spark, arguments)
+    {"harvest": _harvest, "export": _export, "update": _update, "run": _run}[arguments.command](spark, arguments)
 
 
 def _harvest(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    pages, areas = (spark.createDataFrame(values, "string") for values in (arguments.pages, arguments.areas))
-    outcomes = Harvest(spark, read_services(spark, arguments.services), arguments.data_dir).run(
-        pages, areas, arguments.tokens
-    )
-    outcomes.groupBy("log", "succeeded").count().orderBy("log", "succeeded").show()
+    harvest = Harvest(spark, read_services(spark, arguments.services), arguments.data_dir)
+    _show_requests(harvest.run(*_pages_and_areas(spark, arguments), arguments.tokens, arguments.geocode))
 
 
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    chosen = ("combine", "geocode", "compatibility", "logo_files", "prices_name", "stations_name", "brands_name")
-    options = ExportOptions(link_tokens=tuple(arguments.tokens), **{name: getattr(arguments, name) for name in chosen})
-    for name in Export(spark, arguments.data_dir, arguments.output_dir, options, arguments.resume).run():
+    for name in Export(spark, arguments.data_dir, arguments.output_dir, _options(arguments), arguments.resume).run():
         print(f"{arguments.output_dir}/{name}")
 
 
+def _update(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    services = read_services(spark, arguments.services)
+    export = LiveExport(spark, services, arguments.output_dir, _options(arguments), arguments.resume)
+    for name in export.fetch_and_run(*_pages_and_areas(spark, arguments)):
+        print(f"{arguments.output_dir}/{name}")
+    _show_requests(export.harvest.outcomes())
+
+
+def _pages_and_areas(spark: SparkSession, arguments: argparse.Namespace) -> list[DataFrame]:
+    return [spark.createDataFrame(values, "string") for values in (arguments.pages, arguments.areas)]
+
+
+def _options(arguments: argparse.Namespace) -> ExportOptions:
+    chosen = ("combine", "geocode", "compatibility", "logo_files", "prices_name", "stations_name", "brands_name")
+    return ExportOptions(link_tokens=tuple(arguments.tokens), **{name: getattr(arguments, name) for name in chosen})
+
+
+def _show_requests(outcomes: DataFrame) -> None:
+    outcomes.groupBy("service", "succeeded").count().orderBy("service", "succeeded").show()
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = getattr(jobs, arguments.job)
     writes_tables = "output_dir" in inspect.signature(job).parameters

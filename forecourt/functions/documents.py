@@ -1,20 +1,42 @@
 """Reading JSON bodies as ``VARIANT`` values, so that one field of an unexpected type spoils no other."""
 
-from collections.abc import Sequence
+import uuid
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import decimal_number
+from forecourt.functions.values import once
 
 OBJECT = "map<string,variant>"
 
+# Spark holds a parsed document in at most 128 MiB, which a text shorter than this cannot exceed.
+_SURELY_FITS_BYTES = 8 << 20
+_END_MARK = uuid.uuid4().hex
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of an object's repeated keys count. Spark offers this only as a setting of the whole session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
 
 def parse_document(body: Column | str, path: str = "$", data_type: str = "variant") -> Column:
-    """The value at ``path`` of a JSON text; null if the text is malformed or the value has another type."""
-    # Spark stops reading at the end of the first value. Inside an envelope, trailing junk is an error as well.
-    envelope = F.try_parse_json(F.concat(F.lit('[{"body":'), body, F.lit("}]")))
-    return F.try_variant_get(envelope, "$[0].body" + path.removeprefix("$"), data_type)
+    """The value at ``path`` of a JSON text; null if the text has a :func:`parse_problem` or the value another type."""
+    accept_repeated_keys(SparkSession.active())
+
+    def opened(envelope: Column) -> Column:
+        is_whole = text_field(envelope, "$[1]") == _END_MARK
+        return F.when(is_whole, F.try_variant_get(envelope, "$[0]" + path.removeprefix("$"), data_type))
+
+    # Spark ignores whatever follows the first value. Only a body of exactly one value is followed by the mark.
+    return once(F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]'))), opened)
+
+
+def parse_problem(body: Column | str) -> Column:
+    """Why a JSON text cannot be read; null if it can."""
+    is_well_formed = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    reason = F.when((F.octet_length(body) > _SURELY_FITS_BYTES) & is_well_formed, "body too large to parse")
+    return F.when(parse_document(body).isNull(), reason.otherwise("malformed body"))
 
 
 def json_array(body: Column | str, path: str = "$") -> Column:
@@ -36,15 +58,6 @@ def members(value: Column | str) -> Column:
     return F.try_variant_get(value, "$", OBJECT)
 
 
-def nested_field(value: Column, keys: Sequence[str], data_type: str = "string") -> Column:
-    """The value under a chain of object keys, which may hold any characters."""
-    if all(key.isascii() and key.isidentifier() for key in keys):
-        return F.try_variant_get(value, ".".join(["$", *keys]), data_type)
-    for key in keys:
-        value = F.try_element_at(members(value), F.lit(key))
-    return F.try_variant_get(value, "$", data_type)
-
-
 def json_type(value: Column) -> Column:
     """One of ``object``, ``array``, ``string``, ``boolean``, ``null`` and ``number``."""
     schema = F.schema_of_variant(value)

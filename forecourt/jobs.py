@@ -25,6 +25,7 @@ from forecourt.plans.enrich.coordinates import (
     unlocated_addresses,
     unlocated_reports,
 )
+from forecourt.plans.enrich.directory import publish_station_directory
 from forecourt.plans.enrich.export import (
     export_sources,
     full_run,
@@ -32,6 +33,7 @@ from forecourt.plans.enrich.export import (
     full_run_resume,
     full_run_without_geocoding,
 )
+from forecourt.plans.enrich.live_export import fetch_and_export
 from forecourt.plans.enrich.logos import (
     brand_dimension,
     brand_logo_links,
@@ -51,6 +53,7 @@ from forecourt.plans.ingest.archive import (
     scan_csv_folder,
     scan_manifest,
     scan_workbook_folder,
+    unite_supplied_files,
 )
 from forecourt.plans.ingest.feed import tsv_round_trip
 from forecourt.plans.ingest.harvest import fetch_live_services, fetch_urls
@@ -64,6 +67,7 @@ from forecourt.plans.ingest.stations import (
 )
 from forecourt.plans.loads.archive_ledger import incremental_file_ingest
 from forecourt.plans.loads.database import export_to_database
+from forecourt.plans.loads.enriched import refresh_enriched_prices
 from forecourt.plans.loads.geocode_cache import refresh_geocode_cache
 from forecourt.plans.loads.monthly_summary import refresh_monthly_summary
 from forecourt.plans.loads.postings import merge_archive_prices
@@ -119,6 +123,7 @@ __all__ = [
     "export_to_database",
     "extract_links",
     "feed_delays",
+    "fetch_and_export",
     "fetch_health",
     "fetch_live_services",
     "fetch_urls",
@@ -159,7 +164,9 @@ __all__ = [
     "price_outliers",
     "price_spells",
     "prices_as_of_station",
+    "publish_station_directory",
     "raw_station_records",
+    "refresh_enriched_prices",
     "refresh_geocode_cache",
     "refresh_monthly_summary",
     "registered_brands",
@@ -183,6 +190,7 @@ __all__ = [
     "stream_update_sessions",
     "time_weighted_prices",
     "tsv_round_trip",
+    "unite_supplied_files",
     "unlocated_addresses",
     "unlocated_reports",
     "update_reports_by_station",

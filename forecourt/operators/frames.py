@@ -7,8 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_DISCOVERED_COLUMNS = 5_000
-
 
 def column(name: str) -> Column:
     """The column with exactly this name, even if it holds dots."""
@@ -105,20 +103,12 @@ def preview(rows: DataFrame, order: Sequence[str], count: int = 5) -> DataFrame:
     return rows.orderBy(*map(column, order)).limit(count)
 
 
-def discovered_columns(descriptions: DataFrame) -> list[T.Row]:
-    """Fetch one row per column found in the data, to build a schema from. Refuses an absurdly wide one."""
-    found = descriptions.limit(MAX_DISCOVERED_COLUMNS + 1).collect()
-    if len(found) > MAX_DISCOVERED_COLUMNS:
-        raise ValueError(f"The input has more than {MAX_DISCOVERED_COLUMNS} different columns")
-    return found
-
-
 def unique_names(names: Sequence[str], reserved: Iterable[str] = ()) -> list[str]:
     """Number the names that Spark, which ignores case, could not tell apart: ``Price``, ``price_2``.
 
     A name in ``reserved`` keeps its spelling wherever it stands.
     """
-    unclaimed = set(reserved)
+    unclaimed = set(reserved).intersection(names)
     taken = {name.lower() for name in unclaimed}
     result = []
     for name in names:

@@ -9,29 +9,33 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from forecourt.operators.enrich import enrich_left, fill_missing, update_by_key
 from forecourt.operators.frames import column, distinct_keys, missing_keys, union_all
-from forecourt.plans.enrich.logos import LOGO_FOLDER, LogoStore, brand_table, store_logos
+from forecourt.operators.wide import OTHER_CELLS, WideTable
+from forecourt.plans.enrich.logos import LOGO_FOLDER, LogoStore, brand_table, earlier_logos
 from forecourt.plans.ingest.archive import linked_files
 from forecourt.session import concurrently
-from forecourt.sources.archive import exported_price_columns
+from forecourt.sources.archive import linked_rows, typed_prices, with_invalid_cells
 from forecourt.sources.geocodes import address_points
 from forecourt.sources.pages import NARROW_PERIOD
-from forecourt.sources.records import flatten_json
+from forecourt.sources.records import flatten_as_text
 from forecourt.sources.stations import POINT, SERVICE_FIELDS, current_responses, faulty_responses, station_records
 from forecourt.sources.store import Store
 from forecourt.sources.tables import fetch_failure, read_table, succeeded
-from forecourt.sources.tsv import read_tsv, write_tsv
+from forecourt.sources.tsv import read_wide_tsv, write_wide_tsv
 from forecourt.workspace import Location, output_folder, stage, write_parquet
 
 # The published headers by which prices are joined to stations and to address lookups.
 _NAME, _ADDRESS = "ServiceStationName", "Address"
 _ADDED_COLUMNS = {name: SERVICE_FIELDS[name] for name in [*POINT, "is_adblue_available"]}
 _LOCATION = [SERVICE_FIELDS[name] for name in POINT]
+_DECODED = "decoded_prices"
 
 
 @dataclass(frozen=True)
@@ -77,46 +81,48 @@ class Export:
             with runs.commit() as commit:
                 commit.notes.update(run=runs.notes.get("run", 0) + 1, settings=settings)
         self._markers = f"{runs.folder}/{runs.notes['run']}"
-        self._records = station_records(current_responses(self._read("station_responses")))
+        self.logos = LogoStore(spark, f"{self.output_dir}/logo_store", options.logo_folder)
 
-    def run(self) -> dict[str, DataFrame]:
+    def run(self) -> dict[str, WideTable]:
         """Write the datasets that are not complete yet, side by side, and return each by name as read back."""
         options = self.options
-        (prices, *combined), stations, brands = concurrently(
+        prices, records = concurrently(
             self.spark,
-            lambda: self._price_datasets(options.combine),
-            lambda: self._dataset(options.stations_name, self._stations),
-            lambda: self._dataset(options.brands_name, self._brands),
+            self._prices,
+            lambda: stage(station_records(current_responses(self._read("station_responses"))), "records"),
         )
-        names = [options.prices_name, options.stations_name, options.brands_name, options.combined_name]
-        return dict(zip(names, [prices, stations, brands, *combined]))
-
-    def run_prices(self) -> DataFrame:
+        builders = {
+            options.prices_name: lambda: with_invalid_cells(prices),
+            options.stations_name: lambda: self._stations(records),
+            options.brands_name: lambda: self._brands(records),
+        }
+        if options.combine:
+            builders[options.combined_name] = lambda: self._combined(prices, records)
+        writes = [partial(self._dataset, name, build) for name, build in builders.items()]
+        return dict(zip(builders, concurrently(self.spark, *writes)))
+
+    def run_prices(self) -> WideTable:
         """Write only the price dataset, the costly one. A later run with ``resume`` goes on from there."""
-        return self._price_datasets(combine=False)[0]
-
-    def _price_datasets(self, combine: bool) -> list[DataFrame]:
-        """The price dataset and, if asked for, the combined one, from a single decoding of the files."""
-        name = self.options.prices_name
-        prices = self._stored(name) if self._is_complete(name) else self._prices()
-        writes = [lambda: self._dataset(name, lambda: prices)]
-        if combine:
-            writes.append(lambda: self._dataset(self.options.combined_name, lambda: self._combined(prices)))
-        return concurrently(self.spark, *writes)
-
-    def _dataset(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if self._is_complete(name):
-            return self._stored(name)
-        written = write_tsv(build(), f"{self.output_dir}/{name}")
-        Location(self.spark, f"{self._markers}/{name}").make_folder()
-        return written
+        return self._dataset(self.options.prices_name, lambda: with_invalid_cells(self._prices()))
+
+    def _dataset(self, name: str, build: Callable[[], WideTable]) -> WideTable:
+        path = f"{self.output_dir}/{name}"
+        if not self._is_complete(name):
+            self._mark_complete(name, write_wide_tsv(build(), path))
+        return read_wide_tsv(self.spark, path, *self._layout(name))
 
     def _is_complete(self, name: str) -> bool:
-        signs = [f"{self._markers}/{name}", f"{self.output_dir}/{name}/_SUCCESS"]
-        return all(Location(self.spark, sign).exists() for sign in signs)
+        is_marked = Store(self.spark, f"{self._markers}/{name}").version > 0
+        return is_marked and Location(self.spark, f"{self.output_dir}/{name}/_SUCCESS").exists()
 
-    def _stored(self, name: str) -> DataFrame:
-        return read_tsv(self.spark, f"{self.output_dir}/{name}")
+    def _mark_complete(self, name: str, table: WideTable) -> None:
+        with Store(self.spark, f"{self._markers}/{name}").commit() as marker:
+            marker.notes.update(header=table.header, known=table.rows.drop(OTHER_CELLS).schema.jsonValue())
+
+    def _layout(self, name: str) -> tuple[list[str], T.StructType]:
+        """The header of a complete dataset and the types of its known columns."""
+        notes = Store(self.spark, f"{self._markers}/{name}").notes
+        return notes["header"], T.StructType.fromJson(notes["known"])
 
     def _read(self, table: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, table)
@@ -124,44 +130,56 @@ class Export:
     def _list_failures(self, name: str, failures: DataFrame) -> None:
         write_parquet(failures, f"{self.output_dir}/failed_inputs/{name}")
 
-    def _prices(self) -> DataFrame:
-        linked = linked_files(self.spark, self.data_dir, self.options.link_tokens)
-        failed_pages = self._read("index_pages").where(~succeeded()).select("url", fetch_failure().alias("problem"))
-        failures = linked.failures().drop("listings").union(failed_pages)
-        table, _ = concurrently(self.spark, linked.table, lambda: self._list_failures("links", failures))
-        return table
-
-    def _stations(self) -> DataFrame:
+    def _prices(self) -> WideTable:
+        """The linked files, decoded once for both datasets that hold prices, and kept for a run that is resumed."""
+        path = f"{self.output_dir}/{_DECODED}"
+        if not self._is_complete(_DECODED):
+            linked = linked_files(self.spark, self.data_dir, self.options.link_tokens, path)
+            failed_pages = self._read("index_pages").where(~succeeded()).select("url", fetch_failure().alias("problem"))
+            failures = linked.failures().drop("listings").union(failed_pages)
+            table, _ = concurrently(self.spark, linked.table, lambda: self._list_failures("links", failures))
+            self._mark_complete(_DECODED, table)
+            return table
+        return WideTable(linked_rows(self.spark.read.parquet(path)), self._layout(_DECODED)[0])
+
+    def _stations(self, records: DataFrame) -> WideTable:
         self._list_failures("station_responses", faulty_responses(self._read("station_responses")))
-        return flatten_json(self._records, leading=list(SERVICE_FIELDS.values()))
+        return flatten_as_text(records, leading=list(SERVICE_FIELDS.values()))
 
-    def _brands(self) -> DataFrame:
-        brands = stage(distinct_keys(self._records, "brand"), "brands")
-        store = f"{self.output_dir}/logo_store"
-        outcomes = store_logos(self.spark, self.data_dir, brands, store, self.options.logo_folder)
+    def _brands(self, records: DataFrame) -> WideTable:
+        brands = stage(distinct_keys(records, "brand"), "brands")
+        self.logos.start_from(earlier_logos(self.spark, self.data_dir))
+        outcomes = self.logos.complete(brands, *self._logo_answers(brands))
         self._list_failures("logos", outcomes.where("sha256 IS NULL").select("brand", "outcome"))
         if self.options.logo_files:
-            logos = LogoStore(self.spark, store, self.options.logo_folder)
-            logos.write_files(f"{self.output_dir}/{self.options.logo_folder}")
-        return brand_table(brands, self.options.logo_folder)
-
-    def _combined(self, prices: DataFrame) -> DataFrame:
-        absent = [name for name in (_NAME, _ADDRESS) if name not in prices.columns]
-        prices = prices.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
-        stations = stage(self._records.select("name", *_ADDED_COLUMNS), "stations").withColumnsRenamed(_ADDED_COLUMNS)
-        match_nulls = self.options.compatibility
-        joined = enrich_left(prices, stations, _NAME, "name", match_nulls=match_nulls, suffixes=("_x", ""))
-        return self._geocoded(joined, prices) if self.options.geocode else joined
-
-    def _geocoded(self, joined: DataFrame, prices: DataFrame) -> DataFrame:
+            self.logos.write_files(f"{self.output_dir}/{self.options.logo_folder}")
+        return WideTable.of(brand_table(brands, self.options.logo_folder))
+
+    def _logo_answers(self, brands: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Logs of searches and image downloads that cover the ``brands``."""
+        return self._read("logo_searches"), self._read("logo_images")
+
+    def _address_points(self, addresses: DataFrame) -> DataFrame:
+        """``(address, latitude, longitude)`` for at least those of the ``addresses`` that have an answer."""
+        return address_points(self._read("geocode_responses"))
+
+    def _combined(self, prices: WideTable, records: DataFrame) -> WideTable:
+        added = list(_ADDED_COLUMNS.values())
+        prices = prices.making_way_for(added, suffix="_x")
+        stations = records.select("name", *_ADDED_COLUMNS).withColumnsRenamed(_ADDED_COLUMNS)
+        joined = enrich_left(prices.rows, stations, _NAME, "name", match_nulls=self.options.compatibility)
+        rows = self._geocoded(stage(joined, "joined")) if self.options.geocode else joined
+        return WideTable(rows, [*prices.header, *added])
+
+    def _geocoded(self, joined: DataFrame) -> DataFrame:
         """Look up each address that lacks a latitude once, keep the answers in ``address_lookups``, and apply them."""
         wanted = missing_keys(joined, _ADDRESS, _LOCATION[0]).toDF("address")
-        points = wanted.join(address_points(self._read("geocode_responses")), "address", "left")
+        points = wanted.join(self._address_points(wanted), "address", "left")
         points = write_parquet(points, f"{self.output_dir}/address_lookups")
         if self.options.compatibility:
             swapped = points.select("address", "longitude", "latitude").toDF(_ADDRESS, *_LOCATION)
-            return update_by_key(joined, swapped, _ADDRESS, key_source=prices)
-        return fill_missing(joined, points.toDF(_ADDRESS, *_LOCATION), _ADDRESS, _LOCATION, key_source=prices)
+            return update_by_key(joined, swapped, _ADDRESS)
+        return fill_missing(joined, points.toDF(_ADDRESS, *_LOCATION), _ADDRESS, _LOCATION)
 
 
 def export_sources(
@@ -169,17 +187,15 @@ def export_sources(
 ) -> DataFrame:
     """Write the price, station and brand datasets, and count the filled cells of each column as read back."""
     datasets = Export(spark, data_dir, output_folder(spark, output_dir, "export"), options).run()
-    return union_all(_filled_cells(name, rows) for name, rows in datasets.items())
+    return union_all(_filled_cells(name, table) for name, table in datasets.items())
 
 
-def _filled_cells(dataset: str, rows: DataFrame) -> DataFrame:
-    filled = F.map_from_arrays(F.lit(rows.columns), F.array(*(F.count(column(name)) for name in rows.columns)))
-    return (
-        rows.agg(F.count("*").alias("row_count"), filled.alias("filled"))
-        .select("row_count", F.explode("filled").alias("column_name", "filled_count"))
-        .where("filled_count > 0")
-        .select(F.lit(dataset).alias("dataset"), "column_name", "row_count", "filled_count")
-    )
+def _filled_cells(dataset: str, table: WideTable) -> DataFrame:
+    # Every row is also counted under the null name. The window then runs over one row per column.
+    names = F.explode(F.array_append(table.filled_names(), F.lit(None))).alias("column_name")
+    row_count = F.max("count").over(Window.partitionBy("dataset")).alias("row_count")
+    counts = table.rows.select(F.lit(dataset).alias("dataset"), names).groupBy("dataset", "column_name").count()
+    return counts.select("dataset", "column_name", row_count, F.col("count").alias("filled_count")).dropna()
 
 
 def full_run(
@@ -193,9 +209,7 @@ def full_run(
     Each price has its station's coordinates or, lacking a latitude, the geocoder's first hit for its address.
     """
     combined = Export(spark, data_dir, output_folder(spark, output_dir, "export"), options).run()[options.combined_name]
-    return combined.select(
-        *exported_price_columns(combined), *(column(field).alias(name) for name, field in _ADDED_COLUMNS.items())
-    )
+    return combined.rows.select(*typed_prices(), *(column(field).alias(name) for name, field in _ADDED_COLUMNS.items()))
 
 
 def full_run_as_written(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -221,4 +235,4 @@ def full_run_resume(spark: SparkSession, data_dir: str, output_dir: str | None =
         located = F.count(column(_LOCATION[0])) if name == options.combined_name else F.lit(None).cast("long")
         return rows.agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count"), located.alias("located_count"))
 
-    return union_all(counts(name, rows) for name, rows in datasets.items())
+    return union_all(counts(name, table.rows) for name, table in datasets.items())

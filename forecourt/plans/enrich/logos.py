@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.documents import first_hit, has_hits, json_array, text_field
 from forecourt.functions.urls import asset_path
-from forecourt.operators.frames import distinct_keys, filter_present
+from forecourt.operators.frames import distinct_keys, empty_table, filter_present
 from forecourt.operators.skew import spread_join
 from forecourt.sources.feed import read_feed
 from forecourt.sources.landing import land_files
@@ -94,13 +94,17 @@ class LogoStore:
         )
 
 
-def store_logos(
-    spark: SparkSession, data_dir: str, brands: DataFrame, folder: str, logo_folder: str = LOGO_FOLDER
-) -> DataFrame:
-    """Complete the logo store in ``folder`` from the logs of a data folder, starting from its ``stored_logos``."""
-    store = LogoStore(spark, folder, logo_folder)
+def earlier_logos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The optional table ``stored_logos`` of a data folder."""
     if Location(spark, table_path(data_dir, "stored_logos")).exists():
-        store.start_from(read_table(spark, data_dir, "stored_logos"))
+        return read_table(spark, data_dir, "stored_logos")
+    return empty_table(spark, SCHEMAS["stored_logos"])
+
+
+def store_logos(spark: SparkSession, data_dir: str, brands: DataFrame, folder: str) -> DataFrame:
+    """Complete the logo store in ``folder`` from the logs of a data folder, starting from its ``stored_logos``."""
+    store = LogoStore(spark, folder)
+    store.start_from(earlier_logos(spark, data_dir))
     return store.complete(
         brands, read_table(spark, data_dir, "logo_searches"), read_table(spark, data_dir, "logo_images")
     )
@@ -121,10 +125,13 @@ def brand_logo_store(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def brand_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store missing logos and build a brand table whose ``img_path`` is null where no image is stored under it."""
+    """Store missing logos and build a brand table whose ``img_path`` is null where no image is stored under it.
+
+    An empty file is no image.
+    """
     folder = output_folder(spark, output_dir, "brand-dimension")
     outcomes = store_logos(spark, data_dir, registered_brands(spark, data_dir), f"{folder}/logo_store")
-    return outcomes.selectExpr("brand", "if(sha256 IS NULL, NULL, img_path) AS img_path")
+    return outcomes.selectExpr("brand", "if(sha256 != sha2('', 256), img_path, NULL) AS img_path")
 
 
 def brand_logo_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,17 @@
 
 import logging
 from collections.abc import Iterable, Sequence
-from operator import methodcaller
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.inference import common_type
 from forecourt.functions.urls import TABLE_SUFFIXES
-from forecourt.operators.frames import discovered_columns, preview, union_by_name, unique_names
+from forecourt.operators.bulk import join_in_place
+from forecourt.operators.frames import preview, union_by_name
 from forecourt.operators.ranking import top_k
 from forecourt.operators.skew import spread_join
+from forecourt.operators.wide import spread_cells
 from forecourt.session import concurrently
 from forecourt.sources import sheets
 from forecourt.sources.archive import (
@@ -19,27 +21,30 @@ from forecourt.sources.archive import (
     PRICE_FIELDS,
     PRICE_HEADERS,
     LinkedFiles,
-    decode_linked,
-    exported_price_columns,
     link_manifest,
+    linked_downloads,
+    linked_rows,
     once_per_link,
     price_rows,
     read_archive_rows,
+    typed_prices,
 )
 from forecourt.sources.feed import read_feed
 from forecourt.sources.landing import land_files, read_folder
 from forecourt.sources.pages import NARROW_PERIOD, WIDE_PERIOD, download_links
 from forecourt.sources.stations import displayed_prices
 from forecourt.sources.tables import read_table, successful
-from forecourt.sources.tsv import write_tsv
+from forecourt.sources.tsv import write_wide_tsv
 from forecourt.workspace import output_folder, stage, write_parquet
 
 log = logging.getLogger(__name__)
 
 
-def linked_files(spark: SparkSession, data_dir: str, tokens: Iterable[str] | None) -> LinkedFiles:
+def linked_files(
+    spark: SparkSession, data_dir: str, tokens: Iterable[str] | None, path: str | None = None
+) -> LinkedFiles:
     pages, files = read_table(spark, data_dir, "index_pages"), read_table(spark, data_dir, "price_files")
-    return LinkedFiles.load(pages, files, tokens)
+    return LinkedFiles.load(pages, files, tokens, path)
 
 
 def price_history(
@@ -47,14 +52,14 @@ def price_history(
 ) -> DataFrame:
     """Build one long, typed price table from the files that the portal pages link to.
 
-    A link listed twice loads twice. The union of the files with all their columns is written to ``all_columns``,
-    and the links that could not be loaded, with the reason, to ``unloaded_links``.
+    A link listed twice loads twice. All cells are written to ``all_columns``, those of unusual columns in the map
+    ``other_cells``, and the links that could not be loaded, with the reason, to ``unloaded_links``.
     """
     folder = output_folder(spark, output_dir, "price-history")
     linked = linked_files(spark, data_dir, tokens)
     concurrently(
         spark,
-        lambda: write_parquet(linked.table(), f"{folder}/all_columns"),
+        lambda: write_parquet(linked_rows(linked.cells, linked.most_listings), f"{folder}/all_columns"),
         lambda: write_parquet(linked.failures(), f"{folder}/unloaded_links"),
     )
     return linked.prices()
@@ -63,14 +68,29 @@ def price_history(
 def scan_manifest(spark: SparkSession, data_dir: str, tokens: Iterable[str] | None = None) -> DataFrame:
     """Load the linked files without a declared schema: every column, with the type that all its cells fit."""
     manifest = stage(link_manifest(read_table(spark, data_dir, "index_pages"), tokens), "manifest")
-    decoded = stage(decode_linked(read_table(spark, data_dir, "price_files"), manifest), "sheets")
-    types = dict(discovered_columns(_union_types(sheets.infer_column_types(decoded)).where("union_type != 'empty'")))
-    headers = sheets.header_names(decoded, "first_link") or PRICE_HEADERS
-    fields = [
-        sheets.Field(header, name, methodcaller("try_cast", types.get(header, "string")))
-        for header, name in zip(headers, unique_names(headers, reserved=PRICE_HEADERS))
-    ]
-    return sheets.read_fields(once_per_link(decoded), fields)
+    decoded = _stage_sheets(linked_downloads(read_table(spark, data_dir, "price_files"), manifest, tokens))
+    header = sheets.header_names(sheets.file_rows(decoded).join(manifest, "url"), "first_link")
+    return spread_cells(once_per_link(decoded), _column_types(decoded, header), reserved=PRICE_HEADERS)
+
+
+def unite_supplied_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Unite the hand-kept sheets of the inbox without losing a cell, repeated and unnamed columns included.
+
+    Each column has the type that all its cells fit. Files that give no table are listed in ``unreadable_files``.
+    """
+    decoded = _stage_sheets(read_table(spark, data_dir, "supplied_files").drop("fetched_at"))
+    folder = output_folder(spark, output_dir, "supplied-files")
+    write_parquet(sheets.unloaded_files(decoded), f"{folder}/unreadable_files")
+    types = _column_types(decoded, sheets.header_names(sheets.file_rows(decoded)))
+    return spread_cells(sheets.data_rows(decoded), types, ["url", "row_no"], reserved=PRICE_HEADERS)
+
+
+def _stage_sheets(files: DataFrame) -> DataFrame:
+    return stage(sheets.read_fields(files, []).drop("header", "places"), "sheets")
+
+
+def _column_types(decoded: DataFrame, header: list[str]) -> dict[str, str]:
+    return dict.fromkeys(header or PRICE_HEADERS, "string") | sheets.lossless_types(decoded)
 
 
 def consolidate_export(
@@ -82,10 +102,11 @@ def consolidate_export(
     """
     folder = output_folder(spark, output_dir, "consolidated")
     linked = linked_files(spark, data_dir, tokens)
-    first_rows = preview(sheets.data_rows(linked.cells), ["first_link", "row_no"]).select(*PRICE_COLUMNS)
-    export, shown = concurrently(spark, lambda: write_tsv(linked.table(), f"{folder}/final.csv"), first_rows.collect)
+    export, shown = concurrently(
+        spark, lambda: write_wide_tsv(linked.table(), f"{folder}/final.csv"), linked.first_rows(5).collect
+    )
     log.info("The first rows of the linked files:\n%s", "\n".join(map(str, shown)))
-    return export.select(*exported_price_columns(export))
+    return export.rows.select(*typed_prices())
 
 
 def preview_prices(
@@ -100,8 +121,10 @@ def preview_prices(
     links = download_links(read_table(spark, data_dir, "index_pages"), tokens).selectExpr(*link_order, "href AS url")
 
     def first_rows(chosen: DataFrame) -> DataFrame:
-        decoded = decode_linked(read_table(spark, data_dir, "price_files"), stage(chosen, "links"))
-        return preview(price_rows(decoded, keep=order), order, count)
+        chosen = stage(chosen, "links")
+        files = join_in_place(read_table(spark, data_dir, "price_files"), chosen.select("url").distinct(), "url")
+        candidates = price_rows(files, keep=["url", "row_no"]).where(F.col("row_no") <= count).join(chosen, "url")
+        return preview(candidates.select(*order, *PRICE_COLUMNS), order, count)
 
     rows = stage(first_rows(preview(links, link_order, 4 * count)), "preview")
     if rows.count() == count:
@@ -118,7 +141,7 @@ def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _union_types(file_columns: DataFrame) -> DataFrame:
-    return file_columns.groupBy("column_name").agg(sheets.common_type("file_type").alias("union_type"))
+    return file_columns.groupBy("column_name").agg(common_type(F.col("file_type")).alias("union_type"))
 
 
 def scan_folder(
@@ -128,8 +151,9 @@ def scan_folder(
 
     Columns are bound by header name in each file. Files that give no table are listed at ``unreadable_path``.
     """
-    decoded = sheets.decode_files(read_folder(spark, folder, suffixes))
-    rows = stage(sheets.read_fields(decoded, PRICE_FIELDS + EXTRA_FIELDS, keep=["url", "row_no", "outcome", "problem"]))
+    fields = PRICE_FIELDS + EXTRA_FIELDS
+    decoded = sheets.read_fields(read_folder(spark, folder, suffixes), fields)
+    rows = stage(decoded.select("url", "row_no", "outcome", "problem", *(field.name for field in fields)))
     write_parquet(sheets.unloaded_files(rows), unreadable_path)
     return sheets.data_rows(rows).drop("outcome", "problem")
 

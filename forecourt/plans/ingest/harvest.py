@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.frames import distinct_keys, union_all
 from forecourt.plans.enrich.coordinates import needing_lookup
-from forecourt.plans.enrich.logos import first_logo_hits
+from forecourt.plans.enrich.logos import earlier_logos, first_logo_hits, without_stored_logo
+from forecourt.session import concurrently
 from forecourt.sources.archive import LinkedFiles
 from forecourt.sources.feed import read_feed
 from forecourt.sources.pages import NARROW_PERIOD, download_links
@@ -21,52 +22,73 @@ from forecourt.workspace import Location, output_folder, write_parquet
 
 SERVICES_SETTING = "spark.forecourt.services"
 
+# The input table in which each kind of request is logged.
+_LOGS = {
+    "page": "index_pages",
+    "file": "price_files",
+    "stations": "station_responses",
+    "geocode": "geocode_responses",
+    "logo_search": "logo_searches",
+    "logo_image": "logo_images",
+}
+
 
 class Harvest:
-    """Fills a data folder with the logs of one visit to the services.
+    """Fills a data folder with the logs of one visit to the services. What to ask for comes as tables of one column.
 
     Running it again on the same folder asks only for what has not succeeded yet. Take a new folder for a new visit.
     """
 
     def __init__(self, spark: SparkSession, services: Services, folder: str):
-        self._services = services
-        self._folder = folder
-        self._store = Store(spark, f"{folder}/_responses")
+        self.spark, self.services, self.folder = spark, services, folder
         self._outcomes: list[DataFrame] = []
 
     def run(
-        self,
-        page_urls: DataFrame,
-        areas: DataFrame,
-        tokens: Iterable[str] = NARROW_PERIOD,
-        more_addresses: Iterable[DataFrame] = (),
-        more_brands: Iterable[DataFrame] = (),
+        self, page_urls: DataFrame, areas: DataFrame, tokens: Iterable[str] = NARROW_PERIOD, geocode: bool = True
     ) -> DataFrame:
-        """Fetch the pages, their price files and the stations, then the geocodes and logos that those call for.
-
-        All arguments but ``tokens`` are tables of one column. Returns the outcome of every request.
-        """
-        endpoints, url = self._services.endpoints, F.col("url")
-        pages = self._fetch("index_pages", page_urls.toDF("url"), url)
-        files = self._fetch("price_files", download_links(pages, tokens).selectExpr("href AS url"), url)
-        answers = self._fetch("station_responses", areas.toDF("area"), endpoints.station_request(F.col("area")))
-
+        """Fetch the prices and the stations, then the logos and geocodes that those call for. Returns the outcomes."""
+        (pages, files), answers = concurrently(
+            self.spark, lambda: self.prices(page_urls, tokens), lambda: self.stations(areas)
+        )
         stations = station_records(current_responses(answers))
-        prices = LinkedFiles.load(pages, files, tokens).prices()
-        addresses = union_all([needing_lookup(prices, stations).select("address"), *more_addresses])
-        self._fetch("geocode_responses", addresses, endpoints.geocode_request(F.col("address")))
-
-        brands = union_all([stations.select("brand"), *more_brands])
-        searches = self._fetch("logo_searches", brands, endpoints.logo_request(F.col("brand")))
-        self._fetch("logo_images", first_logo_hits(searches).selectExpr("icon AS url"), url)
+        if geocode:
+            self.geocodes(needing_lookup(LinkedFiles.load(pages, files, tokens).prices(), stations).select("address"))
+        self.logos(stations.select("brand"))
+        return self.outcomes()
+
+    def prices(self, page_urls: DataFrame, tokens: Iterable[str] = NARROW_PERIOD) -> tuple[DataFrame, DataFrame]:
+        """Fetch the pages, and then the files that their download links lead to."""
+        pages = self._fetch("page", page_urls.toDF("url"), F.col("url"))
+        return pages, self._fetch("file", download_links(pages, tokens).selectExpr("href AS url"), F.col("url"))
+
+    def stations(self, areas: DataFrame) -> DataFrame:
+        return self._fetch("stations", areas.toDF("area"), self.services.endpoints.station_request(F.col("area")))
+
+    def geocodes(self, addresses: DataFrame) -> DataFrame:
+        request = self.services.endpoints.geocode_request(F.col("address"))
+        return self._fetch("geocode", addresses.toDF("address"), request)
+
+    def logos(self, brands: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Search for the brands, and then download the icon of each first hit."""
+        request = self.services.endpoints.logo_request(F.col("brand"))
+        searches = self._fetch("logo_search", brands.toDF("brand"), request)
+        return searches, self._fetch("logo_image", first_logo_hits(searches).selectExpr("icon AS url"), F.col("url"))
+
+    def outcomes(self) -> DataFrame:
+        """What became of each request so far, by ``service`` and ``request_key``."""
         return union_all(self._outcomes)
 
-    def _fetch(self, table: str, keys: DataFrame, url: Column) -> DataFrame:
+    def _fetch(self, service: str, keys: DataFrame, url: Column) -> DataFrame:
         """Request each distinct key once and write the answers in the layout of an input table."""
-        requests = distinct_keys(keys, keys.columns[0]).withColumn("url", url)
-        transport = self._services.transports[table]
-        responses = fetch_missing(requests, transport, self._store, table, self._services.instalments)
-        self._outcomes.append(_describe(responses).select(F.lit(table).alias("log"), "*"))
+        table, (key,) = _LOGS[service], keys.columns
+        responses = fetch_missing(
+            distinct_keys(keys, key).withColumn("url", url),
+            self.services.transports[table],
+            Store(self.spark, f"{self.folder}/_responses/{table}"),
+            self.services.instalments,
+        )
+        asked = [F.lit(service).alias("service"), F.col(key).alias("request_key")]
+        self._outcomes.append(responses.select(*asked, *_description(), "replayed"))
 
         text, fetch_id = F.make_valid_utf8(F.col("content").cast("string")), F.xxhash64("url")
         logged = responses.withColumns(
@@ -78,19 +100,19 @@ class Harvest:
             }
         )
         layout = [definition.split()[0] for definition in SCHEMAS[table].split(",")]
-        return write_parquet(logged.select(*layout), table_path(self._folder, table))
+        return write_parquet(logged.select(*layout), table_path(self.folder, table))
 
 
-def _describe(responses: DataFrame) -> DataFrame:
+def _description() -> list[Column | str]:
     content = F.when(succeeded(), F.coalesce("content", F.lit(b"")))
-    return responses.select(
+    return [
         "url",
         "status",
         succeeded().alias("succeeded"),
         F.length(content).cast("long").alias("byte_count"),
         F.sha2(content, 256).alias("sha256"),
         "error_text",
-    )
+    ]
 
 
 def fetch_urls(
@@ -103,30 +125,36 @@ def fetch_urls(
     """
     transport = transport or RecordedTransport(read_table(spark, data_dir, "price_files"))
     requests = download_links(read_table(spark, data_dir, "index_pages")).selectExpr("href AS url").distinct()
-    return _describe(fetch_missing(requests, transport, Store(spark, output_folder(spark, output_dir, "downloads"))))
+    store = Store(spark, output_folder(spark, output_dir, "downloads"))
+    return fetch_missing(requests, transport, store).select(*_description())
 
 
 def fetch_live_services(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, services: Services | None = None
 ) -> DataFrame:
-    """Fetch anew the pages, files, stations, geocodes and logos behind a data folder, into a new one.
+    """Fetch anew a data folder's pages, files and stations, the geocodes that its feed needs and the logos it lacks.
 
-    The services are those described in the JSON file that ``spark.forecourt.services`` names. Where it is unset,
-    the visit is a dry run in which the logs of the data folder answer.
+    The logs go to a new data folder. Without ``services``, those of :func:`configured_services` answer.
     """
     folder = output_folder(spark, output_dir, "harvest")
     if Location(spark, folder).qualified == Location(spark, str(data_dir)).qualified:
         raise ValueError("The new logs would replace the ones that they are fetched from; choose another folder")
-    if services is None:
-        settings_path = spark.conf.get(SERVICES_SETTING, None)
-        services = read_services(spark, settings_path) if settings_path else recorded_services(spark, data_dir)
-    reports, register = read_feed(spark, data_dir), read_register(spark, data_dir)
-    return Harvest(spark, services, folder).run(
-        read_table(spark, data_dir, "index_pages").select("url"),
-        read_table(spark, data_dir, "station_responses").select("area"),
-        more_addresses=[needing_lookup(reports, register).select("address")],
-        more_brands=[register.select("brand"), reports.select("brand")],
+    harvest = Harvest(spark, services or configured_services(spark, data_dir), folder)
+    register = read_register(spark, data_dir)
+    concurrently(
+        spark,
+        lambda: harvest.prices(read_table(spark, data_dir, "index_pages").select("url")),
+        lambda: harvest.stations(read_table(spark, data_dir, "station_responses").select("area")),
+        lambda: harvest.geocodes(needing_lookup(read_feed(spark, data_dir), register).select("address")),
+        lambda: harvest.logos(without_stored_logo(register, earlier_logos(spark, data_dir)).select("brand")),
     )
+    return harvest.outcomes().select("service", "request_key", "status", "succeeded", "sha256", "replayed")
+
+
+def configured_services(spark: SparkSession, data_dir: str) -> Services:
+    """The services in the JSON file that ``spark.forecourt.services`` names, or else a replay of the folder's logs."""
+    settings_path = spark.conf.get(SERVICES_SETTING, None)
+    return read_services(spark, settings_path) if settings_path else recorded_services(spark, data_dir)
 
 
 def read_services(spark: SparkSession, settings_path: str) -> Services:

@@ -1,17 +1,24 @@
 """Turning the station service's JSON answers into tables."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.documents import parse_document
-from forecourt.functions.numbers import decimal_number, flag
-from forecourt.operators.frames import column
+from forecourt.functions.documents import text_field
 from forecourt.session import concurrently
-from forecourt.sources.records import flatten_json, json_records, leaf_fields
-from forecourt.sources.stations import POINT, SERVICE_FIELDS, current_responses, displayed_prices, faulty_responses
+from forecourt.sources.records import flatten_as_text, flatten_json, json_records, leaf_fields
+from forecourt.sources.stations import (
+    SERVICE_FIELDS,
+    STATION_ATTRIBUTES,
+    current_responses,
+    displayed_prices,
+    faulty_responses,
+    station_records,
+)
 from forecourt.sources.tables import read_table, successful
-from forecourt.workspace import output_folder, write_parquet
+from forecourt.sources.tsv import write_wide_tsv
+from forecourt.workspace import output_folder, stage, write_parquet
 
+_RECORD_KEY = ["area", "record_pos"]
 _OPENS, _AMENITIES = "trading.hours.open", "amenities"
 
 
@@ -21,36 +28,31 @@ def raw_station_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("response_id", "record_pos", "area", "fetched_at", F.to_json("record").alias("record"))
 
 
-def flat_stations(spark: SparkSession, data_dir: str, separator: str = "_") -> DataFrame:
+def flat_stations(spark: SparkSession, data_dir: str, separator: str = ".") -> DataFrame:
     """Flatten each area's current station records into one column for each field, at any depth, that any has."""
     records = json_records(current_responses(read_table(spark, data_dir, "station_responses")), "$.stations")
-    return flatten_json(records, ["area", "record_pos"], [*SERVICE_FIELDS.values(), _OPENS, _AMENITIES], separator)
+    return flatten_json(records, _RECORD_KEY, [*SERVICE_FIELDS.values(), _OPENS, _AMENITIES], separator)
 
 
 def station_details(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build a typed table of current stations from each area's latest successful answer. Repeated records stay.
 
-    All fields are written to ``station_fields``, and failed or malformed answers to ``faulty_responses``.
+    All fields are exported to ``station_fields.csv``, and failed or unreadable answers listed in ``faulty_responses``.
     """
     folder = output_folder(spark, output_dir, "station-details")
-    faults = faulty_responses(read_table(spark, data_dir, "station_responses"))
-    flat, _ = concurrently(
+    responses = read_table(spark, data_dir, "station_responses")
+    records = stage(station_records(current_responses(responses)), "records")
+    concurrently(
         spark,
-        lambda: write_parquet(flat_stations(spark, data_dir, separator="."), f"{folder}/station_fields"),
-        lambda: write_parquet(faults, f"{folder}/faulty_responses"),
+        lambda: write_wide_tsv(flatten_as_text(records, _RECORD_KEY), f"{folder}/station_fields.csv"),
+        lambda: write_parquet(faulty_responses(responses), f"{folder}/faulty_responses"),
     )
-
-    def text(name: str) -> Column:
-        return column(SERVICE_FIELDS.get(name, name)).cast("string")
-
-    return flat.select(
-        "area",
-        "record_pos",
-        *(text(name).alias(name) for name in ("code", "name", "brand", "address")),
-        *(decimal_number(text(name)).alias(name) for name in POINT),
-        flag(text("is_adblue_available")).alias("is_adblue_available"),
-        text(_OPENS).alias("opens"),
-        F.array_join(parse_document(text(_AMENITIES), data_type="array<string>"), "|").alias("amenities"),
+    return records.select(
+        *_RECORD_KEY,
+        "code",
+        *STATION_ATTRIBUTES,
+        text_field("record", f"$.{_OPENS}").alias("opens"),
+        F.array_join(F.try_variant_get("record", f"$.{_AMENITIES}", "array<string>"), "|").alias("amenities"),
     )
 
 

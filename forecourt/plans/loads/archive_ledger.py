@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.times import wall_clock
+from forecourt.operators.bulk import join_in_place
 from forecourt.operators.ranking import latest
 from forecourt.session import concurrently
 from forecourt.sources import sheets
@@ -25,10 +26,11 @@ def ingest_new_files(store: Store, files: DataFrame) -> None:
         if oldest is None:
             return
         # The bound on the time reaches the scan, so the contents of older downloads are not even read.
-        files = files.where(F.col("fetched_at") >= wall_clock(str(oldest))).join(unhandled, "url", "left_semi")
+        files = files.where(F.col("fetched_at") >= wall_clock(str(oldest)))
+        files = join_in_place(files, unhandled.select("url").distinct(), "url")
     run = store.notes.get("runs", 0) + 1
     keep = ["url", "fetched_at", "row_no", "outcome", "problem"]
-    rows = stage(sheets.read_fields(sheets.decode_files(files), PRICE_FIELDS, keep), "sheets")
+    rows = stage(sheets.read_fields(files, PRICE_FIELDS).select(*keep, *PRICE_COLUMNS), "sheets")
     entries = sheets.file_rows(rows).select("url", "fetched_at", "outcome", F.lit(run).alias("run"))
     with store.commit() as commit:
         commit.notes["runs"] = run

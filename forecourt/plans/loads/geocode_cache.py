@@ -35,6 +35,12 @@ def read_cache(store: Store) -> DataFrame:
     )
 
 
+def found_points(store: Store) -> DataFrame:
+    """``(address, latitude, longitude)`` for each address that need never be asked again."""
+    cache = store.read("geocodes", "address string, found struct<latitude: double, longitude: double>")
+    return cache.where("found IS NOT NULL").select("address", "found.latitude", "found.longitude")
+
+
 def refresh_geocode_cache(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, backlog_before: str = "2024-10-01"
 ) -> DataFrame:

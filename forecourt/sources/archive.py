@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import decimal_number, flag, whole_number
 from forecourt.functions.times import parse_file_time
-from forecourt.operators.frames import column, unique_names
+from forecourt.functions.urls import is_table_link
+from forecourt.operators.bulk import join_in_place
+from forecourt.operators.frames import preview
 from forecourt.operators.skew import repeat_rows
+from forecourt.operators.wide import OTHER_CELLS, WideTable
 from forecourt.sources import sheets
 from forecourt.sources.pages import download_links
 from forecourt.sources.sheets import Field
 from forecourt.sources.tables import read_table
 from forecourt.sources.workbooks import BOOLEAN, TEXT, WHOLE
-from forecourt.workspace import stage
+from forecourt.workspace import stage, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -41,20 +44,19 @@ PRICE_HEADERS = [field.header for field in PRICE_FIELDS]
 PRICE_COLUMNS = [field.name for field in PRICE_FIELDS]
 
 
-def price_rows(decoded: DataFrame, keep: Sequence[str] = ("url",)) -> DataFrame:
-    """The data rows of decoded files as typed prices. Text is neither trimmed nor case-folded."""
-    return sheets.read_fields(sheets.data_rows(decoded), PRICE_FIELDS, keep)
+def price_rows(files: DataFrame, keep: Sequence[str] = ("url",)) -> DataFrame:
+    """The data rows of downloads as typed prices. Text is neither trimmed nor case-folded."""
+    return sheets.data_rows(sheets.read_fields(files, PRICE_FIELDS)).select(*keep, *PRICE_COLUMNS)
 
 
 def read_archive_rows(spark: SparkSession, data_dir: str, keep: Sequence[str]) -> DataFrame:
     """The prices in all readable downloads, linked or not. ``keep`` may name ``url``, ``fetched_at`` and ``row_no``."""
-    return price_rows(sheets.decode_files(read_table(spark, data_dir, "price_files")), keep)
+    return price_rows(read_table(spark, data_dir, "price_files"), keep)
 
 
-def exported_price_columns(export: DataFrame) -> list[Column]:
+def typed_prices() -> list[Column]:
     """The typed price columns of a text table that has the published headers."""
-    absent = F.lit(None).cast("string")
-    return [field.typed(column(field.header) if field.header in export.columns else absent) for field in PRICE_FIELDS]
+    return [field.typed(F.col(field.header)) for field in PRICE_FIELDS]
 
 
 def link_manifest(pages: DataFrame, tokens: Iterable[str] | None) -> DataFrame:
@@ -63,9 +65,10 @@ def link_manifest(pages: DataFrame, tokens: Iterable[str] | None) -> DataFrame:
     return links.agg(F.count("*").alias("listings"), F.min(F.struct("page_id", "link_pos")).alias("first_link"))
 
 
-def decode_linked(files: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Decode each download that the manifest names exactly, once, and carry the manifest's columns along."""
-    return sheets.decode_files(files.select("url", "status", "content").join(manifest, "url"))
+def linked_downloads(files: DataFrame, manifest: DataFrame, tokens: Iterable[str] | None) -> DataFrame:
+    """``(url, status, content, listings)`` for each download that the manifest names. No content is shuffled."""
+    candidates = files.where(is_table_link(F.col("url"), tokens)).select("url", "status", "content")
+    return join_in_place(candidates, manifest.select("url", "listings"), "url")
 
 
 def once_per_link(decoded: DataFrame, most_listings: int | None = None) -> DataFrame:
@@ -73,6 +76,20 @@ def once_per_link(decoded: DataFrame, most_listings: int | None = None) -> DataF
     return repeat_rows(sheets.data_rows(decoded), "listings", ["url", "row_no"], most_listings)
 
 
+def linked_rows(cells: DataFrame, most_listings: int | None = None) -> DataFrame:
+    """The usual columns as text and the ``other_cells``, for each link and data row of :class:`LinkedFiles`.
+
+    A workbook cell of the wrong kind, such as a boolean for a brand, is null in its column and kept in the map.
+    """
+    return once_per_link(cells, most_listings).select(*PRICE_HEADERS, OTHER_CELLS)
+
+
+def with_invalid_cells(prices: WideTable) -> WideTable:
+    """Put workbook cells of the wrong kind back into their columns, for an export that keeps every cell as it came."""
+    kept = {header: F.coalesce(header, F.try_element_at(OTHER_CELLS, F.lit(header))) for header in PRICE_HEADERS}
+    return WideTable(prices.rows.withColumns(kept), prices.header)
+
+
 @dataclass(frozen=True)
 class LinkedFiles:
     """The files behind a set of download links, each decoded once and stored, however often it is linked.
@@ -87,36 +104,37 @@ class LinkedFiles:
     most_listings: int
 
     @classmethod
-    def load(cls, pages: DataFrame, files: DataFrame, tokens: Iterable[str] | None) -> "LinkedFiles":
-        """Select the download links of ``pages`` by ``tokens``, log their number, and decode their downloads."""
+    def load(
+        cls, pages: DataFrame, files: DataFrame, tokens: Iterable[str] | None, path: str | None = None
+    ) -> "LinkedFiles":
+        """Select the links of ``pages`` by ``tokens``, log their number, and decode their downloads to ``path``."""
         manifest = stage(link_manifest(pages, tokens), "manifest")
         link_count, most_listings = manifest.agg(F.sum("listings"), F.max("listings")).fillna(0).first()
         log.info("%d download links found", link_count)
-        as_text = [field._replace(parse=None) for field in PRICE_FIELDS]
-        keep = [*manifest.columns, "row_no", "outcome", "problem", "header"]
-        cells = sheets.read_fields(decode_linked(files, manifest), as_text, keep, rest="other_cells")
-        cells = cells.withColumn("header", F.expr("if(row_no = 0, header, NULL)"))
-        return cls(manifest, stage(cells, "cells"), link_count, most_listings)
+        as_text = [field._replace(name=field.header, parse=None) for field in PRICE_FIELDS]
+        cells = sheets.read_fields(linked_downloads(files, manifest, tokens), as_text).select(
+            *("url", "listings", "row_no", "outcome", "problem", *PRICE_HEADERS, OTHER_CELLS),
+            F.expr("if(row_no = 0, names, NULL) AS names"),
+        )
+        return cls(manifest, write_parquet(cells, path) if path else stage(cells, "cells"), link_count, most_listings)
 
     def prices(self) -> DataFrame:
         """``url`` and the typed price columns, for each link and data row."""
-        typed = [field.typed(F.col(field.name)) for field in PRICE_FIELDS]
-        return once_per_link(self.cells, self.most_listings).select("url", *typed)
+        return once_per_link(self.cells, self.most_listings).select("url", *typed_prices())
 
-    def table(self) -> DataFrame:
-        """The union of the files by column name: every column, as text, under its published header.
+    def table(self) -> WideTable:
+        """The union of the files by column name, in the order in which the links lead to the columns.
 
-        Columns stand in the order in which the links lead to them. Without any file, they are the usual ones.
+        Without any file, the columns are the usual ones.
         """
-        usual = dict(zip(PRICE_HEADERS, PRICE_COLUMNS))
-
-        def text(header: str) -> Column:
-            other = F.try_element_at("other_cells", F.lit(header))
-            return F.coalesce(usual[header], other) if header in usual else other
-
-        headers = sheets.header_names(self.cells, "first_link") or PRICE_HEADERS
-        rows = once_per_link(self.cells, self.most_listings)
-        return rows.select(*map(text, headers)).toDF(*unique_names(headers, reserved=PRICE_HEADERS))
+        files = sheets.file_rows(self.cells).select("url", "names").join(self.manifest, "url")
+        header = sheets.header_names(files, "first_link") or PRICE_HEADERS
+        return WideTable(linked_rows(self.cells, self.most_listings), header)
+
+    def first_rows(self, count: int) -> DataFrame:
+        """The first data rows in the order of the links, as text."""
+        rows = self.cells.where(F.col("row_no").between(1, count)).join(self.manifest, "url")
+        return preview(rows, ["first_link", "row_no"], count).select(*PRICE_HEADERS)
 
     def failures(self) -> DataFrame:
         """``(url, listings, problem)`` for each linked URL that could not be loaded."""

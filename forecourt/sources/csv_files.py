@@ -14,8 +14,8 @@ _ENDS_INSIDE_QUOTES = rf'\A(?:{_CELL},)*+"(?:[^"]++|"")*+\z'
 _QUOTED_PART = r'\A"((?:[^"]++|"")*+)"'
 
 
-def decode_csv(files: DataFrame) -> DataFrame:
-    """Replace the binary column ``content`` by the rows of the file, in the form described in ``sheets``."""
+def split_csv(files: DataFrame) -> DataFrame:
+    """Replace the binary column ``content`` by a ``problem``, or else by the ``header`` and all ``records``."""
     carried = [name for name in files.columns if name != "content"]
     text = F.expr("CAST(if(startswith(content, X'EFBBBF'), substr(content, 4), content) AS string)")
     split = files.select(
@@ -27,20 +27,10 @@ def decode_csv(files: DataFrame) -> DataFrame:
         .when(F.element_at("records", -1).rlike(_ENDS_INSIDE_QUOTES), "ends inside a quoted cell")
     )
     checked = split.withColumn("problem", problem).withColumn("records", F.expr("if(problem IS NULL, records, NULL)"))
-    rows = checked.withColumn("header", _cells(F.get("records", 0))).select(
-        *carried, "header", "problem", F.posexplode_outer("records").alias("row_no", "record")
-    )
-    return rows.select(
-        *carried,
-        F.coalesce("row_no", F.lit(0)).alias("row_no"),
-        "header",
-        _cells(F.when(F.col("row_no") > 0, F.col("record"))).alias("cells"),
-        F.lit(None).cast("string").alias("kinds"),
-        "problem",
-    )
+    return checked.select(*carried, "problem", csv_cells(F.get("records", 0)).alias("header"), "records")
 
 
-def _cells(record: Column) -> Column:
+def csv_cells(record: Column) -> Column:
     written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
     return F.transform(written, lambda cell: F.when(cell.startswith('"'), _unquoted(cell)).otherwise(cell))
 

@@ -10,34 +10,45 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import ends_with_any
-from forecourt.functions.urls import TABLE_SUFFIXES, as_file_name, file_kind
+from forecourt.functions.urls import TABLE_SUFFIXES, as_file_name, encode_segment, file_kind
 from forecourt.workspace import Location
 
 _MANIFEST = "_manifest"
-_MANIFEST_SCHEMA = "file_name string, url string"
+_MANIFEST_SCHEMA = "file_name string, url string, is_empty boolean"
+# A name that starts with this mark is a percent-encoded URL. Most file systems allow names of 255 bytes.
+_URL_MARK = "@"
+_LONGEST_NAME = 250
 
 
 def land_files(files: DataFrame, folder: str, file_name: Column | None = None) -> None:
     """Write the ``content`` of each row as one file in a shared folder, from the executors.
 
-    Unless ``file_name`` is given, a file is named by the hash of its ``url``, which may be too long or unsafe as a
-    path. A manifest in the folder maps the names back. Landing a URL again replaces its file.
+    Unless ``file_name`` is given, a file is named by its encoded ``url``, or by its hash if that would be too long.
+    A manifest in the folder maps the names back. Landing a URL again replaces its file.
     """
-    location = Location(files.sparkSession, folder)
-    location.make_folder()
+    spark, run = files.sparkSession, f"{_MANIFEST}/run-{uuid.uuid4().hex}"
+    release = Location(spark, f"{folder}/{run}").make_temporary_folder()
     if file_name is None:
-        file_name = F.concat_ws(".", F.sha2("url", 256), file_kind(F.col("url")))
-    named = files.select(as_file_name(file_name).alias("file_name"), "url", "content")
-    landed = named.mapInArrow(partial(_write_files, location.qualified), _MANIFEST_SCHEMA)
+        encoded = F.concat(F.lit(_URL_MARK), encode_segment("url"))
+        hashed = F.concat_ws(".", F.sha2("url", 256), file_kind(F.col("url")))
+        file_name = F.when(F.length(encoded) <= _LONGEST_NAME, encoded).otherwise(hashed)
+    else:
+        file_name = as_file_name(file_name)
+    is_empty = F.expr("(length(content) > 0) IS NOT TRUE AS is_empty")
+    named = files.select(file_name.alias("file_name"), "url", is_empty, "content")
+    landed = named.mapInArrow(partial(_write_files, Location(spark, folder).qualified, run), _MANIFEST_SCHEMA)
     landed.write.mode("append").parquet(f"{folder}/{_MANIFEST}/entries")
+    release()
 
 
-def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_files(folder: str, run: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     scheme, _, rest = folder.partition(":")
     if scheme == "file":
         file_system, root = pyarrow.fs.LocalFileSystem(), rest
     else:
         file_system, root = pyarrow.fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else folder)
+    if file_system.get_file_info(f"{root}/{run}").type == pyarrow.fs.FileType.NotFound:
+        raise FileNotFoundError(f"{folder} is not shared with this executor, so files landed there would be lost")
     for batch in batches:
         for name, content in zip(batch.column("file_name"), batch.column("content")):
             # Spark ignores hidden files, so a task that is lost halfway leaves nothing that could be read.
@@ -53,14 +64,26 @@ def read_folder(spark: SparkSession, folder: str, suffixes: Sequence[str] = TABL
 
     ``url`` is the one under which a file was landed, or the file's own path if it got there in another way.
     """
-    pattern = "*{" + ",".join(suffixes) + "}"
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    files = reader.load(folder).selectExpr("substring_index(path, '/', -1) AS file_name", "path", "content")
-    if not Location(spark, f"{folder}/{_MANIFEST}").exists():
-        return files.selectExpr("path AS url", "200 AS status", "content")
+
+    def read(name_start: str) -> DataFrame:
+        pattern = name_start + "*{" + ",".join(suffixes) + "}"
+        files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
+        return files.withColumn("file_name", F.substring_index("path", "/", -1))
+
+    def as_downloads(files: DataFrame, url: str) -> DataFrame:
+        return files.selectExpr(f"coalesce({url}, path) AS url", "200 AS status", "content")
+
+    if not Location(spark, f"{folder}/{_MANIFEST}/entries").exists():
+        return as_downloads(read(""), "NULL")
     manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{folder}/{_MANIFEST}/entries")
-    manifest = manifest.where(ends_with_any(F.col("file_name"), suffixes)).distinct()
+    manifest = manifest.where(ends_with_any(F.col("file_name"), suffixes))
+    hashed = manifest.where(~F.col("file_name").startswith(_URL_MARK)).select("file_name", "url").distinct()
+    unmarked = read(f"[^{_URL_MARK}]")
+    if hashed.isEmpty():
+        others = as_downloads(unmarked, "NULL")
+    else:
+        others = as_downloads(unmarked.join(hashed, "file_name", "left"), "url")
     # Spark passes over empty files, so those are known only from the manifest.
-    empty = manifest.join(files, "file_name", "left_anti")
-    named = files.join(manifest, "file_name", "left").unionByName(empty, allowMissingColumns=True)
-    return named.selectExpr("coalesce(url, path) AS url", "200 AS status", "content")
+    empty = manifest.where("is_empty").distinct().join(read("").select("file_name"), "file_name", "left_anti")
+    marked = as_downloads(read(_URL_MARK), "try_url_decode(substr(file_name, 2))")
+    return marked.union(others).union(empty.selectExpr("url", "200", "binary(NULL)"))

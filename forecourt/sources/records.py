@@ -5,9 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.documents import OBJECT, json_array, json_type, members, nested_field
-from forecourt.operators.frames import discovered_columns, unique_names
-from forecourt.workspace import checkpoint
+from forecourt.functions.documents import json_array, json_type, members, text_field
+from forecourt.functions.headers import column_names
+from forecourt.functions.inference import common_type, lossless, text_type
+from forecourt.functions.values import constant, once
+from forecourt.operators.wide import OTHER_CELLS, WideTable, spread_cells
+from forecourt.workspace import checkpoint, stage
+
+_JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 
 
 def json_records(bodies: DataFrame, path: str, position: str = "record_pos") -> DataFrame:
@@ -41,7 +46,7 @@ def leaf_fields(records: DataFrame, measures: Mapping[str, Column] | None = None
     return fields.select("keys", json_type(F.col("value")).alias("json_type"), *measures)
 
 
-def _nesting_depth(shape: str) -> Column:
+def _nesting_depth(shape: Column | str) -> Column:
     """The deepest nesting of angle brackets in a schema text, not counting those in quoted field names."""
     brackets = F.split(F.regexp_replace(shape, "`[^`]*`|[^<>]", ""), "")
 
@@ -52,24 +57,57 @@ def _nesting_depth(shape: str) -> Column:
     return F.aggregate(brackets, F.lit([0, 0]).cast("array<int>"), step)[1]
 
 
+def record_fields(record: Column | str, separator: str = ".", taken: Sequence[str] = ()) -> Column:
+    """A map from ``parent.child`` names to the values, at any depth, of a JSON object. Arrays stay whole.
+
+    Nulls and empty objects are left out, and anything but an object has no fields. A field that comes to the same name
+    as another, or as one of ``taken``, is numbered like a repeated header.
+    """
+
+    def opened(field: Column) -> Column:
+        def child(member: Column) -> Column:
+            return F.struct(F.concat(field.key, F.lit(separator), member.key).alias("key"), member.value.alias("value"))
+
+        return F.coalesce(F.transform(F.map_entries(members(field.value)), child), F.array(field))
+
+    def by_name(fields: Column) -> Column:
+        names = column_names(F.concat(constant(list(taken), "array<string>"), fields.key))
+        return F.map_from_arrays(F.slice(names, len(taken) + 1, F.size(fields)), fields.value)
+
+    top = F.coalesce(F.map_entries(members(record)), F.array()).cast("array<struct<key: string, value: variant>>")
+    deeper_levels = F.array_repeat(F.lit(0), _nesting_depth(F.schema_of_variant(record)) - 1)
+    leaves = F.aggregate(deeper_levels, top, lambda fields, _: F.flatten(F.transform(fields, opened)))
+    filled = F.filter(F.coalesce(leaves, F.array()), lambda field: text_field(field.value, "$").isNotNull())
+    return once(filled, by_name)
+
+
+def flatten_as_text(records: DataFrame, keep: Sequence[str] = (), leading: Sequence[str] = ()) -> WideTable:
+    """:func:`flatten_json` for any number of fields, all as text. A field named like one of ``keep`` is numbered."""
+    cells = stage(records.select(*keep, _as_text(record_fields("record", taken=keep))), "fields")
+    names = cells.select(F.explode(F.map_keys(OTHER_CELLS))).distinct().collect()
+    return WideTable(cells, list(dict.fromkeys([*keep, *leading, *sorted(name for (name,) in names)])))
+
+
 def flatten_json(
     records: DataFrame, keep: Sequence[str] = (), leading: Sequence[str] = (), separator: str = "."
 ) -> DataFrame:
     """The columns ``keep`` and one ``parent.child`` column for each field that any ``record`` has.
 
-    A field that is always a boolean stays one. All others are text, with arrays as JSON, so that a value of an
-    unusual type is not lost. The fields in ``leading`` come first and are there even if no record has them.
+    A field that is always a boolean stays one, and so does a number, even if it is sometimes quoted. All others are
+    text, with arrays as JSON, so that no value is lost. The fields in ``leading`` come first, even if no record
+    has them.
     """
-    fields = leaf_fields(records).where("json_type != 'null'").groupBy("keys").agg(F.collect_set("json_type"))
-    types = {tuple(keys): set(seen) for keys, seen in sorted(discovered_columns(fields))}
-    parents = {keys[:depth] for keys in types for depth in range(len(keys) + ("object" in types[keys]))}
-    paths = dict.fromkeys(tuple(name.split(".")) for name in leading)
-    paths.update(dict.fromkeys(keys for keys in types if types[keys] != {"object"}))
-
-    def value(keys: tuple[str, ...]) -> Column:
-        found = nested_field(F.col("record"), keys, "boolean" if types.get(keys) == {"boolean"} else "string")
-        # Where a field is an object, its members have columns of their own.
-        return F.when(nested_field(F.col("record"), keys, OBJECT).isNull(), found) if keys in parents else found
-
-    names = unique_names([*keep, *map(separator.join, paths)])[len(keep) :]
-    return records.select(*keep, *(value(keys).alias(name) for keys, name in zip(paths, names)))
+    fields = stage(records.select(*keep, record_fields("record", separator).alias(OTHER_CELLS)), "fields")
+    values = fields.select(F.explode(OTHER_CELLS)).select(
+        "key", json_type(F.col("value")).alias("kind"), text_field("value", "$").alias("text")
+    )
+    kind, text = F.col("kind"), F.col("text")
+    is_typed = kind.isin("number", "boolean") | text.rlike(_JSON_NUMBER)
+    shared_type = common_type(F.when(is_typed, lossless(text_type(text), text)).otherwise("string"))
+    found = values.groupBy("key").agg(F.when(F.every(kind == "string"), "string").otherwise(shared_type)).collect()
+    types = dict.fromkeys((name.replace(".", separator) for name in leading), "string") | dict(sorted(found))
+    return spread_cells(fields.select(*keep, _as_text(F.col(OTHER_CELLS))), types, keep)
+
+
+def _as_text(fields: Column) -> Column:
+    return F.transform_values(fields, lambda _, value: text_field(value, "$")).alias(OTHER_CELLS)

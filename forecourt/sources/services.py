@@ -13,9 +13,11 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.urls import url_with_parameters, url_with_segment
+from forecourt.operators.bulk import join_in_place
 from forecourt.operators.ranking import latest
 from forecourt.sources.tables import read_table, succeeded
 from forecourt.sources.transports import HttpTransport, RecordedTransport, Reply, Transport, http_get
+from forecourt.workspace import stage
 
 
 @dataclass(frozen=True)
@@ -113,8 +115,9 @@ def recorded_services(spark: SparkSession, data_dir: str) -> Services:
         if "fetched_at" not in log.columns:
             log = log.withColumn("fetched_at", F.lit(None).cast("timestamp_ntz"))
         if fetch_id:
-            attempts = log.select("url", "fetched_at", "status", "content", fetch_id, succeeded().alias("succeeded"))
-            log = latest(attempts, ["url"], ["succeeded", "fetched_at", fetch_id])
+            attempts = log.select("url", "fetched_at", fetch_id, succeeded().alias("succeeded"))
+            chosen = latest(attempts, ["url"], ["succeeded", "fetched_at", fetch_id])
+            log = join_in_place(log, stage(chosen.select(fetch_id), "answers"), fetch_id)
         return RecordedTransport(log)
 
     logs = {

@@ -5,6 +5,8 @@ Files are decoded into a common *sheets* form, which needs no schema in advance:
 ========  ==============================================================================================
 row_no    0 for the one row that describes the file, then its data rows from 1
 header    the file's header cells; null if the file could not be read
+names     the distinct name of each of those columns
+places    where each declared field stands in the file, from 1; 0 where it is absent
 cells     the row's cells as text
 kinds     for a workbook, one letter per cell that says how it was stored; null for CSV
 outcome   ``loaded``, ``unreadable``, ``failed`` (the download) or ``skipped`` (another kind of file)
@@ -20,12 +22,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.numbers import DECIMAL_FORM, FLAG_FORM, WHOLE_FORM
+from forecourt.functions.headers import column_names
+from forecourt.functions.inference import common_type, lossless, text_type
 from forecourt.functions.urls import file_kind
-from forecourt.operators.frames import discovered_columns
+from forecourt.functions.values import constant
 from forecourt.operators.skew import use_all_cores
+from forecourt.operators.wide import OTHER_CELLS
 from forecourt.sources import workbooks
-from forecourt.sources.csv_files import decode_csv
+from forecourt.sources.csv_files import csv_cells, split_csv
 from forecourt.sources.tables import fetch_failure, succeeded
 
 # Cell texts that stand for a missing value: the default markers of pandas.
@@ -55,7 +59,7 @@ class Field(NamedTuple):
         return (self.parse(text) if self.parse else text).alias(self.name)
 
 
-def decode_files(files: DataFrame) -> DataFrame:
+def decode_files(files: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
     """Decode downloads ``(url, status, content, ...)`` into the sheets form. Other columns are carried along.
 
     Every file gives its row 0, whatever became of it. This also works on a stream.
@@ -63,9 +67,11 @@ def decode_files(files: DataFrame) -> DataFrame:
     kind = file_kind(F.col("url"))
     is_workbook = kind.eqNullSafe("xlsx") & succeeded()
     others = files.where(~is_workbook).withColumn("content", F.when((kind == "csv") & succeeded(), F.col("content")))
-    sheets = decode_csv(use_all_cores(others, "url")).unionByName(
-        workbooks.decode_workbooks(use_all_cores(files.where(is_workbook), "url"))
-    )
+    csv_files = split_csv(use_all_cores(others, "url")).withColumn("first_row_no", F.lit(0))
+    books = workbooks.split_workbooks(use_all_cores(files.where(is_workbook), "url"))
+    record = F.col("record")
+    sheets = _one_per_record(csv_files, fields, csv_cells(F.when(F.col("row_no") > 0, record)), F.lit(None))
+    sheets = sheets.unionByName(_one_per_record(books, fields, record.cells, record.kinds))
     outcome = (
         F.when(F.col("problem").isNull(), "loaded")
         .when(kind.isNull(), "skipped")
@@ -76,6 +82,20 @@ def decode_files(files: DataFrame) -> DataFrame:
     return sheets.withColumns({"outcome": outcome, "problem": problem}).drop("status")
 
 
+def _one_per_record(files: DataFrame, fields: Sequence[Field], cells: Column, kinds: Column) -> DataFrame:
+    """Name and find the columns once per file, and only then take it apart."""
+    declared = constant([field.header for field in fields], "array<string>")
+    bound = files.withColumn("names", column_names("header")).withColumn(
+        "places", F.transform(declared, lambda header: F.array_position("header", header).cast("int"))
+    )
+    records = bound.select("*", F.posexplode_outer("records").alias("offset", "record"))
+    return (
+        records.withColumn("row_no", F.expr("first_row_no + coalesce(offset, 0)"))
+        .withColumns({"cells": cells, "kinds": kinds.cast("string")})
+        .drop("records", "record", "first_row_no", "offset")
+    )
+
+
 def file_rows(sheets: DataFrame) -> DataFrame:
     return sheets.where("row_no = 0")
 
@@ -89,35 +109,30 @@ def unloaded_files(sheets: DataFrame) -> DataFrame:
     return file_rows(sheets).where("outcome != 'loaded'").select("url", "outcome", "problem")
 
 
-def read_fields(
-    sheets: DataFrame, fields: Sequence[Field], keep: Sequence[str] = (), rest: str | None = None
-) -> DataFrame:
-    """The columns ``keep`` followed by the declared fields.
+def read_fields(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Decode downloads, and add to the sheets form a column for each declared field and the map ``other_cells``.
 
-    Of repeated headers the first counts. An absent column, a missing cell or a value of another form is null.
-    ``rest`` names a last column, which maps headers to the cells that no field took.
+    Of repeated headers the first counts. An absent column, a missing cell or a value of another form is null. The
+    map has, by column name, every filled cell that no field took. Select what is needed, and only that is computed.
     """
 
-    def locate(header: Column, accepted_kinds: Column) -> Column:
-        position = F.array_position("header", header).cast("int")
-        accepted = F.isnull("kinds") | accepted_kinds.contains(F.substr("kinds", position, F.lit(1)))
-        return F.when(accepted, position - 1).otherwise(-1)
+    def index_of(place: Column, accepted_kinds: Column) -> Column:
+        accepted = F.isnull("kinds") | accepted_kinds.contains(F.substr("kinds", place, F.lit(1)))
+        return F.when(accepted, place - 1).otherwise(-1)
 
-    def is_left_over(index: Column) -> Column:
-        header = F.get("header", index)
-        return ~F.array_contains("taken", index) & (header != "") & (F.array_position("header", header) == index + 1)
+    def left_over(_: Column, index: Column) -> Column:
+        name, text = F.get("names", index), _filled_cell(index)
+        return F.when(~F.array_contains("taken", index) & name.isNotNull() & text.isNotNull(), F.struct(name, text))
 
     # Loops pick the cells. An expression per column would make a method too long for the JVM to compile.
-    headers, kinds = F.lit([field.header for field in fields]), F.lit([field.workbook_kinds for field in fields])
-    picked = sheets.withColumn("taken", F.zip_with(headers, kinds, locate))
-    picked = picked.withColumn("texts", F.transform("taken", _filled_cell))
-    columns = [field.typed(F.get("texts", number)) for number, field in enumerate(fields)]
-    if rest:
-        indexes = F.filter(F.transform("header", lambda _, index: index), is_left_over)
-        entries = F.transform(indexes, lambda index: F.struct(F.get("header", index), _filled_cell(index)))
-        picked = picked.withColumn(rest, F.map_from_entries(entries))
-        columns.append(F.col(rest))
-    return picked.select(*keep, *columns)
+    kinds = constant([field.workbook_kinds for field in fields], "array<string>")
+    picked = decode_files(files, fields).withColumn("taken", F.zip_with("places", kinds, index_of))
+    return (
+        picked.withColumn("texts", F.transform("taken", _filled_cell))
+        .select("*", *(field.typed(F.get("texts", number)) for number, field in enumerate(fields)))
+        .withColumn(OTHER_CELLS, F.map_from_entries(F.array_compact(F.transform("cells", left_over))))
+        .drop("taken", "texts")
+    )
 
 
 def _filled_cell(index: Column) -> Column:
@@ -125,44 +140,35 @@ def _filled_cell(index: Column) -> Column:
     return F.when(~text.isin(*MISSING_MARKERS), text)
 
 
-def header_names(sheets: DataFrame, file_order: str = "url") -> list[str]:
-    """Every header name of any file, in the order in which it is first met."""
-    named = file_rows(sheets).select(file_order, F.posexplode("header").alias("position", "name")).where("name != ''")
-    found = discovered_columns(named.groupBy("name").agg(F.min(F.struct(file_order, "position")).alias("first")))
+def header_names(files: DataFrame, file_order: str = "url") -> list[str]:
+    """The header of the union of ``files (names)``: every column name, in the order in which it is first met."""
+    named = files.select(file_order, F.posexplode("names").alias("position", "name"))
+    found = named.groupBy("name").agg(F.min(F.struct(file_order, "position")).alias("first")).collect()
     return [row.name for row in sorted(found, key=lambda row: row["first"])]
 
 
 def infer_column_types(sheets: DataFrame) -> DataFrame:
     """``(url, column_pos, column_name, filled_count, file_type)`` for each named column of each readable file."""
-    text = F.col("text")
-    stored_types = F.map_from_arrays(F.lit(list(_CELL_TYPES)), F.lit(list(_CELL_TYPES.values())))
-    stored_type = F.try_element_at(stored_types, F.expr("substr(kinds, column_pos + 1, 1)"))
     return (
-        sheets.select("url", "cells", "kinds", F.posexplode_outer("header").alias("column_pos", "column_name"))
+        _typed_cells(sheets, "header")
         .where("column_name != ''")
-        .withColumn("text", _filled_cell(F.col("column_pos")))
-        .withColumn("cell_type", F.when(text.isNotNull(), F.coalesce(stored_type, _text_type(text))))
         .groupBy("url", "column_pos", "column_name")
-        .agg(F.count("cell_type").alias("filled_count"), common_type("cell_type").alias("file_type"))
+        .agg(F.count("cell_type").alias("filled_count"), common_type(F.col("cell_type")).alias("file_type"))
     )
 
 
-def _text_type(text: Column) -> Column:
-    """The narrowest type that holds a text. Dates written as text stay text."""
-    return (
-        F.when(text.rlike(WHOLE_FORM), "long")
-        .when(text.rlike(DECIMAL_FORM), "double")
-        .when(text.rlike(FLAG_FORM), "boolean")
-        .otherwise("string")
-    )
+def lossless_types(sheets: DataFrame) -> dict[str, str]:
+    """By column name, the narrowest type that holds every cell of every file without changing its value."""
+    cells = _typed_cells(sheets, "names").where("text IS NOT NULL")
+    found = cells.groupBy("column_name").agg(common_type(lossless(F.col("cell_type"), F.col("text")))).collect()
+    return {name: "timestamp_ntz" if type_name == "timestamp" else type_name for name, type_name in found}
 
 
-def common_type(type_name: str) -> Column:
-    """Aggregate type names to the one that holds them all; ``empty`` if there is none but ``empty``."""
-    # One bit per type, where double includes long. Any other mixture needs text.
-    bits = f"CASE {type_name} WHEN 'long' THEN 1 WHEN 'double' THEN 3 WHEN 'boolean' THEN 4 WHEN 'timestamp' THEN 8"
-    return F.expr(
-        f"""CASE bit_or({bits} WHEN 'string' THEN 16 ELSE 0 END)
-            WHEN 0 THEN 'empty' WHEN 1 THEN 'long' WHEN 3 THEN 'double' WHEN 4 THEN 'boolean' WHEN 8 THEN 'timestamp'
-            ELSE 'string' END"""
+def _typed_cells(sheets: DataFrame, names: str) -> DataFrame:
+    text, kind = F.col("text"), F.expr("substr(kinds, column_pos + 1, 1)")
+    stored_type = F.try_element_at(constant(_CELL_TYPES, "map<string,string>"), kind)
+    return (
+        sheets.select("url", "cells", "kinds", F.posexplode_outer(names).alias("column_pos", "column_name"))
+        .withColumn("text", _filled_cell(F.col("column_pos")))
+        .withColumn("cell_type", F.when(text.isNotNull(), F.coalesce(stored_type, text_type(text))))
     )

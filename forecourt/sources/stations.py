@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.documents import number_field, parse_document, text_field
+from forecourt.functions.documents import number_field, parse_document, parse_problem, text_field
 from forecourt.functions.geo import Region
 from forecourt.functions.numbers import flag, nan_to_null
 from forecourt.functions.times import parse_service_time
@@ -90,6 +90,6 @@ def displayed_prices(responses: DataFrame) -> DataFrame:
 
 
 def faulty_responses(responses: DataFrame) -> DataFrame:
-    """``(response_id, area, fetched_at, problem)`` for each response that failed or whose body is not JSON."""
-    problem = F.coalesce(fetch_failure(), F.when(parse_document("body").isNull(), "malformed body"))
+    """``(response_id, area, fetched_at, problem)`` for each response that failed or whose body cannot be read."""
+    problem = F.coalesce(fetch_failure(), parse_problem("body"))
     return responses.select("response_id", "area", "fetched_at", problem.alias("problem")).where("problem IS NOT NULL")

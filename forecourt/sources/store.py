@@ -82,12 +82,18 @@ class Commit(Snapshot):
 
     def replace_partitions(self, table: str, rows: DataFrame, partition: Column) -> None:
         """Replace the partitions in which ``rows`` has any row. ``partition`` is a date or a number."""
-        path = self._new_path(table)
         divided = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+        self._list(table, rows, {**self.parts(table), **self._write_partitions(table, divided)})
+
+    def replace_in_parts(self, table: str, rows: DataFrame, partition: Column) -> None:
+        """Make ``rows``, which are already grouped by ``partition``, the whole table."""
+        self._list(table, rows, self._write_partitions(table, rows.withColumn(_PARTITION, partition)))
+
+    def _write_partitions(self, table: str, divided: DataFrame) -> dict[str, str]:
+        path = self._new_path(table)
         divided.write.partitionBy(_PARTITION).parquet(f"{self.folder}/{path}")
         names = Location(self.spark, f"{self.folder}/{path}").children()
-        written = {name.partition("=")[2]: f"{path}/{name}" for name in names if name.startswith(f"{_PARTITION}=")}
-        self._list(table, rows, {**self.parts(table), **written})
+        return {name.partition("=")[2]: f"{path}/{name}" for name in names if name.startswith(f"{_PARTITION}=")}
 
     def _new_path(self, table: str) -> str:
         return f"{table}/{uuid.uuid4().hex}"

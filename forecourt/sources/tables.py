@@ -5,6 +5,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.documents import accept_repeated_keys
 from forecourt.workspace import Location
 
 BATCH_FILES_SETTING = "spark.forecourt.filesPerBatch"
@@ -26,6 +27,7 @@ SCHEMAS = {
     "logo_searches": "brand string, status int, body string",
     "logo_images": "url string, status int, content_type string, content binary",
     "stored_logos": "img_path string, saved_at timestamp_ntz, content binary",
+    "supplied_files": "url string, fetched_at timestamp_ntz, status int, content binary",
 }
 
 
@@ -34,25 +36,27 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    accept_repeated_keys(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, order_matters: bool = False) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, all_at_once: bool = False) -> DataFrame:
     """The table as a stream of its files, oldest first, including those that are added later.
 
-    A backlog is worked off in batches of ``spark.forecourt.filesPerBatch`` files. Setting that declares that the
-    files were written in the order in which their rows arrived. Where it is unset and the ``order_matters``, a
-    batch takes all files that are new, so that no row is seen before an earlier one.
+    A backlog is worked off in batches of ``spark.forecourt.filesPerBatch`` files, unless it is wanted ``all_at_once``.
     """
     if not Location(spark, table_path(data_dir, name)).exists():
         raise FileNotFoundError(table_path(data_dir, name))
     reader = spark.readStream.schema(SCHEMAS[name])
-    files_per_batch = spark.conf.get(BATCH_FILES_SETTING, None) or (None if order_matters else DEFAULT_BATCH_FILES)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not all_at_once:
+        reader = reader.option("maxFilesPerTrigger", spark.conf.get(BATCH_FILES_SETTING, str(DEFAULT_BATCH_FILES)))
     # The file source wants a folder or a pattern. A pattern also matches a table that is a single file.
-    folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir).rstrip("/"))
-    return reader.parquet(f"{folder}/{name}[.]parquet")
+    return reader.parquet(f"{escape_pattern(data_dir)}/{name}[.]parquet")
+
+
+def escape_pattern(folder: str) -> str:
+    """A file pattern that matches exactly this folder."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder).rstrip("/"))
 
 
 def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:

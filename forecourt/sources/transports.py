@@ -4,7 +4,9 @@ A *transport* takes distinct requests, a table with a ``url`` column, and adds `
 ``content`` and ``error_text`` to each row. A failure is a row with an ``error_text``, never an exception.
 """
 
+import email.utils
 import http.client
+import math
 import time
 import urllib.error
 import urllib.parse
@@ -12,13 +14,16 @@ import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from forecourt.operators.bulk import join_in_place
 from forecourt.sources.store import Store
 from forecourt.sources.tables import fetch_failure, succeeded
 from forecourt.workspace import stage
@@ -33,7 +38,6 @@ _ANSWER_FIELDS = [
 ]
 _ANSWER_TYPES = [pa.timestamp("us"), pa.int32(), pa.binary(), pa.string()]
 _WORTH_RETRYING = {408, 429, 500, 502, 503, 504}
-_LONGEST_WAIT_SECONDS = 300
 
 
 class Reply(NamedTuple):
@@ -55,8 +59,15 @@ def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Reply:
         with urllib.request.urlopen(request, timeout=timeout) as response:
             return Reply(response.status, response.read())
     except urllib.error.HTTPError as error:
-        retry_after = error.headers.get("Retry-After", "")
-        return Reply(error.code, error.read(), float(retry_after) if retry_after.isdigit() else 0)
+        return Reply(error.code, error.read(), seconds_to_wait(error.headers.get("Retry-After", "")))
+
+
+def seconds_to_wait(retry_after: str) -> float:
+    """What a ``Retry-After`` header asks for, as a number of seconds or as a date; 0 if it is neither."""
+    if retry_after.strip().isdecimal():
+        return float(retry_after)
+    date = email.utils.parsedate_tz(retry_after)
+    return max(email.utils.mktime_tz(date) - time.time(), 0) if date else 0
 
 
 @dataclass(frozen=True)
@@ -64,11 +75,13 @@ class HttpTransport:
     """Fetches from the executors, with time-outs, retries and a limit on the rate of the whole cluster.
 
     The requests are dealt to ``connections`` tasks, and each keeps to its share of ``requests_per_second``, retries
-    included. ``headers`` is called for every request, so credentials can be renewed and never appear in a column.
+    included. By default there are as many as it takes to reach that rate with slow answers, up to one per core. A
+    retry waits as long as the service asks. ``headers`` is called for every request, so credentials can be renewed
+    and never appear in a column.
     """
 
     requests_per_second: float = 1.0
-    connections: int = 1
+    connections: int | None = None
     timeout_seconds: float = 30.0
     retries: int = 3
     backoff_seconds: float = 1.0
@@ -77,10 +90,13 @@ class HttpTransport:
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         schema = T.StructType([*requests.schema, *_ANSWER_FIELDS])
-        return requests.repartition(self.connections, "url").mapInArrow(self._fetch_batches, schema)
+        cores = requests.sparkSession.sparkContext.defaultParallelism
+        tasks = self.connections or min(math.ceil(self.requests_per_second * self.timeout_seconds), cores)
+        return requests.repartition(tasks, "url").mapInArrow(partial(self._fetch_batches, tasks), schema)
 
-    def _fetch_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turns = _turns(self.connections / self.requests_per_second)
+    def _fetch_batches(self, tasks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The tasks start one after another, so that their first requests do not come in a burst.
+        turns = _turns(TaskContext.get().partitionId() / self.requests_per_second, tasks / self.requests_per_second)
         for batch in batches:
             names = [*batch.schema.names, *(field.name for field in _ANSWER_FIELDS)]
             for position, url in enumerate(batch.column("url").to_pylist()):
@@ -92,7 +108,7 @@ class HttpTransport:
     def _fetch(self, url: str, turns: Iterator[None]) -> tuple[int | None, bytes | None, str | None]:
         pause = 0.0
         for attempt in range(self.retries + 1):
-            time.sleep(min(pause, _LONGEST_WAIT_SECONDS))
+            time.sleep(pause)
             next(turns)
             pause = self.backoff_seconds * 2**attempt
             try:
@@ -109,8 +125,9 @@ class HttpTransport:
         return outcome
 
 
-def _turns(interval: float) -> Iterator[None]:
-    """Yields at most once per ``interval`` seconds."""
+def _turns(delay: float, interval: float) -> Iterator[None]:
+    """After ``delay`` seconds, yields at most once per ``interval`` seconds."""
+    time.sleep(delay)
     while True:
         due = time.monotonic() + interval
         yield
@@ -119,34 +136,34 @@ def _turns(interval: float) -> Iterator[None]:
 
 @dataclass(frozen=True)
 class RecordedTransport:
-    """Answers from a log ``(url, fetched_at, status, content)`` with one row per URL. It needs no network."""
+    """Answers from a log that has the requests' columns, ``fetched_at``, ``status`` and ``content``, once per URL."""
 
     log: DataFrame
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        answered = requests.join(self.log.select("url", "fetched_at", "status", "content"), "url", "left")
-        return answered.select(
-            *requests.columns, "fetched_at", "status", "content", fetch_failure().alias("error_text")
-        )
+        log = self.log.select(*requests.columns, "fetched_at", "status", "content")
+        answered, unanswered = join_in_place(log, requests.select("url"), "url"), requests.join(log, "url", "left_anti")
+        responses = answered.unionByName(unanswered, allowMissingColumns=True)
+        return responses.select(*log.columns, fetch_failure().alias("error_text"))
 
 
-def fetch_missing(
-    requests: DataFrame, transport: Transport, store: Store, table: str = "responses", instalments: int = 1
-) -> DataFrame:
+def fetch_missing(requests: DataFrame, transport: Transport, store: Store, instalments: int = 1) -> DataFrame:
     """One stored response for each of the distinct ``requests``, fetching only those without a stored success.
 
     Responses are written before anything reads them, because every action on a lazy plan would fetch again. They
-    are committed in ``instalments``, and a stop loses only the one in progress.
+    are committed in ``instalments``, and a stop loses only the one in progress. ``replayed`` marks those from a log.
     """
-    schema = T.StructType([*requests.schema, *_ANSWER_FIELDS])
-    successes, earlier_parts = store.read(table, schema).where(succeeded()), set(store.parts(table))
-    pending = requests.join(successes.select("url"), "url", "left_anti").select(*requests.columns)
-    batches = [pending]
-    if instalments > 1:
-        pending = stage(pending, "requests")
-        batches = [pending.where(F.pmod(F.xxhash64("url"), instalments) == number) for number in range(instalments)]
-    for batch in batches:
+    schema = T.StructType([*requests.schema, *_ANSWER_FIELDS]).add("replayed", "boolean")
+    successes, earlier_parts = store.read("responses", schema).where(succeeded()), set(store.parts("responses"))
+    stored = successes.selectExpr("url", "true AS is_stored")
+    marked = stage(requests.join(stored, "url", "left"), "requests")
+    pending = marked.where("is_stored IS NULL").select(*requests.columns)
+    is_replay = F.lit(isinstance(transport, RecordedTransport))
+    for number in range(instalments):
+        responses = transport(pending.where(F.pmod(F.xxhash64("url"), instalments) == number))
         with store.commit() as commit:
-            commit.append(table, transport(batch))
-    fetched = store.read(table, partitions=store.parts(table).keys() - earlier_parts)
-    return fetched.unionByName(successes.join(requests.select("url"), "url", "left_semi"))
+            commit.append("responses", responses.withColumn("replayed", is_replay))
+    fetched = store.read("responses", partitions=store.parts("responses").keys() - earlier_parts)
+    if not earlier_parts:
+        return fetched
+    return fetched.unionByName(join_in_place(successes, marked.where("is_stored").select("url"), "url"))

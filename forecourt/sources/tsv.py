@@ -3,15 +3,23 @@
 An export is a folder of part files, each with a header. Null, empty text and NaN all become an empty cell.
 """
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from forecourt.functions.text import contains_any
+from forecourt.functions.values import constant
 from forecourt.operators.frames import column
+from forecourt.operators.wide import OTHER_CELLS, WideTable, cells_in_order
 from forecourt.workspace import output_writer
 
 # A quoted line break keeps a reader from splitting a file, so files are kept small enough for one task each.
 ROWS_PER_FILE = 1_000_000
+_CELLS_PER_FILE = 100_000_000
+# The bits of monotonically_increasing_id that count the rows of one partition.
+_ROW_IN_PARTITION = (1 << 33) - 1
 
 _DIALECT = {
     "sep": "\t",
@@ -47,6 +55,53 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return cells.select(*(column(field.name).cast(field.dataType) for field in schema))
 
 
+def write_wide_tsv(table: WideTable, path: str) -> WideTable:
+    """:func:`write_tsv` for a stored table with any number of columns. Each line is put together from its cells."""
+    known = {field.name: _plain_value(field).cast("string") for field in table.rows.drop(OTHER_CELLS).schema}
+    others = cells_in_order(OTHER_CELLS, [name for name in table.header if name not in known])
+    cells, passed = [], 0
+    for is_known, run in groupby(table.header, known.__contains__):
+        names = list(run)
+        if is_known:
+            cells += [_quoted(known[name]) for name in names]
+        else:
+            cells.append(F.slice(OTHER_CELLS, passed + 1, len(names)))
+            passed += len(names)
+    ordered = table.rows.withColumn(OTHER_CELLS, F.transform(others, _quoted))
+    lines = ordered.select(F.concat_ws("\t", *cells).alias("line"))
+
+    header = F.array_join(F.transform(constant(table.header, "array<string>"), _quoted), "\t")
+    rows_per_file = min(ROWS_PER_FILE, _CELLS_PER_FILE // len(table.header) + 1)
+    opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) % rows_per_file == 0
+    # A blank line would be skipped by readers, so a lone empty cell is quoted.
+    text = lines.select(F.concat_ws("\n", F.when(opens_file, header), F.expr("""if(line = '', '""', line)""")))
+    # Spark writes a file for the first partition even if it is empty, so that partition is just the header.
+    spark = table.rows.sparkSession
+    text = spark.range(1, numPartitions=1).select(header).union(text)
+    output_writer(text, path).option("maxRecordsPerFile", rows_per_file).text(path)
+    return read_wide_tsv(spark, path, table.header, table.rows.drop(OTHER_CELLS).schema)
+
+
+def read_wide_tsv(spark: SparkSession, path: str, header: list[str], known: T.StructType) -> WideTable:
+    """Read an export with the given ``header``. The ``known`` columns get their types, and the others stay text."""
+    place = {name: f"c{position}" for position, name in enumerate(header)}
+    reader = spark.read.options(multiLine=True, maxColumns=len(header) + 1, **_DIALECT)
+    cells = reader.schema(", ".join(f"{name} string" for name in place.values())).csv(path)
+    others = [name for name in header if name not in known.names]
+    texts = F.expr(f"array({', '.join(place[name] for name in others)})").cast("array<string>")
+    by_name = F.map_from_arrays(constant(others, "array<string>"), texts)
+    rows = cells.select(
+        *(F.expr(place.get(field.name, "NULL")).cast(field.dataType).alias(field.name) for field in known),
+        F.map_filter(by_name, lambda _, text: text != "").alias(OTHER_CELLS),
+    )
+    return WideTable(rows, header)
+
+
+def _quoted(text: Column) -> Column:
+    escaped = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(contains_any(text, '"\t\r\n'), escaped).otherwise(F.coalesce(text, F.lit("")))
+
+
 def _plain_value(field: T.StructField) -> Column:
     value = column(field.name)
     if isinstance(field.dataType, (T.StructType, T.ArrayType, T.MapType, T.VariantType)):

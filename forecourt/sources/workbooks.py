@@ -17,6 +17,7 @@ from xml.etree import ElementTree
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 TEXT, WHOLE, FRACTION, BOOLEAN, DATE = "t", "w", "f", "b", "d"
 
@@ -35,33 +36,34 @@ _DAMAGE = (
 )
 _BATCH_ROWS = 10_000
 
-_SHEET_FIELDS = [
-    T.StructField("row_no", T.IntegerType()),
-    T.StructField("header", T.ArrayType(T.StringType())),
-    T.StructField("cells", T.ArrayType(T.StringType())),
-    T.StructField("kinds", T.StringType()),
-    T.StructField("problem", T.StringType()),
-]
-_SHEET_TYPES = [pa.int32(), pa.list_(pa.string()), pa.list_(pa.string()), pa.string(), pa.string()]
+_CELLS = pa.list_(pa.string())
+_CHUNK = pa.schema(
+    {
+        "problem": pa.string(),
+        "header": _CELLS,
+        "first_row_no": pa.int32(),
+        "records": pa.list_(pa.struct({"cells": _CELLS, "kinds": pa.string()})),
+    }
+)
 
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
-    """Replace the binary column ``content`` by the rows of the workbook, in the form described in ``sheets``."""
-    return files.mapInArrow(_decode_batches, T.StructType([*files.drop("content").schema, *_SHEET_FIELDS]))
+def split_workbooks(files: DataFrame) -> DataFrame:
+    """Replace the binary column ``content`` by a ``problem``, or by the ``header`` and chunks of ``records``."""
+    return files.mapInArrow(_decode_batches, T.StructType([*files.drop("content").schema, *from_arrow_schema(_CHUNK)]))
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         carried = batch.drop_columns("content")
-        names = [*carried.schema.names, *(field.name for field in _SHEET_FIELDS)]
+        names = [*carried.schema.names, *_CHUNK.names]
         for position, content in enumerate(batch.column("content")):
             # A workbook is decoded to its end before any row is handed on, so a damaged one gives no rows at all.
             try:
                 chunks = list(_sheet_chunks(content.as_py() or b""))
             except _DAMAGE as error:
-                chunks = [_arrays([(0, None, None, None, f"not a readable workbook: {error}")])]
+                chunks = [_chunk(f"not a readable workbook: {error}", None, 0, None)]
             for arrays in chunks:
-                yield pa.record_batch([*carried.take([position] * len(arrays[0])).columns, *arrays], names=names)
+                yield pa.record_batch([*carried.slice(position, 1).columns, *arrays], names=names)
 
 
 def _sheet_chunks(content: bytes) -> Iterator[list[pa.Array]]:
@@ -69,17 +71,17 @@ def _sheet_chunks(content: bytes) -> Iterator[list[pa.Array]]:
     header, _ = next(rows, (None, None))
     if header is None:
         raise ValueError("no header")
-    pending = [(0, header, None, None, None)]
-    for row_no, (cells, kinds) in enumerate(rows, start=1):
+    first_row_no, pending = 0, [(None, None)]
+    for row in rows:
         if len(pending) == _BATCH_ROWS:
-            yield _arrays(pending)
-            pending = []
-        pending.append((row_no, header, cells, kinds, None))
-    yield _arrays(pending)
+            yield _chunk(None, header, first_row_no, pending)
+            first_row_no, pending = first_row_no + _BATCH_ROWS, []
+        pending.append(row)
+    yield _chunk(None, header, first_row_no, pending)
 
 
-def _arrays(rows: list[tuple]) -> list[pa.Array]:
-    return [pa.array(values, data_type) for values, data_type in zip(zip(*rows), _SHEET_TYPES)]
+def _chunk(*values) -> list[pa.Array]:
+    return [pa.array([value], data_type) for value, data_type in zip(values, _CHUNK.types)]
 
 
 class _Workbook:

@@ -20,8 +20,9 @@ def start_file_ingest(files: DataFrame, folder: str, every: str | None = None) -
 
     The table is divided by outcome. Prices and quarantine thus come from one decoding and are committed together.
     """
-    decoded = sheets.decode_files(files.drop("fetched_at")).where("row_no > 0 OR outcome IN ('failed', 'unreadable')")
-    rows = sheets.read_fields(decoded, PRICE_FIELDS, keep=["url", "outcome", "problem"])
+    decoded = sheets.read_fields(files.drop("fetched_at"), PRICE_FIELDS)
+    wanted = decoded.where("row_no > 0 OR outcome IN ('failed', 'unreadable')")
+    rows = wanted.select("url", "outcome", "problem", *PRICE_COLUMNS)
     return [append_to_table(rows, folder, "archive", every, partition_by=["outcome"])]
 
 

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import itertools
 import json
 import math
 import zipfile
@@ -9,6 +10,7 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 from functools import cache
 from html.parser import HTMLParser
+from pathlib import Path
 from xml.dom import minidom
 
 from pandas._libs.parsers import STR_NA_VALUES
@@ -87,24 +89,42 @@ def _workbook(content: bytes) -> list[list]:
     return [[row.get(position) for position in range(max(row) + 1)] for row in rows if row]
 
 
+def column_names(header: list) -> list[str]:
+    own, names = [str(cell or f"Unnamed: {position}") for position, cell in enumerate(header)], []
+    for name in own:
+        free = (f"{name}.{number}" for number in itertools.count(1) if f"{name}.{number}" not in own + names)
+        names.append(next(free) if name in names else name)
+    return names
+
+
+def _csv(content: bytes) -> list[list[str]]:
+    rows = [row for row in csv.reader(io.StringIO(content.decode("utf-8-sig") + "\nend", newline="")) if row]
+    return rows[:-1] if rows[-1] == ["end"] else []
+
+
 @cache
-def tables(data_dir: str) -> dict[str, tuple[list, list[dict]]]:
-    """The header and data rows of each readable file. A row maps headers to cells that are not missing."""
+def tables(data_dir: str, log: str = "price_files") -> dict[str, tuple[list, list[dict]]]:
+    """The column names and data rows of each readable file. A row maps names to cells that are not missing."""
     found = {}
-    for file in filter(succeeded, read_rows(data_dir, "price_files")):
+    for file in filter(succeeded, read_rows(data_dir, log)):
         content, rows = file["content"] or b"", []
         if file["url"].endswith(".csv"):
-            rows = [row for row in csv.reader(io.StringIO(content.decode("utf-8-sig"), newline="")) if row]
+            rows = _csv(content)
         elif file["url"].endswith(".xlsx") and zipfile.is_zipfile(io.BytesIO(content)):
             rows = _workbook(content)
         if rows:
-            cells = [
-                {h: v for h, v in zip(rows[0], row) if v is not None and v not in STR_NA_VALUES} for row in rows[1:]
-            ]
-            found[file["url"]] = rows[0], cells
+            names = column_names(rows[0])
+            cells = [{h: v for h, v in zip(names, row) if v is not None and v not in STR_NA_VALUES} for row in rows[1:]]
+            found[file["url"]] = names, cells
     return found
 
 
+def export_rows(folder: Path) -> list[dict[str, str]]:
+    """The rows of a tab-separated export, each part file being read by its own header."""
+    parts = (io.StringIO(part.read_bytes().decode(), newline="") for part in sorted(folder.glob("part-*")))
+    return [row for part in parts for row in csv.DictReader(part, delimiter="\t")]
+
+
 def number(value) -> float | None:
     try:
         return float(value) if math.isfinite(float(value)) else None

@@ -11,6 +11,7 @@ from forecourt.plans.enrich import export
 from forecourt.plans.enrich.export import Export, ExportOptions
 from tests import plain
 from tests.support import START, assert_same_rows, write_data
+from tests.test_files import text_row, workbook
 
 COMBINED = ExportOptions(combine=True)
 
@@ -99,7 +100,7 @@ def test_dataset_names_and_headers(spark, cases_dir, tmp_path):
     options = ExportOptions(combine=True, prices_name="p.tsv", stations_name="s.tsv", brands_name="b.tsv")
     datasets = Export(spark, cases_dir, tmp_path / "out", options).run()
     assert list(datasets) == ["p.tsv", "s.tsv", "b.tsv", "all.csv"]
-    assert_same_rows(datasets["b.tsv"], [("Acme", "./src/Acme.jpg")])
+    assert_same_rows(datasets["b.tsv"].rows.select("brand", "img_path"), [("Acme", "./src/Acme.jpg")])
     header = min((tmp_path / "out" / "all.csv").glob("part-*")).read_text().splitlines()[0]
     own_columns = ["ServiceStationName", "Address", "isAdBlueAvailable_x"]
     assert header.split("\t") == [*own_columns, "location.latitude", "location.longitude", "isAdBlueAvailable"]
@@ -121,21 +122,44 @@ def test_a_resumed_run_equals_an_uninterrupted_one(spark, data_dir):
 def test_resume_keeps_complete_datasets_and_redoes_half_written_and_stale_ones(spark, cases_dir, tmp_path, monkeypatch):
     out = tmp_path / "out"
     Export(spark, cases_dir, out, COMBINED).run()
-    stale_combined, write_tsv = part_files(out, "all.csv"), export.write_tsv
+    stale_combined, write_tsv = part_files(out, "all.csv"), export.write_wide_tsv
 
-    def stop_halfway_through_stations(rows, path):
+    def stop_halfway_through_stations(table, path):
         if path.endswith("station_detail.csv"):
-            write_tsv(rows.limit(1), path)
+            write_tsv(table._replace(rows=table.rows.limit(1)), path)
         if path.endswith(("station_detail.csv", "all.csv")):
             raise InterruptedError
-        return write_tsv(rows, path)
+        return write_tsv(table, path)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(export, "write_tsv", stop_halfway_through_stations)
+        patch.setattr(export, "write_wide_tsv", stop_halfway_through_stations)
         Export(spark, cases_dir, out, COMBINED).run()
     complete_prices = part_files(out, "fuel_price.csv")
 
     datasets = Export(spark, cases_dir, out, COMBINED, resume=True).run()
     assert part_files(out, "fuel_price.csv") == complete_prices
     assert part_files(out, "all.csv").isdisjoint(stale_combined)
-    assert [rows.count() for rows in datasets.values()] == [9, 6, 1, 10]
+    assert [table.rows.count() for table in datasets.values()] == [9, 6, 1, 10]
+
+
+def linked(folder: Path, **files: bytes) -> str:
+    downloads = [(f"{name}-m24.{name.partition('_')[0]}", START, 200, content) for name, content in files.items()]
+    page = "".join(f'<a href="{url}">' for url, *_ in downloads)
+    return write_data(folder, index_pages=[(1, "portal", START, 200, page)], price_files=downloads)
+
+
+@pytest.mark.parametrize("job", [jobs.price_history, jobs.consolidate_export, jobs.full_run])
+def test_a_file_with_thousands_of_columns_stops_nothing(spark, tmp_path, job):
+    wide = ",".join(["Price", *(f"h{number // 2}" for number in range(5_100))]) + "\n2" + ",x" * 5_100
+    folder = linked(tmp_path, csv_good=b"Price\n1", csv_wide=wide.encode())
+    assert_same_rows(job(spark, folder).select("price"), [(1.0,), (2.0,)])
+
+
+def test_every_cell_is_exported_under_its_own_header_but_typed_only_if_valid(spark, tmp_path):
+    odd_kinds = workbook(text_row("Postcode", "Brand") + '<row><c><v>2.5</v></c><c t="b"><v>1</v></c></row>')
+    folder, out = linked(tmp_path / "in", csv=b"price,Note,,Note,NOTE\n1,a,b,c,d", xlsx=odd_kinds), tmp_path / "out"
+    for job in (jobs.consolidate_export, jobs.full_run):
+        assert_same_rows(job(spark, folder, out).select("postcode", "brand", "price"), [(None, None, None)] * 2)
+    rows = plain.export_rows(out / "fuel_price.csv")
+    assert list(rows[0]) == ["price", "Note", "Unnamed: 2", "Note.1", "NOTE", "Postcode", "Brand"]
+    assert_same_rows(map(dict.values, rows), [(*"1abcd", "", ""), (*[""] * 5, "2.5", "True")])

@@ -11,23 +11,26 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from forecourt.functions.headers import column_names
+from forecourt.operators.wide import WideTable
 from forecourt.plans.ingest.archive import scan_folder
-from forecourt.sources import sheets
+from forecourt.sources import sheets, tsv
 from forecourt.sources.archive import EXTRA_FIELDS, PRICE_FIELDS
+from forecourt.sources.landing import land_files, read_folder
 from forecourt.sources.store import Store
 from forecourt.sources.tables import check_schema
 from forecourt.sources.tsv import read_tsv, write_tsv
-from forecourt.workspace import scratch_folder, shared_root
-from tests.support import assert_same_rows, frame
+from forecourt.workspace import scratch_folder, shared_root, stage
+from tests import plain
+from tests.support import assert_same_rows, frame, rows_of
 
 few_examples = settings(max_examples=5, deadline=None, database=None, derandomize=True)
 tricky_text = st.text(st.sampled_from('a ,"\t\r\n\\#é😀'), max_size=6)
 
 
-def decode(spark, files: dict[str, bytes | None]):
-    return sheets.decode_files(
-        frame(spark, "url string, status int, content binary", [(url, 200, c) for url, c in files.items()])
-    )
+def decode(spark, files: dict[str, bytes | None], fields=()):
+    downloads = frame(spark, "url string, status int, content binary", [(url, 200, c) for url, c in files.items()])
+    return sheets.read_fields(downloads, fields)
 
 
 def workbook(rows: str, strings: str = "", settings: str = "") -> bytes:
@@ -79,7 +82,7 @@ def test_csv_cells_are_those_that_were_written(spark, rows, quoting):
 
 def test_csv_columns_are_bound_by_header(spark):
     content = '\N{BOM}\nPrice,Brand,Price,Postcode\r\n1.5," A ",9,0200,beyond\n\n \t\n,,,\n"NA"\ncall,5" pipe,9,"a"b"'
-    typed = sheets.read_fields(sheets.data_rows(decode(spark, {"f.csv": content.encode()})), PRICE_FIELDS, ["row_no"])
+    typed = sheets.data_rows(decode(spark, {"f.csv": content.encode()}, PRICE_FIELDS))
     assert_same_rows(
         typed.select("row_no", "price", "brand", "postcode", "address"),
         [
@@ -94,8 +97,8 @@ def test_csv_columns_are_bound_by_header(spark):
 def test_a_huge_csv_cell_is_read_whole(spark):
     cell = 'x,"\n' * 200_000
     content = 'Notes\n"' + cell.replace('"', '""') + '"\nlast'
-    decoded = sheets.data_rows(decode(spark, {"f.csv": content.encode()}))
-    assert_same_rows(sheets.read_fields(decoded, [sheets.Field("Notes", "notes")]), [(cell,), ("last",)])
+    decoded = sheets.data_rows(decode(spark, {"f.csv": content.encode()}, [sheets.Field("Notes", "notes")]))
+    assert_same_rows(decoded.select("notes"), [(cell,), ("last",)])
 
 
 def test_workbook_cells(spark):
@@ -112,8 +115,8 @@ def test_workbook_cells(spark):
     from_1904 = workbook(
         text_row("PriceUpdatedDate") + '<row><c s="1"><v>0.5</v></c></row>', settings='<workbookPr date1904="true"/>'
     )
-    decoded = sheets.data_rows(decode(spark, {"a.xlsx": workbook(rows, strings), "b.xlsx": from_1904}))
-    typed = sheets.read_fields(decoded, PRICE_FIELDS + EXTRA_FIELDS, ["url", "row_no"])
+    files = {"a.xlsx": workbook(rows, strings), "b.xlsx": from_1904}
+    typed = sheets.data_rows(decode(spark, files, PRICE_FIELDS + EXTRA_FIELDS))
     assert_same_rows(
         typed.select("url", "row_no", "postcode", "updated_at", "price", "verified", "notes"),
         [
@@ -128,9 +131,16 @@ def test_workbook_cells(spark):
 
 def test_cells_that_no_field_takes_are_kept_by_header(spark):
     odd_postcode = workbook(text_row("Postcode", "Price") + "<row><c><v>2.5</v></c><c><v>3</v></c></row>")
-    decoded = decode(spark, {"a.csv": b"Price,Note,,Note,Price,Pumps\n1,a,b,c,2,NA", "b.xlsx": odd_postcode})
-    rows = sheets.read_fields(sheets.data_rows(decoded), PRICE_FIELDS, rest="others").orderBy("price").collect()
-    assert [row.others for row in rows] == [{"Note": "a", "Pumps": None}, {"Postcode": "2.5"}]
+    files = {"a.csv": b"Price,Note,,Note,Price,Pumps\n1,a,b,c,2,NA,beyond", "b.xlsx": odd_postcode}
+    rows = sheets.data_rows(decode(spark, files, PRICE_FIELDS)).orderBy("price").select("other_cells").collect()
+    assert rows == [({"Note": "a", "Unnamed: 2": "b", "Note.1": "c", "Price.1": "2"},), ({"Postcode": "2.5"},)]
+
+
+@few_examples
+@given(st.lists(st.lists(st.sampled_from(["a", "A", "a.1", "a.2", "a.1.1", "", None, "Unnamed: 0"])), min_size=60))
+def test_every_header_cell_gets_a_name_of_its_own(spark, headers):
+    named = frame(spark, "header array<string>", zip(headers)).select("header", column_names("header"))
+    assert all(names == plain.column_names(header) for header, names in rows_of(named))
 
 
 def test_a_file_gives_all_its_rows_or_none(spark):
@@ -167,6 +177,12 @@ def test_scanning_a_folder_that_was_filled_by_hand(spark, tmp_path):
     )
 
 
+def test_landed_files_keep_their_urls(spark, tmp_path):
+    files = {"_a b+é%2F/../*.csv": b"1", "https://a.example/" + "long" * 2_000 + ".csv": b"2", "empty.csv": None}
+    land_files(frame(spark, "url string, content binary", files.items()), str(tmp_path))
+    assert_same_rows(read_folder(spark, str(tmp_path)).select("url", "content"), files.items())
+
+
 @few_examples
 @given(st.lists(st.tuples(tricky_text, tricky_text, st.floats(), st.datetimes()), min_size=40))
 def test_tsv_reads_back_without_loss(spark, tmp_path_factory, rows):
@@ -182,6 +198,22 @@ def test_tsv_reads_back_without_loss(spark, tmp_path_factory, rows):
     assert_same_rows([row[:2] for part in parts for row in part[1:]], [(a or "", b or "") for a, b, _, _ in rows])
 
 
+@few_examples
+@given(st.lists(st.tuples(tricky_text, st.dictionaries(st.sampled_from(["a", "A", '"\n']), tricky_text)), min_size=40))
+def test_a_wide_tsv_reads_back_without_loss_and_every_part_has_the_header(spark, tmp_path_factory, rows):
+    path, header = tmp_path_factory.mktemp("wide") / "out", ["a", "x.y", '"\n', "A"]
+    table = WideTable(stage(frame(spark, "`x.y` string, other_cells map<string,string>", rows)), header)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tsv, "ROWS_PER_FILE", 3)
+        read_back = tsv.write_wide_tsv(table, str(path)).rows.collect()
+
+    def as_lines(cells: list[tuple]) -> list[list[str]]:
+        return [[{**others, "x.y": known}.get(name) or "" for name in header] for known, others in cells]
+
+    assert_same_rows(as_lines(read_back), as_lines(rows))
+    assert_same_rows([[row[name] for name in header] for row in plain.export_rows(path)], as_lines(rows))
+
+
 def test_tsv_keeps_empty_rows_of_one_column_and_nested_values(spark, tmp_path):
     rows = frame(spark, "tags array<string>", [(["a", "b"],), ([],), (None,)])
     assert_same_rows(write_tsv(rows, f"{tmp_path}/out"), [('["a","b"]',), ("[]",), (None,)])

@@ -5,13 +5,16 @@ import json
 import re
 from collections import Counter
 from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt import jobs
+from forecourt.functions.documents import parse_problem
 from tests import plain
-from tests.support import START, assert_same_rows, read_rows, rows_of, write_data
+from tests.support import START, assert_same_rows, at, read_rows, report, rows_of, write_data
 
 
 @pytest.fixture(params=["data_dir", "awkward_dir"])
@@ -91,8 +94,9 @@ def test_price_history_and_its_side_tables(spark, folder, tmp_path):
     unloaded = spark.read.parquet(f"{tmp_path}/unloaded_links").collect()
     assert {row.url for row in unloaded} == wanted - set(plain.tables(folder))
     assert all(row.problem for row in unloaded)
-    headers = {header for url in wanted & set(plain.tables(folder)) for header in plain.tables(folder)[url][0]}
-    assert set(spark.read.parquet(f"{tmp_path}/all_columns").columns) == headers
+    stored = [row.asDict() for row in spark.read.parquet(f"{tmp_path}/all_columns").collect()]
+    filled = [sorted([*row.pop("other_cells"), *(name for name in row if row[name] is not None)]) for row in stored]
+    assert_same_rows(filled, [sorted(row[4]) for row in linked])
 
 
 def test_a_link_listed_a_thousand_times_loads_a_thousand_times(spark, tmp_path):
@@ -133,6 +137,26 @@ def test_scan_manifest_infers_one_type_per_column(spark, tmp_path):
     assert_same_rows(table, [(1, 1.0, "1", True, None, None, None)] + [(None, 2.5, "two", None, None, 3, None)] * 2)
 
 
+def test_scan_manifest_widens_a_column_rather_than_change_a_cell(spark, tmp_path):
+    cells = ["12345678901234567890", "123456789012345678", "123456789012345678", "1e999"]
+    files = [("a.csv", START, 200, f"a,b,c,d\n{','.join(cells)}\n1,1,0.5,1".encode())]
+    folder = write_data(tmp_path, index_pages=[page(1, "p", "a.csv")], price_files=files)
+    assert_same_rows(jobs.scan_manifest(spark, folder), [(cells[0], int(cells[1]), *cells[2:]), ("1", 1, "0.5", "1")])
+
+
+def test_no_cell_of_the_supplied_files_is_lost(spark, folder, tmp_path):
+    def value(cell) -> str:
+        return str(Decimal(str(cell)).normalize() if plain.number(str(cell)) is not None else cell).lower()
+
+    sheets, united = plain.tables(folder, "supplied_files"), jobs.unite_supplied_files(spark, folder, tmp_path)
+    names = list(dict.fromkeys(name for url in sorted(sheets) for name in sheets[url][0]))
+    assert all(map(str.startswith, united.columns[2:], names))
+    expected = [(url, n, *map(row.get, names)) for url in sheets for n, row in enumerate(sheets[url][1], start=1)]
+    assert_same_rows([map(value, row) for row in rows_of(united)], [map(value, row) for row in expected])
+    unreadable = spark.read.parquet(f"{tmp_path}/unreadable_files")
+    assert unreadable.count() + len(sheets) == len(read_rows(folder, "supplied_files"))
+
+
 @pytest.mark.parametrize(("job", "suffix"), [(jobs.scan_csv_folder, ".csv"), (jobs.scan_workbook_folder, ".xlsx")])
 def test_scanning_a_landed_folder(spark, folder, tmp_path, job, suffix):
     def extras(row: dict) -> tuple:
@@ -185,6 +209,25 @@ def test_all_price_sources_keeps_every_row(spark, small_dir):
     }
 
 
+def test_all_price_sources_aligns_columns_by_name(spark, tmp_path):
+    shown = {"stations": [{"code": "7", "name": "C"}], "prices": [{"stationcode": "7", "fueltype": "DL", "price": 3}]}
+    folder = write_data(
+        tmp_path,
+        price_reports=[report(5, station_name="A", price=float("nan"))],
+        price_files=[("f.csv", at(days=1), 200, b"Price,ServiceStationName\n2,B")],
+        station_responses=[(9, "area", at(days=2), 200, json.dumps(shown))],
+    )
+    columns = ["source", "station_name", "fuel_code", "price", "report_id", "url", "fetched_at", "response_id"]
+    assert_same_rows(
+        jobs.all_price_sources(spark, folder).select(columns),
+        [
+            ("feed", "A", "U91", None, 5, None, None, None),
+            ("archive", "B", None, 2.0, None, "f.csv", at(days=1), None),
+            ("display", "C", "DL", 3.0, None, None, at(days=2), 9),
+        ],
+    )
+
+
 def station_records(folder: str) -> list[tuple[dict, int, dict]]:
     answers = filter(plain.succeeded, read_rows(folder, "station_responses"))
     return [
@@ -198,13 +241,27 @@ def test_raw_station_records(spark, folder):
 
 
 def test_flat_stations(spark, folder):
+    flat = jobs.flat_stations(spark, folder).drop("area", "record_pos")
     records = plain.current_stations(folder)
-    expected = Counter(
-        name.replace(".", "_") for record in records for name, value in record.items() if value is not None
-    )
-    rows = jobs.flat_stations(spark, folder).drop("area", "record_pos").collect()
-    assert len(rows) == len(records)
-    assert Counter(name for row in rows for name, value in row.asDict().items() if value is not None) == expected
+    assert set(flat.columns) >= {name for record in records for name, value in record.items() if value is not None}
+
+    def typed(value, data_type: str):
+        if isinstance(value, list):
+            return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+        return float(value) if data_type == "double" and value is not None else value
+
+    assert_same_rows(flat, [[typed(record.get(name), kind) for name, kind in flat.dtypes] for record in records])
+
+
+def test_flattened_fields_keep_their_types(spark, tmp_path):
+    records = [
+        {"pumps": 4, "size": {"m2": 1}, "open": True, "id": "7", "mixed": 1, "zip": 800, "huge": 10**20},
+        {"pumps": "6", "size": {"m2": 2.5}, "open": False, "id": "8", "mixed": "north", "zip": "0800"},
+    ]
+    folder = write_data(tmp_path, station_responses=[(1, "a", START, 200, json.dumps({"stations": records}))])
+    flat = jobs.flat_stations(spark, folder).select("pumps", "`size.m2`", "open", "id", "mixed", "zip", "huge")
+    assert [data_type for _, data_type in flat.dtypes] == ["bigint", "double", "boolean", *["string"] * 4]
+    assert_same_rows(flat, [(4, 1.0, True, "7", "1", "800", str(10**20)), (6, 2.5, False, "8", "north", "0800", None)])
 
 
 def expected_census(folder: str) -> list[tuple]:
@@ -261,13 +318,43 @@ def test_odd_station_records(spark, tmp_path):
             (4, *[None] * 5, "06:00", None),
         ],
     )
-    fields = spark.read.parquet(f"{tmp_path}/out/station_fields").orderBy("record_pos").collect()
-    assert [row["location"] for row in fields] == [None, None, None, "unknown", None]
+    fields = sorted(plain.export_rows(tmp_path / "out" / "station_fields.csv"), key=lambda row: row["record_pos"])
+    assert [row["location"] for row in fields] == ["", "", "", "unknown", ""]
+    assert (fields[3]["code"], fields[3]["Code"]) == ("B", "other")
     assert fields[4]["a>`b.c.d.e.f.g."] == '[{"h":1}]'
     faults = spark.read.parquet(f"{tmp_path}/out/faulty_responses").select("response_id", "problem")
     assert_same_rows(faults, [(3, "malformed body"), (4, "HTTP status 500")])
 
 
+def test_the_last_of_repeated_json_keys_counts_in_any_session(spark, tmp_path):
+    body = '{"stations": [{"code": "A", "x": 1, "x": 2}, {"code": "old", "code": "B"}], "prices": [{"price": 1}]}'
+    lookups = ['[{"lat": 1, "lon": 2}, {"lat": 3, "lat": 4}]', '[{"lat": 1, "lon": 2}],"z":1', '[{"lat": 1}]] and more']
+    folder = write_data(
+        tmp_path,
+        station_responses=[(1, "a", START, 200, body)],
+        geocode_responses=[(number, "x", START, 200, text) for number, text in enumerate(lookups)],
+    )
+    assert_same_rows(jobs.station_details(spark.newSession(), folder).select("code"), [("A",), ("B",)])
+    assert jobs.live_prices(spark.newSession(), folder).count() == 1
+    hits = jobs.geocode_first_hits(spark.newSession(), folder).select("lookup_id", "hit_count", "latitude")
+    assert_same_rows(hits, [(0, 2, 1.0), (1, 0, None), (2, 0, None)])
+
+
+def test_a_record_with_thousands_of_fields_stops_nothing(spark, tmp_path):
+    records = [{"code": "A"}, {"code": "B", "area": "own", "more": {f"f{number}": number for number in range(5_100)}}]
+    folder = write_data(tmp_path / "data", station_responses=[(1, "a", START, 200, json.dumps({"stations": records}))])
+    assert_same_rows(jobs.station_details(spark, folder, tmp_path / "out").select("code"), [("A",), ("B",)])
+    fields = plain.export_rows(tmp_path / "out" / "station_fields.csv")
+    found = [(row["area"], row["area.1"], row["more.f5099"]) for row in fields]
+    assert_same_rows(found, [("a", "", ""), ("a", "own", "5099")])
+
+
+def test_an_oversized_body_is_reported_as_such(spark):
+    body = F.expr("""concat('[', repeat(concat('"', repeat('x', 1000000), '",'), int(id)), '0]')""")
+    problem = spark.range(135, 136).select(body.alias("body")).select(parse_problem("body"))
+    assert_same_rows(problem, [("body too large to parse",)])
+
+
 def test_live_prices_take_the_first_name_of_their_own_response(spark, tmp_path):
     stations = [
         {"code": "1", "name": None},

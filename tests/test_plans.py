@@ -3,17 +3,35 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from forecourt import jobs
+from forecourt.operators.bulk import join_in_place
+from forecourt.operators.enrich import enrich_left
+from forecourt.session import session_settings
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture
-def plan_of(spark, data_dir, capsys):
-    def explain(job) -> str:
-        job(spark, data_dir).explain("formatted")
-        return capsys.readouterr().out
+def plan_of(spark, data_dir):
+    return lambda job: formatted_plan(job(spark, data_dir))
 
-    return explain
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """Collects the plan of everything that is written, intermediate tables included."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        plans.append(formatted_plan(rows))
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
+
+
+def formatted_plan(rows) -> str:
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def operators(plan: str) -> list[str]:
@@ -59,3 +77,46 @@ def test_a_lookup_beyond_the_threshold_is_salted_and_never_broadcast(plan_of, as
     plan = plan_of(job)
     assert "_salt" in plan
     assert "Broadcast" not in plan
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.price_history, jobs.scan_manifest, jobs.scan_csv_folder, jobs.fetch_urls, jobs.incremental_file_ingest]
+)
+def test_file_contents_are_never_shuffled(spark, plan_of, as_if_large, written_plans, job):
+    # With splits this small, the archive no longer counts as too small to keep all cores busy.
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        plans = "\n".join([plan_of(job), *written_plans])
+    shuffled = re.findall(r"\) Exchange\nInput .*", plans)
+    assert shuffled and "content#" in plans
+    assert not [columns for columns in shuffled if "content#" in columns]
+
+
+def test_prices_are_joined_to_their_stations_once(plan_of, written_plans):
+    plan_of(jobs.full_run)
+    assert sum(bool(re.search(r"Left keys \[1\]: \[ServiceStationName", plan)) for plan in written_plans) == 1
+
+
+@pytest.mark.parametrize("job", [jobs.backfill_coordinates, jobs.daily_fuel_prices])
+def test_the_result_scans_the_feed_once(plan_of, job):
+    assert plan_of(job).count("price_reports.parquet") == 1
+
+
+@pytest.mark.parametrize("job", [jobs.price_spells, jobs.prices_as_of_station, jobs.time_weighted_prices])
+def test_hot_keys_add_no_scan_of_the_feed_and_at_most_one_shuffle(spark, plan_of, as_if_large, job):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        plan = plan_of(job)
+    assert "_slice" in plan and plan.count("price_reports.parquet") == 1
+    assert operators(plan).count("Exchange") <= 2
+
+
+def test_a_key_with_few_rows_but_many_matches_is_salted(spark, as_if_large):
+    few, many = spark.range(5).selectExpr("id", "'x' AS key"), spark.range(50).selectExpr("'x' AS name")
+    joined = enrich_left(few, many, "key", "name")
+    assert "_salt" in formatted_plan(joined) and joined.count() == 250
+
+
+@pytest.mark.parametrize("max_slots", [64, 10_000])
+def test_a_join_in_place_equals_an_ordinary_one(spark, as_if_large, max_slots):
+    rows = spark.range(150).selectExpr("id * 2 AS payload", "nullif(id % 140, 7) AS key")
+    lookup = spark.range(5, 200).where("id % 9 > 0").selectExpr("id AS key", "if(id % 25 = 0, id, 1) AS times")
+    assert_same_rows(join_in_place(rows, lookup, "key", max_slots), rows_of(rows.join(lookup, "key")))

@@ -1,19 +1,24 @@
 """Fetching, with a function in place of the network. All hosts, keys and tokens are made up for the tests."""
 
+import email.utils
+import hashlib
 import itertools
 import json
 import time
+from collections import Counter
 
 import pytest
 
 from forecourt import jobs
+from forecourt.equivalents import equivalent_sql
 from forecourt.plans.enrich.export import ExportOptions
 from forecourt.plans.ingest.harvest import Harvest
-from forecourt.sources.services import live_services
+from forecourt.sources.services import Endpoints, Services, live_services
 from forecourt.sources.store import Store
-from forecourt.sources.transports import HttpTransport, Reply, fetch_missing
+from forecourt.sources.tables import SCHEMAS
+from forecourt.sources.transports import HttpTransport, Reply, fetch_missing, seconds_to_wait
 from tests import plain
-from tests.support import assert_same_rows, frame, read_rows, rows_of
+from tests.support import START, assert_same_rows, frame, read_rows, rows_of, run_sql, write_data
 
 
 def requests(spark, urls):
@@ -132,16 +137,87 @@ def test_from_the_services_to_the_combined_dataset(spark, tmp_path):
     )
 
 
-def test_a_dry_run_reproduces_the_data_folder(spark, data_dir, tmp_path):
-    outcomes = rows_of(jobs.fetch_live_services(spark, data_dir, tmp_path).select("log", "url"))
-    assert len(outcomes) == len(set(outcomes))
+def test_a_replay_asks_for_what_the_folder_lacks_and_says_that_it_is_one(spark, data_dir, tmp_path, as_if_large):
+    def answers(service: str, table: str, key: str, content: str, wanted: set) -> list[tuple]:
+        logged, rows = plain.grouped(read_rows(data_dir, table), lambda row: row[key]), []
+        for value in wanted - {None}:
+            attempts = logged.get(value, [{"status": None}])
+            best = max(attempts, key=lambda row: (plain.succeeded(row), row.get("fetched_at"), *row.values()))
+            body, good = best.get(content) or b"", plain.succeeded(best)
+            digest = hashlib.sha256(body if isinstance(body, bytes) else body.encode()).hexdigest()
+            rows.append((service, value, best["status"], good, digest if good else None, True))
+        return rows
+
+    def values(table: str, name: str) -> set:
+        return {row[name] for row in read_rows(data_dir, table)}
+
+    stored = values("stored_logos", "img_path")
+    brands = {brand for brand in values("stations", "brand") if f"./src/{brand}.jpg" not in stored}
+    searches = [row for row in read_rows(data_dir, "logo_searches") if row["brand"] in brands and plain.succeeded(row)]
+    hits = [plain.document(row["body"], []) for row in searches]
+    icons = {found[0].get("icon") for found in hits if found and isinstance(found, list)}
+    links = {href for *_, href in plain.links(data_dir) if plain.is_download(href, plain.NARROW)}
+    addresses = {address for (address,) in run_sql(data_dir, equivalent_sql(jobs.unlocated_addresses))[1]}
+    assert_same_rows(
+        jobs.fetch_live_services(spark, data_dir, tmp_path),
+        answers("page", "index_pages", "url", "html", values("index_pages", "url"))
+        + answers("file", "price_files", "url", "content", links)
+        + answers("stations", "station_responses", "area", "body", values("station_responses", "area"))
+        + answers("geocode", "geocode_responses", "address", "body", addresses)
+        + answers("logo_search", "logo_searches", "brand", "body", brands)
+        + answers("logo_image", "logo_images", "url", "content", icons),
+    )
     files = {file["url"]: file["content"] for file in read_rows(data_dir, "price_files") if plain.succeeded(file)}
     fetched = {file["url"]: file["content"] for file in read_rows(tmp_path, "price_files") if plain.succeeded(file)}
     assert fetched and fetched.items() <= files.items()
-    answers = [
-        plain.latest_answers(folder, "station_responses", "area", "response_id") for folder in (data_dir, tmp_path)
-    ]
-    assert answers[0] == answers[1]
+    bodies = [plain.latest_answers(path, "station_responses", "area", "response_id") for path in (data_dir, tmp_path)]
+    assert bodies[0] == bodies[1]
+
+
+def test_later_runs_ask_for_no_stored_logo_and_no_found_address(spark, tmp_path):
+    stations = [{"name": brand, "brand": brand} for brand in ("Stored", "New", "Unknown")]
+    web = {
+        "page": '<a href="m24.csv"><a href="gone-m24.csv">',
+        "m24.csv": "ServiceStationName,Address\nNew,found\nNew,found\nOther,nowhere",
+        "stations?area=all": json.dumps({"stations": stations}),
+        "geo?q=found&format=json": '[{"lat": -31, "lon": 151}]',
+        "geo?q=nowhere&format=json": "[]",
+        "logos/New": '[{"icon": "icon"}]',
+        "icon": "image",
+    }
+    sent = tmp_path / "sent.txt"
+
+    def send(url, headers, timeout):
+        with sent.open("a") as log:
+            log.write(url + "\n")
+        return Reply(200, web[url].encode()) if url in web else Reply(404, b"")
+
+    folder = write_data(
+        tmp_path / "data",
+        index_pages=[(1, "page")],
+        station_responses=[(1, "all")],
+        stored_logos=[("./src/Stored.jpg", START, b"old")],
+    )
+    transports = dict.fromkeys(SCHEMAS, HttpTransport(1000, connections=1, send=send))
+    services = Services(Endpoints("stations", "geo", "logos/"), transports)
+    assert_same_rows(
+        jobs.fetch_and_export(spark, folder, tmp_path / "out", services),
+        [(1, 2, 0, 2, 3, 0), (2, 2, 2, 1, 3, 2), (3, 2, 1, 1, 3, 2)],
+    )
+    every_time = dict.fromkeys(["page", "m24.csv", "gone-m24.csv", "stations?area=all", "logos/Unknown"], 3)
+    once = dict.fromkeys(["logos/New", "icon", "geo?q=found&format=json"], 1)
+    assert Counter(sent.read_text().split()) == {**every_time, **once, "geo?q=nowhere&format=json": 2}
+    failed = spark.read.parquet(f"{tmp_path}/out/failed_inputs/requests").select("request_key", "replayed")
+    assert_same_rows(failed, [("gone-m24.csv", False), ("Unknown", False)])
+
+
+def test_a_retry_waits_as_long_as_the_service_asks(monkeypatch):
+    waits, replies = [], iter([Reply(429, b"", seconds_to_wait("3600")), Reply(200, b"")])
+    monkeypatch.setattr(time, "sleep", waits.append)
+    assert HttpTransport(send=lambda *_: next(replies))._fetch("url", itertools.repeat(None))[0] == 200
+    assert max(waits) == 3600
+    assert seconds_to_wait(email.utils.formatdate(time.time() + 900, usegmt=True)) == pytest.approx(900, abs=5)
+    assert seconds_to_wait("soon") == 0
 
 
 def test_a_visit_does_not_replace_the_logs_it_starts_from(spark, tmp_path):
