@@ -4,4 +4,7 @@ Each has three functions. ``start_*`` takes a stream and a folder and returns th
 such as ``"1 minute"``, they keep running, and without it they stop once they have caught up. ``read_*`` returns what
 they have produced so far. ``stream_*`` catches up with a data folder and returns the result. Starting again on the
 same folder continues from the checkpoints there, without losing or doubling rows.
+
+The streams that allow reports to be a day late need them in the order of ``received_at``. The ``stream_*`` jobs see
+to that, whatever the order of the feed's files.
 """

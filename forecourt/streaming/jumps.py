@@ -19,10 +19,10 @@ from forecourt.plans.analytics.series import with_previous_price
 from forecourt.session import concurrently
 from forecourt.sources.feed import ON_TIME_HOURS, POSTING, REPORT_ORDER, SERIES, rejection_reason, usable
 from forecourt.sources.store import Store
-from forecourt.sources.tables import stream_table
+from forecourt.streaming.backlog import work_off_feed
 from forecourt.streaming.lateness import is_on_time, set_aside
-from forecourt.streaming.sinks import BatchTable, add_latest, catch_up, for_each_batch
-from forecourt.workspace import output_folder
+from forecourt.streaming.sinks import BatchTable, add_latest, for_each_batch
+from forecourt.workspace import ScratchScope, output_folder, stage
 
 # More than 15 cents. Prices move in tenths, so the extra twentieth keeps floating-point error from deciding.
 JUMP_CENTS = 15.05
@@ -50,11 +50,15 @@ def _apply_batch(folder: str, batch: DataFrame, batch_id: int) -> None:
     if batch_id <= state.notes.get("batch_id", -1):
         return
     if "settled_before" in state.notes:
-        # Only a feed that does not come in the order of received_at can bring these.
+        # Only a stream that does not come in the order of received_at can bring these.
         overdue = F.col("updated_at") < wall_clock(state.notes["settled_before"])
-        BatchTable(f"{folder}/overdue", _REPORT_SCHEMA).write(batch.where(overdue), batch_id)
+        BatchTable(f"{folder}/out_of_order", _REPORT_SCHEMA).write(batch.where(overdue), batch_id)
         batch = batch.where(~overdue)
-    unsettled = batch.union(state.read("waiting", _REPORT_SCHEMA))
+    with ScratchScope():
+        _settle(state, stage(batch.union(state.read("waiting", _REPORT_SCHEMA)), "unsettled"), folder, batch_id)
+
+
+def _settle(state: Store, unsettled: DataFrame, folder: str, batch_id: int) -> None:
     newest = unsettled.agg(F.max("updated_at")).first()[0]
     if newest is None:
         return
@@ -92,5 +96,5 @@ def read_price_jumps(spark: SparkSession, folder: str, provisional: bool = True)
 def stream_price_jumps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise an alert when a price moves by more than 15 cents, even if reports arrive out of order."""
     folder = output_folder(spark, output_dir, "stream-jumps")
-    catch_up(start_price_jumps(stream_table(spark, data_dir, "price_reports", order_matters=True), folder))
+    work_off_feed(spark, data_dir, folder, start_price_jumps)
     return read_price_jumps(spark, folder)

@@ -11,14 +11,12 @@ from forecourt.sources.feed import POSTING, REPORT_ORDER, SERIES, rejection_reas
 from forecourt.sources.geocodes import read_address_points
 from forecourt.sources.stations import POINT, read_register
 from forecourt.sources.tables import stream_table
+from forecourt.streaming.backlog import work_off_feed
 from forecourt.streaming.copies import first_copies
 from forecourt.streaming.lateness import set_aside
-from forecourt.streaming.sinks import BatchTable, KeyedTable, append_to_table, catch_up, for_each_batch, query_settings
+from forecourt.streaming.sinks import BatchTable, KeyedTable, append_to_table, catch_up, for_each_batch
 from forecourt.workspace import output_folder, stage
 
-# No output here waits for the watermark, so old state can expire along with the next data.
-_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
 
 def _enriched_table(folder: str) -> BatchTable:
     schema = (
@@ -60,8 +58,7 @@ def stream_enrich_prices(spark: SparkSession, data_dir: str, output_dir: str | N
 def start_deduplication(reports: DataFrame, folder: str, every: str | None = None) -> list[StreamingQuery]:
     """Append the first usable, on-time copy of each posting and price to ``postings``."""
     postings = first_copies(usable(reports), [*SERIES, "price"], ["report_id"]).select(*POSTING, "price", "report_id")
-    with query_settings(reports.sparkSession, _NO_EMPTY_BATCHES):
-        passing = append_to_table(postings, folder, "postings", every)
+    passing = append_to_table(postings, folder, "postings", every)
     return [passing, set_aside(reports, rejection_reason(), folder, every)]
 
 
@@ -73,7 +70,7 @@ def read_postings(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dedup_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pass each posting downstream once, dropping redelivered and resent copies. Another price is another row."""
     folder = output_folder(spark, output_dir, "stream-dedup")
-    catch_up(start_deduplication(stream_table(spark, data_dir, "price_reports", order_matters=True), folder))
+    work_off_feed(spark, data_dir, folder, start_deduplication)
     return read_postings(spark, folder)
 
 
@@ -101,8 +98,7 @@ def start_hourly_prices(reports: DataFrame, folder: str, every: str | None = Non
         .withColumnRenamed("window", "window_start")
     )
     table = _hourly_table(folder)
-    with query_settings(reports.sparkSession, _NO_EMPTY_BATCHES):
-        updating = for_each_batch(hourly, folder, "hourly", every, lambda batch, _: table.upsert(batch), mode="update")
+    updating = for_each_batch(hourly, folder, "hourly", every, lambda batch, _: table.upsert(batch), mode="update")
     return [updating, set_aside(reports, rejection_reason(), folder, every)]
 
 
@@ -113,7 +109,7 @@ def read_hourly_prices(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish hourly price statistics per fuel from the live feed, allowing reports to be a day late."""
     folder = output_folder(spark, output_dir, "stream-hourly")
-    catch_up(start_hourly_prices(stream_table(spark, data_dir, "price_reports", order_matters=True), folder))
+    work_off_feed(spark, data_dir, folder, start_hourly_prices)
     return read_hourly_prices(spark, folder)
 
 

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.times import as_wall_clock
 from forecourt.operators.frames import filter_present
-from forecourt.sources.tables import stream_table
+from forecourt.streaming.backlog import work_off_feed
 from forecourt.streaming.lateness import is_on_time, set_aside, with_watermark
-from forecourt.streaming.sinks import BatchTable, catch_up, for_each_batch, query_settings
+from forecourt.streaming.sinks import BatchTable, for_each_batch, query_settings
 from forecourt.workspace import Location, output_folder
 
 GAP = "30 minutes"
@@ -60,5 +60,5 @@ def read_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_update_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group each station's on-time reports into sessions, which a silence of more than half an hour ends."""
     folder = output_folder(spark, output_dir, "stream-sessions")
-    catch_up(start_sessions(stream_table(spark, data_dir, "price_reports", order_matters=True), folder))
+    work_off_feed(spark, data_dir, folder, start_sessions)
     return read_sessions(spark, folder)

@@ -52,6 +52,12 @@ class Location:
 
         return release
 
+    def move_to(self, path: str) -> None:
+        """Give the file or folder another path on the same file system. That path must not exist yet."""
+        target = self._make_path(path)
+        if self._fs.exists(target) or not self._fs.rename(self._path, target):
+            raise FileExistsError(path)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

@@ -11,7 +11,7 @@ from forecourt.equivalents import equivalent_sql
 from forecourt.session import session_settings
 from forecourt.sources.store import Store
 from forecourt.sources.tables import BATCH_FILES_SETTING, SCHEMAS, stream_table
-from forecourt.streaming import files, jumps, prices, sinks
+from forecourt.streaming import backlog, files, jumps, prices, sinks
 from tests import plain
 from tests.support import arrow_table, assert_same_rows, at, frame, read_rows, report, rows_of, run_sql, write_data
 
@@ -95,6 +95,50 @@ def test_each_posting_passes_once_and_the_rest_is_set_aside(spark, awkward_dir,
     )
 
 
+def split_by_station(root: Path, empty_dir: str) -> tuple[Inbox, list[dict]]:
+    """A backlog of 30 days, in one file for each of four stations."""
+    inbox, reports = Inbox(root, "price_reports", empty_dir), []
+    for name in "ABCD":
+        times = [at(hours=6 * step) for step in range(120)]
+        own = [
+            report(len(reports) + step, station_name=name, updated_at=time, price=160.0 + step % 2 * 20)
+            for step, time in enumerate(times)
+        ]
+        inbox.deliver(own)
+        reports += own
+    return inbox, reports
+
+
+@pytest.mark.parametrize("job", [jobs.stream_hourly_prices, jobs.stream_price_jumps, jobs.stream_update_sessions])
+def test_the_order_of_files_and_the_size_of_batches_do_not_change_the_result(spark, empty_dir, tmp_path, job):
+    inbox, reports = split_by_station(tmp_path, empty_dir)
+    with session_settings(spark, {BATCH_FILES_SETTING: "1", backlog.BATCH_ROWS_SETTING: "200"}):
+        result = job(spark, str(inbox.data_dir), str(inbox.output_dir))
+    assert_same_rows(result, run_sql(write_data(tmp_path / "whole", price_reports=reports), equivalent_sql(job))[1])
+
+
+def test_state_holds_one_batch_and_a_day_however_long_the_backlog_is(spark, empty_dir, tmp_path):
+    (inbox, reports), started = split_by_station(tmp_path, empty_dir), []
+
+    def start(stream, folder):
+        started.append(prices.start_deduplication(stream, folder))
+        return started[-1]
+
+    with session_settings(spark, {BATCH_FILES_SETTING: "1", backlog.BATCH_ROWS_SETTING: "80"}):
+        backlog.work_off_feed(spark, str(inbox.data_dir), str(inbox.output_dir), start)
+    assert prices.read_postings(spark, str(inbox.output_dir)).count() == len(reports)
+    held = [query.lastProgress.stateOperators[0].numRowsTotal for query, _ in started]
+    assert len(held) == 6 and max(held) <= 5 * 4
+
+
+def test_a_report_that_lands_after_its_day_was_closed_is_listed(spark, empty_dir, tmp_path):
+    inbox = Inbox(tmp_path, "price_reports", empty_dir)
+    stragglers = [report(2, updated_at=at(days=1)), report(3, updated_at=at(hours=23))]
+    deliveries = [[report(1, updated_at=at(days=2))], stragglers]
+    assert_same_rows(inbox.run(spark, jobs.stream_dedup_reports, deliveries).select("report_id"), [(1,), (2,)])
+    assert_same_rows(backlog.overdue_reports(str(inbox.output_dir)).read(spark).select("report_id"), [(3,)])
+
+
 def test_files_are_decoded_exactly_once(spark, data_dir, tmp_path):
     downloads, inbox = read_rows(data_dir, "price_files"), Inbox(tmp_path, "price_files", data_dir)
     table = inbox.run(spark, jobs.stream_file_ingest, [downloads[2::3], downloads[::3], downloads[1::3]])
