@@ -11,37 +11,50 @@ from forecourt.sources.store import Store
 from forecourt.workspace import output_folder, stage
 
 _KEY = ["month_start", "fuel_code"]
+_LEDGER = "report_id bigint, received_on date"
 
 
 def load_reports(store: Store, reports: DataFrame, received_before: str | None = None) -> None:
-    """Add to ``summary`` the usable reports received since the last load, up to ``received_before`` if given.
+    """Add to ``summary`` the usable reports that no load has counted yet, up to ``received_before`` if given.
 
-    Only the new reports are read, and only their months are rewritten. How far the feed has been loaded is
-    committed with the months, so a repeated load finds nothing to add. A report is late if its price took effect
-    in a time that an earlier load had covered.
+    A report counts once whenever it lands, even if reports that were received after it are loaded already. The ids
+    of the counted reports are committed along with their months, and only those months are rewritten. A report is
+    late if its price took effect in a time that an earlier load had covered.
     """
-    is_late = F.lit(False)
-    if loaded_until := store.notes.get("loaded_until"):
-        reports = reports.where(F.col("received_at") >= wall_clock(loaded_until))
-        is_late = F.col("updated_at") < wall_clock(loaded_until)
+    reports = usable(reports).withColumn("received_on", F.to_date("received_at"))
     if received_before:
         reports = reports.where(F.col("received_at") < wall_clock(received_before))
-    added = stage(_summarise(usable(reports), is_late), "summary")
-    last_received = dict(added.groupBy("month_start").agg(F.max("last_received_at")).collect())
-    if loaded_until and not last_received:
+    seen = store.notes.get("days", {})
+    changed = {day: digest for day, digest in _day_digests(reports).items() if seen.get(day) != digest}
+    if store.has("summary") and not changed:
         return
-    if last_received and not received_before:
-        received_before = str(max(last_received.values()) + timedelta(microseconds=1))
+    on_changed_day = F.expr(f"received_on IN ({', '.join(f'DATE{day!r}' for day in changed) or 'NULL'})")
+    counted = store.read("counted", _LEDGER).where(on_changed_day)
+    candidates = each_once(reports.where(on_changed_day), "fuel_code", "updated_at", "price", "received_at")
+    new = stage(candidates.join(counted, "report_id", "left_anti"), "new-reports")
+
+    covered_until = store.notes.get("covered_until")
+    is_late = F.col("updated_at") < wall_clock(covered_until) if covered_until else F.lit(False)
+    added = stage(_summarise(new, is_late), "summary")
+    last_received = dict(added.groupBy("month_start").agg(F.max("last_received_at")).collect())
+    ends = [covered_until, received_before, *(str(time + timedelta(microseconds=1)) for time in last_received.values())]
     stored = store.read("summary", added.schema, partitions=last_received.keys())
     with store.commit() as commit:
         commit.replace_partitions("summary", _combine(stored.union(added)), F.col("month_start"))
-        commit.notes["loaded_until"] = received_before
+        commit.append("counted", new.select("report_id", F.to_date("received_at").alias("received_on")))
+        commit.notes.update(days=seen | changed, covered_until=max(filter(None, ends), default=None))
+
+
+def _day_digests(reports: DataFrame) -> dict[str, str]:
+    """A checksum of the ids received on each day. Only the days whose checksum has changed need a closer look."""
+    digest = F.concat_ws(" ", F.count("*"), F.sum(F.xxhash64("report_id").cast("decimal(38)")))
+    return dict(reports.groupBy(F.col("received_on").cast("string")).agg(digest).collect())
 
 
 def _summarise(reports: DataFrame, is_late: Column) -> DataFrame:
     """Figures that can be combined with those of other loads, from each report as a summary of one."""
     dated = reports.withColumns({"month_start": month_start("updated_at"), "is_late": is_late})
-    singles = each_once(dated, *_KEY, "price", "received_at", "is_late").selectExpr(
+    singles = dated.selectExpr(
         *_KEY,
         "1 AS report_count",
         "price AS price_sum",

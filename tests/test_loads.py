@@ -1,5 +1,6 @@
 """Loads into lasting tables: their results, and that stops and repeats do no harm."""
 
+import json
 from collections import Counter
 from datetime import datetime
 
@@ -8,12 +9,20 @@ from py4j.protocol import Py4JJavaError
 
 from forecourt import jobs
 from forecourt.plans.enrich.logos import LogoStore
-from forecourt.plans.loads import archive_ledger, database, geocode_cache, monthly_summary, stations, warehouse
+from forecourt.plans.loads import (
+    archive_ledger,
+    database,
+    enriched,
+    geocode_cache,
+    monthly_summary,
+    stations,
+    warehouse,
+)
 from forecourt.sources.database import Database
 from forecourt.sources.store import Commit, Store
 from forecourt.sources.tables import SCHEMAS, read_table
 from tests import plain
-from tests.support import START, assert_same_rows, at, frame, read_rows, report, rows_of
+from tests.support import START, assert_same_rows, at, frame, read_rows, report, rows_of, station, write_data
 
 DESCRIBED = ["report_id", "station_name", "address", "brand", "fuel_code", "updated_at", "price"]
 
@@ -140,6 +149,60 @@ def test_a_summary_load_rewrites_only_its_months_and_can_be_repeated(spark, tmp_
     )
 
 
+def test_a_report_that_lands_after_later_ones_were_summarised_counts_once(spark, tmp_path):
+    store, feed = Store(spark, tmp_path), [report(1), report(2, updated_at=at(days=5))]
+    monthly_summary.load_reports(store, frame(spark, SCHEMAS["price_reports"], feed))
+    for landed in (report(3, updated_at=at(days=5)), report(4), report(1)):
+        feed.append(landed)
+        monthly_summary.load_reports(store, frame(spark, SCHEMAS["price_reports"], feed))
+    assert_same_rows(monthly_summary.read_summary(store).select("report_count", "late_count"), [(4, 2)])
+
+
+def test_a_refreshed_table_equals_one_built_afresh(spark, awkward_dir, as_if_large, tmp_path):
+    def joined(register: list[tuple]) -> dict[tuple, tuple]:
+        by_name = plain.grouped((row for row in register if row[0] is not None), lambda row: row[0])
+        return {
+            (row["report_id"], code): (row["station_name"], *details)
+            for row in read_rows(awkward_dir, "price_reports")
+            for _, code, *details in by_name.get(row["station_name"], [(None,) * 5])
+        }
+
+    columns = ["name", "code", "latitude", "longitude", "is_adblue_available"]
+    before = joined(rows_of(stations.read_register(spark, awkward_dir).select(columns)))
+    after = joined(rows_of(jobs.upsert_stations(spark, awkward_dir).select(columns)))
+    changes = [(*key, "deleted", *before[key]) for key in before.keys() - after.keys()]
+    changes += [(*key, "updated" if key in before else "inserted", *row) for key, row in after.items() - before.items()]
+    assert changes
+    assert_same_rows(jobs.refresh_enriched_prices(spark, awkward_dir, tmp_path), changes)
+    assert jobs.refresh_enriched_prices(spark, awkward_dir, tmp_path).isEmpty()
+    stored = enriched.read_enriched(Store(spark, tmp_path))
+    table = stored.select("report_id", "station_code", "station_name", *columns[2:])
+    assert_same_rows(table, [(*key, *row) for key, row in after.items()])
+
+
+def test_a_refresh_writes_only_the_affected_reports_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    records = [{"code": "1", "name": "New"}, {"code": "2", "name": "Moved", "location": {"latitude": -31}}]
+    folder = write_data(
+        tmp_path / "data",
+        price_reports=[report(n, station_name=name) for n, name in enumerate(["Old", "New", "Moved", "Same"])],
+        stations=[station("1", "Old", -30.0, None), station("2", "Moved", -30.0, None), station("3", "Same", 1.0, 2.0)],
+        station_responses=[(1, "a", START, 200, json.dumps({"stations": records}))],
+    )
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(enriched, "_net_changes", stop)
+        jobs.refresh_enriched_prices(spark, folder, tmp_path)
+    assert_same_rows(enriched.read_enriched(Store(spark, tmp_path)).select("latitude"), [(-30,), (None,), (-30,), (1,)])
+    assert_same_rows(
+        jobs.refresh_enriched_prices(spark, folder, tmp_path).select("report_id", "station_code", "action", "latitude"),
+        [(0, "1", "deleted", -30), (0, None, "inserted", None), (1, None, "deleted", None), (1, "1", "inserted", None)]
+        + [(2, "2", "updated", -31)],
+    )
+    store = Store(spark, tmp_path)
+    assert store.read("enriched").count() == 4 + 3
+    enriched.compact(store)
+    assert store.read("enriched").count() == enriched.read_enriched(store).count() == 4
+
+
 def test_warehouse(spark, awkward_dir, as_if_large, tmp_path):
     feed = read_table(spark, awkward_dir, "price_reports")
     warehouse.load_facts(Store(spark, tmp_path), feed.where("report_id < 500"))
@@ -169,14 +232,14 @@ def test_the_warehouse_check_finds_broken_keys(spark, tmp_path):
     )
 
 
-def test_database_export_is_all_or_nothing_and_repeatable(spark, awkward_dir, tmp_path, monkeypatch):
+def test_database_export_keeps_its_constraints_and_is_repeatable(spark, awkward_dir, tmp_path, monkeypatch):
     target = Database.embedded(spark, f"{tmp_path}/derby")
     tables = database.relational_tables(
         read_table(spark, awkward_dir, "price_reports"), stations.read_register(spark, awkward_dir)
     )
     with pytest.raises(Py4JJavaError, match="foreign key"):
         database.publish(target, {**tables, "reporter": tables["reporter"].limit(0)})
-    assert target.read("brand").count() == 0
+    assert target.read("price").count() == target.read("loaded_slice").count() == 0
 
     upload = Database.upload
     with monkeypatch.context() as patch:
@@ -187,6 +250,29 @@ def test_database_export_is_all_or_nothing_and_repeatable(spark, awkward_dir, tm
     assert target.read("station").count() == len(read_rows(awkward_dir, "stations"))
 
 
+def test_database_export_resumes_updates_stations_and_cuts_no_text(spark, tmp_path, monkeypatch):
+    reports = [report(n, updated_at=at(days=n // 4), brand="Acme" + " " * (n % 2)) for n in range(8)]
+    first = write_data(tmp_path / "first", price_reports=reports, stations=[station("1", "Alpha", -30.0, 150.0)])
+    target, upload, sent = Database.embedded(spark, f"{tmp_path}/derby"), Database.upload, []
+
+    def stop_at_second_batch(self, rows, table):
+        if table.startswith("upload_price"):
+            sent.append(rows.count())
+        (stop if len(sent) == 2 and table.startswith("upload_price") else upload)(self, rows, table)
+
+    monkeypatch.setattr(Database, "upload", stop_at_second_batch)
+    tables = database.relational_tables(read_table(spark, first, "price_reports"), stations.read_register(spark, first))
+    with pytest.raises(InterruptedError):
+        database.publish(target, tables, transaction_rows=4)
+
+    reports.append(report(8, address="x" * 32_001))
+    second = write_data(tmp_path / "second", price_reports=reports, stations=[station("1", "Alpha", -31.0, 150.0)])
+    assert_same_rows(jobs.export_to_database(spark, second, tmp_path).select("report_id"), zip(range(8)))
+    assert sent == [4, 4, 4]
+    assert_same_rows(target.read("station").select("latitude"), [(-31,)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/too_long/reports").select("report_id"), [(8,)])
+
+
 def test_a_second_logo_run_stores_nothing(spark, data_dir, tmp_path):
     first = rows_of(jobs.brand_logo_store(spark, data_dir, tmp_path))
     stored = rows_of(LogoStore(spark, f"{tmp_path}/logo_store").read())
