@@ -13,7 +13,7 @@ from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, run_sql
 
 JOBS = [getattr(jobs, name) for name in jobs.__all__]
 STATED_IN_SQL = [job for job in JOBS if equivalent_sql(job)]
-FIXED_ROW_COUNTS = {"column_profile": 10, "validation_report": 10, "full_run_resume": 4}
+FIXED_ROW_COUNTS = {"column_profile": 10, "validation_report": 10, "full_run_resume": 4, "fetch_and_export": 3}
 
 
 def run_selected_jobs(request, spark, folder: str) -> dict[Callable, Future]:
