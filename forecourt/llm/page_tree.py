@@ -1,8 +1,8 @@
 """One HTML page as a tree of hashed elements, and what is left of its text once a site's template is deleted."""
 
 import re
-from collections import Counter
-from collections.abc import Mapping
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping
 from html import unescape
 from typing import NamedTuple
 
@@ -21,12 +21,16 @@ _ENDED_BY |= {"tr": {"td", "th", "tr"}, **dict.fromkeys(_HEADINGS, _HEADINGS)}
 
 # Words in a class, id or role that mark what is not part of an article.
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog disqus footer gdpr header masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo related replies reply share sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header masthead menu modal nav
+    navbar navigation newsletter notice pager pagination popup promo related replies reply share sidebar signup social
+    sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _MAX_LINK_SHARE = 0.8
+# An element with a headline and this much text besides links holds an article, whatever its name suggests.
+_ARTICLE_CHARS = 300
+# On a page that marks no article, the paragraphs of one element are taken for it if they are this share of the text.
+_MIN_BODY_SHARE = 0.2
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -48,8 +52,6 @@ OWN, RECURRING, SITE_WIDE = 0, 1, 2
 class Element:
     """A block of a page with all that it holds. Its hash covers the tags above it, and the tags and text within."""
 
-    __slots__ = "tag attributes parent role path parts hash chars has_headline nesting spread is_furniture article".split()
-
     def __init__(self, tag: str, attributes: str, parent: "Element | None", role: str | None):
         self.tag, self.attributes, self.parent, self.role = tag, attributes, parent, role
         self.path = xxhash.xxh3_64_intdigest(tag.encode(), parent.path if parent else 0)
@@ -57,6 +59,10 @@ class Element:
         self.hash, self.chars, self.has_headline, self.nesting = None, 0, tag == "h1", 0
         self.spread, self.is_furniture, self.article = OWN, False, None
 
+    @property
+    def kind(self) -> tuple[int, str]:
+        return self.path, self.attributes
+
 
 class Block(NamedTuple):
     """A run of text between block tags, with its white space collapsed."""
@@ -87,7 +93,9 @@ class PageTree:
                 self._start_tag(tag.lower(), attributes)
             if text:
                 self._texts.append(text)
-                self._link_chars += len(text.strip()) if self._in_link else 0
+                # The bars and dots between the links of a menu count as part of it.
+                is_separator = self._link_chars and not any(map(str.isalnum, unescape(text)))
+                self._link_chars += len(text.strip()) + 1 if self._in_link or is_separator else 0
         while self._current.parent:
             self._close()
         self._end_block()
@@ -144,9 +152,10 @@ class PageTree:
     def _end_block(self) -> None:
         if self._texts:
             if text := " ".join("".join(map(unescape, self._texts)).split()):
-                self.blocks.append(Block(text, self._current, self._link_chars > _MAX_LINK_SHARE * len(text)))
+                is_links = self._link_chars > _MAX_LINK_SHARE * len(text)
+                self.blocks.append(Block(text, self._current, is_links))
                 self._current.parts.append(text.encode())
-                self._current.chars += len(text)
+                self._current.chars += 0 if is_links else len(text)
             self._texts, self._link_chars = [], 0
 
 
@@ -173,15 +182,11 @@ def main_text(page: PageTree, template: Mapping[int, int]) -> tuple[str, int]:
     Counting cannot see rotating adverts, reader comments or the template of a host with few pages, so what the
     markup itself declares to be furniture, or to lie outside the article, goes as well.
     """
-    root = page.elements[0]
     for element in page.elements[1:]:
         parent = element.parent
-        wraps_the_page = element.has_headline and 2 * element.chars > root.chars
-        is_furniture = element.role == "furniture" or (element.role == "suspect" and not wraps_the_page)
-        element.is_furniture = parent.is_furniture or is_furniture
         element.spread = max(parent.spread, template.get(element.hash, OWN))
-        is_part = parent.article is not None and parent.article.tag == "article"
-        element.article = element if element.role == "article" and not (is_part or element.is_furniture) else parent.article
+        element.is_furniture = parent.is_furniture or _is_furniture(element, page.elements[0].chars)
+        element.article = element if element.role == "article" and not element.is_furniture else parent.article
 
     blocks = [block for block in page.blocks if _is_content(block)]
     article = _main_article(blocks)
@@ -189,14 +194,22 @@ def main_text(page: PageTree, template: Mapping[int, int]) -> tuple[str, int]:
         blocks = [block for block in blocks if block.element.article is article]
         kept = _without_template(blocks) or blocks
     else:
-        kept = _headline_section(page, _without_template(blocks))
+        kept = _unmarked_article(page, _without_template(blocks))
     template_chars = [sum(len(block.text) for block in group if block.element.spread) for group in (page.blocks, kept)]
     return " ".join(block.text for block in kept), template_chars[0] - template_chars[1]
 
 
+def _is_furniture(element: Element, page_chars: int) -> bool:
+    # An article within an article is a reader's comment or a teaser.
+    is_nested = element.tag == "article" and element.parent.article and element.parent.article.tag == "article"
+    if element.role == "suspect" or is_nested:
+        return not (element.has_headline and element.chars > min(_ARTICLE_CHARS, page_chars / 2))
+    return element.role == "furniture"
+
+
 def _is_content(block: Block) -> bool:
     element = block.element
-    if element.article and element.tag == "h1":
+    if element.article and element.tag == "h1" and element.parent.tag not in ("article", "aside", "nav"):
         return True
     is_prose = element.article and (element.tag == "p" or element.tag in _HEADINGS)
     return not element.is_furniture and (is_prose or not block.is_links)
@@ -208,9 +221,9 @@ def _main_article(blocks: list[Block]) -> Element | None:
     for text, element, _ in blocks:
         weights[element.article] += 1 if element.spread else len(text)
     headed = {element.article for _, element, _ in blocks if element.tag == "h1"}
-    with_body = {element.article for _, element, _ in blocks if element.tag != "h1"} - {None}
-    article = max(filter(None, weights), key=lambda own: (own in headed and own in with_body, weights[own]), default=None)
-    return article if article in headed or 4 * weights[article] >= weights[None] else None
+    complete = headed.intersection(element.article for _, element, _ in blocks if element.tag != "h1")
+    article = max(filter(None, weights), key=lambda marked: (marked in complete, weights[marked]), default=None)
+    return article if article in complete or 4 * weights[article] >= weights[None] else None
 
 
 def _without_template(blocks: list[Block]) -> list[Block]:
@@ -219,25 +232,45 @@ def _without_template(blocks: list[Block]) -> list[Block]:
     body = max(own, key=lambda block: len(block.text)).element if own else None
 
     def stays(element: Element) -> bool:
-        if element.spread != RECURRING:
-            return element.spread == OWN
-        return not body or element.tag in _HEADINGS or (element.path, element.attributes) == (body.path, body.attributes)
+        if element.spread != RECURRING or body is None:
+            return element.spread != SITE_WIDE
+        if element.tag in _HEADINGS:
+            return element.parent is body.parent or element.article is not None
+        return element.kind == body.kind and element.parent.spread == OWN
 
     return [block for block in blocks if stays(block.element)]
 
 
-def _headline_section(page: PageTree, blocks: list[Block]) -> list[Block]:
-    """On a page that marks no article, the smallest element around the headline with over half the other text."""
-    section = next((block.element for block in blocks if block.element.tag == "h1"), page.elements[0])
-    chars = Counter()
+def _unmarked_article(page: PageTree, blocks: list[Block]) -> list[Block]:
+    """The blocks in the smallest element that holds the headline and the body, and in siblings of its kind.
+
+    The body is the element with the most text in paragraphs of its own, or failing that, over half of all text.
+    """
+    paragraphs, chars = defaultdict(list), Counter()
     for text, element, _ in blocks:
-        chars[element] += len(text) * (element.tag != "h1")
+        if element.tag not in _HEADINGS:
+            paragraphs[element.parent].append(len(text))
+            chars[element] += len(text)
     for element in reversed(page.elements):
         chars[element.parent] += chars[element]
-    while section.parent and 2 * chars[section] <= chars[None]:
-        section = section.parent
+    body = max(paragraphs, key=lambda parent: sum(paragraphs[parent]), default=None)
+    if len(paragraphs[body]) > 1 and sum(paragraphs[body]) >= _MIN_BODY_SHARE * chars[None]:
+        holds_body = set(_lineage(body))
+    else:
+        holds_body = {element for element in page.elements if 2 * chars[element] > chars[None]}
+
+    headline = next((block.element for block in blocks if block.element.tag in ("h1", "h2")), None)
+    section = next(filter(holds_body.__contains__, _lineage(headline or body)), page.elements[0])
+    is_distinctive = section.attributes or section.tag != "div" or not headline
     inside = {section}
     for element in page.elements:
-        if element.parent in inside:
+        is_alike = element.parent is section.parent and element.kind == section.kind
+        if element.parent in inside or (is_alike and is_distinctive):
             inside.add(element)
     return [block for block in blocks if block.element in inside]
+
+
+def _lineage(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
