@@ -6,7 +6,8 @@ any two similar ones meet in at least one:
 1. All shingles are put in one order, rare ones first. Two similar sets must share a shingle among their first
    few (the prefix principle; Chaudhuri, Ganti and Kaushik, 2006).
 2. The documents that have a shingle in their prefix form a group. Groups with the same smallest document are
-   merged into a block, so a cluster of near copies meets a few times rather than once per shingle.
+   merged into a block, so a cluster of near copies meets a few times rather than once per shingle. A document
+   that shares too few shingles to have a partner, such as one that only quotes a passage, joins no block.
 3. A block too large for one task is cut into *cells*. A first pass over overlapping cells connects its near copies.
    A second then covers every pair of its members that is not connected yet.
 """
@@ -18,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.signature_tree import Traversal, build_tree
@@ -41,6 +42,8 @@ CELL_DOCUMENTS = 256
 # A document with more shingles than this counts as several, so that a cell's memory is bounded too.
 _SHINGLES_PER_DOCUMENT = 2_000
 _COUNTERS = 1 << 22
+# A prefix is lengthened by one shingle in this many. Each adds one to those that similar sets must share in it.
+_SHINGLES_PER_WITNESS = 40
 
 
 def similarity_classes(
@@ -140,7 +143,7 @@ def _profile(piece: pa.RecordBatch, width: int, threshold: Fraction, commonness:
     for shingles in sets:
         may_differ = len(shingles) * (threshold.denominator - threshold.numerator) // threshold.denominator
         rarest_first = np.argsort(commonness.value[_counter(shingles)], kind="stable")
-        prefixes.append(shingles[rarest_first[: may_differ + 1]])
+        prefixes.append(shingles[rarest_first[: may_differ + 1 + len(shingles) // _SHINGLES_PER_WITNESS]])
     return {
         "doc_id": piece["doc_id"],
         "size": [len(shingles) for shingles in sets],
@@ -153,26 +156,30 @@ def _block_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """``(block, doc_id, size, is_host)``: any two similar sets share a block in which the smaller is a host.
 
     The first shingle that two similar sets share lies in the prefix of both, and in a shorter prefix of the
-    smaller one, the *host* (Xiao, Wang, Lin and Yu, 2008).
+    smaller one, the *host* (Xiao, Wang, Lin and Yu, 2008). Prefixes that are longer by some *witnesses* share
+    that many more (Wang, Li and Feng, 2012).
     """
     part, whole = threshold.as_integer_ratio()
-    size = F.col("size").cast("bigint")
+    size, rank = F.col("size").cast("bigint"), F.col("rank").cast("bigint")
+    in_prefix, is_host = rank * whole <= size * (whole - part), rank * (whole + part) <= size * (whole - part)
+    fits_a_host = (size >= F.col("smallest_host")) & (size * part <= F.col("largest_host") * whole)
+    fewest_witnesses = F.expr(f"bigint(size) * {part} DIV {whole * _SHINGLES_PER_WITNESS}")
     with working_tables(sets.sparkSession) as work:
-        postings = sets.select("doc_id", "size", F.posexplode("prefix").alias("rank", "shingle"))
-        is_host = F.col("rank").cast("bigint") * (whole + part) <= size * (whole - part)
-        host_size = F.when(F.col("is_host"), size)
+        prefixes = stage(sets.select("doc_id", "size", "prefix"), "prefixes")
         groups = with_key_totals(
-            stage(postings.select("shingle", "doc_id", "size", is_host.alias("is_host")), "prefixes"),
+            prefixes.select("doc_id", "size", F.posexplode("prefix").alias("rank", "shingle")),
             "shingle",
             block=F.min("doc_id"),
             last_id=F.max("doc_id"),
-            smallest_host=F.min(host_size),
-            largest_host=F.max(host_size),
+            smallest_host=F.min(F.when(is_host, size)),
+            largest_host=F.max(F.when(is_host, size)),
         )
-        fits_a_host = (size >= F.col("smallest_host")) & (size * part <= F.col("largest_host") * whole)
-        shared = groups.where("block < last_id").where(fits_a_host)
-        members = shared.groupBy("block", "doc_id").agg(F.max("size").alias("size"), F.max("is_host").alias("is_host"))
-        return work.keep(members, "members")
+        sharing = groups.where("block < last_id").groupBy("block", "doc_id", "size")
+        members = sharing.agg(
+            F.count("*").alias("shared"), F.max(in_prefix & fits_a_host).alias("fits"), F.max(is_host).alias("is_host")
+        )
+        members = members.withColumn("shared", F.sum("shared").over(Window.partitionBy("doc_id")))
+        return work.keep(members.where(F.col("fits") & (F.col("shared") > fewest_witnesses)).drop("shared", "fits"))
 
 
 class _Blocks:
@@ -188,7 +195,7 @@ class _Blocks:
 
     def components(self) -> DataFrame:
         """``(node, component)`` for every document with a link, where the component is the smallest id in it."""
-        components = _smallest_reachable(self._links(self._overlapping_cells()))
+        components = stage(_smallest_reachable(stage(self._links(self._overlapping_cells()), "links")), "components")
         open_cells = stage(self._open_cells(components), "open-cells")
         if open_cells.isEmpty():
             return components
@@ -196,9 +203,7 @@ class _Blocks:
         if more_links.isEmpty():
             return components
         merged = _smallest_reachable(more_links)
-        renamed = spread_join(components, merged.toDF("component", "merged"), "component")
-        renamed = renamed.select("node", F.coalesce("merged", "component").alias("component"))
-        return stage(renamed.union(merged).distinct(), "components")
+        return stage(_renamed(components, merged).union(merged).distinct(), "components")
 
     def _overlapping_cells(self) -> DataFrame:
         """A small block is one cell. Each member of a large one goes to two, which chains their links together."""
@@ -265,6 +270,19 @@ class _Blocks:
 
 
 def _smallest_reachable(edges: DataFrame) -> DataFrame:
-    components = stage(connected_components(edges), "components")
-    smallest = stage(components.groupBy("component").agg(F.min("node").alias("smallest")), "smallest")
-    return spread_join(components, smallest, "component").selectExpr("node", "smallest AS component")
+    """``(node, component)`` for stored ``edges (a, b)`` in which ``b`` is the smaller.
+
+    They are mostly stars around a group's smallest id, so merging each node into its smallest neighbour first
+    leaves very little to iterate over.
+    """
+    ends = edges.selectExpr("explode(array(a, b)) AS node", "b")
+    leaders = stage(ends.groupBy("node").agg(F.min("b").alias("component")), "leaders")
+    between = spread_join(edges.join(leaders.toDF("a", "of_a"), "a"), leaders.toDF("b", "of_b"), "b", key_source=edges)
+    merged = stage(connected_components(between.selectExpr("of_a AS a", "of_b AS b")), "merged")
+    smallest = stage(merged.groupBy("component").agg(F.min("node").alias("smallest")), "smallest")
+    return _renamed(leaders, spread_join(merged, smallest, "component").select("node", "smallest"))
+
+
+def _renamed(components: DataFrame, new_names: DataFrame) -> DataFrame:
+    named = spread_join(components, stage(new_names.toDF("component", "new_name"), "names"), "component")
+    return named.select("node", F.coalesce("new_name", "component").alias("component"))
