@@ -1,10 +1,12 @@
-"""From raw documents to training shards.
+"""From raw documents to training shards: ``spark-submit corpus_pipeline.py <data folder> <output folder>``.
 
 Each stage takes the documents that the one before it kept. All but the last return the columns of ``documents``.
 Rows without text or letters go in the first stage, an empty table gives an empty result, and each stage's operator
 says what becomes of repeated rows and of rows without an id.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.llm.decontamination import drop_contaminated
@@ -15,6 +17,7 @@ from forecourt.llm.mixing import mix_sources
 from forecourt.llm.sharding import Sharder, number_within_shards
 from forecourt.llm.tables import read_corpus_table
 from forecourt.llm.tasks import working_tables
+from forecourt.session import build_session
 from forecourt.workspace import output_folder, write_parquet
 
 SLOT_MAPS_SETTING = "spark.forecourt.slotMaps"
@@ -67,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         with working_tables(spark):
             docs = write_parquet(apply_stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Prepare the documents of a data folder for training.")
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="gets one table per stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output_dir).groupBy("shard").count().orderBy("shard").show()

@@ -19,12 +19,13 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.signature_tree import Traversal, build_tree
+from forecourt.llm.signature_tree import Node, Traversal, build_tree, similar_leaves
 from forecourt.llm.tasks import (
     Columns,
+    arrow_schema,
     identified_texts,
     list_column,
     map_pieces,
@@ -34,6 +35,7 @@ from forecourt.llm.tasks import (
     working_tables,
 )
 from forecourt.llm.words import LOWER_CASE, Words, rolling, sequence_hashes
+from forecourt.operators.frames import empty_table
 from forecourt.operators.graph import connected_components
 from forecourt.operators.skew import spread_join
 from forecourt.workspace import stage
@@ -44,6 +46,7 @@ _SHINGLES_PER_DOCUMENT = 2_000
 _COUNTERS = 1 << 22
 # A prefix is lengthened by one shingle in this many. Each adds one to those that similar sets must share in it.
 _SHINGLES_PER_WITNESS = 40
+_PAIRS = "doc_id bigint, other_id bigint, similarity double"
 
 
 def similarity_classes(
@@ -63,27 +66,12 @@ def similarity_classes(
         For each row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to, its own
         included) and ``representative_id`` (the smallest id with exactly the same set).
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs at least one word")
-    similarity = Fraction(threshold).limit_denominator(10_000)
-    spark, texts = docs.sparkSession, identified_texts(docs)
-    with working_tables(spark) as work:
-        commonness = spark.sparkContext.broadcast(_commonness(texts, shingle_words))
-        profile = partial(_profile, width=shingle_words, threshold=similarity, commonness=commonness)
-        profiles = stage(map_pieces(texts, profile, "doc_id bigint, size int, digest binary, prefix array<bigint>"))
-        commonness.destroy()
-
-        comparable = profiles.where("doc_id IS NOT NULL AND size > 0")
-        equal_sets = comparable.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows"))
-        copied = stage(equal_sets.where("rows > 1").drop("rows"), "copied-sets")
-        distinct_sets = spread_join(comparable, copied, "digest").where("first_id IS NULL OR first_id = doc_id")
-        members = _block_members(distinct_sets, similarity)
-        components = _Blocks(members, texts, shingle_words, similarity, cell_documents).components()
-
+    with working_tables(docs.sparkSession) as work:
+        profiles, copied, blocks = _prepare(docs, shingle_words, threshold, cell_documents)
         represented = spread_join(profiles.drop("prefix"), copied, "digest").withColumn(
             "node", F.when(F.col("doc_id").isNotNull(), F.coalesce("first_id", "doc_id"))
         )
-        classes = spread_join(represented, components, "node").select(
+        classes = spread_join(represented, blocks.components(), "node").select(
             "doc_id",
             F.col("size").cast("bigint").alias("n_shingles"),
             F.coalesce("component", "node").alias("component_id"),
@@ -92,6 +80,19 @@ def similarity_classes(
         return work.keep(classes, "similarity-classes")
 
 
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, cell_documents: int = CELL_DOCUMENTS
+) -> DataFrame:
+    """Every link between two representatives of :func:`similarity_classes`, as ``(doc_id, other_id, similarity)``.
+
+    The smaller id comes first. A crowd of near copies has the square of its size in links, so where the groups are
+    all that is needed, ask for those.
+    """
+    with working_tables(docs.sparkSession) as work:
+        *_, blocks = _prepare(docs, shingle_words, threshold, cell_documents)
+        return work.keep(blocks.pairs(), "similar-pairs")
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep the document with the smallest id of each of the :func:`similarity_classes`, with all its columns.
 
@@ -118,6 +119,23 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> list[np.ndarr
     return sets
 
 
+def _prepare(docs: DataFrame, width: int, threshold: float, capacity: int) -> tuple[DataFrame, DataFrame, "_Blocks"]:
+    """Each row's set in brief, the ``first_id`` of each set that several rows have, and the blocks to search."""
+    if not 0 < threshold <= 1 or width < 1:
+        raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs at least one word")
+    similarity, texts = Fraction(threshold).limit_denominator(10_000), identified_texts(docs)
+    commonness = docs.sparkSession.sparkContext.broadcast(_commonness(texts, width))
+    profile = partial(_profile, width=width, threshold=similarity, commonness=commonness)
+    profiles = stage(map_pieces(texts, profile, "doc_id bigint, size int, digest binary, prefix array<bigint>"))
+    commonness.destroy()
+
+    comparable = profiles.where("doc_id IS NOT NULL AND size > 0")
+    equal_sets = comparable.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows"))
+    copied = stage(equal_sets.where("rows > 1").drop("rows"), "copied-sets")
+    distinct_sets = spread_join(comparable, copied, "digest").where("first_id IS NULL OR first_id = doc_id")
+    return profiles, copied, _Blocks(_block_members(distinct_sets, similarity), texts, width, similarity, capacity)
+
+
 def _counter(shingles: np.ndarray) -> np.ndarray:
     return shingles.view(np.int64) & (_COUNTERS - 1)
 
@@ -205,6 +223,20 @@ class _Blocks:
         merged = _smallest_reachable(more_links)
         return stage(_renamed(components, merged).union(merged).distinct(), "components")
 
+    def pairs(self) -> DataFrame:
+        """``(doc_id, other_id, similarity)`` for every link."""
+        width, threshold, fields = self._width, self._threshold, arrow_schema(_PAIRS)
+
+        def traverse(cell: pa.Table) -> pa.Table:
+            tree = _tree(cell, width)
+            found = [dict(zip(fields.names, pair)) for pair in similar_leaves(tree, tree, threshold)]
+            return pa.Table.from_pylist(found, fields)
+
+        small = self._members.where(F.col("block_weight") <= self._capacity)
+        cells = self._open_cells(empty_table(small.sparkSession, "node bigint, component bigint"))
+        cells = cells.union(small.selectExpr("block", "0 AS cell", "doc_id", "doc_id AS label"))
+        return self._with_texts(cells).applyInArrow(traverse, _PAIRS).where("doc_id < other_id").distinct()
+
     def _overlapping_cells(self) -> DataFrame:
         """A small block is one cell. Each member of a large one goes to two, which chains their links together."""
         weight = F.col("block_weight")
@@ -260,13 +292,18 @@ class _Blocks:
         width, threshold = self._width, self._threshold
 
         def traverse(cell: pa.Table) -> pa.Table:
-            sets, labels = zip(
-                *(pair for pair in zip(shingle_sets(cell["text"], width), cell["label"].to_pylist()) if len(pair[0]))
-            )
-            links = np.array(Traversal(build_tree(sets, labels), threshold).links(), np.int64).reshape(-1, 2)
+            links = np.array(Traversal(_tree(cell, width), threshold).links(), np.int64).reshape(-1, 2)
             return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
-        return cells.join(self._texts, "doc_id").groupBy("block", "cell").applyInArrow(traverse, "a bigint, b bigint")
+        return self._with_texts(cells).applyInArrow(traverse, "a bigint, b bigint")
+
+    def _with_texts(self, cells: DataFrame) -> GroupedData:
+        return cells.join(self._texts, "doc_id").groupBy("block", "cell")
+
+
+def _tree(cell: pa.Table, width: int) -> Node:
+    labelled = zip(shingle_sets(cell["text"], width), cell["label"].to_pylist())
+    return build_tree(*zip(*((shingles, label) for shingles, label in labelled if len(shingles))))
 
 
 def _smallest_reachable(edges: DataFrame) -> DataFrame:

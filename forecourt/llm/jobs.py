@@ -62,7 +62,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page."""
     extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "template_chars")
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "template_chars")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

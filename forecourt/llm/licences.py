@@ -71,7 +71,7 @@ def built_in_wordings(spark: SparkSession) -> DataFrame:
 def read_wordings(spark: SparkSession, folder: str) -> DataFrame:
     """The files ``<licence>.txt`` of a folder, such as the SPDX licence list, as ``(licence, text)``."""
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
-    return files.select(F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("licence"), F.expr("value AS text"))
+    return files.select(F.regexp_replace("_metadata.file_name", r"\.txt$", ""), "value").toDF("licence", "text")
 
 
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
@@ -95,9 +95,8 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
         _digest(_respelled(F.array_join("lines", ""))).alias("text_digest"),
         F.array_distinct(F.transform("lines", lambda line: _digest(_respelled(line)))).alias("line_digests"),
     )
-    units = digested.select(
-        "doc_id", "text_digest", F.posexplode(F.array_prepend("line_digests", F.col("text_digest"))).alias("line", "digest")
-    )
+    digests = F.array_prepend("line_digests", F.col("text_digest"))
+    units = digested.select("doc_id", "text_digest", F.posexplode(digests).alias("line", "digest"))
     return (
         spread_join(units, catalogue.select("digest", "licence"), "digest")
         .where("line = 0 OR licence IS NOT NULL")
@@ -123,5 +122,6 @@ def _respelled(text: Column) -> Column:
 
 
 def _digest(canonical: Column) -> Column:
-    """The SHA-256 of a canonical text; null for an empty one. The array keeps ``canonical`` from being computed twice."""
+    """The SHA-256 of a canonical text; null for an empty one."""
+    # Unlike nullif, the array does not compute the text twice.
     return F.sha2(F.get(F.array_remove(F.array(canonical), ""), 0), 256)

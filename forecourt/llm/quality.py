@@ -112,7 +112,7 @@ def adaptive_thresholds(
         limits = _limits(sketches, keys, rules, reach).where(F.col("documents") >= min_documents)
         groups = spread_join(groups, limits.select(*keys, F.col("limits").alias(f"by_{basis}")), keys, match_nulls=True)
     by_corpus = _limits(sketches, [], rules, reach).select("limits").scalar()
-    basis = "CASE WHEN by_source IS NOT NULL THEN 'source' WHEN by_language IS NOT NULL THEN 'language' ELSE 'corpus' END"
+    basis = "nvl2(by_source, 'source', nvl2(by_language, 'language', 'corpus'))"
     return groups.select(
         *_GROUP, F.expr(basis).alias("basis"), F.coalesce("by_source", "by_language", by_corpus).alias("limits")
     )
@@ -137,9 +137,10 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, thresholds: Da
         value, limits = F.expr(rule.measure), F.try_element_at("limits", F.lit(rule.name))
         return F.when((value < limits.low) | (value > limits.high), rule.name)
 
+    base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     return (
         spread_join(counts, thresholds, _GROUP, match_nulls=True)
-        .withColumn("base_failed", F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"))
+        .withColumn("base_failed", base_failed)
         .withColumn("failed_rules", F.array_compact(F.array(*map(failure, rules))))
         .withColumn("kept", F.expr("NOT base_failed AND size(failed_rules) = 0"))
         .drop("limits")

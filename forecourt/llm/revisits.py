@@ -31,7 +31,8 @@ PROTECTED_HEADERS = (
 
 # Query parameters that only track the visitor.
 _TRACKING = r"(?i)^(utm_\w+|fbclid|gclid|msclkid|jsessionid|phpsessid)(=|$)"
-_URL = r"(?is)^\s*https?://(?:[^/?#]*@)?(?:www\.)?([^/?#\s]+?)\.?(?::(?:80|443)?)?(/[^?#]*?)?(?:\?([^#]*?))?(?:#.*|\s*)$"
+_HOST = r"(?:[^/?#]*@)?(?:www\.)?([^/?#\s]+?)\.?(?::(?:80|443)?)?"
+_URL = rf"(?is)^\s*https?://{_HOST}(/[^?#]*?)?(?:\?([^#]*?))?(?:#.*|\s*)$"
 _BLANK_LINE = "\r\n\r\n"
 
 

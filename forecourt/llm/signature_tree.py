@@ -1,7 +1,8 @@
 """Linking similar sets within one task by traversing a signature tree against itself."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from itertools import combinations_with_replacement
 
 import numpy as np
 
@@ -52,6 +53,20 @@ def build_tree(sets: Sequence[np.ndarray], labels: Sequence[int]) -> Node:
     return level[0]
 
 
+def similar_leaves(a: Node, b: Node, threshold: Fraction) -> Iterator[tuple[int, int, float]]:
+    """The labels and similarity of each similar pair of a set under ``a`` and another under ``b``."""
+    if a is b:
+        for left, right in combinations_with_replacement(a.children, 2):
+            yield from similar_leaves(left, right, threshold)
+    elif a.may_match(b, threshold):
+        taller, other = (a, b) if a.height >= b.height else (b, a)
+        for child in taller.children:
+            yield from similar_leaves(child, other, threshold)
+        if not taller.children:
+            overlap = (a.bitmap & b.bitmap).bit_count()
+            yield *sorted((a.label, b.label)), overlap / (a.largest + b.largest - overlap)
+
+
 class Traversal:
     """Connects the labels of all sets in a tree whose Jaccard similarity reaches a threshold.
 

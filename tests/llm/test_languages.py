@@ -18,6 +18,10 @@ SENTENCES = {
 }
 
 
+def is_held_out(doc_id: int) -> bool:
+    return zlib.crc32(str(doc_id).encode()) % 4 == 2
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(1, sentence, language) for language, sentence in SENTENCES.items()]
@@ -41,18 +45,19 @@ def test_held_out_accuracy(spark, data_dir):
     truth = {doc["doc_id"]: doc["lang"] for doc in read_rows(data_dir, "documents")}
     labels = jobs.document_languages(spark, data_dir).collect()
     assert sorted(row.doc_id for row in labels) == sorted(truth)
-    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) and 0 <= row.score <= 1 for row in labels)
+    assert all(row.held_out == is_held_out(row.doc_id) and 0 <= row.score <= 1 for row in labels)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in labels if row.held_out]) > 0.98
 
 
 def test_held_out_labels_are_never_learned(spark, tmp_path):
-    rows = [(n, "word", "secret" if zlib.crc32(str(n).encode()) % 4 == 2 else "en" * (n < 2) or None) for n in range(40)]
+    rows = [(n, "word", "secret" if is_held_out(n) else "en" if n < 2 else None) for n in range(40)]
     predicted = jobs.document_languages(spark, write_corpus(tmp_path, documents=rows)).select("lang_pred")
     assert set(rows_of(predicted)) == {("en",)}
 
 
 def test_spans_of_mixed_text(spark, model):
-    parts = [("en", SENTENCES["en"].upper() + " schönen the night"), ("de", SENTENCES["de"]), ("ru", "мы"), ("hi", "बाज़ार")]
+    parts = [("en", SENTENCES["en"].upper() + " schönen the night"), ("de", SENTENCES["de"])]
+    parts += [("ru", "мы"), ("hi", "बाज़ार")]
     mixed = "😀 " + ". ".join(part for _, part in parts) + "!"
     label = identify_languages(documents(spark, [(1, "before"), (2, mixed)]), model).where("doc_id = 2").first()
     assert [(span.lang, mixed[span.start : span.end]) for span in label.spans] == parts
@@ -62,7 +67,8 @@ def test_spans_of_mixed_text(spark, model):
 def test_odd_rows(spark, model):
     assert model.languages == list(SENTENCES)
     long = "вчера " * 1_000 + (SENTENCES["de"] + " ") * 10_000
-    rows = [(1, None), (2, ""), (3, "12 + 3 \N{COMBINING ACUTE ACCENT}"), (4, "ελληνικά"), (5, long), (None, "мы"), (None, "мы")]
+    rows = [(1, None), (2, ""), (3, "12 + 3 \N{COMBINING ACUTE ACCENT}"), (4, "ελληνικά"), (5, long)]
+    rows += [(None, "мы")] * 2
     labels = identify_languages(documents(spark, rows), model).selectExpr("doc_id", "lang_pred", "round(score, 2)")
     undetermined = [(doc_id, "und", 0.0) for doc_id in (1, 2, 3)]
     assert_same_rows(labels, [*undetermined, (4, "en", 0.0), (5, "de", 0.99), (None, "ru", 1.0), (None, "ru", 1.0)])

@@ -63,7 +63,8 @@ def test_odd_rows(spark, as_if_large):
     rows = [(1, None), (2, ""), (3, "© Ann\n---"), (4, dual), (4, dual), (None, "Not licensed under the MIT License.")]
     assert_same_rows(
         found(scan_licences(documents(spark, rows))),
-        [(number, False, False, "") for number in (1, 2, 3)] + [(4, True, False, "GPL-3.0-only MIT"), (None, True, False, "")],
+        [(number, False, False, "") for number in (1, 2, 3)]
+        + [(4, True, False, "GPL-3.0-only MIT"), (None, True, False, "")],
     )
 
 

@@ -18,8 +18,8 @@ def record(kind: str, name: str, url: str, second: int, http: list[str], body: b
 
 
 def response(name: str, path: str, second: int, *headers: str, status=200, body=None, fields=()) -> bytes:
-    http = [f"HTTP/1.1 {status} OK", *headers]
-    return record("response", name, f"http://a.example/{path}", second, http, name.encode() if body is None else body, *fields)
+    http, body = [f"HTTP/1.1 {status} OK", *headers], name.encode() if body is None else body
+    return record("response", name, f"http://a.example/{path}", second, http, body, *fields)
 
 
 def revisit(name: str, path: str, second: int, *headers: str, fields=(NOT_MODIFIED,)) -> bytes:
@@ -84,8 +84,9 @@ def test_outcomes(spark):
 
 
 def test_only_permitted_headers_are_merged(spark):
-    stored = ["Content-Length: 1", "Content-Type: text/html", "Set-Cookie: a", "set-cookie: b", "Server: one", "X-Hop: 1"]
-    new = ["Content-Length: 0", "SET-COOKIE: c", "Set-Cookie: d", "Connection: close, X-Hop", "X-Hop: 2", "Link: <a:b>;\r\n\tx"]
+    stored = ["Content-Length: 1", "Content-Type: text/html", "Set-Cookie: a", "set-cookie: b", "Age: 1", "X-Hop: 1"]
+    new = ["Content-Length: 0", "SET-COOKIE: c", "Set-Cookie: d", "Connection: close, X-Hop", "X-Hop: 2"]
+    new.append("Link: <a:b>;\r\n\tx")
     headers = resolve(spark, [response("r", "", 1, *stored), revisit("v", "", 2, *new)]).first().headers
     merged = [*stored[:2], *stored[4:], "SET-COOKIE: c", "Set-Cookie: d", "Link: <a:b>; x"]
     assert [f"{name}: {value}" for name, value in headers] == merged

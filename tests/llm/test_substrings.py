@@ -38,7 +38,8 @@ def test_odd_rows_and_the_layout_of_what_is_kept(spark):
     assert_same_rows(
         remove_repeats(docs, window=3),
         [(1, "a b c d", 4, 0), (1, "a b c d", 4, 0), (2, "x\ny  z\n", 6, 3), (3, " a b C  a b ", 5, 0)]
-        + [(4, "q r s q r s", 6, 0), (5, None, 0, 0), (6, "", 0, 0), (7, "", 3, 3), (8, "w", 6, 5), (None, "a b c", 3, 0)],
+        + [(4, "q r s q r s", 6, 0), (5, None, 0, 0), (6, "", 0, 0), (7, "", 3, 3)]
+        + [(8, "w", 6, 5), (None, "a b c", 3, 0)],
     )
 
 

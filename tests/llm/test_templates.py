@@ -34,7 +34,7 @@ def extract(spark, rows):
         ("<article>a much longer teaser</article><article><h1>T</h1><p><a href=u>link</a></p></article>", "T link"),
         ("<ul><li><a href=1>Home</a><li><a href=2>More</a></ul><p>See <a href=3>this</a> now.", "See this now."),
         ("<div><div><h1>T</h1></div><table><tr><td>a<td>b<tr><td>cells</table></div><div>Ann</div>", "T a b cells"),
-        ("<div id=x><h2>T</h2><p>first one<p>second</div><div>" + "<div><p>my own view</div>" * 3, "T first one second"),
+        ("<div id=x><h2>T</h2><p>first<p>second</div><div>" + "<div><p>my view</div>" * 3, "T first second"),
         ("<div id=x><p>part one<p>of two</div><div id=y>buy</div><div id=x><p>end</div>", "part one of two end"),
         ("<div><a href=1>Up</a> &middot; <a href=2>On</a> | <a href=3>In</a></div><p>text", "text"),
         ("<article><h1>T</h1><p>post</p><section><article><p>reply</p></article></section></article>", "T post"),
