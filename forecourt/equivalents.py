@@ -2,10 +2,10 @@
 
 import inspect
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 
 def equivalent_sql(job: Callable) -> str | None:
     """DuckDB SQL over the input tables with the same result as ``job``; None where SQL cannot state it."""
-    source = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
+    source = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return source.read_text(encoding="utf-8") if source.is_file() else None
