@@ -45,7 +45,7 @@ EQUIVALENT_SPELLINGS = {
 _MARKS = r"[^\p{L}\p{N}\n]*?"
 _COPYRIGHT_LINE = rf"(?:copyright\W*?(?:\(c\)|©|\d{{4}}|[<\[]y)|©|\(c\)\h*\d{{4}}).*"
 _RIGHTS_RESERVED = rf"(?:\n{_MARKS}all rights reserved{_MARKS}$)?"
-_LIST_NUMBER = r"(?:\d{1,2}|[a-z])[.)]\h"
+_LIST_NUMBER = r"(?:\d{1,2}|[a-h])[.)]\h"
 _IGNORED = rf"(?md)^{_MARKS}(?:{_COPYRIGHT_LINE}{_RIGHTS_RESERVED}|{_LIST_NUMBER})"
 
 
