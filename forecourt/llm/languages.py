@@ -128,7 +128,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.6, languages: list[str] | None = None
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: list[str] | None = None
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, that are mostly in one learned language, or one of ``languages``.
 

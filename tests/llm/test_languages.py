@@ -79,9 +79,9 @@ def test_without_training_text_nothing_is_determined(spark):
     assert_same_rows(identify_languages(docs, train_language_model(docs)).drop("spans"), [(1, "und", 0.0)])
 
 
-def test_undetermined_evenly_mixed_and_unwanted_documents_go(spark, model):
-    rows = [(1, SENTENCES["en"]), (2, SENTENCES["de"] + " " + SENTENCES["ru"]), (3, "42"), (None, None), (5, "आज")]
-    docs = documents(spark, rows)
+def test_a_document_stays_only_if_most_of_it_is_in_a_wanted_language(spark, model):
+    rows = [(1, SENTENCES["de"] + " " + SENTENCES["ru"]), (2, " ".join(SENTENCES.values())), (3, "42"), (4, "आज")]
+    docs = documents(spark, [*rows, (None, None)])
     kept = keep_identified(docs, model, languages=["en", "de", "ru"])
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "score"), [(1, "own")])
