@@ -192,9 +192,9 @@ def main_text(page: PageTree, template: Mapping[int, int]) -> tuple[str, int]:
     article = _main_article(blocks)
     if article:
         blocks = [block for block in blocks if block.element.article is article]
-        kept = _without_template(blocks) or blocks
-    else:
-        kept = _unmarked_article(page, _without_template(blocks))
+    kept = _without_template(blocks) or (blocks if article else [])
+    if not article or article.tag != "article":
+        kept = _unmarked_article(page, kept)
     template_chars = [sum(len(block.text) for block in group if block.element.spread) for group in (page.blocks, kept)]
     return " ".join(block.text for block in kept), template_chars[0] - template_chars[1]
 
@@ -249,7 +249,7 @@ def _unmarked_article(page: PageTree, blocks: list[Block]) -> list[Block]:
     paragraphs, chars = defaultdict(list), Counter()
     for text, element, _ in blocks:
         if element.tag not in _HEADINGS:
-            paragraphs[element.parent].append(len(text))
+            paragraphs[element.parent if element.tag == "p" else element].append(len(text))
             chars[element] += len(text)
     for element in reversed(page.elements):
         chars[element.parent] += chars[element]
@@ -261,7 +261,7 @@ def _unmarked_article(page: PageTree, blocks: list[Block]) -> list[Block]:
 
     headline = next((block.element for block in blocks if block.element.tag in ("h1", "h2")), None)
     section = next(filter(holds_body.__contains__, _lineage(headline or body)), page.elements[0])
-    is_distinctive = section.attributes or section.tag != "div" or not headline
+    is_distinctive = section.attributes or section.tag == "section" or not headline
     inside = {section}
     for element in page.elements:
         is_alike = element.parent is section.parent and element.kind == section.kind

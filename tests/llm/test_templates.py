@@ -36,6 +36,8 @@ def extract(spark, rows):
         ("<div><div><h1>T</h1></div><table><tr><td>a<td>b<tr><td>cells</table></div><div>Ann</div>", "T a b cells"),
         ("<div id=x><h2>T</h2><p>first<p>second</div><div>" + "<div><p>my view</div>" * 3, "T first second"),
         ("<div id=x><p>part one<p>of two</div><div id=y>buy</div><div id=x><p>end</div>", "part one of two end"),
+        ("<table><tr><td>aside<td><h1>T</h1>first<br><br>second</table>", "T first second"),
+        ("<main><div><h1>T</h1><p>one<p>two</div><div><div><p>reply</div></div></main>", "T one two"),
         ("<div><a href=1>Up</a> &middot; <a href=2>On</a> | <a href=3>In</a></div><p>text", "text"),
         ("<article><h1>T</h1><p>post</p><section><article><p>reply</p></article></section></article>", "T post"),
         ("<div>" * 50_000 + "deep<a href='never closed", "deep"),
