@@ -3,58 +3,37 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.values import once
-
-_NUMBERED = r"(?s)\A(.*)\.([1-9][0-9]{0,8})\z"
-
-
-def column_names(header: Column | str) -> Column:
-    """A distinct name for each cell of a header. Case and padding matter.
+_NUMBERED = r"r'(?s)\A(.*)\.([1-9][0-9]{0,8})\z'"
+
+# Sorting brings the columns of each name together with the suffixes that are taken, so even a huge header is quick.
+_ENTRIES = f"""sort_array(concat(
+    transform(own, (name, at) -> struct(name AS stem, true AS is_column, at AS number)),
+    transform(filter(own, name -> name RLIKE {_NUMBERED}), name -> struct(
+        regexp_extract(name, {_NUMBERED}, 1) AS stem,
+        false AS is_column,
+        int(regexp_extract(name, {_NUMBERED}, 2)) AS number
+    ))
+))"""
+_BOUNDS = "filter(sequence(0, size(entries)), i -> get(entries, i).stem IS DISTINCT FROM get(entries, i - 1).stem)"
+_GROUPS = "transform(slice(bounds, 2, size(bounds)), (bound, i) -> slice(entries, bounds[i] + 1, bound - bounds[i]))"
+_NAMES_IN_GROUP = """zip_with(
+    filter(members, member -> member.is_column).number,
+    array_except(sequence(0, size(members)), filter(members, member -> NOT member.is_column).number),
+    (at, suffix) -> struct(at AS at, concat_ws('.', members[0].stem, if(suffix > 0, suffix, NULL)) AS name)
+)"""
+_IN_ORDER = f"sort_array(filter(flatten(transform({_GROUPS}, members -> {_NAMES_IN_GROUP})), n -> n.at >= 0)).name"
+
+
+def column_names(header: str) -> Column:
+    """A distinct name for each cell of ``header``, an SQL expression for an array. Case and padding matter.
 
     An empty cell is ``Unnamed: <position>``. From left to right, each repeat of a name takes the first suffix that
     no other column has: ``Notes, Notes, Notes.1`` become ``Notes, Notes.2, Notes.1``.
     """
+    own = f"transform({header}, (cell, at) -> if(cell != '', cell, 'Unnamed: ' || at))"
+    numbered = _let("entries", _ENTRIES, _let("bounds", _BOUNDS, _IN_ORDER))
+    return F.expr(_let("own", own, f"if(array_size(array_distinct(own)) < array_size(own), {numbered}, own)"))
 
-    def own_name(cell: Column, position: Column) -> Column:
-        return F.when(cell != "", cell).otherwise(F.concat(F.lit("Unnamed: "), position))
-
-    def made_distinct(names: Column) -> Column:
-        return F.when(F.array_size(F.array_distinct(names)) < F.array_size(names), _numbered(names)).otherwise(names)
-
-    return once(F.transform(header, own_name), made_distinct)
-
-
-def _numbered(names: Column) -> Column:
-    """Sorting brings each name together with the suffixes that are taken, so even a huge header is quick."""
-
-    def entry(name: Column, is_column: bool, number: Column) -> Column:
-        return F.struct(name.alias("stem"), F.lit(is_column).alias("is_column"), number.alias("number"))
-
-    def taken_suffix(name: Column) -> Column:
-        return entry(F.regexp_extract(name, _NUMBERED, 1), False, F.regexp_extract(name, _NUMBERED, 2).cast("int"))
-
-    def name_group(group: Column) -> Column:
-        positions = F.filter(group, lambda member: member.is_column).number
-        in_use = F.filter(group, lambda member: ~member.is_column).number
-        free = F.array_except(F.sequence(F.lit(0), F.size(group)), in_use)
-
-        def name(position: Column, suffix: Column) -> Column:
-            text = F.concat_ws(".", group[0].stem, F.when(suffix > 0, suffix))
-            return F.struct(position.alias("position"), text.alias("text"))
-
-        return F.zip_with(positions, F.slice(free, 1, F.size(positions)), name)
-
-    def name_groups(entries: Column) -> Column:
-        def is_bound(index: Column) -> Column:
-            return ~F.get(entries, index).stem.eqNullSafe(F.get(entries, index - 1).stem)
-
-        def between(bounds: Column) -> Column:
-            ends = F.slice(bounds, 2, F.size(bounds))
-            return F.transform(ends, lambda end, index: F.slice(entries, bounds[index] + 1, end - bounds[index]))
-
-        groups = once(F.filter(F.sequence(F.lit(0), F.size(entries)), is_bound), between)
-        return F.sort_array(F.flatten(F.transform(groups, name_group))).text
 
-    columns = F.transform(names, lambda name, position: entry(name, True, position))
-    taken = F.transform(F.filter(names, lambda name: name.rlike(_NUMBERED)), taken_suffix)
-    return once(F.sort_array(F.concat(columns, taken)), name_groups)
+def _let(name: str, value: str, use: str) -> str:
+    return f"transform(array({value}), {name} -> {use})[0]"

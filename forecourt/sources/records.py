@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.documents import json_array, json_type, members, text_field
 from forecourt.functions.headers import column_names
 from forecourt.functions.inference import common_type, lossless, text_type
-from forecourt.functions.values import constant, once
+from forecourt.functions.values import constant
 from forecourt.operators.wide import OTHER_CELLS, WideTable, spread_cells
 from forecourt.workspace import checkpoint, stage
 
@@ -57,11 +57,11 @@ def _nesting_depth(shape: Column | str) -> Column:
     return F.aggregate(brackets, F.lit([0, 0]).cast("array<int>"), step)[1]
 
 
-def record_fields(record: Column | str, separator: str = ".", taken: Sequence[str] = ()) -> Column:
-    """A map from ``parent.child`` names to the values, at any depth, of a JSON object. Arrays stay whole.
+def _fields_by_name(records: DataFrame, keep: Sequence[str], separator: str = ".") -> DataFrame:
+    """The columns ``keep`` and a map from ``parent.child`` names to the values, at any depth, of each ``record``.
 
-    Nulls and empty objects are left out, and anything but an object has no fields. A field that comes to the same name
-    as another, or as one of ``taken``, is numbered like a repeated header.
+    Arrays stay whole. Nulls and empty objects are left out, and anything but an object has no fields. A field that
+    comes to the same name as another, or as one of ``keep``, is numbered like a repeated header.
     """
 
     def opened(field: Column) -> Column:
@@ -70,20 +70,18 @@ def record_fields(record: Column | str, separator: str = ".", taken: Sequence[st
 
         return F.coalesce(F.transform(F.map_entries(members(field.value)), child), F.array(field))
 
-    def by_name(fields: Column) -> Column:
-        names = column_names(F.concat(constant(list(taken), "array<string>"), fields.key))
-        return F.map_from_arrays(F.slice(names, len(taken) + 1, F.size(fields)), fields.value)
-
-    top = F.coalesce(F.map_entries(members(record)), F.array()).cast("array<struct<key: string, value: variant>>")
-    deeper_levels = F.array_repeat(F.lit(0), _nesting_depth(F.schema_of_variant(record)) - 1)
+    top = F.coalesce(F.map_entries(members("record")), F.array()).cast("array<struct<key: string, value: variant>>")
+    deeper_levels = F.array_repeat(F.lit(0), _nesting_depth(F.schema_of_variant("record")) - 1)
     leaves = F.aggregate(deeper_levels, top, lambda fields, _: F.flatten(F.transform(fields, opened)))
     filled = F.filter(F.coalesce(leaves, F.array()), lambda field: text_field(field.value, "$").isNotNull())
-    return once(filled, by_name)
+    listed = records.select(*keep, filled.alias("_fields"), constant(list(keep), "array<string>").alias("_kept"))
+    names = F.slice(column_names("concat(_kept, _fields.key)"), len(keep) + 1, F.size("_fields"))
+    return listed.select(*keep, F.map_from_arrays(names, "_fields.value").alias(OTHER_CELLS))
 
 
 def flatten_as_text(records: DataFrame, keep: Sequence[str] = (), leading: Sequence[str] = ()) -> WideTable:
-    """:func:`flatten_json` for any number of fields, all as text. A field named like one of ``keep`` is numbered."""
-    cells = stage(records.select(*keep, _as_text(record_fields("record", taken=keep))), "fields")
+    """:func:`flatten_json` for any number of fields, all as text."""
+    cells = stage(_as_text(_fields_by_name(records, keep)), "fields")
     names = cells.select(F.explode(F.map_keys(OTHER_CELLS))).distinct().collect()
     return WideTable(cells, list(dict.fromkeys([*keep, *leading, *sorted(name for (name,) in names)])))
 
@@ -97,7 +95,7 @@ def flatten_json(
     text, with arrays as JSON, so that no value is lost. The fields in ``leading`` come first, even if no record
     has them.
     """
-    fields = stage(records.select(*keep, record_fields("record", separator).alias(OTHER_CELLS)), "fields")
+    fields = stage(_fields_by_name(records, keep, separator), "fields")
     values = fields.select(F.explode(OTHER_CELLS)).select(
         "key", json_type(F.col("value")).alias("kind"), text_field("value", "$").alias("text")
     )
@@ -106,8 +104,8 @@ def flatten_json(
     shared_type = common_type(F.when(is_typed, lossless(text_type(text), text)).otherwise("string"))
     found = values.groupBy("key").agg(F.when(F.every(kind == "string"), "string").otherwise(shared_type)).collect()
     types = dict.fromkeys((name.replace(".", separator) for name in leading), "string") | dict(sorted(found))
-    return spread_cells(fields.select(*keep, _as_text(F.col(OTHER_CELLS))), types, keep)
+    return spread_cells(_as_text(fields), types, keep)
 
 
-def _as_text(fields: Column) -> Column:
-    return F.transform_values(fields, lambda _, value: text_field(value, "$")).alias(OTHER_CELLS)
+def _as_text(fields: DataFrame) -> DataFrame:
+    return fields.withColumn(OTHER_CELLS, F.transform_values(OTHER_CELLS, lambda _, value: text_field(value, "$")))

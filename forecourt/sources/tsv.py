@@ -3,13 +3,14 @@
 An export is a folder of part files, each with a header. Null, empty text and NaN all become an empty cell.
 """
 
+import csv
+import io
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forecourt.functions.text import contains_any
 from forecourt.functions.values import constant
 from forecourt.operators.frames import column
 from forecourt.operators.wide import OTHER_CELLS, WideTable, cells_in_order
@@ -57,20 +58,23 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 def write_wide_tsv(table: WideTable, path: str) -> WideTable:
     """:func:`write_tsv` for a stored table with any number of columns. Each line is put together from its cells."""
-    known = {field.name: _plain_value(field).cast("string") for field in table.rows.drop(OTHER_CELLS).schema}
-    others = cells_in_order(OTHER_CELLS, [name for name in table.header if name not in known])
+    fields = table.rows.drop(OTHER_CELLS).schema
+    known = {field.name: f"c{position}" for position, field in enumerate(fields)}
+    texts = table.rows.select(
+        *(_plain_value(field).cast("string").alias(known[field.name]) for field in fields),
+        cells_in_order(OTHER_CELLS, [name for name in table.header if name not in known]).alias("others"),
+    )
     cells, passed = [], 0
     for is_known, run in groupby(table.header, known.__contains__):
         names = list(run)
         if is_known:
             cells += [_quoted(known[name]) for name in names]
         else:
-            cells.append(F.slice(OTHER_CELLS, passed + 1, len(names)))
+            cells.append(f"transform(slice(others, {passed + 1}, {len(names)}), cell -> {_quoted('cell')})")
             passed += len(names)
-    ordered = table.rows.withColumn(OTHER_CELLS, F.transform(others, _quoted))
-    lines = ordered.select(F.concat_ws("\t", *cells).alias("line"))
+    lines = texts.selectExpr(f"concat_ws('\\t', {', '.join(cells)}) AS line")
 
-    header = F.array_join(F.transform(constant(table.header, "array<string>"), _quoted), "\t")
+    header = F.lit(_header_line(table.header))
     rows_per_file = min(ROWS_PER_FILE, _CELLS_PER_FILE // len(table.header) + 1)
     opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) % rows_per_file == 0
     # A blank line would be skipped by readers, so a lone empty cell is quoted.
@@ -97,9 +101,16 @@ def read_wide_tsv(spark: SparkSession, path: str, header: list[str], known: T.St
     return WideTable(rows, header)
 
 
-def _quoted(text: Column) -> Column:
-    escaped = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(contains_any(text, '"\t\r\n'), escaped).otherwise(F.coalesce(text, F.lit("")))
+def _quoted(cell: str) -> str:
+    """SQL for a cell as it is written."""
+    is_special = " OR ".join(f"contains({cell}, {character!r})" for character in '"\t\r\n')
+    return f"""if({is_special}, '"' || replace({cell}, '"', '""') || '"', coalesce({cell}, ''))"""
+
+
+def _header_line(names: list[str]) -> str:
+    line = io.StringIO(newline="")
+    csv.writer(line, delimiter="\t").writerow(names)
+    return line.getvalue().removesuffix("\r\n")
 
 
 def _plain_value(field: T.StructField) -> Column:
