@@ -9,7 +9,6 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -86,29 +85,27 @@ class Export:
     def run(self) -> dict[str, WideTable]:
         """Write the datasets that are not complete yet, side by side, and return each by name as read back."""
         options = self.options
-        prices, (records, datasets) = concurrently(self.spark, self._prices, self._station_datasets)
-        builders = {options.prices_name: lambda: with_invalid_cells(prices)}
-        if options.combine:
-            builders[options.combined_name] = lambda: self._combined(prices, records)
-        with_prices = self._datasets(builders)
-        return {options.prices_name: with_prices[options.prices_name], **datasets, **with_prices}
+        records = stage(station_records(current_responses(self._read("station_responses"))), "records")
+        (prices, *combined), stations, brands = concurrently(
+            self.spark,
+            lambda: self._price_datasets(records if options.combine else None),
+            lambda: self._dataset(options.stations_name, lambda: self._stations(records)),
+            lambda: self._dataset(options.brands_name, lambda: self._brands(records)),
+        )
+        names = [options.prices_name, options.stations_name, options.brands_name, options.combined_name]
+        return dict(zip(names, [prices, stations, brands, *combined]))
 
     def run_prices(self) -> WideTable:
         """Write only the price dataset, the costly one. A later run with ``resume`` goes on from there."""
-        return self._dataset(self.options.prices_name, lambda: with_invalid_cells(self._prices()))
-
-    def _station_datasets(self) -> tuple[DataFrame, dict[str, WideTable]]:
-        """The station records, parsed once, and the two datasets that need nothing else."""
-        records = stage(station_records(current_responses(self._read("station_responses"))), "records")
-        builders = {
-            self.options.stations_name: lambda: self._stations(records),
-            self.options.brands_name: lambda: self._brands(records),
-        }
-        return records, self._datasets(builders)
-
-    def _datasets(self, builders: dict[str, Callable[[], WideTable]]) -> dict[str, WideTable]:
-        writes = [partial(self._dataset, name, build) for name, build in builders.items()]
-        return dict(zip(builders, concurrently(self.spark, *writes)))
+        return self._price_datasets(records=None)[0]
+
+    def _price_datasets(self, records: DataFrame | None) -> list[WideTable]:
+        """The price dataset and, given the station ``records``, the combined one."""
+        prices = self._prices()
+        writes = [lambda: self._dataset(self.options.prices_name, lambda: with_invalid_cells(prices))]
+        if records is not None:
+            writes.append(lambda: self._dataset(self.options.combined_name, lambda: self._combined(prices, records)))
+        return concurrently(self.spark, *writes)
 
     def _dataset(self, name: str, build: Callable[[], WideTable]) -> WideTable:
         path = f"{self.output_dir}/{name}"
