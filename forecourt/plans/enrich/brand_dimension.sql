@@ -7,5 +7,5 @@ WITH brands AS (
 ), images AS (
     SELECT url AS icon, content FROM logo_images WHERE status < 400 AND octet_length(content) > 0
 )
-SELECT brand, CASE WHEN coalesce(s.content, i.content) IS NOT NULL THEN img_path END AS img_path
+SELECT brand, CASE WHEN octet_length(coalesce(s.content, i.content)) > 0 THEN img_path END AS img_path
 FROM brands LEFT JOIN stored_logos s USING (img_path) LEFT JOIN hits USING (brand) LEFT JOIN images i USING (icon)
