@@ -35,7 +35,7 @@ from forecourt.llm.tasks import (
     working_tables,
 )
 from forecourt.llm.words import LOWER_CASE, Words, rolling, sequence_hashes
-from forecourt.operators.frames import empty_table
+from forecourt.operators.frames import column, empty_table
 from forecourt.operators.graph import connected_components
 from forecourt.operators.skew import spread_join
 from forecourt.workspace import stage
@@ -96,9 +96,19 @@ def similar_pairs(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep the document with the smallest id of each of the :func:`similarity_classes`, with all its columns.
 
-    Rows that share an id stay or go together. Rows without an id or without words stay.
+    The texts of one id stay or go together. Of rows that are equal in id and text, one stays: the least as JSON, so
+    that reruns agree. Rows without an id all stay, and a text without words is no copy of another document's.
     """
-    return without_documents(docs, similarity_classes(docs, shingle_words, threshold).where("doc_id != component_id"))
+    classes = similarity_classes(docs, shingle_words, threshold)
+    copies = classes.where("doc_id != component_id").select("doc_id")
+    rows_per_id = classes.where("doc_id = component_id").groupBy("doc_id").count()
+    repeated = stage(rows_per_id.where("count > 1").select("doc_id"), "repeated-ids")
+    single = without_documents(docs, copies.union(repeated))
+    if repeated.isEmpty():
+        return single
+    row = F.struct(*map(column, docs.columns))
+    equal_rows = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id", "text")
+    return single.union(equal_rows.agg(F.min_by(row, F.to_json(row)).alias("row")).select("row.*"))
 
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> list[np.ndarray]:
