@@ -19,7 +19,7 @@ from forecourt.operators.frames import column, distinct_keys, missing_keys, unio
 from forecourt.operators.wide import OTHER_CELLS, WideTable
 from forecourt.plans.enrich.logos import LOGO_FOLDER, LogoStore, brand_table, earlier_logos
 from forecourt.plans.ingest.archive import linked_files
-from forecourt.session import concurrently
+from forecourt.session import concurrently, on_first_use
 from forecourt.sources.archive import linked_rows, typed_prices, with_invalid_cells
 from forecourt.sources.geocodes import address_points
 from forecourt.sources.pages import NARROW_PERIOD
@@ -85,12 +85,12 @@ class Export:
     def run(self) -> dict[str, WideTable]:
         """Write the datasets that are not complete yet, side by side, and return each by name as read back."""
         options = self.options
-        records = stage(station_records(current_responses(self._read("station_responses"))), "records")
+        records = on_first_use(self._records)
         (prices, *combined), stations, brands = concurrently(
             self.spark,
             lambda: self._price_datasets(records if options.combine else None),
-            lambda: self._dataset(options.stations_name, lambda: self._stations(records)),
-            lambda: self._dataset(options.brands_name, lambda: self._brands(records)),
+            lambda: self._dataset(options.stations_name, lambda: self._stations(records())),
+            lambda: self._dataset(options.brands_name, lambda: self._brands(records())),
         )
         names = [options.prices_name, options.stations_name, options.brands_name, options.combined_name]
         return dict(zip(names, [prices, stations, brands, *combined]))
@@ -99,12 +99,12 @@ class Export:
         """Write only the price dataset, the costly one. A later run with ``resume`` goes on from there."""
         return self._price_datasets(records=None)[0]
 
-    def _price_datasets(self, records: DataFrame | None) -> list[WideTable]:
+    def _price_datasets(self, records: Callable[[], DataFrame] | None) -> list[WideTable]:
         """The price dataset and, given the station ``records``, the combined one."""
-        prices = self._prices()
-        writes = [lambda: self._dataset(self.options.prices_name, lambda: with_invalid_cells(prices))]
+        prices, options = self._prices(), self.options
+        writes = [lambda: self._dataset(options.prices_name, lambda: with_invalid_cells(prices))]
         if records is not None:
-            writes.append(lambda: self._dataset(self.options.combined_name, lambda: self._combined(prices, records)))
+            writes.append(lambda: self._dataset(options.combined_name, lambda: self._combined(prices, records())))
         return concurrently(self.spark, *writes)
 
     def _dataset(self, name: str, build: Callable[[], WideTable]) -> WideTable:
@@ -144,6 +144,9 @@ class Export:
             return table
         return WideTable(linked_rows(self.spark.read.parquet(path)), self._layout(_DECODED)[0])
 
+    def _records(self) -> DataFrame:
+        return stage(station_records(current_responses(self._read("station_responses"))), "records")
+
     def _stations(self, records: DataFrame) -> WideTable:
         self._list_failures("station_responses", faulty_responses(self._read("station_responses")))
         return flatten_as_text(records, leading=list(SERVICE_FIELDS.values()))

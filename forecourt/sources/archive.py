@@ -14,6 +14,7 @@ from forecourt.operators.bulk import join_in_place
 from forecourt.operators.frames import preview
 from forecourt.operators.skew import repeat_rows
 from forecourt.operators.wide import OTHER_CELLS, WideTable
+from forecourt.session import concurrently
 from forecourt.sources import sheets
 from forecourt.sources.pages import download_links
 from forecourt.sources.sheets import Field
@@ -109,14 +110,22 @@ class LinkedFiles:
     ) -> "LinkedFiles":
         """Select the links of ``pages`` by ``tokens``, log their number, and decode their downloads to ``path``."""
         manifest = stage(link_manifest(pages, tokens), "manifest")
-        link_count, most_listings = manifest.agg(F.sum("listings"), F.max("listings")).fillna(0).first()
-        log.info("%d download links found", link_count)
-        as_text = [field._replace(name=field.header, parse=None) for field in PRICE_FIELDS]
-        cells = sheets.read_fields(linked_downloads(files, manifest, tokens), as_text).select(
-            *("url", "listings", "row_no", "outcome", "problem", *PRICE_HEADERS, OTHER_CELLS),
-            F.expr("if(row_no = 0, names, NULL) AS names"),
-        )
-        return cls(manifest, write_parquet(cells, path) if path else stage(cells, "cells"), link_count, most_listings)
+
+        def count_links() -> tuple[int, int]:
+            link_count, most_listings = manifest.agg(F.sum("listings"), F.max("listings")).fillna(0).first()
+            log.info("%d download links found", link_count)
+            return link_count, most_listings
+
+        def decode() -> DataFrame:
+            as_text = [field._replace(name=field.header, parse=None) for field in PRICE_FIELDS]
+            cells = sheets.read_fields(linked_downloads(files, manifest, tokens), as_text).select(
+                *("url", "listings", "row_no", "outcome", "problem", *PRICE_HEADERS, OTHER_CELLS),
+                F.expr("if(row_no = 0, names, NULL) AS names"),
+            )
+            return write_parquet(cells, path) if path else stage(cells, "cells")
+
+        counts, cells = concurrently(pages.sparkSession, count_links, decode)
+        return cls(manifest, cells, *counts)
 
     def prices(self) -> DataFrame:
         """``url`` and the typed price columns, for each link and data row."""

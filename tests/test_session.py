@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from forecourt.session import concurrently, session_settings
+from forecourt.session import concurrently, on_first_use, session_settings
 from forecourt.workspace import Location, ScratchScope, shared_root, stage
 
 
@@ -21,6 +21,12 @@ def test_concurrent_actions_overlap_keep_their_order_and_inherit_the_job_group(s
         context.setLocalProperty("spark.jobGroup.id", None)
 
 
+def test_concurrent_actions_share_a_table_that_is_staged_on_first_use(spark):
+    table = on_first_use(lambda: stage(spark.range(3)))
+    first, second = concurrently(spark, table, table)
+    assert first is second is table()
+
+
 def test_settings_are_put_back_after_a_failure(spark):
     settings = {"spark.sql.shuffle.partitions": "3", "spark.forecourt.unknown": "x"}
     before = {name: spark.conf.get(name, None) for name in settings}
