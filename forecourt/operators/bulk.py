@@ -1,5 +1,7 @@
 """Joining tables whose rows are whole files without shuffling those files."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,28 +10,52 @@ from forecourt.workspace import stage
 
 # The most entries of the table that decides rows in the scan. Each takes a few dozen bytes.
 MAX_SLOTS = 1 << 22
+_BITS_PER_KEY = 3
 
 
 def join_in_place(rows: DataFrame, lookup: DataFrame, key: str, max_slots: int = MAX_SLOTS) -> DataFrame:
     """Inner-join bulky ``rows`` to a ``lookup`` that has one row per ``key`` and at most a few numbers besides.
 
-    Only the key column of ``rows`` is joined. The outcome is broadcast per hash of the key, so each row is decided
-    where it is read. Beyond ``max_slots`` keys, several share a hash, and the rows of those that do not all have
-    the same outcome go through an ordinary join.
+    Only the key column of ``rows`` is joined. The outcomes are broadcast in at most ``max_slots`` entries, so that
+    rows are decided where they are read. Those that the entries leave in doubt go through an ordinary join.
     """
     if fits_broadcast(lookup) or fits_broadcast(lookup := stage(lookup, "lookup")):
         return rows.join(lookup, key)
-    slot = F.xxhash64(key) if lookup.count() <= max_slots else F.pmod(F.xxhash64(key), F.lit(max_slots))
-    values = lookup.drop(key).columns
-    matches = rows.select(key).join(lookup.select(key, F.struct(F.lit(True), *values).alias("match")), key, "left")
+    columns, values = [key, *rows.drop(key).columns], lookup.drop(key).columns
+    matches = rows.select(key).join(lookup.select(key, F.struct(F.lit(True), *values).alias("_match")), key, "left")
+    if lookup.count() <= max_slots:
+        decided, doubtful = _by_hash(rows, matches, key)
+    else:
+        decided, doubtful = _by_usual_outcome(rows, stage(matches, "matches"), key, max_slots)
+    decided = decided.select(*columns, *(f"_match.{name}" for name in values))
+    return decided if doubtful is None else decided.union(doubtful.select(columns).join(lookup, key))
+
+
+def _by_hash(rows: DataFrame, matches: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows with a certain ``_match``, from an entry per matched key, and those of colliding keys, if any."""
+    slot = F.xxhash64(key)
     slots = matches.groupBy(slot.alias("_slot")).agg(
-        F.min("match").alias("_match"), F.expr("count(match) = count(*) AND min(match) = max(match) AS _agreed")
+        F.expr("count(_match) = count(*) AND min(_match) = max(_match) AS _agreed"), F.min("_match").alias("_match")
     )
-    slots = stage(slots.where("_match IS NOT NULL"), "slots")
-    slotted, columns = rows.withColumn("_slot", slot), [key, *rows.drop(key).columns]
-    decided = slotted.join(F.broadcast(slots.where("_agreed")), "_slot")
-    decided = decided.select(*columns, *(f"_match.{name}" for name in values))
+    slots, slotted = stage(slots.where("_match IS NOT NULL"), "slots"), rows.withColumn("_slot", slot)
     disputed = slots.where("NOT _agreed")
-    if disputed.isEmpty():
-        return decided
-    return decided.union(slotted.join(F.broadcast(disputed), "_slot", "left_semi").select(columns).join(lookup, key))
+    doubtful = None if disputed.isEmpty() else slotted.join(F.broadcast(disputed), "_slot", "left_semi")
+    return slotted.join(F.broadcast(slots.where("_agreed")), "_slot"), doubtful
+
+
+def _by_usual_outcome(rows: DataFrame, matches: DataFrame, key: str, slot_count: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with a certain ``_match``, and those in doubt, where there are too many keys for an entry each.
+
+    Most rows have one outcome, such as being listed once. Only the keys of the others are entered, in a Bloom filter
+    of one 64-bit word per slot, so a row that is not in the filter has the usual outcome.
+    """
+    counts = matches.groupBy("_match").count()
+    usual = stage(counts.agg(F.max_by("_match", "count").alias("usual")), "usual-match").scalar()
+    slot, one = F.pmod(F.xxhash64(key), F.lit(slot_count)), F.lit(1).cast("bigint")
+    places = (F.pmod(F.hash(F.lit(seed), key), F.lit(64)) for seed in range(_BITS_PER_KEY))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, place) for place in places))
+    unusual = matches.where(~F.col("_match").eqNullSafe(usual))
+    words = stage(unusual.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_word")), "unusual-keys")
+    marked = rows.withColumn("_slot", slot).join(F.broadcast(words), "_slot", "left")
+    in_doubt = F.col("_word").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(~in_doubt).withColumn("_match", usual).where("_match IS NOT NULL"), marked.where(in_doubt)

@@ -120,3 +120,17 @@ def test_a_join_in_place_equals_an_ordinary_one(spark, as_if_large, max_slots):
     rows = spark.range(150).selectExpr("id * 2 AS payload", "nullif(id % 140, 7) AS key")
     lookup = spark.range(5, 200).where("id % 9 > 0").selectExpr("id AS key", "if(id % 25 = 0, id, 1) AS times")
     assert_same_rows(join_in_place(rows, lookup, "key", max_slots), rows_of(rows.join(lookup, "key")))
+
+
+@pytest.mark.parametrize("row_count", [0, 300])
+def test_a_join_in_place_with_few_or_no_matches(spark, as_if_large, row_count):
+    rows, lookup = spark.range(row_count).toDF("key"), spark.range(280, 400).toDF("key")
+    assert_same_rows(join_in_place(rows, lookup, "key", max_slots=4), [(key,) for key in range(280, row_count)])
+
+
+def test_most_rows_stay_in_place_with_far_more_keys_than_slots(spark, as_if_large):
+    rows = spark.range(10_000, numPartitions=1).selectExpr("'file-' || id AS key")
+    lookup = spark.range(10_000).where("id % 20 > 0").selectExpr("'file-' || id AS key", "if(id % 20 = 1, 2, 1) AS n")
+    joined = rows_of(join_in_place(rows, lookup, "key", max_slots=200).selectExpr("n", "spark_partition_id()"))
+    assert (len(joined), sum(n for n, _ in joined)) == (9_500, 10_000)
+    assert 8_700 < sum(partition == 0 for _, partition in joined) <= 9_000
