@@ -99,7 +99,7 @@ def fit_latent_space(
     queries: DataFrame,
     dimensions: int = 64,
     term_count: int = 1 << 15,
-    fit_passages: int | None = 2_000_000,
+    fit_passages: int | None = None,
     seed: int = 0,
 ) -> LatentSpace:
     """Decompose the TF-IDF matrix ``A`` of the passages of ``corpus (text)`` and ``queries (text)``.
@@ -110,8 +110,8 @@ def fit_latent_space(
     empty one, gives fewer dimensions.
 
     Args:
-        fit_passages: the second pass takes all queries, and texts drawn by hash that have about this many passages.
-            None takes the whole corpus. The space is only an index: every passage can be projected into it.
+        fit_passages: by default both passes take the whole corpus. For a quick trial, a number limits the second to
+            all queries, and texts drawn by hash that have about this many passages.
     """
 
     def count(counts: np.ndarray, piece: pa.RecordBatch) -> None:

@@ -96,3 +96,10 @@ def test_an_item_that_a_third_of_the_corpus_holds_is_still_found(spark):
     kept = drop_contaminated(docs, benchmark(spark, [(1, text(item))]))
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id"), [(n,) for n in range(600) if n % 3])
+
+
+def test_every_passage_of_a_large_corpus_counts_in_the_decomposition(spark):
+    corpus = spark.range(3_000).selectExpr("repeat('a b c d e f g h ', 1001) || repeat('.', int(id)) AS text")
+    space = fit_latent_space(corpus, corpus.limit(0), dimensions=1, term_count=4096)
+    # Three million passages hold each of eight terms twice.
+    assert np.allclose(space.singular_values, np.sqrt(3_000_000 * 8 * 2**2), rtol=0.02)
