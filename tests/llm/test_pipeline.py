@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from forecourt.llm import jobs
+from forecourt.llm import jobs, latent
 from tests.llm import plain
 from tests.llm.support import documents, edited, text, write_corpus
 from tests.support import read_rows, rows_of
@@ -59,3 +59,17 @@ def test_stages_carry_odd_rows_and_clashing_columns(spark, tmp_path):
         assert docs.columns == columns
         docs = apply_stage(spark, docs, folder)
     assert {doc_id for (doc_id,) in rows_of(docs.select("doc_id"))} == {1, 2, None}
+
+
+def test_decontamination_learns_from_every_document_of_a_large_corpus(spark, tmp_path, monkeypatch):
+    tallied, tally = [], latent.tally
+
+    def counting(rows, *arguments):
+        tallied.append(rows.count())
+        return tally(rows, *arguments)
+
+    monkeypatch.setattr(latent, "tally", counting)
+    texts = "repeat('a b c d e f g h ', 1001) || id AS text"
+    docs = spark.range(2_200).selectExpr("id AS doc_id", texts)
+    assert corpus_pipeline.decontaminate(spark, docs, write_corpus(tmp_path)).count() == 2_200
+    assert tallied == [2_200, 2_200]
