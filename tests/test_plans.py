@@ -8,8 +8,29 @@ from pyspark.sql import DataFrameWriter
 from forecourt import jobs
 from forecourt.operators.bulk import join_in_place
 from forecourt.operators.enrich import enrich_left
+from forecourt.operators.skew import HOT_ROWS_SETTING, TASK_ROWS_SETTING, find_hot_keys, per_key
 from forecourt.session import session_settings
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, at, report, rows_of, write_data
+
+# With these, keys are counted exactly and the 6,000 reports of the even feed fill 12 tasks.
+SMALL_TASKS = {TASK_ROWS_SETTING: "500", HOT_ROWS_SETTING: "50"}
+
+
+@pytest.fixture(scope="module")
+def even_feed(spark, tmp_path_factory) -> str:
+    reports = [
+        report(
+            200 * step + site,
+            station_name=f"Station {site}",
+            address=f"{site} Main St",
+            postcode=str(2000 + site),
+            updated_at=at(days=12 * step),
+            price=160.0 + (site + step // 2) % 7,
+        )
+        for step in range(30)
+        for site in range(200)
+    ]
+    return write_data(tmp_path_factory.mktemp("even"), price_reports=reports)
 
 
 @pytest.fixture
@@ -134,3 +155,30 @@ def test_most_rows_stay_in_place_with_far_more_keys_than_slots(spark, as_if_larg
     joined = rows_of(join_in_place(rows, lookup, "key", max_slots=200).selectExpr("n", "spark_partition_id()"))
     assert (len(joined), sum(n for n, _ in joined)) == (9_500, 10_000)
     assert 8_700 < sum(partition == 0 for _, partition in joined) <= 9_000
+
+
+@pytest.mark.parametrize("row_count", [6_000, 24_000])
+def test_grouping_tasks_do_not_grow_with_the_table(spark, row_count):
+    rows = spark.range(row_count).selectExpr("id DIV 3 AS key")
+    with session_settings(spark, SMALL_TASKS):
+        tasks = per_key(rows, ["key"], lambda part: part.selectExpr("spark_partition_id() AS task"))
+        sizes = [size for _, size in rows_of(tasks.groupBy("task").count())]
+    assert sum(sizes) == row_count and max(sizes) < 750
+
+
+def test_a_key_that_outgrows_a_task_is_hot_however_small_its_share(spark):
+    with session_settings(spark, SMALL_TASKS):
+        assert find_hot_keys(spark.range(20_000).selectExpr("greatest(id, 599) AS key"), ["key"]).total_rows == 600
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.price_cycle_peaks,
+    ],
+)
+def test_reports_are_dealt_to_as_many_tasks_as_they_fill(spark, even_feed, written_plans, job):
+    with session_settings(spark, SMALL_TASKS):
+        plans = "\n".join([formatted_plan(job(spark, even_feed)), *written_plans])
+    shuffles = re.findall(r"\) Exchange\nInput .*\b(?:report_id|price)#.*\nArguments: (.*)", plans)
+    assert shuffles and all(", 12), REPARTITION_BY_NUM" in shuffle for shuffle in shuffles)
