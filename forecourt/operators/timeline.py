@@ -7,7 +7,7 @@ read and shuffled once however many steps there are. Without hot keys the plan i
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from forecourt.operators.frames import filter_present
 from forecourt.operators.ranking import latest
-from forecourt.operators.skew import find_hot_keys, hot_row_limit, shuffle_width
+from forecourt.operators.skew import hot_row_limit, profile_keys, shuffle_by, shuffle_width
 from forecourt.workspace import stage
 
 _CARRIED = "_carried"
@@ -31,7 +31,7 @@ class Timeline:
 
     Args:
         profile: rows to search for hot keys. Any table with about the same keys and positions will do, so pass the
-            one that is cheapest to scan. It only decides where slices are cut.
+            one that is cheapest to scan. It only decides where slices are cut and how many tasks there are.
     """
 
     def __init__(self, profile: DataFrame, keys: Sequence[str], order: Sequence[str]):
@@ -40,7 +40,8 @@ class Timeline:
         self._partition = self.keys
         self._slice_name = f"_slice_{uuid.uuid4().hex[:8]}"
         self._is_hot = self._slice = None
-        if hot := find_hot_keys(profile, keys):
+        self._row_count, hot = profile_keys(profile, keys)
+        if hot:
             self._partition = [*self.keys, self._slice_name]
             self._is_hot = hot.match(keys)
             self._slice = _slice_numbers(profile.where(self._is_hot).select(*order), hot.total_rows)
@@ -59,16 +60,23 @@ class Timeline:
             hot = one_per_position(rows.where(self._is_hot), self.keys).withColumn(self._slice_name, self._slice)
             ordinary = rows.where(~self._is_hot).withColumn(self._slice_name, F.lit(_UNSLICED))
             rows = stage(hot, "hot-rows").union(ordinary)
-        return one_per_position(rows.repartition(*self._partition), self._partition)
+        return one_per_position(shuffle_by(rows, self._partition, self._row_count), self._partition)
 
     def previous(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """Add the last non-null ``value`` of the key's earlier rows."""
+        return self._last_passed(rows, value, name, F.asc, F.max_by)
+
+    def upcoming(self, rows: DataFrame, value: str, name: str) -> DataFrame:
+        """Add the first non-null ``value`` of the key's later rows."""
+        return self._last_passed(rows, value, name, F.desc, F.min_by)
+
+    def _last_passed(self, rows: DataFrame, value: str, name: str, direction: Callable, last_by: Callable) -> DataFrame:
         rows = self._sliced(rows)
-        local = rows.withColumn(name, F.last(value, ignorenulls=True).over(_earlier(self._within_slice())))
+        local = rows.withColumn(name, F.last(value, ignorenulls=True).over(_earlier(self._within_slice(direction))))
         if self._slice is None:
             return local
-        closing = F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*self.order)))
-        carried = F.last(closing, ignorenulls=True).over(_earlier(self._across_slices()))
+        closing = last_by(value, F.when(F.col(value).isNotNull(), F.struct(*self.order)))
+        carried = F.last(closing, ignorenulls=True).over(_earlier(self._across_slices(direction)))
         return self._carry(local, rows, carried).withColumn(name, F.coalesce(name, _CARRIED)).drop(_CARRIED)
 
     def following(self, rows: DataFrame, value: str, name: str) -> DataFrame:
@@ -96,11 +104,11 @@ class Timeline:
             return rows
         return rows.withColumn(self._slice_name, F.when(self._is_hot, self._slice).otherwise(_UNSLICED))
 
-    def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self._partition).orderBy(*self.order)
+    def _within_slice(self, direction: Callable = F.asc) -> WindowSpec:
+        return Window.partitionBy(*self._partition).orderBy(*map(direction, self.order))
 
-    def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(self._slice_name)
+    def _across_slices(self, direction: Callable = F.asc) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(direction(self._slice_name))
 
     def _carry(self, windowed: DataFrame, rows: DataFrame, carried: Column) -> DataFrame:
         hot = rows.where(F.col(self._slice_name) != _UNSLICED)

@@ -49,13 +49,14 @@ class PriceEffects:
             return alike.agg(F.count("*").alias("reports"), F.avg("price").alias("residual"))
 
         weekly = reports.withColumn("week", week_start("updated_at"))
-        cells = residuals = stage(per_key(weekly, features, average), "cells")
+        # Cells are stored together by their narrowest effect, so a task that sums that effect meets few groups.
+        cells = residuals = stage(per_key(weekly, EFFECTS["cycle"], average), "cells")
         with Store(reports.sparkSession, folder).commit() as model:
             for name, keys in EFFECTS.items():
                 shrinkage = 0 if name == "fuel" else SHRINKAGE
                 effect = F.expr(f"sum(reports * residual) / (sum(reports) + {shrinkage}) AS {name}_effect")
                 table = model.replace(name, filter_present(residuals, *keys).groupBy(*keys).agg(effect))
-                residuals = spread_join(residuals, table, keys, key_source=cells)
+                residuals = spread_join(residuals, table, keys, key_source=cells, bounded=True)
                 residuals = residuals.withColumn("residual", F.expr(f"residual - coalesce({name}_effect, 0)"))
 
     @classmethod
@@ -72,7 +73,8 @@ class PriceEffects:
         week = week_start("updated_at")
         scored = reports.withColumn("week", week)
         key_source = scored if key_source is None else key_source.withColumn("week", week)
-        for name, keys in EFFECTS.items():
-            scored = spread_join(scored, self.tables[name], keys, key_source=key_source)
+        # The largest tables come first, so that the rows are shuffled before they carry the other effects.
+        for name, keys in reversed(EFFECTS.items()):
+            scored = spread_join(scored, self.tables[name], keys, key_source=key_source, bounded=True)
         total = " + ".join("fuel_effect" if name == "fuel" else f"coalesce({name}_effect, 0)" for name in EFFECTS)
         return scored.selectExpr(*reports.columns, "fuel_effect AS baseline_price", f"{total} AS predicted_price")

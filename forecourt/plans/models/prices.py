@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import is_finite
-from forecourt.operators.skew import spread_join
+from forecourt.operators.skew import per_key, spread_join
 from forecourt.operators.timeline import Timeline
 from forecourt.plans.analytics.networks import HIKE_CENTS
 from forecourt.plans.models.effects import PriceEffects
@@ -80,7 +80,7 @@ def price_anomaly_model(spark: SparkSession, data_dir: str, output_dir: str | No
     usual = (F.sum(capped) + _PRIOR_CENTS * _PRIOR_REPORTS) / (F.count("*") + _PRIOR_REPORTS)
     habits = surprises.groupBy("station_name").agg(F.greatest(usual, F.lit(_LEAST_USUAL_CENTS)).alias("usual_surprise"))
     return (
-        spread_join(surprises, write_parquet(habits, f"{folder}/station_habits"), "station_name")
+        spread_join(surprises, write_parquet(habits, f"{folder}/station_habits"), "station_name", bounded=True)
         .withColumn("score", F.col("surprise") / F.col("usual_surprise"))
         .select("report_id", *POSTING, "price", "expected_price", "score", _verdict().alias("verdict"))
     )
@@ -91,24 +91,51 @@ def _with_registered_brand(reports: DataFrame, stations: DataFrame) -> DataFrame
     brands = stations.groupBy(F.col("name").alias("station_name")).agg(
         F.expr("if(min(brand) = max(brand), min(brand), NULL) AS registered_brand")
     )
-    joined = spread_join(reports, brands, "station_name").withColumn("brand", F.coalesce("registered_brand", "brand"))
-    return each_once(joined, *_FEATURES, "price")
+
+    def once(joined: DataFrame) -> DataFrame:
+        return each_once(joined.withColumn("brand", F.coalesce("registered_brand", "brand")), *_FEATURES, "price")
+
+    return per_key(
+        reports,
+        ["station_name"],
+        lambda ordinary: once(ordinary.join(brands, "station_name", "left")),
+        lambda hot: once(spread_join(hot, brands, "station_name", bounded=True)),
+    )
+
+
+def _with_neighbours(feed: DataFrame) -> DataFrame:
+    """Add the prices of the two usable postings before each report's own and of the one after, if its own is usable.
+
+    A posting's price is that of its last usable report, which is sorted to the end of the posting and *closes* it.
+    """
+    reports = feed.withColumn("is_usable", has_plausible_price())
+    timeline = Timeline(reports, SERIES, ["updated_at", "is_usable", "report_id", "price", "brand", "postcode"])
+    rows = timeline.following(timeline.arrange(reports), "updated_at", "next_at")
+    closes = F.expr("is_usable AND next_at IS DISTINCT FROM updated_at")
+    rows = timeline.previous(rows.withColumn("posted", F.when(closes, F.col("price"))), "posted", "previous_price")
+    rows = rows.withColumn("replaced", F.when(closes, F.col("previous_price")))
+    rows = timeline.upcoming(timeline.previous(rows, "replaced", "price_before_that"), "posted", "next_price")
+    rows = rows.withColumn("closing", F.when(closes, F.struct("updated_at", "next_price")))
+    closing = F.coalesce("closing", "next_closing")
+    neighbours = {
+        "previous_price": F.col("previous_price"),
+        "price_before_that": F.col("price_before_that"),
+        "next_price": closing["next_price"],
+    }
+    is_closed = closing["updated_at"] == F.col("updated_at")
+    return timeline.upcoming(rows, "closing", "next_closing").select(
+        *feed.columns, *(F.when(is_closed, price).alias(name) for name, price in neighbours.items())
+    )
 
 
 def _surprises(feed: DataFrame, model: PriceEffects) -> DataFrame:
     """Each report with its ``expected_price``, its ``surprise`` and its ``rise`` over the postings before."""
-    timeline = Timeline(feed, SERIES, ["updated_at"])
-    postings = timeline.arrange(usable(feed).select("report_id", *POSTING, "price"), prefer=["report_id"])
-    postings = timeline.following(timeline.previous(postings, "price", "previous_price"), "price", "next_price")
-    postings = timeline.previous(postings, "previous_price", "price_before_that")
-    neighbours = postings.select(*POSTING, "previous_price", "next_price", "price_before_that")
-
     price = F.col("price")
     surprise = F.least(*(F.abs(price - F.col(name)) for name in ("predicted_price", "previous_price", "next_price")))
     # Measuring from the higher of two earlier prices keeps the correction of a low slip from passing for a hike.
     rise = price - F.greatest("previous_price", "price_before_that")
     return (
-        model.predict(spread_join(feed, neighbours, POSTING), key_source=feed)
+        model.predict(_with_neighbours(feed), key_source=feed)
         .withColumns({"surprise": surprise, "rise": rise})
         .selectExpr("report_id", *POSTING, "price", "predicted_price AS expected_price", "surprise", "rise")
     )
