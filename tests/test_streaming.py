@@ -9,7 +9,7 @@ import pytest
 from forecourt import jobs
 from forecourt.equivalents import equivalent_sql
 from forecourt.session import session_settings
-from forecourt.sources.store import Store
+from forecourt.sources.store import Commit, Store
 from forecourt.sources.tables import BATCH_FILES_SETTING, SCHEMAS, stream_table
 from forecourt.streaming import backlog, files, jumps, prices, sinks
 from tests import plain
@@ -221,3 +221,21 @@ def test_a_data_folder_may_have_pattern_characters_in_its_name(spark, tmp_path):
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         jobs.stream_current_prices(spark, tmp_path)
+
+
+@pytest.mark.parametrize(("most_direct", "shuffled"), [(6, False), (5, True)])
+def test_only_a_backlog_of_many_batches_is_shuffled(spark, empty_dir, tmp_path, monkeypatch, most_direct, shuffled):
+    (inbox, reports), plans, write = split_by_station(tmp_path, empty_dir), [], Commit.replace_in_parts
+
+    def record(commit, table, rows, partition):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(commit, table, rows, partition)
+
+    monkeypatch.setattr(Commit, "replace_in_parts", record)
+    monkeypatch.setattr(backlog, "_MAX_DIRECT_BATCHES", most_direct)
+    with session_settings(spark, {backlog.BATCH_ROWS_SETTING: "80"}):
+        backlog.work_off_feed(spark, str(inbox.data_dir), str(inbox.output_dir), lambda *_: [])
+    assert ["Exchange" in plan for plan in plans] == [shuffled]
+    batches = [pq.read_table(path).to_pylist() for path in sorted(inbox.output_dir.glob("_backlog/released/*"))]
+    arrivals = [sorted((row["received_at"], row["report_id"]) for row in rows) for rows in [*batches, reports]]
+    assert len(batches) == 6 and sum(arrivals[:-1], []) == arrivals[-1]
