@@ -1,6 +1,9 @@
 """Surrogate keys for dimension tables."""
 
-from pyspark.sql import DataFrame, Window
+import itertools
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.skew import shuffle_width
@@ -25,3 +28,15 @@ def new_members(seen: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
         .withColumn("turn", turn)
         .select((greatest + F.col("turn") * lanes + F.col("lane")).alias(key), "member.*")
     )
+
+
+def fingerprint(dimension: DataFrame, names: Sequence[str]) -> Column:
+    """A hash of the columns ``names`` that has been checked to differ between any two members of ``dimension``.
+
+    Rows that are all members can be joined by it exactly, without their texts being shuffled. Null is a value.
+    """
+    members = dimension.select(*names).distinct()
+    for seed in itertools.count():
+        hashed = F.xxhash64(F.lit(seed), *map(F.isnull, names), *names)
+        if members.groupBy(hashed).count().where("count > 1").isEmpty():
+            return hashed

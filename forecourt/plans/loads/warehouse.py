@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.times import wall_clock
-from forecourt.operators.dimensions import new_members
+from forecourt.operators.dimensions import fingerprint, new_members
 from forecourt.operators.frames import filter_present, union_all
-from forecourt.operators.skew import spread_join
+from forecourt.operators.skew import fits_broadcast, per_key, spread_join
 from forecourt.session import concurrently
-from forecourt.sources.feed import each_once, read_feed, rejection_reason, usable
+from forecourt.sources.feed import read_feed, rejection_reason, usable
 from forecourt.sources.store import Commit, Snapshot, Store
 from forecourt.workspace import output_folder, stage
 
@@ -33,20 +33,37 @@ def load_facts(store: Store, reports: DataFrame) -> None:
     def not_yet_in(table: str, rows: DataFrame) -> DataFrame:
         if lowest_id is None:
             return rows
-        return rows.join(store.read(table).where(F.col("report_id") >= lowest_id), "report_id", "left_anti")
+        # Ids alone are compared first. Usually few are known, and the rows are then filtered where they are read.
+        stored = store.read(table).where(F.col("report_id") >= lowest_id).select("report_id")
+        known = stage(spread_join(rows.select("report_id"), stored, "report_id", "left_semi").distinct(), "known-ids")
+        unknown = spread_join(rows, known, "report_id", "left_anti", bounded=True)
+        return unknown if fits_broadcast(known) else stage(unknown, "new-rows")
 
     rejected = reports.withColumn("reason", rejection_reason()).where("reason IS NOT NULL").distinct()
-    fresh = stage(not_yet_in("facts", each_once(usable(reports), *_DESCRIPTIONS, *_MEASURES)), "new-facts")
+    fresh = not_yet_in("facts", usable(reports).select("report_id", *_DESCRIPTIONS, *_MEASURES))
     with store.commit() as commit:
         concurrently(
             store.spark,
             lambda: commit.append("quarantine", not_yet_in("quarantine", rejected)),
             *(partial(_extend_dimension, commit, dimension, fresh) for dimension in DIMENSIONS),
         )
-        keyed = fresh
-        for dimension, names in DIMENSIONS.items():
-            keyed = spread_join(keyed, commit.read(dimension), names, match_nulls=True, key_source=fresh)
-        check_keys(commit, commit.append("facts", keyed.select("report_id", *_KEYS, *_MEASURES)))
+        check_keys(commit, commit.append("facts", _keyed_facts(commit, fresh)))
+
+
+def _keyed_facts(tables: Snapshot, reports: DataFrame) -> DataFrame:
+    """Each report once, with keys for its texts. One shuffle of numbers both drops copies and finds the stations."""
+    station = fingerprint(tables.read("station"), DIMENSIONS["station"]).alias("station")
+    stations = tables.read("station").select(station, "station_key")
+    keyed = reports
+    for dimension in ("brand", "fuel"):
+        keyed = spread_join(keyed, tables.read(dimension), DIMENSIONS[dimension], match_nulls=True, key_source=reports)
+    facts = per_key(
+        keyed.select("report_id", station, "brand_key", "fuel_key", *_MEASURES),
+        ["station"],
+        lambda ordinary: ordinary.distinct().join(stations, "station", "left"),
+        lambda hot: spread_join(hot.distinct(), stations, "station", key_source=hot, bounded=True),
+    )
+    return facts.select("report_id", *_KEYS, *_MEASURES)
 
 
 def _extend_dimension(commit: Commit, dimension: str, reports: DataFrame) -> None:

@@ -183,3 +183,10 @@ def test_reports_are_dealt_to_as_many_tasks_as_they_fill(spark, even_feed, writt
         plans = "\n".join([formatted_plan(job(spark, even_feed)), *written_plans])
     shuffles = re.findall(r"\) Exchange\nInput .*\b(?:report_id|price)#.*\nArguments: (.*)", plans)
     assert shuffles and all(", 12), REPARTITION_BY_NUM" in shuffle for shuffle in shuffles)
+
+
+def test_loading_the_warehouse_shuffles_each_fact_once_and_without_its_texts(spark, even_feed, written_plans):
+    assert jobs.load_price_warehouse(spark, even_feed).count() == 6_000
+    shuffled = re.findall(r"\) Exchange\nInput .*price#.*", "\n".join(written_plans))
+    facts = [columns for columns in shuffled if "reason#" not in columns]
+    assert len(facts) == 2 and not re.search("station_name#|address#", "".join(facts))
