@@ -14,6 +14,8 @@ from forecourt.functions.values import constant
 from forecourt.operators.frames import column, unique_names
 
 OTHER_CELLS = "other_cells"
+# Up to this many columns are looked up one by one, which for so few is much faster than zipping maps.
+_FEW_COLUMNS = 16
 
 
 class WideTable(NamedTuple):
@@ -50,6 +52,8 @@ class WideTable(NamedTuple):
 
 def cells_in_order(cells: Column | str, names: Sequence[str]) -> Column:
     """The values of the map ``cells`` under the distinct ``names``, null where it has none."""
+    if len(names) <= _FEW_COLUMNS:
+        return F.array(*(F.try_element_at(cells, F.lit(name)) for name in names)).cast("array<string>")
     positions = constant({name: position for position, name in enumerate(names)}, "map<string,int>")
     # Looking each name up would search the whole map every time, whereas zipping two maps hashes them.
     paired = F.map_zip_with(positions, cells, lambda _, at, text: F.struct(at.alias("at"), text.alias("text")))

@@ -38,4 +38,7 @@ def csv_cells(record: Column) -> Column:
 def _unquoted(cell: Column) -> Column:
     """The text between the quotes with doubled quotes halved, followed by anything after them as it stands."""
     inside = F.replace(F.regexp_extract(cell, _QUOTED_PART, 1), F.lit('""'), F.lit('"'))
-    return F.concat(inside, F.regexp_replace(cell, _QUOTED_PART, ""))
+    in_general = F.concat(inside, F.regexp_replace(cell, _QUOTED_PART, ""))
+    # Nearly every quoted cell ends with its second quote, and then needs no pattern.
+    is_plain = F.octet_length(F.substring_index(cell, '"', 2)) + 1 == F.octet_length(cell)
+    return F.when(is_plain, F.replace(cell, F.lit('"'), F.lit(""))).otherwise(in_general)

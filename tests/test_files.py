@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from forecourt.functions.headers import column_names
-from forecourt.operators.wide import WideTable
+from forecourt.operators.wide import WideTable, cells_in_order
 from forecourt.plans.ingest.archive import scan_folder
 from forecourt.sources import sheets, tsv
 from forecourt.sources.archive import EXTRA_FIELDS, PRICE_FIELDS
@@ -266,3 +266,13 @@ def test_check_schema_names_each_fault(spark, tmp_path):
     frame(spark, "brand int, status int", []).write.parquet(f"{tmp_path}/logo_searches.parquet")
     with pytest.raises(ValueError, match="brand should be string but is int; body should be string but is absent"):
         check_schema(spark, tmp_path, "logo_searches")
+
+
+@pytest.mark.parametrize(("width", "zipped"), [(0, False), (3, False), (40, True)])
+def test_few_extra_columns_are_looked_up_without_zipping_maps(spark, width, zipped):
+    names = [f"c{number}" for number in range(width)]
+    maps = [{"c2": "x", "unlisted": "y", "c0": "z"}, {}]
+    rows = frame(spark, "cells map<string,string>", [(list(cells.items()),) for cells in maps])
+    ordered = cells_in_order("cells", names)
+    assert rows_of(rows.select(ordered)) == [([cells.get(name) for name in names],) for cells in maps]
+    assert ("map_zip_with" in str(ordered)) == zipped
