@@ -42,26 +42,27 @@ def daily_fuel_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_price_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each fuel by month and brand, with all subtotals. ``grain`` tells a subtotal from an unknown brand."""
-    # Reports are first reduced to one row per station, so the four levels multiply those rows and not the feed.
-    stations = (
-        usable(read_feed(spark, data_dir))
-        .groupBy("fuel_code", month_start("updated_at").alias("month_start"), "brand", "station_name")
-        .agg(F.count("*").alias("reports"), F.sum("price").alias("price_sum"))
-    )
-    levels = [
-        ["fuel_code", "month_start", "brand"],
-        ["fuel_code", "month_start"],
-        ["fuel_code", "brand"],
-        ["fuel_code"],
-    ]
-    grain = F.get(F.lit(["month_brand", "month", "brand", "total"]), F.grouping_id().cast("int"))
-    cube = stations.groupingSets(levels, *levels[0]).agg(
-        grain.alias("grain"),
+    cell = ["fuel_code", "grain", "month_start", "brand"]
+
+    def add_up_stations(reports: DataFrame) -> DataFrame:
+        # Reports are first reduced to one row per station, so the four levels multiply those rows and not the feed.
+        return (
+            reports.groupBy(*SERIES, "month_start", "brand")
+            .agg(F.count("*").alias("reports"), F.sum("price").alias("price_sum"))
+            .withColumn("grain", F.explode(F.lit(["month_brand", "month", "brand", "total"])))
+            .withColumn("month_start", F.expr("if(grain IN ('month_brand', 'month'), month_start, NULL)"))
+            .withColumn("brand", F.expr("if(grain IN ('month_brand', 'brand'), brand, NULL)"))
+            .groupBy(*cell, "station_name")
+            .agg(F.sum("reports").alias("reports"), F.sum("price_sum").alias("price_sum"))
+        )
+
+    feed = usable(read_feed(spark, data_dir)).withColumn("month_start", month_start("updated_at"))
+    stations = per_key(feed.select(*SERIES, "month_start", "brand", "price"), SERIES, add_up_stations)
+    return stations.groupBy(*cell).agg(
         F.sum("reports").alias("report_count"),
-        F.count_distinct("station_name").alias("station_count"),
+        F.count("*").alias("station_count"),
         (F.sum("price_sum") / F.sum("reports")).alias("mean_price"),
     )
-    return cube.select("fuel_code", "grain", "month_start", "brand", "report_count", "station_count", "mean_price")
 
 
 def brand_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
