@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.skew import spread_join
+from forecourt.operators.skew import find_hot_keys, salted_join, spread_join
 
 BLOCK_CAPACITY = 256
 
@@ -23,7 +23,9 @@ def close_texts(probes: DataFrame, targets: DataFrame, max_edits: int, capacity:
     crowded = blocks.agg(F.count("target").alias("size"), *seen).where(F.col("size") > capacity)
     matches = _remainders(targets, crowded.selectExpr("block", "probes AS _lengths"), max_edits)
     asked = _remainders(probes, crowded.selectExpr("block", "targets AS _lengths"), max_edits)
-    pairs = spread_join(asked, matches.withColumnRenamed("text", "match"), ["block", "_remainder"], "inner")
+    # Spark takes the remainders to be no larger than their texts, and would broadcast hundreds of times as much.
+    matches, keys = matches.withColumnRenamed("text", "match").hint("merge"), ["block", "_remainder"]
+    pairs = salted_join(asked, matches, keys, find_hot_keys(asked, keys))
     measured = pairs.select("block", "text", "match", F.levenshtein("text", "match", max_edits).alias("edits"))
     return measured.where("edits >= 0").distinct()
 

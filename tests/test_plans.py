@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from forecourt import jobs
 from forecourt.operators.bulk import join_in_place
 from forecourt.operators.enrich import enrich_left
+from forecourt.operators.fuzzy import close_texts
 from forecourt.operators.skew import HOT_ROWS_SETTING, TASK_ROWS_SETTING, find_hot_keys, per_key
 from forecourt.session import session_settings
 from tests.support import assert_same_rows, at, report, rows_of, write_data
@@ -193,3 +194,13 @@ def test_loading_the_warehouse_shuffles_each_fact_once_and_without_its_texts(spa
     shuffled = re.findall(r"\) Exchange\nInput .*price#.*", "\n".join(written_plans))
     facts = [columns for columns in shuffled if "reason#" not in columns]
     assert len(facts) == 2 and not re.search("station_name#|address#", "".join(facts))
+
+
+def test_the_remainders_of_crowded_texts_are_never_broadcast(spark):
+    targets = spark.range(10, 60).selectExpr("'2000' AS block", "repeat(string(id), 5) AS text")
+    probes = spark.range(1).selectExpr("'2000' AS block", "'424242424x' AS text")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"}):
+        close = close_texts(probes, targets, max_edits=1, capacity=8)
+        assert [tuple(row) for row in close.collect()] == [("2000", "424242424x", "4242424242", 1)]
+        joins = re.findall(r"\) (\w+Join).*\nLeft keys .*_remainder", formatted_plan(close))
+    assert set(joins) == {"SortMergeJoin"}
