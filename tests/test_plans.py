@@ -180,6 +180,7 @@ def test_a_key_that_outgrows_a_task_is_hot_however_small_its_share(spark):
         jobs.station_identities,
         jobs.price_forecast,
         jobs.monthly_price_cube,
+        jobs.station_segments,
     ],
 )
 def test_reports_are_dealt_to_as_many_tasks_as_they_fill(spark, even_feed, written_plans, job):
