@@ -99,6 +99,14 @@ class Timeline:
         total = F.col(name) + F.coalesce(_CARRIED, F.lit(0))
         return self._carry(local, rows, carried).withColumn(name, total).drop(_CARRIED)
 
+    def totals(self, rows: DataFrame, groups: Sequence[str], **reducers: Callable[[str], Column]) -> DataFrame:
+        """One row per key and value of ``groups``, with each named column reduced by ``min``, ``max`` or ``sum``."""
+        reduced = [reducer(name).alias(name) for name, reducer in reducers.items()]
+        if self._slice is not None:
+            per_slice = self._sliced(rows).groupBy(*self._partition, *groups).agg(*reduced)
+            rows = shuffle_by(per_slice, [*self.keys, *groups], self._row_count)
+        return rows.groupBy(*self.keys, *groups).agg(*reduced)
+
     def _sliced(self, rows: DataFrame) -> DataFrame:
         if self._slice is None or self._slice_name in rows.columns:
             return rows

@@ -33,15 +33,20 @@ def price_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     timeline = Timeline(reports, SERIES, REPORT_ORDER)
     steps = timeline.following(with_previous_price(reports, timeline=timeline), "updated_at", "next_at")
     changed = F.expr("price IS DISTINCT FROM previous_price")
-    return (
-        timeline.running_count(steps, changed, "spell_no")
-        .groupBy(*SERIES, "spell_no", "price")
-        .agg(
-            F.min("updated_at").alias("valid_from"),
-            F.when(F.count("next_at") == F.count("*"), F.max("next_at")).alias("valid_to"),
-            F.count("*").alias("report_count"),
-            F.max(F.when(changed, F.col("price") - F.col("previous_price"))).alias("change_cents"),
-        )
+    change = F.when(changed, F.col("price") - F.col("previous_price"))
+    steps = timeline.running_count(steps, changed, "spell_no")
+    steps = steps.withColumns({"is_last": F.isnull("next_at"), "reports": F.lit(1), "change": change})
+    spells = timeline.totals(
+        steps, ["spell_no"], price=F.min, updated_at=F.min, next_at=F.max, is_last=F.max, reports=F.sum, change=F.max
+    )
+    return spells.selectExpr(
+        *SERIES,
+        "spell_no",
+        "price",
+        "updated_at AS valid_from",
+        "if(is_last, NULL, next_at) AS valid_to",
+        "reports AS report_count",
+        "change AS change_cents",
     )
 
 

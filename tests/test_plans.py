@@ -181,6 +181,7 @@ def test_a_key_that_outgrows_a_task_is_hot_however_small_its_share(spark):
         jobs.price_forecast,
         jobs.monthly_price_cube,
         jobs.station_segments,
+        jobs.price_spells,
     ],
 )
 def test_reports_are_dealt_to_as_many_tasks_as_they_fill(spark, even_feed, written_plans, job):
@@ -205,3 +206,16 @@ def test_the_remainders_of_crowded_texts_are_never_broadcast(spark):
         assert [tuple(row) for row in close.collect()] == [("2000", "424242424x", "4242424242", 1)]
         joins = re.findall(r"\) (\w+Join).*\nLeft keys .*_remainder", formatted_plan(close))
     assert set(joins) == {"SortMergeJoin"}
+
+
+def test_spells_that_cross_slices_are_put_together_in_bounded_tasks(spark, tmp_path):
+    reports = [report(n, updated_at=at(minutes=n), price=160.0 + n // 3_000) for n in range(6_000)]
+    with session_settings(spark, SMALL_TASKS):
+        spells = jobs.price_spells(spark, write_data(tmp_path, price_reports=reports))
+        plan = formatted_plan(spells)
+    assert operators(plan).count("Exchange") == plan.count(", 12), REPARTITION_BY_NUM") == 2
+    rise = at(minutes=3_000)
+    assert_same_rows(
+        spells.drop("station_name", "fuel_code"),
+        [(1, 160.0, at(), rise, 3_000, None), (2, 161.0, rise, None, 3_000, 1.0)],
+    )
