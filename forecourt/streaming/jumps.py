@@ -96,5 +96,5 @@ def read_price_jumps(spark: SparkSession, folder: str, provisional: bool = True)
 def stream_price_jumps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise an alert when a price moves by more than 15 cents, even if reports arrive out of order."""
     folder = output_folder(spark, output_dir, "stream-jumps")
-    work_off_feed(spark, data_dir, folder, start_price_jumps)
+    work_off_feed(spark, data_dir, folder, start_price_jumps, stateful=False)
     return read_price_jumps(spark, folder)

@@ -16,7 +16,7 @@ from forecourt.workspace import Location, write_parquet
 
 MERGE_AT_PARTS = 16
 
-_STARTING = threading.Lock()
+_STARTING = threading.RLock()
 
 
 def _writer(rows: DataFrame, folder: str, name: str, every: str | None) -> DataStreamWriter:

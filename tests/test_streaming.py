@@ -239,3 +239,18 @@ def test_only_a_backlog_of_many_batches_is_shuffled(spark, empty_dir, tmp_path,
     batches = [pq.read_table(path).to_pylist() for path in sorted(inbox.output_dir.glob("_backlog/released/*"))]
     arrivals = [sorted((row["received_at"], row["report_id"]) for row in rows) for rows in [*batches, reports]]
     assert len(batches) == 6 and sum(arrivals[:-1], []) == arrivals[-1]
+
+
+def test_the_number_of_state_stores_follows_the_batch_and_not_the_session(spark, tmp_path):
+    data, folder, started = write_data(tmp_path / "data", price_reports=[report(1)]), str(tmp_path / "out"), []
+
+    def start(stream, folder):
+        started.extend(prices.start_hourly_prices(stream, folder))
+        return started
+
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "600", backlog.BATCH_ROWS_SETTING: "1000"}):
+        backlog.work_off_feed(spark, data, folder, start)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "600"
+    widths = {state.numShufflePartitions for state in started[0].lastProgress.stateOperators}
+    assert widths == {spark.sparkContext.defaultParallelism}
+    assert rows_of(prices.read_hourly_prices(spark, folder)) == [("U91", at(), 1, 180.0, 180.0, 180.0)]
