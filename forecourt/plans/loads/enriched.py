@@ -11,7 +11,7 @@ from forecourt.functions.numbers import nan_to_null
 from forecourt.operators.enrich import enrich_left
 from forecourt.operators.frames import filter_present
 from forecourt.operators.ranking import latest
-from forecourt.operators.skew import spread_join
+from forecourt.operators.skew import per_key, spread_join
 from forecourt.session import concurrently
 from forecourt.sources.feed import read_feed
 from forecourt.sources.stations import POINT, RECORD_ORDER, read_register, station_records
@@ -73,16 +73,22 @@ def compact(store: Store) -> None:
 
 def _enrich(reports: DataFrame, stations: DataFrame, generation: int) -> DataFrame:
     details = stations.selectExpr("name", "code AS station_code", *_DETAILS)
-    enriched = enrich_left(reports.distinct(), details, "station_name", "name", key_source=reports)
-    return enriched.withColumn("generation", F.lit(generation))
+
+    def enrich_once(part: DataFrame) -> DataFrame:
+        return enrich_left(part.distinct(), details, "station_name", "name", key_source=part)
+
+    return per_key(reports, ["station_name"], enrich_once).withColumn("generation", F.lit(generation))
 
 
 def _net_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     key = ["report_id", "station_code", "station_name"]
     old, new = (rows.select(*key, F.struct(*_DETAILS).alias(name)) for name, rows in (("old", before), ("new", after)))
-    compared = old.unionByName(new, allowMissingColumns=True).groupBy(*key)
+
+    def pair_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+
     return (
-        compared.agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        per_key(old.unionByName(new, allowMissingColumns=True), ["station_name"], pair_up)
         .where("old IS DISTINCT FROM new")
         .selectExpr(
             "report_id",

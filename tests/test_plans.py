@@ -11,6 +11,7 @@ from forecourt.operators.enrich import enrich_left
 from forecourt.operators.fuzzy import close_texts
 from forecourt.operators.skew import HOT_ROWS_SETTING, TASK_ROWS_SETTING, find_hot_keys, per_key
 from forecourt.session import session_settings
+from forecourt.sources.store import Store
 from tests.support import assert_same_rows, at, report, rows_of, write_data
 
 # With these, keys are counted exactly and the 6,000 reports of the even feed fill 12 tasks.
@@ -219,3 +220,11 @@ def test_spells_that_cross_slices_are_put_together_in_bounded_tasks(spark, tmp_p
         spells.drop("station_name", "fuel_code"),
         [(1, 160.0, at(), rise, 3_000, None), (2, 161.0, rise, None, 3_000, 1.0)],
     )
+
+
+def test_the_enriched_table_is_built_in_as_many_tasks_as_it_fills(spark, even_feed, tmp_path):
+    with session_settings(spark, SMALL_TASKS):
+        jobs.refresh_enriched_prices(spark, even_feed, tmp_path)
+    files = Store(spark, tmp_path).read("enriched").selectExpr("input_file_name() AS file").groupBy("file").count()
+    sizes = [size for _, size in rows_of(files)]
+    assert sum(sizes) == 6_000 and len(sizes) == 12 and max(sizes) < 1_000
