@@ -183,6 +183,7 @@ def test_a_key_that_outgrows_a_task_is_hot_however_small_its_share(spark):
         jobs.monthly_price_cube,
         jobs.station_segments,
         jobs.price_spells,
+        jobs.price_map_grid,
     ],
 )
 def test_reports_are_dealt_to_as_many_tasks_as_they_fill(spark, even_feed, written_plans, job):
