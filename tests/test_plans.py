@@ -9,7 +9,7 @@ from forecourt import jobs
 from forecourt.operators.bulk import join_in_place
 from forecourt.operators.enrich import enrich_left
 from forecourt.operators.fuzzy import close_texts
-from forecourt.operators.skew import HOT_ROWS_SETTING, TASK_ROWS_SETTING, find_hot_keys, per_key
+from forecourt.operators.skew import HOT_ROWS_SETTING, TASK_ROWS_SETTING, per_key, profile_keys
 from forecourt.session import session_settings
 from forecourt.sources.store import Store
 from tests.support import assert_same_rows, at, report, rows_of, write_data
@@ -170,7 +170,7 @@ def test_grouping_tasks_do_not_grow_with_the_table(spark, row_count):
 
 def test_a_key_that_outgrows_a_task_is_hot_however_small_its_share(spark):
     with session_settings(spark, SMALL_TASKS):
-        assert find_hot_keys(spark.range(20_000).selectExpr("greatest(id, 599) AS key"), ["key"]).total_rows == 600
+        assert profile_keys(spark.range(20_000).selectExpr("greatest(id, 599) AS key"), ["key"]).hot.total_rows == 600
 
 
 @pytest.mark.parametrize(
