@@ -130,7 +130,8 @@ def fit_latent_space(
         passages = Passages(piece["text"], term_count)
         passages.add_to_terms(passages.sum_terms(weighted_probes.value), sums)
 
-    sketch = idf * tally(corpus.union(queries), multiply, probes.shape[::-1], np.float32).T.astype(np.float64)
+    # Single-precision sums drift as they grow, which would tie the space to how much text each task is given.
+    sketch = idf * tally(corpus.union(queries), multiply, probes.shape[::-1], np.float64).T
     weighted_probes.destroy()
     strengths, directions = _leading_eigenvectors(probes.T @ sketch, sketch.shape[1])
     factor = sketch @ (directions / np.sqrt(strengths))

@@ -103,3 +103,15 @@ def test_every_passage_of_a_large_corpus_counts_in_the_decomposition(spark):
     space = fit_latent_space(corpus, corpus.limit(0), dimensions=1, term_count=4096)
     # Three million passages hold each of eight terms twice.
     assert np.allclose(space.singular_values, np.sqrt(3_000_000 * 8 * 2**2), rtol=0.02)
+
+
+def test_the_space_does_not_depend_on_how_much_text_a_task_is_given(spark):
+    texts = "repeat('a b c d e f g h' || (id % 2) || ' ', 1001) AS text"
+
+    def fitted(tasks: int):
+        corpus = spark.range(400, numPartitions=tasks).selectExpr(texts)
+        return fit_latent_space(corpus, corpus.limit(0), dimensions=2, term_count=4096)
+
+    whole, split = fitted(1), fitted(8)
+    assert np.allclose(whole.singular_values, split.singular_values, rtol=1e-7, atol=0)
+    assert np.allclose(whole.term_vectors, split.term_vectors, atol=1e-6)
