@@ -29,7 +29,8 @@ def station_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     def count_reports(reports: DataFrame) -> DataFrame:
         return reports.groupBy(*pair).agg(F.count_distinct("report_id").alias("reports"))
 
-    pairs = stage(per_key(filter_present(read_feed(spark, data_dir), *pair), pair, count_reports), "pairs")
+    feed = filter_present(read_feed(spark, data_dir), *pair)
+    pairs = stage(per_key(feed, pair, count_reports, split_by=["report_id"]), "pairs")
     # Tying each name to one name of its address connects the same names as tying it to all of them would.
     anchors = pairs.groupBy("address").agg(F.min("station_name").alias("anchor"))
     sites = connected_components(spread_join(pairs, anchors, "address").selectExpr("station_name AS a", "anchor AS b"))

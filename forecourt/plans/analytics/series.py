@@ -129,4 +129,5 @@ def price_cycle_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     feed = filter_present(usable(read_feed(spark, data_dir)), "postcode")
     day = F.to_date("updated_at").alias("peak_date")
-    return per_key(feed.select("report_id", *place, day, "price"), place, find_peaks, partial(find_peaks, large=True))
+    prices = feed.select("report_id", *place, day, "price")
+    return per_key(prices, place, find_peaks, partial(find_peaks, large=True), split_by=["report_id"])

@@ -77,7 +77,8 @@ def _enrich(reports: DataFrame, stations: DataFrame, generation: int) -> DataFra
     def enrich_once(part: DataFrame) -> DataFrame:
         return enrich_left(part.distinct(), details, "station_name", "name", key_source=part)
 
-    return per_key(reports, ["station_name"], enrich_once).withColumn("generation", F.lit(generation))
+    enriched = per_key(reports, ["station_name"], enrich_once, split_by=["report_id"])
+    return enriched.withColumn("generation", F.lit(generation))
 
 
 def _net_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def _net_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         return rows.groupBy(*key).agg(F.max("old").alias("old"), F.max("new").alias("new"))
 
     return (
-        per_key(old.unionByName(new, allowMissingColumns=True), ["station_name"], pair_up)
+        per_key(old.unionByName(new, allowMissingColumns=True), ["station_name"], pair_up, split_by=["report_id"])
         .where("old IS DISTINCT FROM new")
         .selectExpr(
             "report_id",

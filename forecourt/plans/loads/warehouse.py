@@ -62,6 +62,7 @@ def _keyed_facts(tables: Snapshot, reports: DataFrame) -> DataFrame:
         ["station"],
         lambda ordinary: ordinary.distinct().join(stations, "station", "left"),
         lambda hot: spread_join(hot.distinct(), stations, "station", key_source=hot, bounded=True),
+        split_by=["report_id"],
     )
     return facts.select("report_id", *_KEYS, *_MEASURES)
 

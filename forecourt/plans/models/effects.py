@@ -50,7 +50,7 @@ class PriceEffects:
 
         weekly = reports.withColumn("week", week_start("updated_at"))
         # Cells are stored together by their narrowest effect, so a task that sums that effect meets few groups.
-        cells = residuals = stage(per_key(weekly, EFFECTS["cycle"], average), "cells")
+        cells = residuals = stage(per_key(weekly, EFFECTS["cycle"], average, split_by=["report_id"]), "cells")
         with Store(reports.sparkSession, folder).commit() as model:
             for name, keys in EFFECTS.items():
                 shrinkage = 0 if name == "fuel" else SHRINKAGE

@@ -81,6 +81,7 @@ def _with_copies_and_namesakes(feed: DataFrame, names: DataFrame) -> DataFrame:
         ["station_name"],
         lambda reports: counted(reports).join(names, "station_name", "left"),
         lambda reports: spread_join(counted(reports), names, "station_name", key_source=reports),
+        split_by=["report_id"],
     )
 
 

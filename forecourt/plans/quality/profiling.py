@@ -84,7 +84,7 @@ def repeated_postings(spark: SparkSession, data_dir: str) -> DataFrame:
         return count_copies(sized.where("size > 1"))
 
     feed = read_feed(spark, data_dir).where(is_identified()).withColumn("price", nan_to_null("price"))
-    postings = per_key(feed, POSTING, count_repeats_only, compute_hot=count_copies)
+    postings = per_key(feed, POSTING, count_repeats_only, compute_hot=count_copies, split_by=["report_id"])
     kind = F.expr(
         "CASE WHEN price_count > 1 THEN 'conflict' WHEN report_count > 1 THEN 'resent' ELSE 'redelivered' END"
     )

@@ -12,7 +12,7 @@ from forecourt.operators.fuzzy import close_texts
 from forecourt.operators.skew import HOT_ROWS_SETTING, TASK_ROWS_SETTING, per_key, profile_keys
 from forecourt.session import session_settings
 from forecourt.sources.store import Store
-from tests.support import assert_same_rows, at, report, rows_of, write_data
+from tests.support import assert_same_rows, at, read_rows, report, rows_of, station, write_data
 
 # With these, keys are counted exactly and the 6,000 reports of the even feed fill 12 tasks.
 SMALL_TASKS = {TASK_ROWS_SETTING: "500", HOT_ROWS_SETTING: "50"}
@@ -229,3 +229,34 @@ def test_the_enriched_table_is_built_in_as_many_tasks_as_it_fills(spark, even_fe
     files = Store(spark, tmp_path).read("enriched").selectExpr("input_file_name() AS file").groupBy("file").count()
     sizes = [size for _, size in rows_of(files)]
     assert sum(sizes) == 6_000 and len(sizes) == 12 and max(sizes) < 1_000
+
+
+@pytest.fixture(scope="module")
+def flooded_feed(even_feed, tmp_path_factory) -> str:
+    """The even feed, and as many rows again from one station that delivers each of its reports twice."""
+    flood = [
+        report(6_000 + n, postcode="9000", updated_at=at(days=310 + n % 3), price=170.0 + n % 3) for n in range(3_000)
+    ]
+    reports = [*read_rows(even_feed, "price_reports"), *flood, *flood]
+    stations = [station("1", "Alpha", -30.1, 150.1)]
+    return write_data(tmp_path_factory.mktemp("flooded"), price_reports=reports, stations=stations)
+
+
+def task_counts(plans: list[str], column: str) -> set[int | None]:
+    """The numbers of tasks to which rows with ``column`` are shuffled. None stands for one that is left to Spark."""
+    shuffles = re.findall(rf"\) Exchange\nInput .*\b{column}#.*\nArguments: (.*)", "\n".join(plans))
+    counts = [re.search(r", (\d+)\), REPARTITION_BY_NUM", shuffle) for shuffle in shuffles]
+    return {count and int(count[1]) for count in counts}
+
+
+def test_a_flooding_station_is_counted_in_bounded_tasks(spark, flooded_feed, written_plans):
+    with session_settings(spark, SMALL_TASKS):
+        identities = jobs.station_identities(spark, flooded_feed)
+    assert_same_rows(identities.where("station_name = 'Alpha'").select("pair_count", "report_count"), [(1, 3_000)])
+    assert task_counts(written_plans, "report_id") == {12}
+
+
+@pytest.mark.parametrize("job", [jobs.price_cycle_peaks, jobs.repeated_postings, jobs.validation_report])
+def test_the_copies_of_a_flooding_station_are_found_in_bounded_tasks(spark, flooded_feed, written_plans, job):
+    with session_settings(spark, SMALL_TASKS):
+        assert task_counts([formatted_plan(job(spark, flooded_feed)), *written_plans], "report_id") == {12}
