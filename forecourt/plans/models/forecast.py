@@ -59,7 +59,7 @@ def price_forecast(
     """
     folder = output_folder(spark, output_dir, "price-forecast")
     reports = filter_present(usable(read_feed(spark, data_dir)), "postcode")
-    features = stage(per_key(reports, _SERIES, lagged_features), "features")
+    features = stage(per_key(reports, _SERIES, lagged_features, split_by=["report_id"]), "features")
     examples = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(features)
     is_past = F.col("price_date") < F.lit(cut_off).cast("date")
     training = examples.where(is_past).withColumn("label", F.col("actual_price") - F.col("last_price"))

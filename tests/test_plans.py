@@ -260,3 +260,10 @@ def test_a_flooding_station_is_counted_in_bounded_tasks(spark, flooded_feed, wri
 def test_the_copies_of_a_flooding_station_are_found_in_bounded_tasks(spark, flooded_feed, written_plans, job):
     with session_settings(spark, SMALL_TASKS):
         assert task_counts([formatted_plan(job(spark, flooded_feed)), *written_plans], "report_id") == {12}
+
+
+def test_a_flooded_postcode_is_averaged_in_bounded_tasks(spark, flooded_feed, written_plans):
+    with session_settings(spark, SMALL_TASKS):
+        forecasts = jobs.price_forecast(spark, flooded_feed).where("postcode = '9000'")
+    assert_same_rows(forecasts.select("last_price", "actual_price"), [(170.0, 171.0), (171.0, 172.0)])
+    assert task_counts(written_plans, "report_id") == {12}
