@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.times import month_start
 from forecourt.operators.skew import per_key, spread_join
 from forecourt.session import concurrently
-from forecourt.sources.feed import each_once, read_feed, usable
+from forecourt.sources.feed import SERIES, each_once, read_feed, usable
 from forecourt.workspace import output_folder, stage, write_parquet
 
 SEGMENTS = 5
@@ -28,15 +28,19 @@ def pricing_habits(reports: DataFrame) -> DataFrame:
         once = each_once(part, *cell, "price")
         return once.groupBy(*cell).agg(F.count("*").alias("reports"), F.sum("price").alias("price_sum"))
 
-    cells = stage(per_key(reports.withColumn("month", month_start("updated_at")), cell, add_up), "cells")
+    def add_up_months(part: DataFrame) -> DataFrame:
+        return part.groupBy(*SERIES).agg(F.expr("sum(reports) AS reports"), F.expr("sum(price_sum / level) AS ratios"))
+
+    dated = reports.withColumn("month", month_start("updated_at"))
+    cells = stage(per_key(dated, cell, add_up, split_by=["report_id"]), "cells")
     levels = stage(cells.groupBy(*market).agg(F.expr("sum(price_sum) / sum(reports) AS level")), "levels")
     return (
-        spread_join(cells, levels, market)
+        per_key(spread_join(cells, levels, market, bounded=True), SERIES, add_up_months)
         .groupBy("station_name")
         .agg(
             F.sum("reports").alias("report_count"),
-            F.count_distinct("fuel_code").alias("fuel_count"),
-            F.expr("sum(price_sum / level) / sum(reports) AS price_ratio"),
+            F.count("fuel_code").alias("fuel_count"),
+            F.expr("sum(ratios) / sum(reports) AS price_ratio"),
         )
     )
 

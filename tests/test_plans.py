@@ -267,3 +267,12 @@ def test_a_flooded_postcode_is_averaged_in_bounded_tasks(spark, flooded_feed, wr
         forecasts = jobs.price_forecast(spark, flooded_feed).where("postcode = '9000'")
     assert_same_rows(forecasts.select("last_price", "actual_price"), [(170.0, 171.0), (171.0, 172.0)])
     assert task_counts(written_plans, "report_id") == {12}
+
+
+def test_the_months_of_stations_are_added_up_in_bounded_tasks(spark, flooded_feed, written_plans):
+    with session_settings(spark, {**SMALL_TASKS, "spark.sql.shuffle.partitions": "2"}):
+        flooding = jobs.station_segments(spark, flooded_feed).where("station_name = 'Alpha'")
+    assert_same_rows(flooding.select("report_count", "fuel_count"), [(3_000, 1)])
+    # Twelve months of 200 stations and one of the flooding station fill five tasks.
+    assert task_counts(written_plans, "level") == {5}
+    assert task_counts(written_plans, "report_id") == {12}
