@@ -44,11 +44,12 @@ def update_by_key(
     *,
     marker: str | None = None,
     key_source: DataFrame | None = None,
+    bounded: bool = False,
 ) -> DataFrame:
     """Overwrite the patch's columns on every row with its key, even with nulls.
 
     ``patch`` must have one row per key. A null key matches nothing. ``marker`` names a boolean column to add that
-    tells which rows were patched.
+    tells which rows were patched. ``key_source`` and ``bounded`` are those of :func:`spread_join`.
     """
     patched = {name: f"_patch_{position}" for position, name in enumerate(patch.columns) if name != key}
     marked = patch.withColumnsRenamed(patched).withColumn("_matched", F.lit(True))
@@ -57,7 +58,7 @@ def update_by_key(
         F.when(matched, F.col(patched[name])).otherwise(column(name)).alias(name) if name in patched else column(name)
         for name in rows.columns
     ]
-    joined = spread_join(rows, marked, key, key_source=key_source)
+    joined = spread_join(rows, marked, key, key_source=key_source, bounded=bounded)
     return joined.select(*columns, *([matched.alias(marker)] if marker else []))
 
 
@@ -69,6 +70,7 @@ def fill_missing(
     *,
     marker: str | None = None,
     key_source: DataFrame | None = None,
+    bounded: bool = False,
 ) -> DataFrame:
     """Fill rows that lack the first of ``values`` from the one answer for their key.
 
@@ -80,6 +82,6 @@ def fill_missing(
     if fits_broadcast(patch):
         asking = rows.withColumn("_asked", F.when(incomplete, column(key)))
         return update_by_key(asking, patch.withColumnRenamed(key, "_asked"), "_asked", marker=marker).drop("_asked")
-    filled = update_by_key(rows.where(incomplete), patch, key, marker=marker, key_source=key_source)
+    filled = update_by_key(rows.where(incomplete), patch, key, marker=marker, key_source=key_source, bounded=bounded)
     complete = rows.where(~incomplete)
     return (complete.withColumn(marker, F.lit(False)) if marker else complete).union(filled)

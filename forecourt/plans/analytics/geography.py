@@ -74,11 +74,12 @@ def price_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
         return reports.distinct().groupBy(*source).agg(F.count("*").alias("reports"), F.sum("price").alias("price_sum"))
 
     feed = usable(read_feed(spark, data_dir)).withColumn("month_start", month_start("updated_at"))
-    totals = per_key(feed.select("report_id", *source, "price"), ["station_name"], add_up)
+    prices = feed.select("report_id", *source, "price")
+    totals = stage(per_key(prices, ["station_name"], add_up, split_by=["report_id"]), "totals")
     stations = earliest(_located_stations(spark, data_dir), ["station_name"], ["id"]).select("station_name", *POINT)
     points = read_address_points(spark, data_dir).where(REGION.contains())
-    placed = spread_join(totals, stations, "station_name", key_source=feed)
-    placed = fill_missing(placed, points, "address", POINT, marker="geocoded", key_source=feed)
+    placed = spread_join(totals, stations, "station_name", bounded=True)
+    placed = fill_missing(placed, points, "address", POINT, marker="geocoded", key_source=totals, bounded=True)
 
     cell_row, cell_col = (F.floor(F.col(name) * CELLS_PER_DEGREE).cast("int") for name in POINT)
     return (

@@ -276,3 +276,14 @@ def test_the_months_of_stations_are_added_up_in_bounded_tasks(spark, flooded_fee
     # Twelve months of 200 stations and one of the flooding station fill five tasks.
     assert task_counts(written_plans, "level") == {5}
     assert task_counts(written_plans, "report_id") == {12}
+
+
+def test_map_totals_are_made_once_and_placed_in_bounded_tasks(spark, flooded_feed, written_plans):
+    settings = {**SMALL_TASKS, "spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        grid = jobs.price_map_grid(spark, flooded_feed)
+        plan = formatted_plan(grid)
+        assert_same_rows(grid.drop("month_start"), [(-121, 600, "U91", 3_000, 0, 171.0)])
+    assert "price_reports.parquet" not in plan
+    assert task_counts([plan], "price_sum") == {5}
+    assert task_counts(written_plans, "report_id") == {12}
